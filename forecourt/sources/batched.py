@@ -1,0 +1,75 @@
+"""A Parquet table that is built up batch by batch, and takes each batch exactly once."""
+
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from forecourt.sources.files import literal_path
+from forecourt.sources.tables import small_table
+from forecourt.sources.versions import VersionedFolder
+
+
+@dataclass(frozen=True)
+class Slice:
+    """The rows that one batch wrote to one partition."""
+
+    partition: str
+    batch: int
+    path: str
+
+
+class BatchedTable:
+    """Batches are numbered upwards. The number is committed with the rows, so a replay is a no-op.
+
+    Args:
+        schema: The DDL schema of the rows.
+        partition: A row's partition: a few thousand values at most, of letters, digits and
+            dashes. Writers and readers touch only the partitions they need.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column):
+        self.spark = spark
+        self.schema = schema
+        self.partition = partition.cast("string")
+        self.folder = VersionedFolder(spark, root)
+
+    def last_batch(self) -> int:
+        """The number of the newest batch, -1 before the first."""
+        return self.folder.current().notes.get("batch", -1)
+
+    def slices(self) -> list[Slice]:
+        return [Slice(**entry) for entry in self.folder.current().entries.values()]
+
+    def read(self, slices: Iterable[Slice] | None = None) -> DataFrame:
+        """The given slices, by default the whole table. Later batches do not change the result."""
+        paths = [literal_path(s.path) for s in (self.slices() if slices is None else slices)]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch."""
+        self._write(lambda stored: rows, batch, replace=False)
+
+    def rewrite(self, build: Callable[[list[Slice]], DataFrame], batch: int) -> None:
+        """Replace each partition that ``build``, given the stored slices, returns rows for."""
+        self._write(build, batch, replace=True)
+
+    def _write(self, build: Callable[[list[Slice]], DataFrame], batch: int, replace: bool) -> None:
+        version = self.folder.current()
+        if batch <= version.notes.get("batch", -1):
+            return
+        stored = [Slice(**entry) for entry in version.entries.values()]
+        path = self.folder.new_path(f"batch{batch}")
+        rows = build(stored).withColumn("partition", self.partition)
+        rows.hint("rebalance", "partition").write.parquet(path, partitionBy="partition")
+        written = [
+            Slice(folder.name.removeprefix("partition="), batch, folder.path)
+            for folder in self.folder.files.children(path)
+            if not folder.is_hidden
+        ]
+        replaced = {piece.partition for piece in written} if replace else set()
+        current = [piece for piece in stored if piece.partition not in replaced] + written
+        entries = {f"{piece.partition}/{piece.batch}": asdict(piece) for piece in current}
+        self.folder.commit(version, entries, batch=batch)

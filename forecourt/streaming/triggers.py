@@ -1,0 +1,13 @@
+"""When a streaming job runs."""
+
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
+    """Start a query that keeps its progress under ``root``, next to what it writes.
+
+    With an interval such as ``"60 minutes"`` it runs until stopped. Without one it takes what
+    has arrived so far and ends.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
