@@ -10,9 +10,9 @@ def surrogate_key(natural_id: str) -> Column:
     On a single 64-bit value every step of XXH64 can be undone, so two ids never share a key.
     Facts and dimensions derive their keys independently, and a retried task derives the same.
     """
-    return F.when(F.isnotnull(natural_id), F.xxhash64(natural_id))
+    return F.expr(f"nvl2({natural_id}, xxhash64({natural_id}), NULL)")
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """The day as the number ``yyyyMMdd``."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")

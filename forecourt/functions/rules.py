@@ -1,22 +1,21 @@
-"""Named row rules. A rule is a condition that rejects a row; a null condition rejects nothing."""
+"""Named row rules. A rule is a SQL condition that rejects a row; null rejects nothing."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REASON = "reason"
 
-Rules = Mapping[str, Column]
+Rules = Mapping[str, str]
 
 
 def first_broken(rules: Rules) -> Column:
     """The name of the first rule that rejects the row, or null if the row passes."""
-    return F.coalesce(*[F.when(broken, name) for name, broken in rules.items()])
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in rules.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def passes_all(rules: Rules) -> Column:
     """The same verdict as a plain conjunction, which Spark can push into scans and joins."""
-    return reduce(and_, [~F.coalesce(broken, F.lit(False)) for broken in rules.values()])
+    return F.expr(" AND ".join(f"NOT coalesce({rule}, false)" for rule in rules.values()))

@@ -10,7 +10,7 @@ from forecourt.functions.dates import month_label
 from forecourt.functions.money import TOTAL, total, value_of
 from forecourt.functions.rules import REASON
 from forecourt.operators import cleaning, promotion
-from forecourt.operators.facts import completed, cost_admitted_orders, judge_facts
+from forecourt.operators.facts import completed, cost_production_orders, in_calendar, judge_facts
 from forecourt.operators.joins import union_all
 from forecourt.settings import Settings
 
@@ -104,7 +104,8 @@ def text_plate_revenue(staged: Tables, settings: Settings) -> DataFrame:
         *[F.some(F.col("kind") == kind).alias(kind) for kind in kinds]
     )
     parents = {**promotion.promote_parents(cleaned, settings), TRAILERS: trailers}
-    orders = completed(cost_admitted_orders(staged[ORDERS], parents, settings))
+    in_time = completed(staged[ORDERS]).where(in_calendar(settings))
+    orders = cost_production_orders(in_time, parents, settings)
 
     measures = []
     for kind in kinds:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.entities import (
@@ -21,7 +21,7 @@ from forecourt.functions.rules import REASON, Rules, first_broken, passes_all
 from forecourt.operators.joins import attach_parents, matched, union_all
 
 # What removes a row of each parent table, by rule name. The first rule that holds is reported.
-PARENT_RULES = {
+PARENT_RULES: dict[Entity, Rules] = {
     CUSTOMERS: {"missing_name": "first_name IS NULL OR last_name IS NULL"},
     FUEL: {"missing_value": "fuel_type IS NULL OR amount IS NULL OR fuel_price IS NULL"},
     TRAILERS: {
@@ -34,17 +34,13 @@ PARENT_RULES = {
 }
 
 
-def _parent_rules(entity: Entity) -> Rules:
-    return {name: F.expr(condition) for name, condition in PARENT_RULES[entity].items()}
-
-
 def judge_parent(entity: Entity, staged: DataFrame) -> DataFrame:
     """The staged rows, with a ``reason`` on those that cleaning removes."""
-    return staged.withColumn(REASON, first_broken(_parent_rules(entity)))
+    return staged.withColumn(REASON, first_broken(PARENT_RULES[entity]))
 
 
 def clean_parent(entity: Entity, staged: DataFrame) -> DataFrame:
-    return staged.where(passes_all(_parent_rules(entity)))
+    return staged.where(passes_all(PARENT_RULES[entity]))
 
 
 def clean_parents(staged: Tables) -> Tables:
@@ -59,17 +55,22 @@ class _Coverage:
     fully_identified: list[str] = field(default_factory=list)
 
 
-def _delivery(rows: DataFrame) -> Column:
-    return F.col(PERIOD) if scope_of(rows) else F.lit("only")
+def _delivery(rows: DataFrame) -> str:
+    """SQL for the delivery that a row belongs to."""
+    return PERIOD if scope_of(rows) else "'only'"
+
+
+def _belongs_to(rows: DataFrame, deliveries: list[str]) -> str:
+    return f"{_delivery(rows)} IN ({', '.join(map(repr, deliveries))})" if deliveries else "false"
 
 
 def _coverage(parents: Tables) -> dict[Entity, _Coverage]:
     """One scan of the four parents, giving one row per parent and delivery."""
     ids = union_all(
-        parents[entity].select(
-            F.lit(entity.name).alias("entity"),
-            _delivery(parents[entity]).alias("delivery"),
-            F.isnotnull(entity.id).alias("identified"),
+        parents[entity].selectExpr(
+            f"'{entity.name}' AS entity",
+            f"{_delivery(parents[entity])} AS delivery",
+            f"{entity.id} IS NOT NULL AS identified",
         )
         for entity in PARENTS
     )
@@ -90,15 +91,16 @@ def judge_orders(orders: DataFrame, cleaned_parents: Tables) -> DataFrame:
     missing customer or fuel id is known to be wrong only if the parent is empty. Promotion later
     removes what this lets through.
     """
-    coverage, delivery = _coverage(cleaned_parents), _delivery(orders)
     known_ids, rules = {}, {}
-    for entity in PARENTS:
-        has_id = F.isnotnull(entity.id)
-        unknown = ~delivery.isin(coverage[entity].has_rows) & (has_id | F.lit(entity.required))
-        if checked := coverage[entity].fully_identified:
+    for entity, coverage in _coverage(cleaned_parents).items():
+        has_id = f"{entity.id} IS NOT NULL"
+        parent_is_empty = f"NOT {_belongs_to(orders, coverage.has_rows)}"
+        unknown = parent_is_empty if entity.required else f"{parent_is_empty} AND {has_id}"
+        if coverage.fully_identified:
             parent = cleaned_parents[entity]
             known_ids[entity] = parent.select(*scope_of(parent), entity.id).distinct()
-            unknown |= delivery.isin(checked) & has_id & F.isnull(matched(entity.id))
+            is_checked = _belongs_to(orders, coverage.fully_identified)
+            unknown += f" OR {is_checked} AND {has_id} AND {matched(entity.id)} IS NULL"
         rules[f"unknown_{entity.role}"] = unknown
     return attach_parents(orders, known_ids).select(
         *orders.columns, first_broken(rules).alias(REASON)

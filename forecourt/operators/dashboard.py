@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import total
-from forecourt.operators.ranking import with_count_before
+from forecourt.operators.ranking import with_position
 
 RUNNING_TOTAL = "rolling_sum_over_orders"
 
@@ -66,11 +66,9 @@ def name_options(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
     names = (
         dim_customer.join(buyers, "customer_id")
         .groupBy("full_name")
-        .agg(F.count("*").alias("customer_count"), F.lit(1).alias("entries"))
-    )
-    return with_count_before(names, "full_name", "entries").select(
-        "full_name", "customer_count", (F.col("count_before") + 1).alias("list_position")
+        .agg(F.count("*").alias("customer_count"))
     )
+    return with_position(names, "full_name", "list_position")
 
 
 def name_slice(rolling_orders_sum: DataFrame, names: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def describe_days(days: DataFrame) -> DataFrame:
     """The calendar attributes of each ``full_date``, followed by the other columns of ``days``."""
     day = F.col("full_date")
     return days.select(
-        date_key(day).alias("date_key"),
+        date_key("full_date").alias("date_key"),
         day,
         F.dayofmonth(day).alias("day"),
         F.month(day).alias("month"),

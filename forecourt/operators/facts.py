@@ -9,7 +9,7 @@ from forecourt.entities import Tables
 from forecourt.functions.dates import month_start
 from forecourt.functions.keys import date_key, surrogate_key
 from forecourt.functions.money import AMOUNT, major_units, value_of
-from forecourt.functions.rules import REASON, Rules, first_broken, passes_all
+from forecourt.functions.rules import REASON, first_broken, passes_all
 from forecourt.operators.joins import attach_parents
 from forecourt.operators.promotion import orphan_rules
 from forecourt.settings import Settings
@@ -34,10 +34,10 @@ FCT_ORDERS_COLUMNS = (
 CARRIED_ATTRIBUTES = ("fuel_type", "product_type", "customer_status")
 
 
-def _admission_rules(settings: Settings) -> Rules:
-    day = F.col("order_date")
-    in_calendar = day.isNotNull() & day.between(settings.calendar_start, settings.calendar_end)
-    return {**orphan_rules(), "outside_calendar": ~in_calendar}
+def in_calendar(settings: Settings) -> str:
+    """The SQL condition that an order's date must meet to give a fact."""
+    first, last = settings.calendar_start, settings.calendar_end
+    return f"order_date >= DATE '{first}' AND order_date <= DATE '{last}'"
 
 
 def with_costs(orders: DataFrame, settings: Settings) -> DataFrame:
@@ -72,12 +72,12 @@ def _fact_columns() -> list[Column | str]:
     ]
 
 
-def cost_admitted_orders(
+def cost_production_orders(
     orders: DataFrame, production_parents: Tables, settings: Settings
 ) -> DataFrame:
-    """The orders that give a fact, with their parents' columns and their costs."""
+    """The orders that have all their parents, with the parents' columns and the costs."""
     attached = attach_parents(orders, production_parents)
-    return with_costs(attached.where(passes_all(_admission_rules(settings))), settings)
+    return with_costs(attached.where(passes_all(orphan_rules())), settings)
 
 
 def build_facts(orders: DataFrame, production_parents: Tables, settings: Settings) -> DataFrame:
@@ -87,14 +87,16 @@ def build_facts(orders: DataFrame, production_parents: Tables, settings: Setting
     ``order_month``. The same joins check and price an order, so ``orders`` may be staged,
     cleaned or production rows, and a batch or a stream.
     """
-    admitted = cost_admitted_orders(orders, production_parents, settings)
-    return admitted.select(*orders.columns, *_fact_columns())
+    in_time = orders.where(in_calendar(settings))
+    costed = cost_production_orders(in_time, production_parents, settings)
+    return costed.select(*orders.columns, *_fact_columns())
 
 
 def judge_facts(orders: DataFrame, production_parents: Tables, settings: Settings) -> DataFrame:
     """Like ``build_facts``, but an order that gives no fact stays, with a ``reason``."""
+    rules = {**orphan_rules(), "outside_calendar": f"({in_calendar(settings)}) IS NOT TRUE"}
     return with_costs(attach_parents(orders, production_parents), settings).select(
-        *orders.columns, *_fact_columns(), first_broken(_admission_rules(settings)).alias(REASON)
+        *orders.columns, *_fact_columns(), first_broken(rules).alias(REASON)
     )
 
 

@@ -1,11 +1,10 @@
 """Give delivered text its column types, and say which lines do not fit them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt.entities import Entity, scope_of
 from forecourt.functions.rules import REASON, first_broken
-from forecourt.functions.text import parse
+from forecourt.functions.text import parsed_sql
 
 EVIDENCE = ("column_name", "bad_value", "bad_fields", "fields")
 
@@ -17,19 +16,20 @@ def judge_records(entity: Entity, records: DataFrame) -> DataFrame:
     columns fail, and all fields of the line. One bad line never affects another.
     """
     typed = {name: f"typed_{name}" for name, kind in entity.types.items() if kind != "string"}
-    parsed = records.withColumns(
-        {alias: parse(F.col(name), entity.types[name]) for name, alias in typed.items()}
+    parsed = records.selectExpr(
+        "*", *[f"{parsed_sql(name, entity.types[name])} AS {typed[name]}" for name in typed]
     )
-    fails = {name: F.expr(f"{name} IS NOT NULL AND {typed[name]} IS NULL") for name in typed}
-    diagnosed = parsed.withColumn("column_name", first_broken(fails))
-    rejected = F.isnotnull("column_name")
-    return diagnosed.select(
+    fails = {name: f"{name} IS NOT NULL AND {typed[name]} IS NULL" for name in typed}
+    evidence = {
+        REASON: "'bad_type'",
+        "column_name": "column_name",
+        "bad_value": f"CASE {' '.join(f'WHEN {fails[name]} THEN {name}' for name in fails)} END",
+        "bad_fields": " + ".join(f"int({failure})" for failure in fails.values()),
+        "fields": "fields",
+    }
+    return parsed.withColumn("column_name", first_broken(fails)).selectExpr(
         *scope_of(records),
-        *[F.col(typed.get(name, name)).alias(name) for name in entity.columns],
+        *[f"{typed.get(name, name)} AS {name}" for name in entity.columns],
         "source_file",
-        F.when(rejected, "bad_type").alias(REASON),
-        "column_name",
-        F.coalesce(*[F.when(bad, F.col(name)) for name, bad in fails.items()]).alias("bad_value"),
-        F.when(rejected, sum(bad.cast("int") for bad in fails.values())).alias("bad_fields"),
-        F.when(rejected, F.col("fields")).alias("fields"),
+        *[f"nvl2(column_name, {value}, NULL) AS {name}" for name, value in evidence.items()],
     )

@@ -1,28 +1,28 @@
 """Promotion: turn cleaned tables into production tables with unique ids and no orphans."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.entities import ORDERS, PARENTS, TRAILERS, Entity, Tables, scope_of
 from forecourt.functions.rules import REASON, Rules, first_broken, passes_all
-from forecourt.functions.text import digits_as_int
+from forecourt.functions.text import digits_as_int_sql
 from forecourt.operators.joins import attach_parents, lookup, matched
 from forecourt.settings import Settings
 
 
-def _conversions(entity: Entity, settings: Settings) -> dict[str, Column]:
-    """Columns that production stores in another type; null where a value does not convert."""
+def _conversions(entity: Entity, settings: Settings) -> dict[str, str]:
+    """SQL for columns that production stores in another type; null if a value does not fit."""
     if entity is TRAILERS and settings.numeric_registry:
-        return {"registry_number": digits_as_int(F.col("registry_number"))}
+        return {"registry_number": digits_as_int_sql("registry_number")}
     return {}
 
 
 def _row_rules(entity: Entity, settings: Settings) -> Rules:
     unusable = {
-        f"unusable_{name}": F.isnotnull(name) & converted.isNull()
+        f"unusable_{name}": f"{name} IS NOT NULL AND {converted} IS NULL"
         for name, converted in _conversions(entity, settings).items()
     }
-    return {**unusable, "missing_id": F.isnull(entity.id)}
+    return {**unusable, "missing_id": f"{entity.id} IS NULL"}
 
 
 def judge_ids(entity: Entity, cleaned: DataFrame, settings: Settings) -> DataFrame:
@@ -31,13 +31,13 @@ def judge_ids(entity: Entity, cleaned: DataFrame, settings: Settings) -> DataFra
     Plain repeats count once. Rows agree exactly if the least equals the greatest, and those two
     are found before the shuffle, so even an id on a third of all rows sends one row per task.
     """
-    scope = scope_of(cleaned)
-    values = F.struct(entity.production_columns[1:])
+    scope, converted = scope_of(cleaned), _conversions(entity, settings)
+    stored = [f"{converted.get(name, name)} AS {name}" for name in entity.production_columns[1:]]
     return (
         cleaned.where(passes_all(_row_rules(entity, settings)))
-        .withColumns(_conversions(entity, settings))
+        .selectExpr(*scope, entity.id, f"struct({', '.join(stored)}) AS content")
         .groupBy(*scope, entity.id)
-        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+        .agg(F.expr("min(content) AS least"), F.expr("max(content) AS greatest"))
         .selectExpr(
             *scope,
             entity.id,
@@ -63,7 +63,7 @@ def left_out(
     ``conflicts`` holds the ids that ``judge_ids`` rejected.
     """
     conflicts = conflicts.select(*scope_of(conflicts), entity.id)
-    rules = {**_row_rules(entity, settings), "conflicting_id": F.isnotnull(matched(entity.id))}
+    rules = {**_row_rules(entity, settings), "conflicting_id": f"{matched(entity.id)} IS NOT NULL"}
     return (
         lookup(cleaned, conflicts, entity.id)
         .select(*cleaned.columns, first_broken(rules).alias(REASON))
@@ -75,9 +75,9 @@ def orphan_rules() -> Rules:
     """What keeps an order out of production, once its production parents are attached."""
     rules = {}
     for entity in PARENTS:
-        absent = F.isnull(matched(entity.id))
+        absent = f"{matched(entity.id)} IS NULL"
         rules[f"missing_{entity.role}"] = (
-            absent if entity.required else absent & F.isnotnull(entity.id)
+            absent if entity.required else f"{absent} AND {entity.id} IS NOT NULL"
         )
     return rules
 

@@ -55,3 +55,9 @@ def with_count_before(
         (F.col("offset") + within_range - F.col(count)).alias("count_before"),
         "count_all",
     )
+
+
+def with_position(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number a group's rows from 1 by ascending ``value``, which must not repeat within it."""
+    counted = with_count_before(rows.withColumn("one", F.lit(1)), value, "one", by)
+    return counted.select(*rows.columns, (F.col("count_before") + 1).alias(name))

@@ -3,11 +3,13 @@
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS, Tables
+from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PARENTS, PRODUCTS, TRAILERS, Tables
 from forecourt.operators import dimensions
 from forecourt.operators.facts import FCT_ORDERS_COLUMNS, build_facts
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, union_all
+from forecourt.operators.ranking import with_position
 from forecourt.settings import Settings
 
 
@@ -42,6 +44,20 @@ def build_star(production: Tables, settings: Settings) -> Star:
     )
 
 
+def numbered_keys(star: Star) -> DataFrame:
+    """Per row of the four entity dimensions: its id, its key, and its number from 1 in id order."""
+    tables = star.tables()
+    keys = union_all(
+        tables[f"dim_{parent.role}"].select(
+            F.lit(f"dim_{parent.role}").alias("dimension"),
+            F.col(parent.id).alias("natural_id"),
+            F.col(f"{parent.role}_key").alias("surrogate_key"),
+        )
+        for parent in PARENTS
+    )
+    return with_position(keys, "natural_id", "key_number", by=["dimension"])
+
+
 def resolve_keys(star: Star) -> DataFrame:
     """Each fact with what its five keys lead to. A null key gives nulls."""
     attributes = {

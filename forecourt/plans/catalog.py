@@ -49,11 +49,13 @@ class ViewCatalog:
         return sorted(self._warehouse.views.current().entries)
 
     def view(self, name: str) -> DataFrame:
-        definitions = self._warehouse.views.current().entries
-        if name not in definitions:
+        """A published view. The standard ones can be read even before they are published."""
+        definition = self._warehouse.views.current().entries.get(name, {})
+        if sql := definition.get("sql"):
+            return self._query(sql)
+        if name not in STANDARD_VIEWS:
             raise NotBuiltError(f"no view named {name} has been published")
-        sql = definitions[name]["sql"]
-        return self._query(sql) if sql else STANDARD_VIEWS[name](self._star, self._settings)
+        return STANDARD_VIEWS[name](self._star, self._settings)
 
     def register(self) -> None:
         """Make the star tables and all views readable by name in the warehouse's own session."""

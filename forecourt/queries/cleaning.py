@@ -54,6 +54,21 @@ def clean_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return kept.union(removed.groupBy("entity", REASON).count())
 
 
+def promote_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production customers: one per id, without those whose rows contradict each other."""
+    return Staged(spark, data_dir).production(CUSTOMERS)
+
+
+def promote_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production fuel sales: one per id, without the transaction date."""
+    return Staged(spark, data_dir).production(FUEL)
+
+
+def promote_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production shop items: one per id, without those whose rows contradict each other."""
+    return Staged(spark, data_dir).production(PRODUCTS)
+
+
 def promote_trailers(
     spark: SparkSession,
     data_dir: str,

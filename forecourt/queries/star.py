@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PARENTS, PRODUCTS, TRAILERS
 from forecourt.operators import dimensions
-from forecourt.operators.facts import FCT_ORDERS_COLUMNS
-from forecourt.operators.star import resolve_keys
+from forecourt.operators.facts import COSTS, FCT_ORDERS_COLUMNS, cost_production_orders
+from forecourt.operators.star import build_star, numbered_keys, resolve_keys
 from forecourt.plans.upserts import StoredCalendar
 from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, open_warehouse, output_folder
@@ -66,6 +66,23 @@ def dim_date_extend(
     return calendar.read()
 
 
+def surrogate_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Every id's surrogate key, and its number from 1 for tools that need keys without gaps."""
+    staged = Staged(spark, data_dir, settings)
+    return numbered_keys(build_star({**staged.parents, ORDERS: staged.raw(ORDERS)}, settings))
+
+
+def order_costs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The bill of every production order, also of those whose date keeps them out of the fact."""
+    staged = Staged(spark, data_dir, settings)
+    orders = cost_production_orders(staged.raw(ORDERS), staged.parents, settings)
+    return orders.select(*ORDERS.columns, F.col("amount").alias("fuel_amount"), *COSTS)
+
+
 def fct_orders(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -22,7 +22,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    return FileSystem(spark).make_temporary_folder(_shared_folder(spark), f"forecourt-{purpose}")
+    shared = _shared_folder(spark)
+    return FileSystem(spark).make_temporary_folder(shared, f"forecourt-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -46,9 +46,16 @@ class OrderVersions:
             .where("is_new")
             .drop("is_new")
         )
-        writer = new_versions.writeStream.outputMode("update").foreachBatch(self._table.append)
+        writer = new_versions.writeStream.outputMode("update").foreachBatch(self._add_batch)
         with session_settings(self._orders.sparkSession, DISK_STATE):
             return triggers.start(writer, self._root, every)
 
+    def _add_batch(self, versions: DataFrame, batch: int) -> None:
+        if batch > self._table.last_batch():
+            self._table.append(versions, batch)
+        else:
+            # The rows of a replay are stored already, but its state is saved only if it runs.
+            versions.write.format("noop").mode("append").save()
+
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.equivalent_sql import equivalent_sql
 from forecourt.settings import Settings
 from forecourt.sources.tables import SCHEMAS
@@ -29,6 +31,12 @@ def bag(found: Iterable[tuple]) -> Counter:
     )
 
 
+def reports(warehouse: Warehouse, kind: str) -> list[dict]:
+    """The warehouse's JSON reports of one kind, oldest first."""
+    files = sorted((Path(warehouse.root) / "reports").glob(f"{kind}-*.json"))
+    return [json.loads(file.read_text()) for file in files]
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()
