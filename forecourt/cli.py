@@ -1,10 +1,14 @@
 """The warehouse jobs as commands, for ``spark-submit`` or a scheduler."""
 
 import argparse
+import importlib
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from forecourt.errors import ForecourtError
 from forecourt.plans.backfill import backfill
 from forecourt.plans.catalog import ViewCatalog
@@ -17,65 +21,114 @@ from forecourt.streaming.deliveries import DeliveryWatcher
 
 logger = logging.getLogger("forecourt")
 
+# Exit codes. 2 is argparse's, for wrong usage.
 SUCCEEDED, FAILED, PARTIAL = 0, 1, 3
 
+_ARGUMENT_HELP = {
+    "warehouse": "root folder of the warehouse",
+    "deliveries": "folder that holds the YYYY_MM folders",
+    "scripts": "folder of .sql files",
+    "query": "module and function in forecourt.queries, such as sales.sales_cube",
+    "data_dir": "folder of input tables",
+    "output": "new folder for the result",
+}
+
 
 def _conclude(report: RunReport) -> int:
     logger.info("run %s; see %s", report.status, report.path)
     return SUCCEEDED if report.status == "succeeded" else PARTIAL
 
 
-def _refresh(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> int:
+def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Replace the warehouse with last month's delivery."""
-    return _conclude(refresh(warehouse, Deliveries(warehouse.spark, options.deliveries), settings))
+    warehouse = Warehouse(spark, options.warehouse)
+    return _conclude(refresh(warehouse, Deliveries(spark, options.deliveries), settings))
 
 
-def _export(warehouse: Warehouse, settings: Settings, _: argparse.Namespace) -> int:
+def _export(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Write the published views' CSV extracts anew, without rebuilding anything."""
-    return _conclude(refresh(warehouse, None, settings, export_only=True))
+    return _conclude(refresh(Warehouse(spark, options.warehouse), None, settings, export_only=True))
 
 
-def _backfill(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> int:
+def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Rebuild the archive from every delivered period."""
-    run = backfill(warehouse, Deliveries(warehouse.spark, options.deliveries), settings)
+    warehouse = Warehouse(spark, options.warehouse)
+    run = backfill(warehouse, Deliveries(spark, options.deliveries), settings)
     logger.info("archive rebuilt; the quarantines are under %s", run.root)
     return SUCCEEDED
 
 
-def _watch(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> int:
+def _watch(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Refresh for each delivery that has arrived since the last time."""
-    watcher = DeliveryWatcher(warehouse, Deliveries(warehouse.spark, options.deliveries), settings)
+    warehouse = Warehouse(spark, options.warehouse)
+    watcher = DeliveryWatcher(warehouse, Deliveries(spark, options.deliveries), settings)
+    if options.retry_failed:
+        watcher.process(watcher.failed_periods())
     watcher.start(options.every).awaitTermination()
-    return PARTIAL if any(outcome["error"] for outcome in watcher.outcomes().values()) else SUCCEEDED
+    return PARTIAL if watcher.failed_periods() else SUCCEEDED
 
 
-def _publish(warehouse: Warehouse, settings: Settings, options: argparse.Namespace) -> int:
+def _publish(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Publish a folder of SQL files as views."""
-    outcomes = ViewCatalog(warehouse, settings).publish_folder(options.scripts)
+    catalog = ViewCatalog(Warehouse(spark, options.warehouse), settings)
+    outcomes = catalog.publish_folder(options.scripts)
     for outcome in outcomes:
         logger.info("%s: %s %s", outcome.view_name, outcome.status, outcome.error or "")
     return PARTIAL if any(outcome.error for outcome in outcomes) else SUCCEEDED
 
 
+def _check(spark: SparkSession, _: Settings, options: argparse.Namespace) -> int:
+    """List the delivered files that are missing, empty, stray or have a changed header."""
+    files = Deliveries(spark, options.deliveries).check()
+    findings = files.where("status != 'ready' OR missing_columns || extra_columns != ''").collect()
+    for finding in findings:
+        logger.warning("%s", {name: value for name, value in finding.asDict().items() if value})
+    return PARTIAL if findings else SUCCEEDED
+
+
+def _query(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
+    """Run a report, audit or model over a folder of input tables, and store it as Parquet."""
+    query = _find_query(options.query)
+    extra = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
+    query(spark, options.data_dir, **extra).write.parquet(options.output)
+    return SUCCEEDED
+
+
+def _find_query(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"forecourt.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ForecourtError(f"no query named {name}: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("warehouse", help="root folder of the warehouse")
     shared.add_argument(
         "--as-of", type=date.fromisoformat, default=date.today(), help="day of the run (today)"
     )
     shared.add_argument("--text-plates", action="store_true", help="keep plates with letters")
     shared.add_argument("--strict-keys", action="store_true", help="fail if a parent id repeats")
     shared.add_argument("--multiline", action="store_true", help="accept quoted line breaks")
-
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for job in (_refresh, _export, _backfill, _watch, _publish):
-        command = commands.add_parser(job.__name__[1:], parents=[shared], help=job.__doc__)
+
+    def add_command(name: str, job: Callable[..., int], *arguments: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[shared], help=job.__doc__)
         command.set_defaults(job=job)
-        if job in (_refresh, _backfill, _watch):
-            command.add_argument("deliveries", help="folder that holds the YYYY_MM folders")
-    commands.choices["publish"].add_argument("scripts", help="folder of .sql files")
-    commands.choices["watch"].add_argument("--every", help='keep watching, e.g. "60 minutes"')
+        for argument in arguments:
+            command.add_argument(argument, help=_ARGUMENT_HELP[argument])
+        return command
+
+    add_command("check", _check, "deliveries")
+    add_command("refresh", _refresh, "warehouse", "deliveries")
+    add_command("export", _export, "warehouse")
+    add_command("backfill", _backfill, "warehouse", "deliveries")
+    add_command("publish", _publish, "warehouse", "scripts")
+    add_command("query", _query, "query", "data_dir", "output")
+    watch = add_command("watch", _watch, "warehouse", "deliveries")
+    watch.add_argument("--every", help='keep watching, e.g. "60 minutes"')
+    watch.add_argument("--retry-failed", action="store_true", help="take failed periods again")
     return parser
 
 
@@ -90,9 +143,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         strict_keys=options.strict_keys,
         multiline_csv=options.multiline,
     )
-    warehouse = Warehouse(session_builder().getOrCreate(), options.warehouse)
     try:
-        return options.job(warehouse, settings, options)
+        return options.job(session_builder().getOrCreate(), settings, options)
     except (ForecourtError, FileNotFoundError) as error:
         logger.error("%s", error)
         return FAILED

@@ -6,7 +6,7 @@ class ForecourtError(Exception):
 
 
 class MissingDeliveryError(ForecourtError, FileNotFoundError):
-    """The folder of the period to load does not exist."""
+    """The folder of the deliveries, or of the period to load, does not exist."""
 
 
 class DuplicateKeyError(ForecourtError):
@@ -29,3 +29,8 @@ def describe(error: BaseException) -> str:
     """One line for a report: Spark appends whole plans and stack traces to its messages."""
     headline = str(error).strip().partition("\n")[0]
     return f"{type(error).__name__}: {headline}"
+
+
+def is_read_failure(error: BaseException) -> bool:
+    """Whether a Spark job failed because one of its input files could not be read."""
+    return "FAILED_READ_FILE" in str(error)

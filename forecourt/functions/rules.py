@@ -1,4 +1,4 @@
-"""Named row rules. A rule is a SQL condition that rejects a row; null rejects nothing."""
+"""Named row rules. A rule is a condition that rejects a row; null rejects nothing."""
 
 from collections.abc import Mapping
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 REASON = "reason"
 
+# SQL conditions by rule name, in the order in which they are checked.
 Rules = Mapping[str, str]
 
 
-def first_broken(rules: Rules) -> Column:
+def first_broken(rules: Rules | Mapping[str, Column]) -> Column:
     """The name of the first rule that rejects the row, or null if the row passes."""
-    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in rules.items())
-    return F.expr(f"CASE {cases} END")
+    conditions = [F.expr(rule) if isinstance(rule, str) else rule for rule in rules.values()]
+    return F.coalesce(*[F.when(broken, name) for name, broken in zip(rules, conditions)])
 
 
 def passes_all(rules: Rules) -> Column:

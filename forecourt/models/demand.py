@@ -22,6 +22,9 @@ RECENT_DAYS = 91
 LARGEST_TANK_LITRES = 1500
 MIN_ELASTICITY_DAYS = 60
 
+# No real price is this many times above or below that of the surrounding fortnight.
+IMPLAUSIBLE_PRICE_FACTOR = 1.5
+
 
 def _calendar_terms(days: np.ndarray, with_season: bool) -> np.ndarray:
     """Regressors for day numbers: level, trend, weekday and, if asked, the time of year."""
@@ -91,6 +94,13 @@ def forecast_month(facts: DataFrame, month: date) -> DataFrame:
     )
 
 
+def _without_mispriced_days(series: pd.DataFrame) -> pd.DataFrame:
+    """On a quiet day one sale in the wrong unit sets the price, and would decide the whole fit."""
+    usual = series["price"].rolling(15, center=True, min_periods=1).median()
+    factor = series["price"] / usual
+    return series[factor.between(1 / IMPLAUSIBLE_PRICE_FACTOR, IMPLAUSIBLE_PRICE_FACTOR)]
+
+
 def _price_effect(series: pd.DataFrame) -> tuple[float, float] | tuple[None, None]:
     """The slope of log litres on log price, apart from the calendar, and its standard error."""
     days = series["day"].to_numpy()
@@ -112,10 +122,10 @@ def _price_effect(series: pd.DataFrame) -> tuple[float, float] | tuple[None, Non
 def price_elasticity(cleaned_fuel: DataFrame) -> DataFrame:
     """Per fuel type: the percentage by which daily litres change when the price rises by 1%.
 
-    Trend, weekday and season are held fixed. A day's price is the median of its sales, so prices
-    in the wrong unit do no harm; undated sales, refunds and meter faults are no evidence of
-    demand. The estimate, with its 95% interval, is null for a type with too few days or a price
-    that never moved. It is an association: prices that follow demand bias it towards zero.
+    Trend, weekday and season are held fixed. A day's price is the median of its sales. Undated
+    sales, refunds, meter faults and days priced in the wrong unit are no evidence of demand.
+    The estimate, with its 95% interval, is null for a type with too few days or a price that
+    never moved. It is an association: prices that follow demand bias it upwards.
     """
     daily = (
         cleaned_fuel.where(F.isnotnull("transaction_date") & (F.col("fuel_price") > 0))
@@ -130,7 +140,8 @@ def price_elasticity(cleaned_fuel: DataFrame) -> DataFrame:
 
     def estimate_type(series: pd.DataFrame) -> pd.DataFrame:
         counts = (series["fuel_type"].iloc[0], series["sales"].sum(), len(series))
-        return pd.DataFrame([(*counts, *_price_effect(series.sort_values("day")))])
+        effect = _price_effect(_without_mispriced_days(series.sort_values("day")))
+        return pd.DataFrame([(*counts, *effect)])
 
     estimates = daily.groupBy("fuel_type").applyInPandas(
         estimate_type,

@@ -1,109 +1,91 @@
-"""Shop recommendations: customers who bought this also bought that."""
+"""Shop recommendations: what else do the people buy who share a customer's favourite items?
+
+Every list in here holds distinct items, so none is longer than the shop's catalogue.
+"""
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.facts import completed, dated
-from forecourt.session import ship_with_tasks
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import small_table
-
-ship_with_tasks(__name__)
 
-# Bounds the model, which is broadcast, and each block of customers in a task: 32 MB apiece.
-MAX_MATRIX_CELLS = 4_000_000
+# A customer's taste is described by this many of the items they bought most often.
+FAVOURITES = 5
 
-# A product's own evidence is mixed with this many purchases' worth of general popularity.
-POPULARITY_WEIGHT = 10
+# Added to the purchases behind a favourite, so that one with few fans has little say.
+PRIOR_PURCHASES = 100
 
+# Weights are whole numbers, so that their sums do not depend on the order of rows.
+WEIGHT_UNIT = 1e9
 
-def _ownership(
-    batches: Iterator[pa.RecordBatch], catalogue: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of customer ids, each with a 0/1 matrix of the catalogue products they bought."""
-    block_size = max(1, MAX_MATRIX_CELLS // max(1, len(catalogue)))
-    for batch in batches:
-        for start in range(0, batch.num_rows, block_size):
-            block = batch.slice(start, block_size)
-            owned = np.zeros((block.num_rows, len(catalogue)))
-            rows = np.repeat(np.arange(block.num_rows), block["products"].value_lengths())
-            owned[rows, np.searchsorted(catalogue, block["products"].flatten())] = 1
-            yield block["customer_id"].to_numpy(), owned
 
+def _by_falling_count() -> Column:
+    """A group's ``product_id`` and ``count`` pairs, highest count first, then lowest id."""
+    return F.sort_array(F.collect_list(F.struct(-F.col("count"), "product_id", "count")))
 
-def _cues(owned: np.ndarray, cue_count: int) -> np.ndarray:
-    """Purchases as cues. Each product is a cue of its own unless the catalogue is too large."""
-    padded = np.pad(owned, ((0, 0), (0, -owned.shape[1] % cue_count)))
-    return padded.reshape(len(owned), -1, cue_count).sum(axis=1)
 
+def _baskets(facts: DataFrame, learn_before: date) -> DataFrame:
+    """Per shop customer, the ``items`` they bought, favourites first."""
+    return (
+        dated(completed(facts), last=learn_before - timedelta(days=1))
+        .where(F.isnotnull("product_id"))
+        .groupBy("customer_id", "product_id")
+        .count()
+        .groupBy("customer_id")
+        .agg(_by_falling_count()["product_id"].alias("items"))
+    )
 
-def _learn(baskets: DataFrame, catalogue: np.ndarray, buyers: np.ndarray, cues: int) -> np.ndarray:
-    """For each cue, how the other purchases of its buyers are spread over the catalogue.
 
-    Each task sums one matrix product, so the pairs within a basket are never listed.
-    """
+def _audiences(baskets: DataFrame) -> DataFrame:
+    """Each basket once per ``audience`` it is in: a favourite's fans, or (null) all customers."""
+    return baskets.withColumn(
+        "audience", F.explode(F.array_append(F.slice("items", 1, FAVOURITES), None))
+    )
 
-    def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((cues, len(catalogue)))
-        for _, owned in _ownership(batches, catalogue):
-            together += _cues(owned, cues).T @ owned
-        yield pa.record_batch({"cue": np.arange(cues), "counts": list(together)})
 
-    sums = (
-        baskets.mapInArrow(count_together, "cue bigint, counts array<double>")
-        .groupBy("cue")
-        .agg(Summarizer.sum(array_to_vector("counts")))
+def _charts(baskets: DataFrame) -> DataFrame:
+    """Per audience, all the other items that it bought, most popular first, with their weights."""
+    evidence = F.col("purchases") + PRIOR_PURCHASES
+    return (
+        _audiences(baskets)
+        .select("audience", F.explode("items").alias("product_id"))
+        .where(~F.col("audience").eqNullSafe(F.col("product_id")))
+        .groupBy("audience", "product_id")
+        .count()
+        .groupBy("audience")
+        .agg(_by_falling_count().alias("entries"), F.sum("count").alias("purchases"))
+        .select(
+            F.col("audience").alias("chart_of"),
+            F.col("entries.product_id").alias("chart"),
+            F.transform(
+                "entries.count", lambda buyers: F.ceil(WEIGHT_UNIT * buyers / evidence)
+            ).alias("weights"),
+        )
     )
-    together = np.array([counts.toArray() for _, counts in sorted(sums.collect())])
-    positions = np.arange(len(catalogue))
-    together[positions % cues, positions] -= buyers
-    together += POPULARITY_WEIGHT * buyers / buyers.sum()
-    return together / together.sum(axis=1, keepdims=True)
 
 
-def recommend_products(
-    facts: DataFrame, learn_before: date, count: int = 5, model_cells: int = MAX_MATRIX_CELLS
-) -> DataFrame:
+def recommend_products(facts: DataFrame, learn_before: date, count: int = 5) -> DataFrame:
     """Up to ``count`` items for each shop customer that they have not bought, best first.
 
-    Every unbought product is scored for every customer. The model has a row per product while
-    that fits in ``model_cells``; in a larger catalogue products share rows, which blurs the
-    scores but drops no candidate.
+    Each audience that a customer is in votes for the ``count`` most popular items of its chart
+    that the customer lacks. The audience of all customers has bought every item, so nobody gets
+    fewer than there are left to buy. The work grows with the purchases, not with customers
+    times items.
     """
-    purchases = dated(completed(facts), last=learn_before - timedelta(days=1))
-    baskets = materialize(
-        purchases.where(F.isnotnull("product_id"))
-        .groupBy("customer_id")
-        .agg(F.collect_set("product_id").alias("products")),
-        "baskets",
+    baskets = materialize(_baskets(facts, learn_before), "baskets")
+    charts = materialize(_charts(baskets), "charts")
+    # At worst, all of a customer's own items come before the ones to vote for.
+    leading = F.slice("chart", 1, F.size("items") + count)
+    votes = (
+        _audiences(baskets)
+        .join(charts, F.col("audience").eqNullSafe(F.col("chart_of")))
+        .withColumn("product_id", F.explode(F.slice(F.array_except(leading, "items"), 1, count)))
+        .groupBy("customer_id", "product_id")
+        .agg(F.expr("sum(weights[array_position(chart, product_id) - 1]) AS score"))
     )
-    popularity = baskets.select(F.explode("products").alias("id")).groupBy("id").count().collect()
-    schema = "customer_id bigint, rnk int, product_id bigint"
-    if not popularity:
-        return small_table(facts.sparkSession, [], schema)
-
-    catalogue, buyers = np.array(sorted(popularity), dtype=np.int64).T
-    cues = max(1, min(len(catalogue), model_cells // len(catalogue)))
-    model = facts.sparkSession.sparkContext.broadcast(_learn(baskets, catalogue, buyers, cues))
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for customers, owned in _ownership(batches, catalogue):
-            scores = np.where(owned, -1, _cues(owned, cues) @ model.value)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            row, place = np.nonzero(np.take_along_axis(owned, best, axis=1) == 0)
-            yield pa.record_batch(
-                {
-                    "customer_id": customers[row],
-                    "rnk": (place + 1).astype(np.int32),
-                    "product_id": catalogue[best[row, place]],
-                }
-            )
-
-    return baskets.mapInArrow(recommend, schema)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return votes.select(
+        "customer_id", F.row_number().over(best_first).alias("rnk"), "product_id"
+    ).where(F.col("rnk") <= count)

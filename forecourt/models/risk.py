@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.entities import DOMAINS
 from forecourt.functions.dates import is_weekend
-from forecourt.operators.facts import completed, dated
+from forecourt.operators.facts import CARRIED_ATTRIBUTES, completed, dated
 from forecourt.settings import Settings
 from forecourt.sources.scratch import materialize
 
@@ -21,11 +21,11 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], label: Co
     Equal examples are merged into one weighted row first. With coarse features that turns any
     number of facts into a few thousand rows, so the solver's passes cost next to nothing.
     """
-    values = [feature.cast("double") for feature in features]
+    values = {f"x{index}": feature.cast("double") for index, feature in enumerate(features)}
     cells = materialize(
-        examples.groupBy(F.array(*values).alias("values"), label.cast("double").alias("label")).agg(
-            F.count("*").alias("weight")
-        ),
+        examples.withColumns({**values, "label": label.cast("double")})
+        .groupBy(*values, "label")
+        .agg(F.count("*").alias("weight")),
         "examples",
     )
     rate = cells.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
@@ -33,15 +33,15 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], label: Co
         return F.lit(0.5 if rate is None else rate)
 
     solver = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-5)
-    model = solver.fit(cells.withColumn("features", array_to_vector("values")))
-    terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
+    model = solver.fit(cells.withColumn("features", array_to_vector(F.array(*values))))
+    terms = (x * float(weight) for x, weight in zip(values.values(), model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _order_features(settings: Settings) -> list[Column]:
     """What is known when an order is placed: the buyer's standing, the day and the basket."""
     codes = [
-        F.lower(F.trim(column)).eqNullSafe(value.lower())
+        F.col(column).eqNullSafe(value)
         for column in ("customer_status", "fuel_type")
         for value in DOMAINS[column]
     ]
@@ -59,19 +59,22 @@ def _order_features(settings: Settings) -> list[Column]:
 
 def order_cancel_risk(facts: DataFrame, score_from: date, settings: Settings) -> DataFrame:
     """Learn from the facts before ``score_from``, and score each later one."""
-    named = {f"feature_{index}": value for index, value in enumerate(_order_features(settings))}
     identity = ["order_id", "order_date", "customer_id"]
+    # Learning and scoring both read the facts, so they are built once.
     orders = materialize(
         facts.select(
             *identity,
+            *CARRIED_ATTRIBUTES,
+            "fuel_amount",
+            "trailer_id",
+            "product_id",
             F.col("order_status").eqNullSafe("canceled").alias("is_canceled"),
-            *[value.alias(name) for name, value in named.items()],
         ),
         "orders",
     )
     is_new = F.col("order_date") >= score_from
     probability = learn_probability(
-        orders.where(~is_new), [F.col(name) for name in named], F.col("is_canceled")
+        orders.where(~is_new), _order_features(settings), F.col("is_canceled")
     )
     return orders.where(is_new).select(
         *identity, "is_canceled", probability.alias("cancel_probability")

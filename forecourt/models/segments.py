@@ -25,5 +25,5 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 0) -> Da
         return habits.withColumn("segment", F.lit(0))
 
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.entities import (
@@ -55,22 +55,18 @@ class _Coverage:
     fully_identified: list[str] = field(default_factory=list)
 
 
-def _delivery(rows: DataFrame) -> str:
-    """SQL for the delivery that a row belongs to."""
-    return PERIOD if scope_of(rows) else "'only'"
-
-
-def _belongs_to(rows: DataFrame, deliveries: list[str]) -> str:
-    return f"{_delivery(rows)} IN ({', '.join(map(repr, deliveries))})" if deliveries else "false"
+def _delivery(rows: DataFrame) -> Column:
+    """The delivery that a row belongs to."""
+    return F.col(PERIOD) if scope_of(rows) else F.lit("only")
 
 
 def _coverage(parents: Tables) -> dict[Entity, _Coverage]:
-    """One scan of the four parents, giving one row per parent and delivery."""
+    """One scan of the four parents' ids, giving one row per parent and delivery."""
     ids = union_all(
-        parents[entity].selectExpr(
-            f"'{entity.name}' AS entity",
-            f"{_delivery(parents[entity])} AS delivery",
-            f"{entity.id} IS NOT NULL AS identified",
+        parents[entity].select(
+            F.lit(entity.name).alias("entity"),
+            _delivery(parents[entity]).alias("delivery"),
+            F.isnotnull(entity.id).alias("identified"),
         )
         for entity in PARENTS
     )
@@ -91,16 +87,16 @@ def judge_orders(orders: DataFrame, cleaned_parents: Tables) -> DataFrame:
     missing customer or fuel id is known to be wrong only if the parent is empty. Promotion later
     removes what this lets through.
     """
+    delivery = _delivery(orders)
     known_ids, rules = {}, {}
     for entity, coverage in _coverage(cleaned_parents).items():
-        has_id = f"{entity.id} IS NOT NULL"
-        parent_is_empty = f"NOT {_belongs_to(orders, coverage.has_rows)}"
-        unknown = parent_is_empty if entity.required else f"{parent_is_empty} AND {has_id}"
+        has_id = F.isnotnull(entity.id)
+        unknown = ~delivery.isin(coverage.has_rows) & (has_id | entity.required)
         if coverage.fully_identified:
             parent = cleaned_parents[entity]
             known_ids[entity] = parent.select(*scope_of(parent), entity.id).distinct()
-            is_checked = _belongs_to(orders, coverage.fully_identified)
-            unknown += f" OR {is_checked} AND {has_id} AND {matched(entity.id)} IS NULL"
+            is_checked = delivery.isin(coverage.fully_identified)
+            unknown |= is_checked & has_id & F.isnull(matched(entity.id))
         rules[f"unknown_{entity.role}"] = unknown
     return attach_parents(orders, known_ids).select(
         *orders.columns, first_broken(rules).alias(REASON)

@@ -1,12 +1,60 @@
 """Connected components, and the customer groups that shared fuel sales tie together."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import total
 from forecourt.operators.joins import lookup
+from forecourt.session import ship_with_tasks
 from forecourt.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
+# A task holds this many edges at a time, which takes about 200 MB.
+EDGES_PER_BLOCK = 1_000_000
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of at least ``size`` rows, and the rest."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
+def _leaders_within(block: pa.Table) -> pa.RecordBatch:
+    """For each node of a block of edges: the node of lowest rank that those edges lead it to."""
+    ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
+    end_ranks = np.concatenate([block["rank_a"].to_numpy(), block["rank_b"].to_numpy()])
+    ranks, first_seen, numbers = np.unique(end_ranks, return_index=True, return_inverse=True)
+    nodes, (a, b) = ends[first_seen], np.split(numbers, 2)
+    leader = np.arange(len(nodes))
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
+
+
+def _moves(edges: DataFrame, seed: int, block_size: int) -> DataFrame:
+    """Each node with the ``label`` it moves to: its lowest-ranked leader over all blocks."""
+    # For one seed, XXH64 gives every 64-bit id a rank of its own.
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    leaders = ranked.mapInArrow(
+        lambda batches: map(_leaders_within, _blocks(batches, block_size)),
+        "node bigint, leader bigint, rank bigint",
+    )
+    return leaders.groupBy("node").agg(F.min_by("leader", "rank").alias("label"))
+
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
@@ -19,22 +67,18 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return materialize(ends.where(F.col("a") < F.col("b")).distinct(), "edges")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """``node`` and ``label`` for the ends ``a`` and ``b`` of edges; equal labels are connected.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the member of its
-    neighbourhood with the lowest hash. Whatever the graph's shape, a pass removes a constant
-    share of the nodes on average, so there are logarithmically many passes over ever smaller
-    tables. A hub's neighbours are reduced before the shuffle and never gathered.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes get random ranks, and each
+    moves to the lowest-ranked node in sight. Whatever the graph's shape, a pass removes a
+    constant share of the nodes on average, so there are logarithmically many passes over ever
+    smaller tables. A node sees not just its neighbours but all that the edges of one block
+    connect it to, which saves most passes. A hub leaves each block as a single row.
     """
-    edges = _simple_edges(edges)
-    moves = []
+    edges, moves = _simple_edges(edges), []
     while not edges.isEmpty():
-        neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        seed = F.lit(len(moves))
-        own, theirs = F.xxhash64(seed, "node"), F.xxhash64(seed, "neighbour")
-        target = F.when(F.min(theirs) < own, F.min_by("neighbour", theirs)).otherwise(F.col("node"))
-        move = materialize(neighbours.groupBy("node").agg(target.alias("label")), "moves")
+        move = materialize(_moves(edges, len(moves), block_size), "moves")
         moves.append(move)
         edges = _simple_edges(_relabel(_relabel(edges, "a", move), "b", move))
 
@@ -62,13 +106,12 @@ def linked_customer_groups(facts: DataFrame) -> DataFrame:
         .where(F.isnotnull("a"))
         .select("a", F.col("customer_id").alias("b"))
     )
-    buyers = purchases.groupBy("customer_id").agg(total("total_cost").alias("spend"))
-    members = materialize(
-        _relabel(
-            buyers.withColumn("label", F.col("customer_id")), "label", connected_components(edges)
-        ),
-        "members",
+    buyers = (
+        purchases.groupBy("customer_id")
+        .agg(total("total_cost").alias("spend"))
+        .withColumn("label", F.col("customer_id"))
     )
+    members = materialize(_relabel(buyers, "label", connected_components(edges)), "members")
     groups = members.groupBy("label").agg(
         F.min("customer_id").alias("group_id"),
         F.count("*").alias("group_size"),

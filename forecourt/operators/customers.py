@@ -31,25 +31,36 @@ def _first_tier_date(settings: Settings) -> date:
 
 
 def loyalty_tier_history(facts: DataFrame, settings: Settings) -> DataFrame:
-    """The loyalty winners at the start of each month, and what their discount cost that month."""
-    months = materialize(_customer_months(facts), "customer-months")
-    later_firsts = F.array(
-        *[F.add_months("order_month", ahead + 1) for ahead in range(settings.loyalty_months)]
-    )
+    """The loyalty winners at the start of each month, and what their discount cost that month.
+
+    A customer's month gives its spend to its own first day, and its orders to the following
+    firsts that look back on it. A customer has at most a calendar of months, so those are
+    brought together first and the copies are never shuffled.
+    """
+    months = materialize(_customer_months(facts), "customer-months").repartition("customer_id")
+    ahead = F.col("months_ahead")
     standings = (
-        months.select(F.explode(later_firsts).alias("tier_date"), "customer_id", "orders")
+        months.withColumn(
+            "months_ahead", F.explode(F.sequence(F.lit(0), F.lit(settings.loyalty_months)))
+        )
+        .withColumn("tier_date", F.add_months("order_month", ahead))
         .where(F.col("tier_date").between(_first_tier_date(settings), settings.as_of))
         .groupBy("tier_date", "customer_id")
-        .agg(F.sum("orders").alias("order_count"))
+        .agg(
+            F.sum(F.when(ahead > 0, F.col("orders"))).alias("order_count"),
+            total(F.when(ahead == 0, F.col("spend"))).alias("spend"),
+        )
+        .where(F.isnotnull("order_count"))
     )
     tiers = len(settings.loyalty_discounts)
-    winners = top_with_ties(standings, "order_count", tiers, by=["tier_date"], dense=True)
-    spend = months.select(F.col("order_month").alias("tier_date"), "customer_id", "spend")
     discount = tier_discount("rnk", settings.loyalty_discounts)
-    return winners.join(spend, ["tier_date", "customer_id"], "left").select(
-        *winners.columns,
+    return top_with_ties(standings, "order_count", tiers, by=["tier_date"], dense=True).select(
+        "tier_date",
+        "customer_id",
+        "order_count",
+        "rnk",
         discount.alias("discount_percentage"),
-        F.round(discount * F.coalesce("spend", F.lit(0)), 2).cast(TOTAL).alias("discount_cost"),
+        F.round(discount * F.col("spend"), 2).cast(TOTAL).alias("discount_cost"),
     )
 
 
@@ -98,7 +109,7 @@ def rfm_scores(habits: DataFrame) -> DataFrame:
 
 
 def cohort_retention(facts: DataFrame) -> DataFrame:
-    """For the customers first seen in each month: how many buy in later months, and for how much."""
+    """Of the customers first seen in each month: how many buy in later months, and how much."""
     first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
     activity = (
         _customer_months(facts)

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PERIOD, PRODUCTS, Tables
+from forecourt.entities import CUSTOMERS, PERIOD, Tables
 from forecourt.functions.money import TOTAL, total
 from forecourt.functions.text import fold_name, full_name
-from forecourt.operators.facts import completed, with_costs
-from forecourt.operators.joins import attach_parents, lookup
+from forecourt.operators.history import archived_sales
+from forecourt.operators.joins import lookup
 from forecourt.settings import Settings
 
-SOURCES = (CUSTOMERS, FUEL, PRODUCTS, ORDERS)
-
 
 def match_customers(customers: DataFrame) -> DataFrame:
     """Give the archived customers a ``person_id`` that holds across periods.
@@ -57,11 +55,8 @@ def _record_id() -> Column:
 
 def spend_across_periods(archived: Tables, settings: Settings) -> DataFrame:
     """``match_customers`` with each record's completed spend, and the person's total so far."""
-    priced = attach_parents(
-        completed(archived[ORDERS]), {entity: archived[entity] for entity in (FUEL, PRODUCTS)}
-    )
     spend = (
-        with_costs(priced, settings)
+        archived_sales(archived, settings)
         .groupBy(PERIOD, "customer_id")
         .agg(F.count("*").alias("order_count"), total("total_cost").alias("period_spend"))
     )

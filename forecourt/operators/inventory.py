@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.money import TOTAL, percentage, ratio, value_of
+from forecourt.functions.money import TOTAL, percentage, ratio, total, value_of
 from forecourt.operators.facts import completed, dated
 from forecourt.periods import month_before
 from forecourt.settings import Settings
@@ -67,3 +67,26 @@ def trailer_occupancy(trailers: DataFrame, dim_date: DataFrame, settings: Settin
         .select("full_date", *[F.sum(name).over(so_far).alias(name) for name in counters])
         .withColumn("occupancy_percentage", percentage(in_use, F.col("fleet_size")))
     )
+
+
+def trailer_rental_income(facts: DataFrame, trailers: DataFrame, settings: Settings) -> DataFrame:
+    """Each production trailer's completed rentals and fees up to ``as_of``, and its idle time.
+
+    ``last_rental_date`` and ``idle_days`` are null for a trailer that was never rented.
+    """
+    rentals = (
+        dated(completed(facts), last=settings.as_of)
+        .where(F.isnotnull("trailer_id"))
+        .groupBy("trailer_id")
+        .agg(
+            F.count("*").alias("rental_count"),
+            total("trailer_cost").alias("rental_income"),
+            F.max("order_date").alias("last_rental_date"),
+        )
+    )
+    return (
+        trailers.select("trailer_id", "trailer_status")
+        .join(rentals, "trailer_id", "left")
+        .fillna(0, ["rental_count", "rental_income"])
+        .withColumn("idle_days", F.datediff(F.lit(settings.as_of), "last_rental_date"))
+    )

@@ -9,6 +9,9 @@ from pyspark.sql.types import StringType
 
 from forecourt.entities import CUSTOMERS, FUEL, PRODUCTS, TRAILERS, Tables, scope_of
 
+# The ids of this many orders make a broadcast of at most 64 MB.
+MAX_BROADCAST_ORDERS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows, matched by column name; a column that a frame lacks is null."""
@@ -55,3 +58,21 @@ def attach_parents(orders: DataFrame, parents: Tables) -> DataFrame:
         if entity in parents:
             orders = lookup(orders, parents[entity], entity.id, mostly_null=entity is TRAILERS)
     return orders
+
+
+def parents_of(
+    orders: DataFrame, parents: Tables, max_orders: int = MAX_BROADCAST_ORDERS
+) -> Tables:
+    """The rows of stored parents that one batch of orders needs.
+
+    A batch is usually far smaller than the parents that grow with the business. Its ids are
+    then broadcast and filter those at the scan, so that they are never shuffled whole. A batch
+    of more than ``max_orders`` rows gets the parents as they are.
+    """
+    if orders.count() > max_orders:
+        return parents
+    named = {
+        entity: parents[entity].join(F.broadcast(orders.select(entity.id)), entity.id, "left_semi")
+        for entity in (CUSTOMERS, FUEL, TRAILERS)
+    }
+    return {**parents, **named}

@@ -10,6 +10,7 @@ from forecourt.errors import DuplicateKeyError
 from forecourt.functions.dates import month_label, month_start
 from forecourt.operators.joins import union_all
 from forecourt.operators.ranking import with_count_before
+from forecourt.sources.scratch import materialize
 
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -94,7 +95,8 @@ def fuel_price_outliers(cleaned_fuel: DataFrame, tolerance: Decimal = Decimal("0
     dearer = F.col("count_all") - cheaper - F.col("count")
     middle = prices.where(2 * F.greatest(cheaper, dearer) <= F.col("count_all"))
     median = F.avg(F.col("fuel_price").cast("decimal(10,0)")).cast("decimal(18,1)")
-    medians = middle.groupBy(group).agg(median.alias("median_price"))
+    # Stored, the medians have a known size, so the sales are not shuffled to meet them.
+    medians = materialize(middle.groupBy(group).agg(median.alias("median_price")), "medians")
     distance = F.abs(F.col("fuel_price") - F.col("median_price"))
     return (
         sales.join(medians, group)

@@ -14,8 +14,9 @@ def top_with_ties(
     """The rows whose rank by descending ``score`` is at most ``places``, with it as ``rnk``.
 
     A rank window would send every tied row to one task. Here each task hands over at most
-    ``places`` scores per group, and the winning scores are joined back to the rows where they
-    lie. ``rows`` is read twice.
+    ``places`` scores per group, and the winning scores are broadcast back to the rows where they
+    lie. ``rows`` is read twice. The groups must be bounded in number, as calendar months are,
+    since the broadcast holds ``places`` rows for each.
     """
     keys = [*by, score]
     scores = rows.select(keys).distinct() if dense else rows.select(keys)
@@ -27,7 +28,7 @@ def top_with_ties(
         .agg(F.min("place").cast("bigint").alias("rnk"))
     )
     on_podium = F.expr(" AND ".join(f"{key} <=> podium_{key}" for key in keys))
-    return rows.join(podium, on_podium).select(*rows.columns, "rnk")
+    return rows.join(F.broadcast(podium), on_podium).select(*rows.columns, "rnk")
 
 
 def with_count_before(

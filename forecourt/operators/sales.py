@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.entities import DOMAINS, PERIOD
+from forecourt.entities import DOMAINS
 from forecourt.functions.dates import month_label, month_number, quarter_label
-from forecourt.functions.money import AMOUNT, TOTAL, percentage, ratio, total, value_of
+from forecourt.functions.money import TOTAL, percentage, ratio, total
 from forecourt.operators.dimensions import product_category
 from forecourt.operators.facts import COSTS, completed, dated
 from forecourt.settings import Settings
@@ -35,18 +35,6 @@ def monthly_fuel_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
-def fuel_price_history(archived_fuel: DataFrame) -> DataFrame:
-    """Volume and mean price per period and fuel type, against the type's previous period."""
-    litres = F.sum("amount")
-    periods = archived_fuel.groupBy(PERIOD, "fuel_type").agg(
-        F.count("*").alias("sale_count"),
-        litres.alias("litres"),
-        ratio(total(value_of("amount", "fuel_price", TOTAL)), litres).alias("price_per_liter"),
-    )
-    previous = F.lag("price_per_liter").over(Window.partitionBy("fuel_type").orderBy(PERIOD))
-    return periods.withColumn("price_change", (F.col("price_per_liter") - previous).cast(AMOUNT))
-
-
 def sales_cube(facts: DataFrame, settings: Settings) -> DataFrame:
     """Completed revenue by quarter, fuel type and category, with every subtotal; null is "all".
 

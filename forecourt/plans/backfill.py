@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 
 from forecourt.entities import ENTITIES, Entity
+from forecourt.plans import steps
 from forecourt.plans.warehouse import Warehouse
 from forecourt.settings import Settings
 from forecourt.sources.deliveries import Deliveries
@@ -33,8 +34,8 @@ def backfill(
     if load_dates is None:
         load_dates = dict.fromkeys(deliveries.periods(), settings.as_of)
     run = Warehouse(warehouse.spark, f"{warehouse.root}/backfills/{unique_name()}")
-    run.load_periods(deliveries, list(load_dates), settings, entities)
-    run.clean(run.staging.tables())
-    run.promote(run.cleaned.tables(), settings)
+    steps.load_periods(run, deliveries, list(load_dates), settings, entities)
+    steps.clean(run, run.staging.tables())
+    steps.promote(run, run.cleaned.tables(), settings)
     warehouse.archive.save(run.production.tables(), load_dates)
     return run

@@ -41,6 +41,7 @@ class ViewCatalog:
         self._warehouse = warehouse
         self._settings = settings
         self._session = isolated_session(warehouse.spark)
+        self._session.conf.set("spark.sql.runSQLOnFiles", "false")
         self._star = warehouse.read_star(self._session)
         for name, table in self._star.sql_tables().items():
             table.createTempView(name)

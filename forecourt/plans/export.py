@@ -68,8 +68,8 @@ class Export:
 def _write_extract(warehouse: Warehouse, name: str, view: DataFrame) -> Extract:
     path, written = warehouse.extracts.new_path(name), Observation()
     write_csv(view.observe(written, F.count("*").alias("rows")), path)
-    finished = datetime.now(UTC).isoformat()
-    return Extract(name, path, written.get["rows"], view.columns, schema_text(view.schema), finished)
+    schema, finished = schema_text(view.schema), datetime.now(UTC).isoformat()
+    return Extract(name, path, written.get["rows"], view.columns, schema, finished)
 
 
 def _publish(warehouse: Warehouse, extracts: Iterable[Extract]) -> None:
@@ -90,7 +90,7 @@ def read_extract(warehouse: Warehouse, name: str) -> DataFrame:
     entry = warehouse.extracts.current().entries.get(name)
     if entry is None:
         raise NotBuiltError(f"{name} has not been exported")
-    return read_csv(warehouse.spark, entry["path"], entry["schema"])
+    return read_csv(warehouse.spark, [entry["path"]], entry["schema"])
 
 
 def _export_each(

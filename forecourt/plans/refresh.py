@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from forecourt.errors import RefreshFailedError, describe
+from forecourt.plans import steps
 from forecourt.plans.catalog import ViewCatalog
 from forecourt.plans.export import export_views
 from forecourt.plans.warehouse import Warehouse
@@ -19,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class StepReport:
-    """``outcome`` is ``succeeded``, ``partial`` or ``failed``."""
+    """``outcome`` is ``succeeded``, ``partial`` or ``failed``; ``details`` has the row counts."""
 
     name: str
     outcome: str = "succeeded"
@@ -30,7 +31,7 @@ class StepReport:
 
 @dataclass
 class RunReport:
-    """``status`` is ``succeeded``, ``partial`` (the archive or an extract failed) or ``failed``."""
+    """``status`` is ``succeeded``, ``failed`` or, if the archive or a view failed, ``partial``."""
 
     as_of: str
     period: str
@@ -60,10 +61,10 @@ def _rebuild(
     report: RunReport, warehouse: Warehouse, deliveries: Deliveries, settings: Settings
 ) -> None:
     production, load_dates = warehouse.production.tables, {settings.period: settings.as_of}
-    report.run("load", lambda: warehouse.load(deliveries, settings))
-    report.run("clean", lambda: warehouse.clean(warehouse.staging.tables()))
-    report.run("promote", lambda: warehouse.promote(warehouse.cleaned.tables(), settings))
-    report.run("star", lambda: warehouse.build_star(production(), settings))
+    report.run("load", lambda: steps.load(warehouse, deliveries, settings))
+    report.run("clean", lambda: steps.clean(warehouse, warehouse.staging.tables()))
+    report.run("promote", lambda: steps.promote(warehouse, warehouse.cleaned.tables(), settings))
+    report.run("star", lambda: steps.build_star(warehouse, production(), settings))
     report.run("views", lambda: ViewCatalog(warehouse, settings).publish_standard_views())
     report.run("archive", lambda: warehouse.archive.save(production(), load_dates), required=False)
 
@@ -89,6 +90,7 @@ def refresh(
         export = report.run("export", lambda: export_views(warehouse, settings))
         if export.details.errors:
             export.outcome = "partial"
+            export.error = f"could not export {', '.join(sorted(export.details.errors))}"
         flawless = all(step.outcome == "succeeded" for step in report.steps)
         report.status = "succeeded" if flawless else "partial"
     finally:

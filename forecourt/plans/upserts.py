@@ -1,120 +1,42 @@
-"""Stored tables that batches are merged into by key."""
+"""Stored tables that are kept current batch by batch instead of being rebuilt."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.entities import ORDERS
 from forecourt.functions.money import TOTAL, total
 from forecourt.functions.rules import REASON
 from forecourt.operators.dimensions import absent_days, dim_date
+from forecourt.operators.resends import latest_version
 from forecourt.settings import Settings
-from forecourt.sources.batched import BatchedTable, Slice
+from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.layers import schema_text
-from forecourt.sources.scratch import materialize
+from forecourt.sources.merged import MergedTable, id_range
 
 RECEIVED_ORDER_SCHEMA = f"{ORDERS.schema()}, received_at timestamp_ntz"
 
 
-def id_range(id_column: str, ids_per_range: int = 1 << 20, partitions: int = 4096) -> Column:
-    """A partition for an id. Neighbours share one, so a batch of recent ids touches few."""
-    return F.pmod(F.expr(f"{id_column} div {ids_per_range}"), F.lit(partitions))
-
-
-class MergedTable:
-    """One row per key. A merge rewrites only the partitions that its keys fall into.
-
-    Args:
-        schema: The DDL schema of the rows.
-        keys: The columns that identify a row.
-        combine: Aggregates that make one row of a key's stored and incoming rows. They run
-            before the shuffle too, so a batch may repeat a key any number of times.
-        partition: A row's partition, which must depend on the keys alone.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        keys: Sequence[str],
-        combine: Sequence[Column],
-        partition: Column,
-    ):
-        self._columns = StructType.fromDDL(schema).names
-        self._keys = keys
-        self._combine = combine
-        self._table = BatchedTable(
-            spark, root, f"{schema}, first_batch bigint, last_batch bigint", partition
-        )
-
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        """Upsert a batch. A batch whose number has been merged before changes nothing."""
-        number = F.lit(batch).cast("bigint")
-        changes = changes.select(
-            *self._columns, number.alias("first_batch"), number.alias("last_batch")
-        )
-
-        def merged_partitions(stored: list[Slice]) -> DataFrame:
-            if not stored:
-                return self._one_per_key(changes)
-            incoming = materialize(changes, "changes")
-            partitions = incoming.select(self._table.partition).distinct()
-            touched = {partition for (partition,) in partitions.collect()}
-            existing = self._table.read(piece for piece in stored if piece.partition in touched)
-            return self._one_per_key(existing.unionByName(incoming))
-
-        self._table.rewrite(merged_partitions, batch)
-
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._keys).agg(
-            *self._combine,
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later merges do not change the result."""
-        return self._table.read().select(self._columns)
-
-    def read_with_actions(self, since_batch: int) -> DataFrame:
-        """The table, with what the batches from ``since_batch`` on did to each row."""
-        action = (
-            F.when(F.col("first_batch") >= since_batch, "inserted")
-            .when(F.col("last_batch") >= since_batch, "updated")
-            .otherwise("untouched")
-        )
-        return self._table.read().select(*self._columns, action.alias("merge_action"))
-
-
 class LatestOrders:
     """Each order once, in the version received last. Rows without an id are quarantined."""
 
     def __init__(self, spark: SparkSession, root: str):
-        # The business columns break ties, so the winner never depends on the order of rows.
-        precedence = ["received_at", *ORDERS.columns[1:]]
-        latest = F.max(F.struct(precedence))
         self.orders = MergedTable(
             spark,
             f"{root}/orders",
             RECEIVED_ORDER_SCHEMA,
             keys=[ORDERS.id],
-            combine=[latest[column].alias(column) for column in precedence],
+            combine=latest_version(),
             partition=id_range(ORDERS.id),
         )
-        self.quarantine = BatchedTable(
-            spark,
-            f"{root}/quarantine",
-            f"{RECEIVED_ORDER_SCHEMA}, {REASON} string",
-            partition=F.year("received_at"),
+        self.quarantine = BatchLog(
+            spark, f"{root}/quarantine", f"{RECEIVED_ORDER_SCHEMA}, {REASON} string"
         )
 
     def merge(self, received: DataFrame, batch: int) -> None:
-        rows, has_id = received.select(*ORDERS.columns, "received_at"), F.isnotnull(ORDERS.id)
-        self.quarantine.append(rows.where(~has_id).withColumn(REASON, F.lit("missing_id")), batch)
-        self.orders.merge(rows.where(has_id), batch)
+        has_id = F.isnotnull(ORDERS.id)
+        unidentified = received.where(~has_id).withColumn(REASON, F.lit("missing_id"))
+        self.quarantine.append(unidentified, batch)
+        self.orders.merge(received.where(has_id), batch)
 
 
 def daily_sales_table(spark: SparkSession, root: str) -> MergedTable:
@@ -138,12 +60,11 @@ class StoredCalendar:
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
         self._settings = settings
         schema = f"{schema_text(dim_date(spark, settings).schema)}, added_on date"
-        self._table = BatchedTable(spark, root, schema, partition=F.col("year"))
+        self._days = BatchLog(spark, root, schema)
 
     def extend(self, runs: DataFrame) -> None:
         """Insert the days that the runs on ``runs.as_of`` need and the calendar lacks."""
-        days = absent_days(self.read(), runs, self._settings)
-        self._table.append(days, self._table.last_batch() + 1)
+        self._days.append(absent_days(self.read(), runs, self._settings), self._days.next_batch())
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._days.read()

@@ -1,49 +1,16 @@
-"""The warehouse's folders, and the four steps that fill its table layers."""
+"""Where a warehouse keeps its tables, views, archive, extracts and reports."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from forecourt.entities import ENTITIES, ORDERS, PERIOD, Entity, Tables
-from forecourt.operators import cleaning, promotion
-from forecourt.operators.parsing import EVIDENCE, judge_records
-from forecourt.operators.quality import require_unique_ids
-from forecourt.operators.star import Star, build_star
-from forecourt.session import run_concurrently
-from forecourt.settings import Settings
+from forecourt.operators.star import Star
 from forecourt.sources.archive import Archive
-from forecourt.sources.deliveries import DeliveredFile, Deliveries
 from forecourt.sources.files import FileSystem, unique_name
-from forecourt.sources.layers import Layer, StoredTable, quarantine_name
+from forecourt.sources.layers import Layer
 from forecourt.sources.versions import VersionedFolder
 
-Judged = tuple[StoredTable, StoredTable]
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    """How an entity's file was loaded.
-
-    ``status`` is ``loaded``, or why the table is empty: ``missing``, ``empty`` (zero bytes),
-    ``no_rows`` or ``unreadable``.
-    """
-
-    entity: str
-    status: str
-    rows_read: int
-    rows_loaded: int
-    rows_rejected: int
-
 
 class Warehouse:
-    """Everything that is stored under one root folder.
-
-    Each step writes its tables side by side and publishes them together at the end, so a
-    failure leaves the layer as the last successful run left it.
-    """
+    """Everything that is stored under one root folder. ``forecourt.plans.steps`` fills it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,108 +23,15 @@ class Warehouse:
         self.views = VersionedFolder(spark, f"{root}/views")
         self.extracts = VersionedFolder(spark, f"{root}/extracts")
 
-    def load(self, deliveries: Deliveries, settings: Settings) -> list[LoadResult]:
-        """Replace the staging tables with the files of the month before ``as_of``.
-
-        A file that cannot be used leaves its table empty. A missing folder is an error.
-        """
-        files = deliveries.files(settings.period)
-        problems = {entity: files[entity.file_name].problem for entity in ENTITIES}
-
-        def stage(entity: Entity, sources: list[DeliveredFile]) -> Judged:
-            records = deliveries.read(entity, sources, settings.multiline_csv).drop(PERIOD)
-            return self.staging.write_judged(entity.name, judge_records(entity, records), EVIDENCE)
-
-        def stage_if_readable(entity: Entity) -> Judged:
-            try:
-                return stage(entity, [files[entity.file_name]])
-            except (Py4JJavaError, PySparkException) as error:
-                if "FAILED_READ_FILE" not in str(error):
-                    raise
-                problems[entity] = "unreadable"
-                return stage(entity, [])
-
-        staged = run_concurrently(self.spark, stage_if_readable, ENTITIES)
-        self.staging.publish_judged(staged, period=settings.period)
-        results = []
-        for entity, (kept, rejected) in staged.items():
-            read = kept.rows + rejected.rows
-            status = problems[entity] or ("loaded" if read else "no_rows")
-            results.append(LoadResult(entity.name, status, read, kept.rows, rejected.rows))
-        return results
-
-    def load_periods(
-        self,
-        deliveries: Deliveries,
-        periods: Sequence[str],
-        settings: Settings,
-        entities: Iterable[Entity] = ENTITIES,
-    ) -> None:
-        """Replace the staging tables with several periods at once, each row with its ``period``."""
-        folders = [deliveries.files(period) for period in periods]
-
-        def stage(entity: Entity) -> Judged:
-            files = [folder[entity.file_name] for folder in folders]
-            records = deliveries.read(entity, files, settings.multiline_csv)
-            return self.staging.write_judged(entity.name, judge_records(entity, records), EVIDENCE)
-
-        self.staging.publish_judged(run_concurrently(self.spark, stage, entities))
-
-    def clean(self, staged: Tables) -> None:
-        """Replace the cleaned tables, and quarantine each removed row with its rule."""
-        judged = run_concurrently(
-            self.spark,
-            lambda e: self.cleaned.write_judged(e.name, cleaning.judge_parent(e, staged[e])),
-            [entity for entity in staged if entity is not ORDERS],
-        )
-        if ORDERS in staged:
-            parents = {entity: kept.read(self.spark) for entity, (kept, _) in judged.items()}
-            orders = cleaning.judge_orders(staged[ORDERS], parents)
-            judged[ORDERS] = self.cleaned.write_judged(ORDERS.name, orders)
-        self.cleaned.publish_judged(judged)
-
-    def promote(self, cleaned: Tables, settings: Settings) -> None:
-        """Replace the production tables, and quarantine the rows left out with a reason."""
-        if settings.strict_keys:
-            require_unique_ids(cleaned)
-        layer = self.production
-        settled = run_concurrently(
-            self.spark,
-            lambda e: layer.write_judged(e.name, promotion.judge_ids(e, cleaned[e], settings)),
-            [entity for entity in cleaned if entity is not ORDERS],
-        )
-
-        def finish(entity: Entity) -> Judged:
-            if entity is ORDERS:
-                parents = {e: kept.read(self.spark) for e, (kept, _) in settled.items()}
-                orders = promotion.judge_orders(cleaned[ORDERS], parents)
-                return layer.write_judged(ORDERS.name, orders)
-            kept, conflicts = settled[entity]
-            rows = promotion.left_out(entity, cleaned[entity], conflicts.read(self.spark), settings)
-            return kept, layer.write(quarantine_name(entity), rows)
-
-        layer.publish_judged(run_concurrently(self.spark, finish, cleaned))
-
-    def build_star(self, production: Tables, settings: Settings) -> None:
-        """Replace the dimensions and the fact. A repeated id would multiply revenue, so it fails."""
-        require_unique_ids(production)
-        tables = build_star(production, settings).tables()
-
-        def write(name: str) -> StoredTable:
-            partition_by = ["order_month"] if name == "fct_orders" else []
-            return self.star.write(name, tables[name], partition_by)
-
-        self.star.publish(
-            run_concurrently(self.spark, write, tables),
-            period=settings.period,
-            as_of=settings.as_of,
-        )
-
     def read_star(self, spark: SparkSession | None = None) -> Star:
         """The stored star schema, in the warehouse's session or another one."""
         stored = self.star.stored()
         return Star(**{name: table.read(spark or self.spark) for name, table in stored.items()})
 
+    def current_period(self) -> str | None:
+        """The period that the star schema holds; None before the first refresh."""
+        return self.star.notes().get("period")
+
     def write_report(self, kind: str, content: dict) -> str:
         """Add a JSON report to the warehouse's history, and return its path."""
         path = f"{self.root}/reports/{kind}-{unique_name()}.json"

@@ -1,10 +1,12 @@
 """Writing the monthly archive, and reading it as one history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.entities import ENTITIES, FUEL, ORDERS, PERIOD, Entity, Tables
-from forecourt.operators import identity, promotion, sales
+from forecourt.operators import history, identity, promotion
 from forecourt.operators.joins import union_all
 from forecourt.plans.backfill import backfill
 from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, open_deliveries, open_warehouse
@@ -38,8 +40,9 @@ def archive_snapshot(
 ) -> DataFrame:
     """Archive the five production tables under last month, and describe each as read back."""
     staged, archive = Staged(spark, data_dir, settings), open_warehouse(spark, out_dir).archive
-    orders = promotion.promote_orders(staged.raw(ORDERS), staged.parents)
-    archive.save({**staged.parents, ORDERS: orders}, {settings.period: settings.as_of})
+    parents = staged.store_parents()
+    orders = promotion.promote_orders(staged.raw(ORDERS), parents)
+    archive.save({**parents, ORDERS: orders}, {settings.period: settings.as_of})
     return union_all(_read_back(archive, entity, settings.period) for entity in ENTITIES)
 
 
@@ -71,10 +74,24 @@ def backfill_archive(
         archived.join(_rows_per_period(run.staging.tables(), "staged_rows"), keys, "left")
         .join(_rows_per_period(run.cleaned.tables(), "cleaned_rows"), keys, "left")
         .fillna(0)
-        .select(*keys, "staged_rows", "cleaned_rows", "archived_rows", F.col("load_date").cast("date"))
+        .withColumn("load_date", F.to_date("load_date"))
+        .select(*keys, "staged_rows", "cleaned_rows", "archived_rows", "load_date")
     )
 
 
+def _archive_all_periods(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    out_dir: str | None,
+    entities: Sequence[Entity] = ENTITIES,
+) -> Tables:
+    warehouse = open_warehouse(spark, out_dir)
+    deliveries = open_deliveries(spark, data_dir, entities=entities)
+    backfill(warehouse, deliveries, settings, entities=entities)
+    return warehouse.archive.tables(entities)
+
+
 def archive_price_history(
     spark: SparkSession,
     data_dir: str,
@@ -82,9 +99,19 @@ def archive_price_history(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Archive every period's fuel sales, and follow each type's volume and price through them."""
-    warehouse = open_warehouse(spark, out_dir)
-    backfill(warehouse, open_deliveries(spark, data_dir), settings, entities=[FUEL])
-    return sales.fuel_price_history(warehouse.archive.read(FUEL))
+    archived = _archive_all_periods(spark, data_dir, settings, out_dir, [FUEL])
+    return history.fuel_price_history(archived[FUEL])
+
+
+def archive_revenue_history(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Archive every period, and follow fuel, shop and trailer income from one to the next."""
+    archived = _archive_all_periods(spark, data_dir, settings, out_dir)
+    return history.revenue_history(archived, settings)
 
 
 def match_customers_across_periods(
@@ -94,7 +121,5 @@ def match_customers_across_periods(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Archive every period, recognise customers by name across them, and follow their spend."""
-    warehouse = open_warehouse(spark, out_dir)
-    backfill(warehouse, open_deliveries(spark, data_dir), settings)
-    archived = {entity: warehouse.archive.read(entity) for entity in identity.SOURCES}
+    archived = _archive_all_periods(spark, data_dir, settings, out_dir)
     return identity.spend_across_periods(archived, settings)

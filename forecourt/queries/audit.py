@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, TRAILERS
-from forecourt.operators import audit, quality
+from forecourt.operators import audit, quality, resends
 from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, output_folder
 from forecourt.settings import Settings
 from forecourt.sources.layers import Layer, quarantine_name
@@ -69,3 +69,16 @@ def fuel_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late order rows arrive, and how many belong to months that are already closed."""
     return quality.late_order_report(read_staged(spark, data_dir, ORDERS))
+
+
+def resent_order_revenue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """By how much each month's revenue is overstated because re-sent orders count every time."""
+    staged = Staged(spark, data_dir, settings)
+    return resends.resent_order_revenue(staged.raw(ORDERS), staged.parents, settings)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status changes the re-sent orders bring, and how long each takes on average."""
+    return resends.status_transitions(read_staged(spark, data_dir, ORDERS))

@@ -3,15 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.entities import CUSTOMERS, ENTITIES, FUEL, ORDERS, PRODUCTS, TRAILERS
+from forecourt.entities import CUSTOMERS, ENTITIES, FUEL, ORDERS, PARENTS, PRODUCTS, TRAILERS
 from forecourt.functions.rules import REASON
 from forecourt.operators import cleaning, promotion
 from forecourt.operators.joins import union_all
+from forecourt.plans import steps
 from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, open_warehouse
+from forecourt.session import run_concurrently
 from forecourt.settings import Settings
+from forecourt.sources.layers import Layer, quarantine_name
 from forecourt.sources.tables import read_staging, small_table
 
 
+def _quarantine_counts(layer: Layer) -> DataFrame:
+    """The rows that a layer's last run set aside, per entity and reason."""
+    rows = union_all(
+        layer.quarantine(entity).select(F.lit(entity.name).alias("entity"), REASON)
+        for entity in ENTITIES
+    )
+    return rows.groupBy("entity", REASON).agg(F.count("*").alias("row_count"))
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged customers that have both names."""
     return Staged(spark, data_dir).cleaned(CUSTOMERS)
@@ -40,18 +52,13 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the five cleaned tables; per entity, the rows kept and those removed by each rule."""
     warehouse = open_warehouse(spark, out_dir)
-    warehouse.clean(read_staging(spark, data_dir))
-    stored = warehouse.cleaned.stored()
+    written = steps.clean(warehouse, read_staging(spark, data_dir))
     kept = small_table(
         spark,
-        [(e.name, "kept", stored[e.name].rows) for e in ENTITIES if stored[e.name].rows],
+        [(e.name, "kept", written[e.name]) for e in ENTITIES if written[e.name]],
         "entity string, outcome string, row_count bigint",
     )
-    removed = union_all(
-        warehouse.cleaned.quarantine(entity).select(F.lit(entity.name).alias("entity"), REASON)
-        for entity in ENTITIES
-    )
-    return kept.union(removed.groupBy("entity", REASON).count())
+    return kept.union(_quarantine_counts(warehouse.cleaned))
 
 
 def promote_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +84,7 @@ def promote_trailers(
 ) -> DataFrame:
     """Production trailers: one per id, with the registry number as an integer or missing."""
     warehouse = open_warehouse(spark, out_dir)
-    warehouse.promote({TRAILERS: Staged(spark, data_dir).cleaned(TRAILERS)}, settings)
+    steps.promote(warehouse, {TRAILERS: Staged(spark, data_dir).cleaned(TRAILERS)}, settings)
     return warehouse.production.tables()[TRAILERS]
 
 
@@ -98,14 +105,24 @@ def promote_production(
     """Replace the five production tables; per entity, the rows that came in, stayed and went."""
     warehouse = open_warehouse(spark, out_dir)
     cleaned = cleaning.clean(read_staging(spark, data_dir))
-    warehouse.promote(cleaned, settings)
-    stored = warehouse.production.stored()
-    counts = union_all(
-        rows.agg(
-            F.lit(entity.name).alias("entity"),
-            F.count("*").alias("cleaned_rows"),
-            F.lit(stored[entity.name].rows).cast("bigint").alias("production_rows"),
-        )
-        for entity, rows in cleaned.items()
+    written = steps.promote(warehouse, cleaned, settings)
+    # Plain repeats of a parent are merged without trace; every order is kept or quarantined.
+    came_in = run_concurrently(spark, lambda parent: cleaned[parent].count(), PARENTS)
+    came_in[ORDERS] = written[ORDERS.name] + written[quarantine_name(ORDERS)]
+    return small_table(
+        spark,
+        [(e.name, rows, written[e.name], rows - written[e.name]) for e, rows in came_in.items()],
+        "entity string, cleaned_rows bigint, production_rows bigint, dropped_rows bigint",
     )
-    return counts.withColumn("dropped_rows", F.col("cleaned_rows") - F.col("production_rows"))
+
+
+def promotion_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Replace the five production tables; per entity and reason, the rows set aside to be fixed."""
+    warehouse = open_warehouse(spark, out_dir)
+    steps.promote(warehouse, cleaning.clean(read_staging(spark, data_dir)), settings)
+    return _quarantine_counts(warehouse.production)

@@ -24,7 +24,7 @@ def approx_order_value_quantiles(
 
 
 def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few accounts that each hold at least 0.5% of all incoming orders."""
+    """The few accounts that each hold about 0.5% of all incoming orders or more."""
     return sketches.frequent_customers(read_staged(spark, data_dir, ORDERS))
 
 

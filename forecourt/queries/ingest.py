@@ -1,12 +1,13 @@
 """Checking and reading the delivered CSV files."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.entities import CUSTOMERS, ENTITIES, ORDERS, PERIOD, Entity
 from forecourt.operators.joins import union_all
+from forecourt.plans import steps
 from forecourt.queries.inputs import DEFAULT_SETTINGS, open_deliveries, open_warehouse
 from forecourt.settings import Settings
 from forecourt.sources.layers import Layer
@@ -25,8 +26,8 @@ def load_staging(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Load last month's five files into staging; per file, the lines read, loaded and rejected."""
-    deliveries = open_deliveries(spark, data_dir, settings.period)
-    results = open_warehouse(spark, out_dir).load(deliveries, settings)
+    deliveries = open_deliveries(spark, data_dir, [settings.period])
+    results = steps.load(open_warehouse(spark, out_dir), deliveries, settings)
     return small_table(
         spark,
         map(astuple, results),
@@ -35,10 +36,11 @@ def load_staging(
 
 
 def _stage_all_periods(
-    spark: SparkSession, data_dir: str, entities: Iterable[Entity], out_dir: str | None
+    spark: SparkSession, data_dir: str, entities: Sequence[Entity], out_dir: str | None
 ) -> Layer:
-    deliveries, warehouse = open_deliveries(spark, data_dir), open_warehouse(spark, out_dir)
-    warehouse.load_periods(deliveries, deliveries.periods(), DEFAULT_SETTINGS, entities)
+    deliveries = open_deliveries(spark, data_dir, entities=entities)
+    warehouse = open_warehouse(spark, out_dir)
+    steps.load_periods(warehouse, deliveries, deliveries.periods(), DEFAULT_SETTINGS, entities)
     return warehouse.staging
 
 

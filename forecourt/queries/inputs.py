@@ -1,5 +1,6 @@
 """What the entry points start from."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -12,18 +13,21 @@ from forecourt.operators.cleaning import clean_parent
 from forecourt.operators.facts import build_facts
 from forecourt.operators.promotion import promote_parent
 from forecourt.plans.warehouse import Warehouse
+from forecourt.session import run_concurrently
 from forecourt.settings import Settings
 from forecourt.sources.deliveries import Deliveries
 from forecourt.sources.packed import unpack_deliveries
-from forecourt.sources.scratch import scratch_folder
+from forecourt.sources.scratch import materialize, scratch_folder
 from forecourt.sources.tables import read_staged, read_table
 
 DEFAULT_SETTINGS = Settings(as_of=date(2025, 7, 30))
 
 
 class Staged:
-    """The warehouse as plans over the staging tables. Nothing is stored, so Spark reads only the
-    columns and rows that the final report needs."""
+    """The warehouse as plans over the staging tables.
+
+    Nothing is stored, so Spark reads only the columns and rows that the final report needs.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
         self._spark = spark
@@ -51,6 +55,12 @@ class Staged:
     def dim_customer(self) -> DataFrame:
         return dimensions.dim_customer(self.parents[CUSTOMERS])
 
+    def store_parents(self) -> Tables:
+        """The production parents, computed once for a job that reads them several times."""
+        return run_concurrently(
+            self._spark, lambda parent: materialize(self.production(parent), parent.name), PARENTS
+        )
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark, "output")
@@ -60,9 +70,18 @@ def open_warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_folder(spark, out_dir))
 
 
-def open_deliveries(spark: SparkSession, data_dir: str, *periods: str) -> Deliveries:
-    """Unpack the delivered folders: all of them, or just the ``periods`` that a job loads."""
-    files = read_table(spark, data_dir, "delivery_files")
+def open_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[str] = (),
+    entities: Sequence[Entity] = (),
+) -> Deliveries:
+    """Unpack the delivered files: all, or those of the ``periods`` and ``entities`` of a job."""
+    wanted = F.lit(True)
     if periods:
-        files = files.where(F.substring_index("file_path", "/", 1).isin(*periods))
-    return Deliveries(spark, unpack_deliveries(files, read_table(spark, data_dir, "delivery_lines")))
+        wanted &= F.substring_index("file_path", "/", 1).isin(*periods)
+    if entities:
+        wanted &= F.substring_index("file_path", "/", -1).isin([e.file_name for e in entities])
+    files = read_table(spark, data_dir, "delivery_files").where(wanted)
+    lines = read_table(spark, data_dir, "delivery_lines").where(wanted)
+    return Deliveries(spark, unpack_deliveries(files, lines))

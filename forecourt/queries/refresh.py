@@ -42,7 +42,7 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Refresh from last month's delivery; per table written its rows, and the facts' total."""
     warehouse = open_warehouse(spark, out_dir)
-    refresh(warehouse, open_deliveries(spark, data_dir, settings.period), settings)
+    refresh(warehouse, open_deliveries(spark, data_dir, [settings.period]), settings)
     contents = small_table(
         spark,
         _contents(warehouse, settings.period),
@@ -60,10 +60,9 @@ def incremental_refresh(
 ) -> DataFrame:
     """Process every complete delivery; per period, its archived orders and if it is current."""
     warehouse = open_warehouse(spark, out_dir)
-    watcher = DeliveryWatcher(warehouse, open_deliveries(spark, data_dir), settings)
-    watcher.start().awaitTermination()
+    DeliveryWatcher(warehouse, open_deliveries(spark, data_dir), settings).catch_up()
 
-    current = watcher.current_period()
+    current = warehouse.current_period()
     fact_rows, total_cost = (None, None)
     if current:
         totals = _stored_facts(warehouse).agg(F.count("*"), total("total_cost"))

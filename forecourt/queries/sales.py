@@ -73,3 +73,11 @@ def trailer_occupancy(
     """The trailers rented or booked on each calendar day, as a share of the fleet."""
     trailers = Staged(spark, data_dir, settings).production(TRAILERS)
     return inventory.trailer_occupancy(trailers, dim_date(spark, settings), settings)
+
+
+def trailer_rental_income(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """What each trailer has earned and how long it has stood idle, to size the fleet."""
+    staged = Staged(spark, data_dir, settings)
+    return inventory.trailer_rental_income(staged.facts, staged.parents[TRAILERS], settings)

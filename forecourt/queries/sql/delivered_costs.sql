@@ -4,8 +4,10 @@ SELECT
     o.* EXCLUDE (is_clean, is_promoted),
     concat_ws(' ', buyer.content[1], buyer.content[2]) AS full_name,
     sale.content[1] AS fuel_type,
-    ((sale.content[2]::BIGINT * sale.content[3]::BIGINT + coalesce(item.content[3]::BIGINT, 0)
-        + if(trailer_id IS NULL, 0, 5000)) * 0.01)::DECIMAL(18, 2) AS total_cost
+    (sale.content[2]::BIGINT * sale.content[3]::BIGINT * 0.01)::DECIMAL(18, 2) AS fuel_cost,
+    (coalesce(item.content[3]::BIGINT, 0) * 0.01)::DECIMAL(18, 2) AS product_cost,
+    if(trailer_id IS NULL, 0, 50)::DECIMAL(18, 2) AS trailer_cost,
+    (fuel_cost + product_cost + trailer_cost)::DECIMAL(18, 2) AS total_cost
 FROM delivered_orders o
 JOIN archived_parents buyer
     ON (buyer.period, buyer.entity, buyer.id) = (o.period, 'customers', customer_id)

@@ -8,7 +8,9 @@ WITH bought AS (
     GROUP BY product_type
     HAVING 20 * count(*) >= (SELECT count(DISTINCT customer_id) FROM bought)
 ), baskets AS (
-    SELECT bit_or(flag) AS held FROM bought LEFT JOIN kinds USING (product_type) GROUP BY customer_id
+    SELECT bit_or(flag) AS held
+    FROM bought LEFT JOIN kinds USING (product_type)
+    GROUP BY customer_id
 ), subsets AS (
     SELECT unnest(range(1, 1::BIGINT << count(*))) AS members FROM kinds
 )

@@ -20,7 +20,8 @@ WITH ids AS (
     SELECT * REPLACE (xor(prime_5 + 42 + 8, (((h << 31) + (h >> 33)) & mask) * prime_1 & mask) AS h)
     FROM ids
 ), consumed AS (
-    SELECT * REPLACE (((((h << 27) + (h >> 37)) & mask) * prime_1 + prime_4) & mask AS h) FROM seeded
+    SELECT * REPLACE (((((h << 27) + (h >> 37)) & mask) * prime_1 + prime_4) & mask AS h)
+    FROM seeded
 ), mixed_once AS (
     SELECT * REPLACE (xor(h, h >> 33) * prime_2 & mask AS h) FROM consumed
 ), mixed_twice AS (

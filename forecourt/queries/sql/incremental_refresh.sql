@@ -12,4 +12,5 @@ LEFT JOIN (
     WHERE order_date BETWEEN as_of - INTERVAL 3 YEAR AND as_of + INTERVAL 365 DAY
     GROUP BY period
 ) USING (period)
-WHERE entity = 'orders' AND period IN (SELECT period FROM period_files WHERE file_name = 'orders.csv')
+WHERE entity = 'orders'
+  AND period IN (SELECT period FROM period_files WHERE file_name = 'orders.csv')

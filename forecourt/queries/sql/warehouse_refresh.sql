@@ -16,7 +16,8 @@ WITH facts AS (
     SELECT 'star', 'dim_' || rtrim(e.entity, 's'), count(id)
     FROM entity_files e
     LEFT JOIN archived_parents p
-        ON p.entity = e.entity AND period = '2025_06' AND (p.entity <> 'trailers' OR content[1] NOTNULL)
+        ON p.entity = e.entity AND period = '2025_06'
+        AND (p.entity <> 'trailers' OR content[1] NOTNULL)
     WHERE e.entity <> 'orders'
     GROUP BY e.entity
     UNION ALL SELECT 'star', 'dim_date', DATE '2026-07-30' - DATE '2022-07-30' + 1

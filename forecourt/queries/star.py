@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PARENTS, PRODUCTS, TRAILERS
+from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
 from forecourt.operators import dimensions
 from forecourt.operators.facts import COSTS, FCT_ORDERS_COLUMNS, cost_production_orders
 from forecourt.operators.star import build_star, numbered_keys, resolve_keys
+from forecourt.plans import steps
 from forecourt.plans.upserts import StoredCalendar
 from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, open_warehouse, output_folder
-from forecourt.session import run_concurrently
 from forecourt.settings import Settings
-from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_table
 
 
@@ -95,9 +94,10 @@ def store_star(
 ) -> Warehouse:
     """A warehouse whose star schema has been rebuilt from the staging tables."""
     staged, warehouse = Staged(spark, data_dir, settings), open_warehouse(spark, out_dir)
-    # Each parent feeds the id check, its dimension and the fact. Orders are read only once.
-    parents = run_concurrently(spark, lambda e: materialize(staged.production(e), e.name), PARENTS)
-    warehouse.build_star({**parents, ORDERS: staged.raw(ORDERS).select(ORDERS.columns)}, settings)
+    # Each parent feeds the id check, its dimension and the fact. Orders are read only once, and
+    # the joins that cost them also leave out those that production would not admit.
+    production = {**staged.store_parents(), ORDERS: staged.raw(ORDERS).select(ORDERS.columns)}
+    steps.build_star(warehouse, production, settings)
     return warehouse
 
 

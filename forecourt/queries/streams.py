@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with the staging tables.
 
-Given the same ``out_dir`` again, a job takes only the files that were added meanwhile.
+The four static tables are promoted once, not in every batch. Given the same ``out_dir`` again, a
+job takes only the files that were added meanwhile.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,11 @@ def stream_fact_load(
     """Validate and cost arriving orders, quarantine the rest, and return the stored facts."""
     load = FactLoad(
         stream_staged(spark, data_dir, ORDERS),
-        Staged(spark, data_dir, settings).parents,
+        Staged(spark, data_dir, settings).store_parents(),
         settings,
         output_folder(spark, out_dir),
     )
-    load.start().awaitTermination()
-    return load.facts().select(*ORDERS.columns, "received_at", *COSTS)
+    return load.catch_up().facts().select(*ORDERS.columns, "received_at", *COSTS)
 
 
 def _catch_up(
@@ -42,12 +42,11 @@ def _catch_up(
 ) -> DataFrame:
     job = kind(
         stream_staged(spark, data_dir, ORDERS),
-        Staged(spark, data_dir, settings).parents,
+        Staged(spark, data_dir, settings).store_parents(),
         settings,
         output_folder(spark, out_dir),
     )
-    job.start().awaitTermination()
-    return job.read()
+    return job.catch_up().read()
 
 
 def stream_fuel_revenue(
@@ -83,8 +82,7 @@ def stream_customer_spend(
 def stream_order_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order stream without re-sent copies. An order that really changed appears again."""
     job = OrderVersions(stream_staged(spark, data_dir, ORDERS), output_folder(spark, out_dir))
-    job.start().awaitTermination()
-    return job.read()
+    return job.catch_up().read()
 
 
 def stream_order_fuel_match(
@@ -96,5 +94,4 @@ def stream_order_fuel_match(
         stream_staged(spark, data_dir, FUEL),
         output_folder(spark, out_dir),
     )
-    job.start().awaitTermination()
-    return job.read()
+    return job.catch_up().read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.entities import ORDERS
 from forecourt.operators.facts import build_facts
+from forecourt.operators.joins import parents_of
 from forecourt.operators.views import daily_sales
 from forecourt.periods import month_before
 from forecourt.plans.upserts import LatestOrders, daily_sales_table
@@ -46,9 +47,15 @@ def restate_daily_sales(
     staged = Staged(spark, data_dir, settings)
     table = daily_sales_table(spark, output_folder(spark, out_dir))
     earlier, later = _earlier_and_later(staged.raw(ORDERS), settings)
-    table.merge(daily_sales(build_facts(earlier, staged.parents, settings)), batch=0)
+    parents = staged.store_parents()
+
+    def fold_in(orders: DataFrame, batch: int) -> None:
+        facts = build_facts(orders, parents_of(orders, parents), settings)
+        table.merge(daily_sales(facts), batch)
+
+    fold_in(earlier, batch=0)
     before = table.read().select("order_date", F.col("daily_revenue").alias("previous_revenue"))
-    table.merge(daily_sales(build_facts(later, staged.parents, settings)), batch=1)
+    fold_in(later, batch=1)
     return (
         table.read_with_actions(since_batch=1)
         .join(before, "order_date", "left")

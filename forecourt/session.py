@@ -32,7 +32,7 @@ def session_builder(app_name: str = "forecourt") -> SparkSession.Builder:
 
 
 def isolated_session(spark: SparkSession) -> SparkSession:
-    """A session with the settings of ``spark`` but temporary views and later settings of its own."""
+    """A session that starts with the settings of ``spark``, and has temporary views of its own."""
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in spark.conf.getAll.items():

@@ -1,14 +1,13 @@
 """The monthly CSV archive: the only place where earlier deliveries live on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.entities import PERIOD, Entity, Tables, scope_of
-from forecourt.operators.joins import union_all
+from forecourt.entities import ENTITIES, PERIOD, Entity, Tables, scope_of
 from forecourt.session import run_concurrently
 from forecourt.sources.csv_format import read_csv, write_csv
 from forecourt.sources.tables import small_table
@@ -31,28 +30,26 @@ class Archive:
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
 
-    def save(self, production: Tables, load_dates: Mapping[str, date]) -> None:
+    def save(self, production: Tables, load_dates: Mapping[str, date]) -> list[ArchivedTable]:
         """Replace the periods named in ``load_dates``, and leave the others alone.
 
         Tables of a single period need no ``period`` column. A period without rows gets a
         header-only file, which replaces whatever it held before.
         """
+        if not load_dates:
+            return []
         written = run_concurrently(
             self.spark, lambda e: self._write(e, production[e], load_dates), production
         )
-        entries = {
-            f"{table.period}/{table.entity}": asdict(table)
-            for tables in written.values()
-            for table in tables
-        }
+        tables = [table for periods in written.values() for table in periods]
+        entries = {f"{table.period}/{table.entity}": asdict(table) for table in tables}
         current = self.folder.current()
         self.folder.commit(current, current.entries | entries)
+        return tables
 
     def _write(
         self, entity: Entity, rows: DataFrame, load_dates: Mapping[str, date]
     ) -> list[ArchivedTable]:
-        if not load_dates:
-            return []
         if not scope_of(rows):
             (only_period,) = load_dates
             rows = rows.withColumn(PERIOD, F.lit(only_period))
@@ -66,11 +63,11 @@ class Archive:
 
         tables = []
         for period, count in written.get.items():
-            folder = f"{path}/{PERIOD}={period}"
+            folder, load_date = f"{path}/{PERIOD}={period}", load_dates[period].isoformat()
             if not count:
                 header = ",".join(stamped.columns[1:])
                 self.folder.files.write_text(f"{folder}/part-00000.csv", header + "\n")
-            tables.append(ArchivedTable(period, entity.name, folder, count, f"{load_dates[period]}"))
+            tables.append(ArchivedTable(period, entity.name, folder, count, load_date))
         return tables
 
     def contents(self, entity: Entity) -> dict[str, ArchivedTable]:
@@ -84,13 +81,17 @@ class Archive:
         return files.first_line(next(f.path for f in files.children(table.path) if not f.is_hidden))
 
     def read(self, entity: Entity) -> DataFrame:
-        """All periods as one table. A filter on ``period`` skips the other folders.
+        """All periods in one scan. A filter on ``period`` skips the other periods' files.
 
         Registry numbers come back as text, which fits periods archived under either rule.
         """
         schema = f"{entity.schema(entity.production_columns)}, load_date date"
-        periods = [
-            read_csv(self.spark, table.path, schema).select(F.lit(period).alias(PERIOD), "*")
-            for period, table in self.contents(entity).items()
-        ]
-        return union_all(periods or [small_table(self.spark, [], f"{PERIOD} string, {schema}")])
+        folders = [table.path for table in self.contents(entity).values()]
+        if not folders:
+            return small_table(self.spark, [], f"{PERIOD} string, {schema}")
+        from_period_on = F.substring_index("_metadata.file_path", f"/{PERIOD}=", -1)
+        period = F.substring_index(from_period_on, "/", 1)
+        return read_csv(self.spark, folders, schema).select(period.alias(PERIOD), "*")
+
+    def tables(self, entities: Iterable[Entity] = ENTITIES) -> Tables:
+        return {entity: self.read(entity) for entity in entities}

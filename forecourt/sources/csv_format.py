@@ -25,7 +25,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.partitionBy(list(partition_by)).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. Empty text comes back as null; a damaged record fails."""
     reader = spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT)
-    return reader.schema(schema).csv(literal_path(path))
+    return reader.schema(schema).csv([literal_path(folder) for folder in folders])

@@ -5,21 +5,20 @@ header. Only listings and header lines are read here; executors read the rest.
 """
 
 import csv
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.entities import ENTITIES, PERIOD, Entity
-from forecourt.errors import MissingDeliveryError
+from forecourt.errors import MissingDeliveryError, is_read_failure
 from forecourt.operators.joins import union_all
 from forecourt.periods import is_period
 from forecourt.sources.files import FileInfo, FileSystem, literal_path
-from forecourt.sources.tables import small_table
+from forecourt.sources.tables import ANY_FILE_AGE, small_table
 
 CHECK_SCHEMA = (
     "period string, file_name string, status string, data_lines bigint,"
@@ -38,6 +37,12 @@ class DeliveredFile:
     header: tuple[str, ...] = ()
 
 
+def _folder_sql(path_column: str, entity: Entity) -> str:
+    """SQL for the name of the folder around an entity's file, given its path or a part's."""
+    tail = f"substring_index({path_column}, '/', -3)"
+    return f"substring_index(substring_index({tail} || '/', '/{entity.file_name}/', 1), '/', -1)"
+
+
 class Deliveries:
     """The folder into which the monthly deliveries are dropped."""
 
@@ -48,6 +53,8 @@ class Deliveries:
 
     def periods(self) -> list[str]:
         """The periods that have at least one file, oldest first."""
+        if not self._files.exists(self.root):
+            raise MissingDeliveryError(f"no deliveries: {self.root} does not exist")
         return [
             folder.name
             for folder in self._files.children(self.root)
@@ -62,6 +69,56 @@ class Deliveries:
         expected = {e.file_name: DeliveredFile(period, e.file_name, "missing") for e in ENTITIES}
         return expected | {f.name: self._inspect(period, f) for f in self._files.children(folder)}
 
+    def read(
+        self, entity: Entity, files: Iterable[DeliveredFile], multiline: bool = False
+    ) -> DataFrame:
+        """The records of an entity's files as text, each bound by its own file's header.
+
+        Gives ``period``, the business columns, ``source_file`` and ``fields``: the whole record
+        in the file's order, for the quarantine. Files with a problem contribute nothing. Files
+        with the same header share a scan, so the plan does not grow with the number of periods.
+        """
+        by_header = defaultdict(list)
+        for file in files:
+            if not file.problem:
+                by_header[file.header].append(file)
+        if by_header:
+            return union_all(self._bind(entity, alike, multiline) for alike in by_header.values())
+        texts = ", ".join(f"{name} string" for name in (PERIOD, *entity.columns, "source_file"))
+        return small_table(self.spark, [], f"{texts}, fields array<string>")
+
+    def arrivals(self, entity: Entity) -> DataFrame:
+        """A stream of the folders in which the entity's file appears. It opens no file."""
+        return (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(**ANY_FILE_AGE)
+            .load(f"{literal_path(self.root)}/*/{entity.file_name}")
+            .selectExpr(f"{_folder_sql('path', entity)} AS folder")
+        )
+
+    def read_through(self, file: DeliveredFile) -> DeliveredFile:
+        """The file as it is, or marked ``unreadable`` if a scan does not reach its end."""
+        try:
+            self._count_lines([file])
+        except Exception as error:
+            if not is_read_failure(error):
+                raise
+            return DeliveredFile(file.period, file.name, "unreadable")
+        return file
+
+    def check(self) -> DataFrame:
+        """One row per expected or stray file of every period: its state and header drift."""
+        files = [file for period in self.periods() for file in self.files(period).values()]
+        try:
+            lines = self._count_lines(files)
+        except Exception as error:
+            if not is_read_failure(error):
+                raise
+            files = [self.read_through(file) for file in files]
+            lines = self._count_lines(files)
+        return small_table(self.spark, [_finding(f, lines[f]) for f in files], CHECK_SCHEMA)
+
     def _inspect(self, period: str, file: FileInfo) -> DeliveredFile:
         parts = [file]
         if file.is_folder:
@@ -75,46 +132,32 @@ class Deliveries:
             return DeliveredFile(period, file.name, "unreadable")
         return DeliveredFile(period, file.name, None, paths, tuple(header))
 
-    def _scan(
-        self, parts: Iterable[str], width: int, has_header: bool, multiline: bool
-    ) -> DataFrame:
+    def _scan(self, files: Sequence[DeliveredFile], width: int, multiline: bool) -> DataFrame:
         """Records as the text columns ``field_0``, ``field_1`` and so on.
 
         Spark drops blank lines itself, so a blank first line must not be announced as a header.
         """
         return self.spark.read.csv(
-            [literal_path(part) for part in parts],
+            [literal_path(part) for file in files for part in file.parts],
             schema=", ".join(f"field_{index} string" for index in range(width)),
-            header=has_header,
+            header=bool(files[0].header),
             escape='"',
             multiLine=multiline,
         )
 
-    def read(
-        self, entity: Entity, files: Sequence[DeliveredFile], multiline: bool = False
-    ) -> DataFrame:
-        """The records of an entity's files as text, each bound by its own file's header.
-
-        Gives ``period``, the business columns, ``source_file`` and ``fields``: the whole record
-        in the file's order, for the quarantine. Files with a problem contribute nothing.
-        """
-        bound = [self._bind(entity, file, multiline) for file in files if not file.problem]
-        if bound:
-            return union_all(bound)
-        texts = ", ".join(f"{name} string" for name in (PERIOD, *entity.columns, "source_file"))
-        return small_table(self.spark, [], f"{texts}, fields array<string>")
-
-    def _bind(self, entity: Entity, file: DeliveredFile, multiline: bool) -> DataFrame:
-        records = self._scan(file.parts, len(file.header) or 1, bool(file.header), multiline)
+    def _bind(self, entity: Entity, files: Sequence[DeliveredFile], multiline: bool) -> DataFrame:
+        """Name the fields of files that share a header."""
+        header = files[0].header
+        records = self._scan(files, len(header) or 1, multiline)
         fields = f"array({', '.join(records.columns)})"
         if multiline:
             # In this mode Spark passes on a line of spaces as a record with one field.
             records = records.where(
                 f"NOT (trim(field_0) <=> '' AND size(array_compact({fields})) = 1)"
             )
-        field_of = dict(zip(file.header, records.columns))
+        field_of = dict(zip(header, records.columns))
         return records.selectExpr(
-            f"'{file.period}' AS {PERIOD}",
+            f"{_folder_sql('_metadata.file_path', entity)} AS {PERIOD}",
             *[f"string({field_of.get(name, 'NULL')}) AS {name}" for name in entity.columns],
             f"'{entity.file_name}' AS source_file",
             f"{fields} AS fields",
@@ -122,28 +165,23 @@ class Deliveries:
 
     def _count_lines(self, files: Sequence[DeliveredFile]) -> Counter[DeliveredFile]:
         """The non-blank lines below each header. One count per part leaves the executors."""
+        owners = {part: file for file in files for part in file.parts}
         counts: Counter[DeliveredFile] = Counter()
         for has_header in (True, False):
-            owners = {p: f for f in files if bool(f.header) == has_header for p in f.parts}
-            if owners:
-                lines = self._scan(owners, 1, has_header, multiline=False)
+            if alike := [file for file in files if file.parts and bool(file.header) == has_header]:
+                lines = self._scan(alike, width=1, multiline=False)
                 for path, count in lines.groupBy("_metadata.file_path").count().collect():
                     counts[owners[unquote(path)]] += count
         return counts
 
-    def check(self) -> DataFrame:
-        """One row per expected or stray file of every period: its state and header drift."""
-        files = [file for period in self.periods() for file in self.files(period).values()]
-        lines = self._count_lines(files)
-        entities = {entity.file_name: entity for entity in ENTITIES}
-
-        def finding(file: DeliveredFile) -> tuple:
-            entity = entities.get(file.name)
-            if entity is None or file.problem:
-                return file.problem if entity else "unknown", lines[file], None, None
-            missing = ",".join(name for name in entity.columns if name not in file.header)
-            extra = ",".join(name for name in file.header if name not in entity.columns)
-            return "ready" if lines[file] else "no_rows", lines[file], missing, extra
-
-        rows = [(file.period, file.name, *finding(file)) for file in files]
-        return small_table(self.spark, rows, CHECK_SCHEMA)
+
+def _finding(file: DeliveredFile, lines: int) -> tuple:
+    """A file's row of ``CHECK_SCHEMA``."""
+    entity = next((entity for entity in ENTITIES if entity.file_name == file.name), None)
+    if entity is None:
+        return file.period, file.name, "unknown", lines, None, None
+    if file.problem:
+        return file.period, file.name, file.problem, lines, None, None
+    missing = ",".join(name for name in entity.columns if name not in file.header)
+    extra = ",".join(name for name in file.header if name not in entity.columns)
+    return file.period, file.name, "ready" if lines else "no_rows", lines, missing, extra

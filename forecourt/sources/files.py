@@ -49,10 +49,9 @@ class FileSystem:
             return []
         entries = []
         for status in system.listStatus(location):
-            name = status.getPath().getName()
-            entries.append(
-                FileInfo(name, status.getPath().toString(), status.getLen(), status.isDirectory())
-            )
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            entries.append(FileInfo(name, path, status.getLen(), status.isDirectory()))
         return sorted(entries, key=lambda entry: entry.name)
 
     def make_folder(self, path: str) -> None:
@@ -67,10 +66,19 @@ class FileSystem:
         system.deleteOnExit(location)
         return path
 
+    def release_temporary_folder(self, path: str) -> None:
+        """Remove a folder from ``make_temporary_folder`` now. Any other path is refused."""
+        system, location = self._locate(path)
+        if not system.cancelDeleteOnExit(location):
+            raise ValueError(f"not a temporary folder of this application: {path}")
+        system.delete(location, True)
+
     def rename(self, source: str, target: str) -> None:
+        """Give a file or folder its final name, and create that name's folder if need be."""
         system, location = self._locate(target)
         if system.exists(location):
             raise FileExistsError(target)
+        system.mkdirs(location.getParent())
         if not system.rename(self._path_class(source), location):
             raise OSError(f"could not rename {source} to {target}")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from forecourt.functions.rules import REASON
 from forecourt.sources.files import literal_path
 from forecourt.sources.versions import VersionedFolder
 
+RowCounts = dict[str, int]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -25,6 +27,13 @@ class StoredTable:
         return spark.read.schema(self.schema).parquet(literal_path(self.path))
 
 
+class Split(NamedTuple):
+    """The rows that a step let through, and those that it set aside with a ``reason``."""
+
+    kept: StoredTable
+    rejected: StoredTable
+
+
 def schema_text(schema: StructType, columns: Iterable[str] | None = None) -> str:
     """The DDL of some or all columns, so that reading a table back infers nothing."""
     return StructType([schema[name] for name in columns or schema.names]).toNullable().toDDL()
@@ -35,7 +44,7 @@ def quarantine_name(entity: Entity) -> str:
 
 
 class Layer:
-    """Write tables with ``write`` or ``write_judged``, then switch to them with ``publish``."""
+    """Write tables with ``write`` or ``write_split``, then switch to them with ``publish``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -52,48 +61,45 @@ class Layer:
         )
         return StoredTable(path, schema_text(rows.schema), written.get["rows"])
 
-    def write_judged(
-        self, name: str, judged: DataFrame, evidence: Sequence[str] = ()
-    ) -> tuple[StoredTable, StoredTable]:
-        """Split rows into a kept and a rejected table, in one pass.
+    def write_split(self, name: str, rows: DataFrame, evidence: Sequence[str] = ()) -> Split:
+        """Write rows as a kept and a rejected table, in one pass.
 
         A row is rejected if it has a ``reason``. That column and the ``evidence`` columns
         belong to the rejected table only.
         """
         path, written = self.folder.new_path(name), Observation()
         (
-            judged.withColumn("outcome", F.when(F.isnull(REASON), "kept").otherwise("rejected"))
+            rows.withColumn("rejected", F.isnotnull(REASON))
             .observe(written, F.count("*").alias("rows"), F.count(REASON).alias("rejected"))
-            .write.parquet(path, partitionBy="outcome")
+            .write.parquet(path, partitionBy="rejected")
         )
         counts = written.get
-        own_columns = [column for column in judged.columns if column not in (REASON, *evidence)]
-        kept = StoredTable(
-            f"{path}/outcome=kept",
-            schema_text(judged.schema, own_columns),
-            counts["rows"] - counts["rejected"],
-        )
-        rejected = StoredTable(
-            f"{path}/outcome=rejected", schema_text(judged.schema), counts["rejected"]
+        own_columns = [column for column in rows.columns if column not in (REASON, *evidence)]
+        split = Split(
+            StoredTable(
+                f"{path}/rejected=false",
+                schema_text(rows.schema, own_columns),
+                counts["rows"] - counts["rejected"],
+            ),
+            StoredTable(f"{path}/rejected=true", schema_text(rows.schema), counts["rejected"]),
         )
-        for table in (kept, rejected):
+        for table in split:
             if not table.rows:
                 self.folder.files.make_folder(table.path)
-        return kept, rejected
+        return split
 
-    def publish(self, tables: Mapping[str, StoredTable], **notes: Any) -> None:
+    def publish(self, tables: Mapping[str, StoredTable], **notes: Any) -> RowCounts:
         """Replace the whole layer with ``tables``."""
         entries = {name: asdict(table) for name, table in tables.items()}
         self.folder.commit(self.folder.current(), entries, **notes)
+        return {name: table.rows for name, table in tables.items()}
 
-    def publish_judged(
-        self, tables: Mapping[Entity, tuple[StoredTable, StoredTable]], **notes: Any
-    ) -> None:
+    def publish_splits(self, splits: Mapping[Entity, Split], **notes: Any) -> RowCounts:
         """Replace the whole layer with each entity's kept table and its quarantine."""
-        named = {}
-        for entity, (kept, rejected) in tables.items():
-            named |= {entity.name: kept, quarantine_name(entity): rejected}
-        self.publish(named, **notes)
+        tables = {}
+        for entity, split in splits.items():
+            tables |= {entity.name: split.kept, quarantine_name(entity): split.rejected}
+        return self.publish(tables, **notes)
 
     def notes(self) -> dict[str, Any]:
         return self.folder.current().notes

@@ -82,10 +82,8 @@ def _gather_parts(system: FileSystem, written: str, target: str) -> None:
     folders = sorted(system.children(written), key=lambda f: int(f.name.removeprefix("part=")))
     parts = [f.path for folder in folders for f in system.children(folder.path) if not f.is_hidden]
     if len(parts) == 1:
-        system.make_folder(target.rpartition("/")[0])
         system.rename(parts[0], target)
         return
-    system.make_folder(target)
     for index, part in enumerate(parts):
         system.rename(part, f"{target}/part-{index:06d}.csv")
 

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +28,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return FileSystem(spark).make_temporary_folder(shared, f"forecourt-{purpose}")
 
 
+def _copy_into(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and continue from a Parquet copy.
 
     Unlike a cache, the copy survives the loss of executors, cuts the lineage and gives later
     joins its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return _copy_into(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the block, so a long stream leaves nothing behind."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _copy_into(folder, rows)
+    finally:
+        FileSystem(rows.sparkSession).release_temporary_folder(folder)

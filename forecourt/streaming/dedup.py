@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.entities import ORDERS
 from forecourt.session import session_settings
-from forecourt.sources.batched import BatchedTable
-from forecourt.streaming import triggers
+from forecourt.sources.batch_log import BatchLog
+from forecourt.streaming.job import StreamJob
 
 # State that grows with the orders belongs on the executors' disks, not on their heaps.
 DISK_STATE = {
@@ -19,43 +19,41 @@ DISK_STATE = {
 }
 
 
-class OrderVersions:
-    """Appends each distinct combination of an order's business columns once, when first seen.
+def _first_sightings(orders: DataFrame) -> DataFrame:
+    """In update mode, each combination of business columns in the first batch that has it.
 
     ``dropDuplicates`` would send every copy to the task that remembers the row. An aggregation
-    collapses copies before the shuffle. It remembers the time of the first batch that held the
-    row, and passes the row on only while that is also the latest.
+    collapses copies before the shuffle. It remembers the first and the latest batch that held
+    the row, and passes the row on only while those are the same.
     """
+    # In a stream this is the batch's start, which a replay reads back from the checkpoint.
+    stamped = orders.withColumn("seen", F.current_timestamp())
+    return (
+        stamped.groupBy(ORDERS.columns)
+        .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+class OrderVersions(StreamJob):
+    """Appends each distinct version of an order once, however far apart its copies arrive."""
 
     def __init__(self, orders: DataFrame, root: str):
-        self._orders = orders
-        self._root = root
-        self._table = BatchedTable(
-            orders.sparkSession,
-            f"{root}/versions",
-            ORDERS.schema(),
-            partition=F.coalesce(F.year("order_date"), F.lit(0)),
-        )
+        super().__init__(_first_sightings(orders), root, output_mode="update")
+        self._spark = orders.sparkSession
+        self._versions = BatchLog(self._spark, f"{root}/versions", ORDERS.schema())
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        # In a stream this is the batch's start, which a replay reads back from the checkpoint.
-        stamped = self._orders.withColumn("seen", F.current_timestamp())
-        new_versions = (
-            stamped.groupBy(ORDERS.columns)
-            .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        writer = new_versions.writeStream.outputMode("update").foreachBatch(self._add_batch)
-        with session_settings(self._orders.sparkSession, DISK_STATE):
-            return triggers.start(writer, self._root, every)
-
-    def _add_batch(self, versions: DataFrame, batch: int) -> None:
-        if batch > self._table.last_batch():
-            self._table.append(versions, batch)
-        else:
+        with session_settings(self._spark, DISK_STATE):
+            return super().start(every)
+
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        if self._versions.holds(batch):
             # The rows of a replay are stored already, but its state is saved only if it runs.
-            versions.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._versions.append(rows, batch)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._versions.read()

@@ -1,14 +1,12 @@
 """Refreshing the warehouse whenever a monthly delivery is complete."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.entities import ORDERS, PERIOD
+from forecourt.entities import ORDERS
 from forecourt.errors import describe
 from forecourt.periods import day_after_period, is_period
 from forecourt.plans.backfill import backfill
@@ -16,52 +14,38 @@ from forecourt.plans.refresh import refresh
 from forecourt.plans.warehouse import Warehouse
 from forecourt.settings import Settings
 from forecourt.sources.deliveries import Deliveries
-from forecourt.sources.files import literal_path
-from forecourt.sources.tables import ANY_FILE_AGE
 from forecourt.sources.versions import VersionedFolder
-from forecourt.streaming import triggers
+from forecourt.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-
-class DeliveryWatcher:
+class DeliveryWatcher(StreamJob):
     """Processes a period once its ``orders.csv``, which is delivered last, has appeared.
 
     Every period is archived, as of the first day after it. The warehouse moves only forwards:
     a period older than the one it holds goes to the archive alone. A ledger records each
     period's outcome, so neither a restart nor a replayed batch repeats work. To correct a
-    period, or to retry one that failed, run a refresh or a backfill for it.
+    period, or to retry one that failed, pass it to ``process``.
     """
 
     def __init__(self, warehouse: Warehouse, deliveries: Deliveries, settings: Settings):
+        root = f"{warehouse.root}/watcher"
+        super().__init__(deliveries.arrivals(ORDERS), root)
         self._warehouse = warehouse
         self._deliveries = deliveries
         self._settings = settings
-        self._root = f"{warehouse.root}/watcher"
-        self._ledger = VersionedFolder(warehouse.spark, self._root)
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        # Only the paths are selected, so the stream opens no file.
-        arrivals = (
-            self._warehouse.spark.readStream.format("binaryFile")
-            .schema(_FILE_SCHEMA)
-            .options(**ANY_FILE_AGE)
-            .load(f"{literal_path(self._deliveries.root)}/*/{ORDERS.file_name}")
-            .select(F.regexp_extract("path", r"([^/]+)/orders\.csv(/[^/]+)?$", 1).alias(PERIOD))
-        )
-        return triggers.start(arrivals.writeStream.foreachBatch(self._add_batch), self._root, every)
+        self._ledger = VersionedFolder(warehouse.spark, root)
 
     def outcomes(self) -> dict[str, dict]:
         """Per period seen: ``status``, which is ``done`` or ``failed``, and ``error``."""
         return self._ledger.current().entries
 
-    def current_period(self) -> str | None:
-        return self._warehouse.star.notes().get("period")
+    def failed_periods(self) -> list[str]:
+        return sorted(period for period, outcome in self.outcomes().items() if outcome["error"])
 
-    def _add_batch(self, arrivals: DataFrame, _batch: int) -> None:
-        arrived = {period for (period,) in arrivals.distinct().collect() if is_period(period)}
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        arrived = {folder for (folder,) in rows.distinct().collect() if is_period(folder)}
         known = self.outcomes().keys()
         # A file of zero bytes starts a batch but gives no row.
         arrived |= {
@@ -69,12 +53,12 @@ class DeliveryWatcher:
             for period in self._deliveries.periods() - known - arrived
             if self._deliveries.files(period)[ORDERS.file_name].problem == "empty"
         }
-        self.process(sorted(arrived - known))
+        self.process(arrived - known)
 
-    def process(self, periods: Sequence[str]) -> None:
+    def process(self, periods: Iterable[str]) -> None:
         """Refresh for the newest period that can be loaded, and archive the rest."""
         waiting = sorted(periods)
-        while waiting and waiting[-1] >= (self.current_period() or ""):
+        while waiting and waiting[-1] >= (self._warehouse.current_period() or ""):
             self._refresh(waiting.pop())
         if waiting:
             self._archive(waiting)

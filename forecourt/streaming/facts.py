@@ -2,38 +2,42 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.entities import Tables
 from forecourt.functions.rules import REASON
 from forecourt.operators.facts import judge_facts
+from forecourt.operators.joins import parents_of
 from forecourt.settings import Settings
-from forecourt.streaming import triggers
+from forecourt.sources.batch_log import BatchLog
+from forecourt.sources.layers import schema_text
+from forecourt.streaming.job import StreamJob
 
 
-class FactLoad:
+class FactLoad(StreamJob):
     """Appends each arriving order to the facts or to the quarantine.
 
-    The two are partitions of one file sink, so a batch commits to both or to neither.
+    The two are folders of one log, so a batch commits to both or to neither. The joins run per
+    batch, because a stream-static join would shuffle all fuel sales for every few new orders.
     """
 
     def __init__(self, orders: DataFrame, parents: Tables, settings: Settings, root: str):
-        self._root = root
+        super().__init__(orders, root)
+        self._parents = parents
+        self._settings = settings
         self._order_columns = orders.columns
-        self._judged = judge_facts(orders, parents, settings).withColumn(
-            "outcome", F.when(F.isnull(REASON), "fact").otherwise("quarantined")
-        )
+        schema = schema_text(self._with_outcome(orders, parents).schema)
+        self._log = BatchLog(orders.sparkSession, f"{root}/orders", schema, ["outcome"])
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self._judged.writeStream.format("parquet").partitionBy("outcome")
-        return triggers.start(writer.option("path", f"{self._root}/orders"), self._root, every)
-
-    def _stored(self, outcome: str) -> DataFrame:
-        reader = self._judged.sparkSession.read.schema(self._judged.schema)
-        return reader.parquet(f"{self._root}/orders").where(F.col("outcome") == outcome)
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        self._log.append(self._with_outcome(rows, parents_of(rows, self._parents)), batch)
 
     def facts(self) -> DataFrame:
-        return self._stored("fact").drop(REASON, "outcome")
+        return self._log.read().where(F.col("outcome") == "fact").drop(REASON, "outcome")
 
     def quarantine(self) -> DataFrame:
-        return self._stored("quarantined").select(*self._order_columns, REASON)
+        rejected = self._log.read().where(F.col("outcome") == "quarantined")
+        return rejected.select(*self._order_columns, REASON)
+
+    def _with_outcome(self, orders: DataFrame, parents: Tables) -> DataFrame:
+        outcome = F.when(F.isnull(REASON), "fact").otherwise("quarantined")
+        return judge_facts(orders, parents, self._settings).withColumn("outcome", outcome)

@@ -1,30 +1,45 @@
 """Pairing the stream of orders with the stream of pump sales."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.entities import FUEL
 from forecourt.functions.money import AMOUNT, value_of
 from forecourt.operators.cleaning import clean_parent
 from forecourt.operators.joins import union_all
-from forecourt.sources.batched import BatchedTable, Slice
-from forecourt.streaming import triggers
+from forecourt.sources.batch_log import BatchLog
+from forecourt.sources.layers import schema_text
+from forecourt.streaming.job import StreamJob
 
-DAYS_PER_PARTITION = 128
+DAYS_PER_SPAN = 128
 
-_ARRIVAL_SCHEMA = (
-    f"side string, fuel_id bigint, day date, order_id bigint, fuel_type string, fuel_cost {AMOUNT}"
-)
 _PAIR_SCHEMA = (
     "order_id bigint, order_date date, fuel_id bigint, fuel_type string, transaction_date date,"
     f" fuel_cost {AMOUNT}"
 )
 
 
-class OrderSaleMatch:
+def _span(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / DAYS_PER_SPAN)
+
+
+def _arrivals(orders: DataFrame, sales: DataFrame) -> DataFrame:
+    """Both streams as one, without the rows that can match nothing."""
+    order_side = orders.select(
+        F.lit("order").alias("side"), "fuel_id", F.col("order_date").alias("day"), "order_id"
+    )
+    sale_side = clean_parent(FUEL, sales).select(
+        F.lit("sale").alias("side"),
+        "fuel_id",
+        F.col("transaction_date").alias("day"),
+        "fuel_type",
+        value_of("amount", "fuel_price").alias("fuel_cost"),
+    )
+    both = union_all([order_side, sale_side]).dropna(subset=["fuel_id", "day"])
+    return both.withColumn("span", _span(F.col("day")))
+
+
+class OrderSaleMatch(StreamJob):
     """Appends a pair for each order dated 0 to ``max_days`` days after the sale it names.
 
     Either side can come years late, so a stream-stream join would have to keep both streams in
@@ -33,70 +48,39 @@ class OrderSaleMatch:
     """
 
     def __init__(self, orders: DataFrame, sales: DataFrame, root: str, max_days: int = 7):
-        spark = orders.sparkSession
-        self._root = root
+        spark, arrivals = orders.sparkSession, _arrivals(orders, sales)
+        super().__init__(arrivals, root)
         self._max_days = max_days
-        self._arrivals = union_all(
-            [
-                orders.select(
-                    F.lit("order").alias("side"),
-                    "fuel_id",
-                    F.col("order_date").alias("day"),
-                    "order_id",
-                ),
-                clean_parent(FUEL, sales).select(
-                    F.lit("sale").alias("side"),
-                    "fuel_id",
-                    F.col("transaction_date").alias("day"),
-                    "fuel_type",
-                    value_of("amount", "fuel_price").alias("fuel_cost"),
-                ),
-            ]
-        ).dropna(subset=["fuel_id", "day"])
-        span = F.floor(F.unix_date("day") / DAYS_PER_PARTITION)
-        self._log = BatchedTable(
-            spark, f"{root}/arrivals", _ARRIVAL_SCHEMA, F.concat_ws("-", "side", span)
+        self._log = BatchLog(
+            spark, f"{root}/arrivals", schema_text(arrivals.schema), ["span", "side"]
         )
-        self._pairs = BatchedTable(spark, f"{root}/pairs", _PAIR_SCHEMA, F.year("order_date"))
+        self._pairs = BatchLog(spark, f"{root}/pairs", _PAIR_SCHEMA)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self._arrivals.writeStream.foreachBatch(self.add_batch)
-        return triggers.start(writer, self._root, every)
-
-    def add_batch(self, arrivals: DataFrame, batch: int) -> None:
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
         """A pair is written by the batch that brings its later side, and so exactly once."""
-        self._log.append(arrivals, batch)
-        logged = [piece for piece in self._log.slices() if piece.batch <= batch]
-        orders = [piece for piece in logged if piece.partition.startswith("order")]
-        sales = [piece for piece in logged if piece.partition.startswith("sale")]
-        new_orders = [piece for piece in orders if piece.batch == batch]
-        old_orders = [piece for piece in orders if piece.batch < batch]
-        new_sales = [piece for piece in sales if piece.batch == batch]
-        pairs = [
-            self._join(new_orders, self._near(sales, new_orders)),
-            self._join(self._near(old_orders, new_sales), new_sales),
-        ]
+        self._log.append(rows, batch)
+        new = self._log.read_batch(batch)
+        pairs = [self._match(new, new)]
+        if batch > 0:
+            earlier = self._log.read(before=batch).where(F.col("span").isin(self._spans_near(new)))
+            pairs += [self._match(new, earlier), self._match(earlier, new)]
         self._pairs.append(union_all(pairs), batch)
 
-    def _near(self, candidates: Iterable[Slice], others: Iterable[Slice]) -> list[Slice]:
-        """The candidates that can hold a date within ``max_days`` of one in ``others``."""
-        reach = self._max_days // DAYS_PER_PARTITION + 1
-        spans = {_span(piece) + step for piece in others for step in range(-reach, reach + 1)}
-        return [piece for piece in candidates if _span(piece) in spans]
+    def read(self) -> DataFrame:
+        return self._pairs.read()
+
+    def _spans_near(self, arrivals: DataFrame) -> list[int]:
+        """The spans, three to a year, that can hold a partner for one of the arrivals."""
+        first, last = F.date_sub("day", self._max_days), F.date_add("day", self._max_days)
+        spans = arrivals.select(F.explode(F.sequence(_span(first), _span(last)))).distinct()
+        return [span for (span,) in spans.collect()]
 
-    def _join(self, order_slices: Iterable[Slice], sale_slices: Iterable[Slice]) -> DataFrame:
-        orders = self._log.read(order_slices).select(
+    def _match(self, order_arrivals: DataFrame, sale_arrivals: DataFrame) -> DataFrame:
+        orders = order_arrivals.where(F.col("side") == "order").select(
             "order_id", F.col("day").alias("order_date"), "fuel_id"
         )
-        sales = self._log.read(sale_slices).select(
+        sales = sale_arrivals.where(F.col("side") == "sale").select(
             "fuel_id", "fuel_type", F.col("day").alias("transaction_date"), "fuel_cost"
         )
         in_time = F.datediff("order_date", "transaction_date").between(0, self._max_days)
         return orders.join(sales, "fuel_id").where(in_time)
-
-    def read(self) -> DataFrame:
-        return self._pairs.read()
-
-
-def _span(piece: Slice) -> int:
-    return int(piece.partition.partition("-")[2])

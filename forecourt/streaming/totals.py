@@ -5,32 +5,32 @@ streaming aggregation would hold every total a second time in the state store, a
 off the adaptive execution that splits hot ids in the joins.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.entities import Tables
+from forecourt.entities import ORDERS, Tables
 from forecourt.functions.money import TOTAL, total
 from forecourt.operators.facts import build_facts, completed, is_completed
+from forecourt.operators.joins import parents_of
 from forecourt.operators.views import daily_sales, weekly_revenue
 from forecourt.plans.export import read_extract, replace_extract
-from forecourt.plans.upserts import MergedTable, daily_sales_table, id_range
+from forecourt.plans.upserts import daily_sales_table
 from forecourt.plans.warehouse import Warehouse
 from forecourt.settings import Settings
-from forecourt.streaming import triggers
+from forecourt.sources.merged import MergedTable, id_range
+from forecourt.streaming.job import StreamJob
 
 
-class RunningTotals(ABC):
-    """Keeps a table under ``root`` current with a stream of orders and static production parents."""
+class RunningTotals(StreamJob):
+    """Keeps a table under ``root`` current, from a stream of orders and static parents."""
 
     def __init__(self, orders: DataFrame, parents: Tables, settings: Settings, root: str):
-        self._orders = orders
+        super().__init__(orders.select(ORDERS.columns), root)
         self._parents = parents
         self._settings = settings
-        self._root = root
-        self._table = self._open_table(orders.sparkSession, f"{root}/totals")
+        self.table = self._open_table(orders.sparkSession, f"{root}/totals")
 
     @abstractmethod
     def _open_table(self, spark: SparkSession, root: str) -> MergedTable:
@@ -40,16 +40,12 @@ class RunningTotals(ABC):
     def _summarise(self, facts: DataFrame) -> DataFrame:
         """What one batch of facts adds to the table."""
 
-    def add_batch(self, orders: DataFrame, batch: int) -> None:
-        facts = build_facts(orders, self._parents, self._settings)
-        self._table.merge(self._summarise(facts), batch)
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self._orders.writeStream.foreachBatch(self.add_batch)
-        return triggers.start(writer, self._root, every)
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        facts = build_facts(rows, parents_of(rows, self._parents), self._settings)
+        self.table.merge(self._summarise(facts), batch)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 class DailyFuelRevenue(RunningTotals):
@@ -59,7 +55,8 @@ class DailyFuelRevenue(RunningTotals):
         return MergedTable(
             spark,
             root,
-            f"order_date date, fuel_type string, order_count bigint, litres bigint, revenue {TOTAL}",
+            "order_date date, fuel_type string,"
+            f" order_count bigint, litres bigint, revenue {TOTAL}",
             keys=["order_date", "fuel_type"],
             combine=[
                 F.sum("order_count").alias("order_count"),
@@ -125,9 +122,9 @@ class WeeklyRevenueExtract(RunningTotals):
     def _summarise(self, facts: DataFrame) -> DataFrame:
         return daily_sales(facts)
 
-    def add_batch(self, orders: DataFrame, batch: int) -> None:
-        super().add_batch(orders, batch)
-        replace_extract(self._warehouse, self.VIEW, weekly_revenue(self._table.read()))
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        super().add_batch(rows, batch)
+        replace_extract(self._warehouse, self.VIEW, weekly_revenue(self.table.read()))
 
     def read(self) -> DataFrame:
         """The latest extract, as a dashboard reads it."""

@@ -31,6 +31,12 @@ def bag(found: Iterable[tuple]) -> Counter:
     )
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it ran, after adaptive execution."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
 def reports(warehouse: Warehouse, kind: str) -> list[dict]:
     """The warehouse's JSON reports of one kind, oldest first."""
     files = sorted((Path(warehouse.root) / "reports").glob(f"{kind}-*.json"))
@@ -42,11 +48,12 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
-def sql_result(data_dir: str | Path, name: str, select: str = "SELECT * FROM result") -> list[tuple]:
+def sql_result(data_dir: str | Path, name: str, select: str = "FROM result") -> list[tuple]:
     """Rows of ``select``, in which ``result`` is the equivalent SQL called ``name``."""
     statement = f"WITH result AS ({equivalent_sql(name)}) {select}"
     return database(data_dir).execute(statement).fetchall()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.entities import CUSTOMERS, ENTITIES, FUEL, ORDERS, PRODUCTS, TRAILERS
 from forecourt.errors import DuplicateKeyError
 from forecourt.operators import cleaning, promotion
+from forecourt.plans import steps
 from forecourt.sources.tables import read_staging, small_table
 from tests.support import SETTINGS, bag, rows
 
@@ -27,6 +28,10 @@ def staging(spark, **replaced):
     return {e: small_table(spark, replaced.get(e.name, contents[e]), e.schema()) for e in ENTITIES}
 
 
+def production_orders(cleaned):
+    return promotion.promote_orders(cleaned[ORDERS], promotion.promote_parents(cleaned, SETTINGS))
+
+
 @pytest.mark.parametrize(
     ("customers", "after_cleaning", "in_production"),
     [
@@ -40,7 +45,7 @@ def staging(spark, **replaced):
 )
 def test_orders_follow_their_customers(spark, customers, after_cleaning, in_production):
     cleaned = cleaning.clean(staging(spark, customers=customers))
-    promoted = promotion.promote_orders(cleaned[ORDERS], promotion.promote_parents(cleaned, SETTINGS))
+    promoted = production_orders(cleaned)
     assert [buyer for (buyer,) in rows(cleaned[ORDERS], "customer_id")] == after_cleaning
     assert [buyer for (buyer,) in rows(promoted, "customer_id")] == in_production
 
@@ -64,7 +69,7 @@ def test_periods_never_affect_each_other(spark):
             tagged = table.withColumn("period", F.lit(period))
             staged[entity] = staged[entity].union(tagged) if entity in staged else tagged
     cleaned = cleaning.clean(staged)
-    promoted = promotion.promote_orders(cleaned[ORDERS], promotion.promote_parents(cleaned, SETTINGS))
+    promoted = production_orders(cleaned)
     assert rows(cleaned[ORDERS].groupBy("period").count()) == [
         ("2025_01", 3),
         ("2025_03", 3),
@@ -80,20 +85,20 @@ def test_periods_never_affect_each_other(spark):
 
 def test_kept_and_quarantined_rows_make_up_the_input(spark, warehouse, awkward_dir):
     staged = read_staging(spark, awkward_dir)
-    warehouse.clean(staged)
+    steps.clean(warehouse, staged)
     cleaned = warehouse.cleaned.tables()
     for entity in ENTITIES:
         removed = warehouse.cleaned.quarantine(entity).where("reason IS NOT NULL").drop("reason")
         assert bag(cleaned[entity].union(removed).collect()) == bag(staged[entity].collect())
 
-    warehouse.clean(cleaned)
+    steps.clean(warehouse, cleaned)
     assert all(warehouse.cleaned.quarantine(entity).isEmpty() for entity in ENTITIES)
 
 
 def test_promotion_quarantines_each_row_with_its_reason(spark, warehouse):
     plates = [(1, "007"), (1, "7"), (2, "2"), (2, "3"), (3, "12 ABC"), (3, "4"), (None, "5")]
     trailers = [(*plate, "available", None, None) for plate in plates]
-    warehouse.promote(staging(spark, trailers=trailers), SETTINGS)
+    steps.promote(warehouse, staging(spark, trailers=trailers), SETTINGS)
     production = warehouse.production
     assert rows(production.tables()[TRAILERS], "trailer_id", "registry_number") == [(1, 7), (3, 4)]
     assert rows(production.quarantine(TRAILERS), "registry_number", "reason") == [
@@ -111,9 +116,9 @@ def test_promotion_quarantines_each_row_with_its_reason(spark, warehouse):
 def test_repeated_ids_stop_strict_promotion_and_any_star_before_writing(spark, warehouse, tmp_path):
     tables = staging(spark, customers=[ADA, ADA])
     with pytest.raises(DuplicateKeyError, match="customers holds id 1 on 2 rows"):
-        warehouse.promote(tables, replace(SETTINGS, strict_keys=True))
+        steps.promote(warehouse, tables, replace(SETTINGS, strict_keys=True))
     with pytest.raises(DuplicateKeyError):
-        warehouse.build_star(tables, SETTINGS)
+        steps.build_star(warehouse, tables, SETTINGS)
     assert not list(tmp_path.iterdir())
 
 
@@ -121,9 +126,9 @@ def test_repeated_ids_stop_strict_promotion_and_any_star_before_writing(spark, w
 def test_a_failed_step_leaves_the_earlier_tables_in_use(spark, warehouse, step):
     def run(tables):
         if step == "clean":
-            warehouse.clean(tables)
+            steps.clean(warehouse, tables)
         else:
-            warehouse.promote(tables, SETTINGS)
+            steps.promote(warehouse, tables, SETTINGS)
 
     run(staging(spark))
     newer = staging(spark, customers=[(1, "Ben", "Kowal", None)])

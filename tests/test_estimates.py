@@ -1,10 +1,13 @@
 """The estimates stay within their stated bounds of the exact figures."""
 
+import random
 from bisect import bisect_left, bisect_right
 
+import pyarrow as pa
 import pytest
 
 from forecourt.entities import ENTITIES
+from forecourt.operators.sketches import frequent_customers
 from forecourt.queries import estimates
 from tests.support import database, rows, sql_result
 
@@ -31,8 +34,8 @@ def test_monthly_buyers(spark, data_dir):
             count(*) OVER (history RANGE CURRENT ROW),
             count(DISTINCT customer_id) OVER (history RANGE CURRENT ROW),
             count(DISTINCT customer_id) OVER (history RANGE 5 PRECEDING)
-        FROM result
-        WINDOW history AS (PARTITION BY fuel_type ORDER BY 12 * year(order_date) + month(order_date))
+        FROM (SELECT *, 12 * year(order_date) + month(order_date) AS month_number FROM result)
+        WINDOW history AS (PARTITION BY fuel_type ORDER BY month_number)
         ORDER BY ALL
         """,
     )
@@ -59,6 +62,18 @@ def test_order_value_quantiles(spark, data_dir):
             assert first - slack <= share * len(costs) <= last + slack
 
 
+def test_frequent_customers_among_far_more_accounts_than_counters(spark):
+    total = 1_000_000
+    heavy = {-1: total // 3, -2: 5_001, -3: 5_000, -4: 3_999}
+    ids = [customer for customer, count in heavy.items() for _ in range(count)]
+    ids += [*range(total - len(ids)), *[None] * 20_000]
+    random.Random(7).shuffle(ids)
+    orders = spark.createDataFrame(pa.table({"customer_id": ids}))
+    found = rows(frequent_customers(orders))
+    assert [(customer, of) for customer, _, of in found] == [(-3, total), (-2, total), (-1, total)]
+    assert all(0 <= estimate - heavy[customer] <= total / 2000 for customer, estimate, _ in found)
+
+
 def test_staging_profile(spark, data_dir):
     connection, expected = database(data_dir), {}
     for entity in ENTITIES:

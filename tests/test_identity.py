@@ -19,7 +19,8 @@ def test_spend_follows_a_person_but_never_merges_namesakes(spark, tmp_path):
         files[f"{period}/fuel.csv"] = f"fuel_id,fuel_type,amount,fuel_price\n1,LPG,{period[-1]},100"
 
     found = match_customers_across_periods(spark, write_tables(tmp_path, {}, files))
-    assert rows(found, "person_id", "period", "customer_id", "match_status", "cumulative_spend") == [
+    columns = ["person_id", "period", "customer_id", "match_status", "cumulative_spend"]
+    assert rows(found, *columns) == [
         ("2025_04/1", "2025_04", 1, "matched", 4),
         ("2025_04/1", "2025_05", 7, "matched", 9),
         ("2025_04/1", "2025_06", 2, "matched", 15),
@@ -38,4 +39,5 @@ def test_every_archived_customer_and_all_spend_is_accounted_for(spark, awkward_d
     archived = "SELECT period, id FROM result WHERE entity = 'customers' ORDER BY ALL"
     spend = "SELECT sum(total_cost) FROM result WHERE order_status = 'completed'"
     assert sorted(row[:2] for row in found) == sql_result(awkward_dir, "archived_parents", archived)
-    assert sql_result(awkward_dir, "delivered_costs", spend) == [(sum(r.period_spend for r in found),)]
+    followed = sum(row.period_spend for row in found)
+    assert sql_result(awkward_dir, "delivered_costs", spend) == [(followed,)]

@@ -8,18 +8,19 @@ import pytest
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS
 from forecourt.errors import MissingDeliveryError
+from forecourt.plans import steps
 from forecourt.sources.deliveries import Deliveries
 from forecourt.sources.files import FileSystem
 from forecourt.sources.packed import unpack_deliveries
 from forecourt.sources.tables import read_table, small_table
 from tests.samples import deliver, station_csv
-from tests.support import SETTINGS, rows
+from tests.support import SETTINGS, final_plan, rows
 
 
 @pytest.fixture
 def load(spark, warehouse, tmp_path):
     def run(settings=SETTINGS):
-        results = warehouse.load(Deliveries(spark, str(tmp_path)), settings)
+        results = steps.load(warehouse, Deliveries(spark, str(tmp_path)), settings)
         return {result.entity: astuple(result)[1:] for result in results}
 
     return run
@@ -81,17 +82,45 @@ def test_unusable_files_leave_their_tables_empty(load, warehouse, tmp_path):
     assert [table.count() for table in warehouse.staging.tables().values()] == [0, 0, 0, 0, 24]
 
 
-def test_a_file_damaged_below_its_header_is_skipped_whole(spark, load, tmp_path):
-    deliver(tmp_path, "2025_06", fuel=None)
-    path = tmp_path / "2025_06" / "fuel.csv"
+def deliver_damaged_fuel(spark, root: Path, period: str) -> None:
+    deliver(root, period, fuel=None)
+    path = root / period / "fuel.csv"
     FileSystem(spark).write_text(str(path), "fuel_id\n" + "1\n" * 200_000)
     # The checksum that was written with the file no longer fits its end.
     path.write_bytes(path.read_bytes()[:-2] + b"2\n")
+
+
+def test_a_file_damaged_below_its_header_is_skipped_whole(spark, load, tmp_path):
+    deliver_damaged_fuel(spark, tmp_path, "2025_06")
     results = load()
     assert results["fuel"] == ("unreadable", 0, 0, 0)
     assert results["orders"] == ("loaded", 24, 24, 0)
 
 
+def test_a_damaged_file_does_not_cost_the_other_periods_theirs(spark, warehouse, tmp_path):
+    deliver(tmp_path, "2025_05", fuel="fuel_id\n5\n")
+    deliver_damaged_fuel(spark, tmp_path, "2025_06")
+    deliveries = Deliveries(spark, str(tmp_path))
+    steps.load_periods(warehouse, deliveries, deliveries.periods(), SETTINGS, [FUEL])
+    assert rows(warehouse.staging.tables()[FUEL], "period", "fuel_id") == [("2025_05", 5)]
+    assert rows(deliveries.check().where("status != 'ready'"), "period", "file_name", "status") == [
+        ("2025_06", "fuel.csv", "unreadable")
+    ]
+
+
+def test_periods_with_the_same_header_share_one_scan(spark, tmp_path):
+    root = tmp_path / "1999_01" / "fuel.csv" / "in box"
+    periods = [f"2024_{month:02d}" for month in range(1, 13)]
+    for period in periods:
+        deliver(root, period, fuel=f"fuel_id,fuel_type\n1,{period}\n")
+    deliver(root, "2025_01", fuel="fuel_type,fuel_id\n2025_01,1\n")
+    deliveries = Deliveries(spark, str(root))
+    files = [deliveries.files(period)[FUEL.file_name] for period in deliveries.periods()]
+    records = deliveries.read(FUEL, files)
+    assert final_plan(records).count("FileScan csv") == 2
+    assert rows(records, "period", "fuel_type") == [(p, p) for p in [*periods, "2025_01"]]
+
+
 def test_quoted_line_breaks_are_an_option(load, warehouse, tmp_path):
     deliver(tmp_path, "2025_06", customers='customer_id,last_name\n1,"Two\nLines"\n  \n\n2,Lis\n')
     assert load(replace(SETTINGS, multiline_csv=True))["customers"] == ("loaded", 2, 2, 0)
@@ -114,7 +143,7 @@ def test_a_file_in_parts_loads_like_a_whole_one(spark, warehouse, awkward_dir):
 
     def findings(root: Path) -> tuple:
         deliveries = Deliveries(spark, str(root))
-        results = warehouse.load(deliveries, SETTINGS)
+        results = steps.load(warehouse, deliveries, SETTINGS)
         return results, rows(deliveries.check()), rows(warehouse.staging.tables()[ORDERS])
 
     assert findings(in_parts) == findings(whole)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -98,7 +99,8 @@ def test_churn_risk_ranks(facts):
 def test_recommendations_beat_the_best_sellers(facts):
     sales = completed(facts).where("product_id IS NOT NULL")
     is_new = F.col("order_date") >= NEW_YEAR
-    earlier, later = (set(rows(sales.where(c), "customer_id", "product_id")) for c in (~is_new, is_new))
+    pair = ("customer_id", "product_id")
+    earlier, later = (set(rows(sales.where(when), *pair)) for when in (~is_new, is_new))
     buyers = pd.Series([product for _, product in earlier]).value_counts()
     best_sellers = sorted(buyers.index, key=lambda product: (-buyers[product], product))
     baseline = {
@@ -106,41 +108,80 @@ def test_recommendations_beat_the_best_sellers(facts):
         for customer in {customer for customer, _ in earlier}
         for product in [p for p in best_sellers if (customer, p) not in earlier][:5]
     }
-    found = set(rows(recommendations.recommend_products(facts, NEW_YEAR), "customer_id", "product_id"))
+    found = set(rows(recommendations.recommend_products(facts, NEW_YEAR), *pair))
     assert len(found) == len(baseline) and not found & earlier
     assert len(found & later) >= 1.2 * len(baseline & later)
 
 
-@pytest.mark.parametrize("model_cells", [1, 12, 1000])
-def test_everyone_gets_all_candidates_whatever_the_models_size(spark, model_cells):
-    baskets = {1: [10, 20, 30, 40, -50], 2: [10, 10, 20], 3: [-50]}
+def recommend(spark, baskets: dict[int, list[int]]) -> list[tuple]:
     sales = [(buyer, item, date(2024, 1, 1)) for buyer, items in baskets.items() for item in items]
     facts = small_table(spark, sales, "customer_id bigint, product_id bigint, order_date date")
     facts = facts.selectExpr("*", "'completed' order_status", "order_date order_month")
-    found = rows(recommendations.recommend_products(facts, NEW_YEAR, model_cells=model_cells))
+    return rows(recommendations.recommend_products(facts, NEW_YEAR))
+
+
+def test_with_fewer_than_five_items_left_to_buy_all_are_recommended(spark):
+    found = recommend(spark, {1: [10, 20, 30, 40, -50], 2: [10, 10, 20], 3: [-50]})
     assert [row[:2] for row in found] == [(2, 1), (2, 2), (2, 3), (3, 1), (3, 2), (3, 3), (3, 4)]
     assert {item for buyer, _, item in found if buyer == 2} == {30, 40, -50}
 
 
-def test_elasticity_is_recovered_apart_from_trend_and_season(spark):
-    chance, sales = random.Random(4), []
+def test_recommendations_equal_a_vote_counted_by_brute_force(spark):
+    chance = random.Random(6)
+    baskets = {n: chance.choices(range(-5, 25), k=chance.choice([1, 4, 60])) for n in range(80)}
+    baskets[99] = [1000]
+    audiences = {
+        buyer: [None, *sorted(set(items), key=lambda item: (-items.count(item), item))[:5]]
+        for buyer, items in baskets.items()
+    }
+
+    def best_five(scores: Counter, owned: list[int]) -> list[int]:
+        return sorted(scores.keys() - owned, key=lambda item: (-scores[item], item))[:5]
+
+    expected = []
+    for buyer, owned in baskets.items():
+        votes = Counter()
+        for audience in audiences[buyer]:
+            fans = [fan for fan in baskets if audience in audiences[fan]]
+            chart = Counter(item for fan in fans for item in set(baskets[fan]) - {audience})
+            for item in best_five(chart, owned):
+                votes[item] += math.ceil(1e9 * chart[item] / (chart.total() + 100))
+        expected += [(buyer, n, item) for n, item in enumerate(best_five(votes, owned), start=1)]
+    assert recommend(spark, baskets) == expected
+
+
+def sales_with_elasticity(fuel_type: str, elasticity: float, seed: int) -> list[tuple]:
+    """1,000 days on which price and demand share a trend and a season, and some faulty rows."""
+    chance, sales = random.Random(seed), []
     for number in range(1000):
         day = date(2022, 6, 6) + timedelta(days=number)
         season = math.sin(2 * math.pi * number / 365.25)
         if day.weekday() == 0:
             price = round(600 * math.exp(number / 5000 + 0.04 * season + chance.gauss(0, 0.03)))
         demand_level = math.exp(number / 2000 + 0.2 * season + chance.gauss(0, 0.02))
-        litres = round(400 * demand_level * (price / 600) ** -0.8)
-        sales += [(number, "diesel", litres, price, day)] * 3 + [(number, "LPG", 30, 300, day)]
-    # Made-up faults: a runaway meter, a price in the wrong unit, no date, and a misspelt type.
-    sales += [(0, "diesel", 9_999_999, 600, day), (0, "diesel", 1, 6000, day)]
-    sales += [(0, "diesel", 10, 600, None), (0, "Diesel", 10, 600, day)]
-
-    found = demand.price_elasticity(small_table(spark, sales, FUEL.schema())).collect()
-    estimates = {row.fuel_type: row for row in found}
-    assert estimates["diesel"].lower_95 < -0.8 < estimates["diesel"].upper_95
-    assert estimates["diesel"].standard_error < 0.05
-    assert estimates["LPG"].elasticity is None and estimates["Diesel"].elasticity is None
+        litres = round(400 * demand_level * (price / 600) ** elasticity)
+        sales += [(number, fuel_type, litres, price, day)] * 3
+    # Made-up faults: a runaway meter, no date, and the wrong unit on a busy day and a quiet one.
+    sales += [(0, fuel_type, 9_999_999, 600, day), (0, fuel_type, 10, 600, None)]
+    sales += [(0, fuel_type, 1, 6000, day)]
+    return [*sales, (0, fuel_type, 3 * litres, 10 * price, day + timedelta(days=1))]
+
+
+def test_elasticity_is_unbiased_and_its_interval_holds_95_percent_of_the_time(spark):
+    sales = [sale for seed in range(100) for sale in sales_with_elasticity(f"{seed}", -0.8, seed)]
+    found = demand.price_elasticity(small_table(spark, sales, FUEL.schema())).toPandas()
+    assert len(found) == 100
+    assert found.elasticity.mean() == pytest.approx(-0.8, abs=0.01)
+    assert (found.standard_error < 0.05).all()
+    # Two standard deviations below the expected 95 of 100.
+    assert ((found.lower_95 < -0.8) & (found.upper_95 > -0.8)).sum() >= 91
+
+
+def test_elasticity_is_null_without_enough_days_or_a_moving_price(spark):
+    sales = [(n, "LPG", 30, 300, JUNE - timedelta(days=n)) for n in range(1000)]
+    sales += [(0, "Diesel", 10, 600, JUNE)]
+    found = demand.price_elasticity(small_table(spark, sales, FUEL.schema()))
+    assert rows(found, "fuel_type", "elasticity") == [("Diesel", None), ("LPG", None)]
 
 
 # What each model must return exactly, whatever it predicts: the SQL's name and a query over it.

@@ -47,7 +47,8 @@ def test_positions_follow_code_points_across_ranges(spark):
     ]
 
 
-def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("block_size", [3, 10_000])
+def test_components_of_a_chain_a_hub_and_a_random_graph(spark, block_size):
     chance = random.Random(2)
     edges = [(node, node + 1) for node in range(300)]
     edges += [(2**63 - 1, leaf) for leaf in range(1000, 1200)] * 2
@@ -60,8 +61,10 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
             merged = expected.get(a, frozenset([a])) | expected.get(b, frozenset([b]))
             expected |= dict.fromkeys(merged, merged)
 
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        labels = connected_components(small_table(spark, edges, "a bigint, b bigint"), block_size)
     found: dict[int, list] = {}
-    for node, label in rows(connected_components(small_table(spark, edges, "a bigint, b bigint"))):
+    for node, label in rows(labels):
         found.setdefault(label, []).append(node)
     assert sorted(found.values()) == sorted(map(sorted, set(expected.values())))
 
@@ -71,8 +74,8 @@ def test_a_set_exactly_on_the_support_threshold_counts(spark):
     sales = [(buyer, "completed", "chips") for buyer in range(100)]
     sales += [(buyer, "completed", "oil") for buyer in range(7)] * 2
     sales += [(buyer, "completed", "map") for buyer in range(6)] + [(500, "completed", None)]
-    facts = small_table(spark, sales, "customer_id bigint, order_status string, product_type string")
-    assert rows(frequent_product_sets(facts, Fraction(7, 100))) == [
+    schema = "customer_id bigint, order_status string, product_type string"
+    assert rows(frequent_product_sets(small_table(spark, sales, schema), Fraction(7, 100))) == [
         ("chips", 1, 100, 1.0),
         ("chips|oil", 2, 7, 0.07),
         ("oil", 1, 7, 0.07),

@@ -4,22 +4,23 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
-from forecourt.operators.facts import build_facts
+from forecourt.operators.facts import build_facts, judge_facts
+from forecourt.operators.joins import parents_of
 from forecourt.operators.views import moving_customer_spend, top_customers
 from forecourt.queries import audit, customers, estimates, sales, star, views
 from forecourt.queries.inputs import Staged
 from forecourt.session import session_settings
 from tests.samples import write_tables
-from tests.support import SETTINGS
+from tests.support import SETTINGS, bag, final_plan
 
 # Thresholds scaled down so that a few thousand rows behave like billions.
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.maxMetadataStringLength": "2000",
 }
@@ -31,11 +32,6 @@ def large_cluster(spark):
         yield
 
 
-def final_plan(frame: DataFrame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -78,6 +74,22 @@ def test_the_loyalty_window_prunes_stored_months(spark, station_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*order_month#\d+ >= 2025-01-01", plan)
 
 
+def test_a_small_batch_filters_its_parents_before_they_are_shuffled(spark, awkward_dir):
+    staged = Staged(spark, awkward_dir)
+    batch = staged.raw(ORDERS).where("order_status = 'paid'")
+    facts = judge_facts(batch, parents_of(batch, staged.store_parents()), SETTINGS)
+    assert bag(facts.collect()) == bag(judge_facts(batch, staged.parents, SETTINGS).collect())
+    plan = final_plan(facts)
+    for parent in (CUSTOMERS, FUEL, TRAILERS):
+        above_scan = plan[: plan.index(f"/forecourt-{parent.name}-")]
+        assert above_scan.rindex("Exchange hashpartitioning") < above_scan.rindex("LeftSemi")
+
+
+def test_a_large_batch_is_not_broadcast(spark, awkward_dir):
+    staged = Staged(spark, awkward_dir)
+    assert parents_of(staged.raw(ORDERS), staged.parents, max_orders=100) is staged.parents
+
+
 @pytest.mark.parametrize("hot", [CUSTOMERS, FUEL, TRAILERS, PRODUCTS], ids=lambda e: e.name)
 def test_a_hot_id_is_split_across_tasks(spark, tmp_path, hot):
     ids = range(20_000)

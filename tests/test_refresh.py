@@ -77,6 +77,7 @@ def test_a_failing_archive_is_recorded_and_the_run_goes_on(
         **dict.fromkeys(["load", "clean", "promote", "star", "views", "export"], "succeeded"),
         "archive": "failed",
     }
+    assert report["steps"][1]["details"]["orders_quarantine"] == 4
     # With plates kept as text, the order with the lettered trailer counts as well.
     assert dict(rows(read_extract(warehouse, "top_fuel_revenue")))["PB95"] == 390
 
@@ -100,12 +101,26 @@ def test_commands_signal_their_outcome(warehouse, inbox, tmp_path):
     assert read_extract(warehouse, "days").count() == 1462
 
 
+def test_the_check_command_signals_a_faulty_delivery(spark, inbox):
+    assert cli.main(["check", str(inbox / "misspelt")]) == cli.FAILED
+    deliver(inbox, "2025_05")
+    assert cli.main(["check", str(inbox)]) == cli.SUCCEEDED
+    deliver(inbox, "2025_06", customers=ONLY_CUSTOMER)
+    assert cli.main(["check", str(inbox)]) == cli.PARTIAL
+
+
+def test_the_query_command_stores_a_result_under_the_given_rules(spark, station_dir, tmp_path):
+    arguments = [station_dir, str(tmp_path / "result"), "--as-of", "2025-07-30", "--text-plates"]
+    assert cli.main(["query", "views.no_such_view", *arguments]) == cli.FAILED
+    assert cli.main(["query", "views.top_fuel_revenue", *arguments]) == cli.SUCCEEDED
+    assert dict(rows(spark.read.parquet(str(tmp_path / "result"))))["PB95"] == 390
+
+
 def test_the_watcher_survives_restarts_and_late_periods(warehouse, inbox, deliveries):
     def catch_up() -> tuple[str | None, dict[str, int], int]:
-        watcher = DeliveryWatcher(warehouse, deliveries, SETTINGS)
-        watcher.start().awaitTermination()
+        DeliveryWatcher(warehouse, deliveries, SETTINGS).catch_up()
         archived = {period: t.rows for period, t in warehouse.archive.contents(ORDERS).items()}
-        return watcher.current_period(), archived, warehouse.archive.folder.current().number
+        return warehouse.current_period(), archived, warehouse.archive.folder.current().number
 
     deliver(inbox, "2025_06", orders=None)
     assert catch_up() == (None, {}, 0)
@@ -131,10 +146,16 @@ def test_the_watcher_records_failed_periods_and_goes_on(warehouse, inbox, delive
     deliver(inbox, "2025_05")
     deliver(inbox, "2025_06", customers=repeated_id)
     watcher = DeliveryWatcher(warehouse, deliveries, replace(SETTINGS, strict_keys=True))
-    watcher.start().awaitTermination()
+    watcher.catch_up()
     assert {period: outcome["status"] for period, outcome in watcher.outcomes().items()} == {
         **dict.fromkeys(["2025_03", "2025_05"], "done"),
         **dict.fromkeys(["2025_04", "2025_06"], "failed"),
     }
-    assert watcher.current_period() == "2025_05"
+    assert warehouse.current_period() == "2025_05"
     assert list(warehouse.archive.contents(ORDERS)) == ["2025_03", "2025_05"]
+
+    deliver(inbox, "2025_04")
+    retry = ["watch", warehouse.root, str(inbox), "--strict-keys", "--retry-failed"]
+    assert cli.main(retry) == cli.PARTIAL
+    assert watcher.failed_periods() == ["2025_06"]
+    assert list(warehouse.archive.contents(ORDERS)) == ["2025_03", "2025_04", "2025_05"]

@@ -12,7 +12,8 @@ from tests.support import SETTINGS, rows
 
 
 def test_rows_at_each_stage(spark, station_dir):
-    counts = {(r.entity, r.stage): r.row_count for r in audit.load_audit(spark, station_dir).collect()}
+    found = audit.load_audit(spark, station_dir).collect()
+    counts = {(row.entity, row.stage): row.row_count for row in found}
     expected = {
         "customers": [7, 5, 5, 5],
         "fuel": [7, 4, 4, 4],

@@ -16,8 +16,10 @@ from forecourt.plans.upserts import (
     StoredCalendar,
     daily_sales_table,
 )
+from forecourt.sources.batch_log import BatchLog
+from forecourt.sources.files import FileSystem
 from forecourt.sources.layers import Layer
-from forecourt.sources.scratch import scratch_folder
+from forecourt.sources.scratch import scratch_folder, temporary_copy
 from forecourt.sources.tables import small_table
 from forecourt.sources.versions import VersionedFolder
 from tests.support import SETTINGS, rows
@@ -50,6 +52,35 @@ def test_scratch_space_is_never_machine_local_on_a_cluster():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
+def test_a_temporary_copy_is_released_but_no_other_folder_can_be(spark, tmp_path):
+    files = FileSystem(spark)
+    with temporary_copy(spark.range(3, numPartitions=1), "test") as copy:
+        (path,) = copy.inputFiles()
+        assert copy.count() == 3
+    assert not files.exists(path)
+    with pytest.raises(ValueError):
+        files.release_temporary_folder(str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_a_log_takes_each_batch_whole_and_once(spark, tmp_path):
+    def numbers(count: int, label: str = "'fine'"):
+        return spark.range(count).selectExpr("id % 2 AS parity", "id", f"{label} AS label")
+
+    schema = "parity bigint, id bigint, label string"
+    log = BatchLog(spark, str(tmp_path / "odd [name] 100%"), schema, ["parity"])
+    assert (rows(log.read()), log.next_batch()) == ([], 0)
+    log.append(numbers(0), 0)
+    assert rows(log.read()) == []
+    log.append(numbers(1), 1)
+    with pytest.raises(Exception, match="made-up failure"):
+        log.append(numbers(9, "if(id = 8, raise_error('made-up failure'), 'lost')"), 2)
+    log.append(numbers(2), 2)
+    log.append(numbers(2, "'replayed'"), 2)
+    assert rows(log.read()) == [(0, 0, "fine"), (0, 0, "fine"), (1, 1, "fine")]
+    assert (log.read(before=2).count(), log.read_batch(2).count(), log.next_batch()) == (1, 2, 3)
+
+
 def customers(spark, *names):
     records = [(number, name, name, None) for number, name in enumerate(names)]
     return {CUSTOMERS: small_table(spark, records, CUSTOMERS.schema())}
@@ -74,6 +105,17 @@ def test_an_empty_table_replaces_its_period_with_a_header(spark, warehouse):
     assert file.read_text() == "customer_id,first_name,last_name,customer_status,load_date\n"
 
 
+def test_a_filter_on_the_period_leaves_other_periods_unread(spark, warehouse):
+    archive = warehouse.archive
+    (may,) = archive.save(customers(spark, "May"), {"2025_05": date(2025, 6, 1)})
+    archive.save(customers(spark, "June"), {"2025_06": date(2025, 7, 1)})
+    # A made-up damaged file, which fails any scan that opens it.
+    (Path(may.path) / "part-99999.csv").write_text("header\nno number,,,,\n")
+    assert len(rows(archive.read(CUSTOMERS).where("period = '2025_06'"))) == 1
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows(archive.read(CUSTOMERS))
+
+
 def received(spark, *versions):
     records = [
         (order_id, status, None, 1, None, None, 1, datetime(2025, 6, day))
@@ -90,7 +132,8 @@ def test_upsert_keeps_the_latest_version_and_ignores_a_replay(spark, tmp_path):
     )
     for _ in range(2):
         table.merge(later, 1)
-        assert rows(table.orders.read_with_actions(1), "order_id", "order_status", "merge_action") == [
+        merged = table.orders.read_with_actions(1)
+        assert rows(merged, "order_id", "order_status", "merge_action") == [
             (1, None, "updated"),
             (2, "paid", "updated"),
             (3, "paid", "untouched"),

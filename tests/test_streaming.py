@@ -12,8 +12,8 @@ from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
 from forecourt.queries import streams
 from forecourt.queries.equivalent_sql import equivalent_sql
 from forecourt.queries.inputs import Staged
+from forecourt.sources.files import FileSystem
 from forecourt.sources.tables import stream_staged
-from forecourt.sources.versions import VersionedFolder
 from forecourt.streaming.facts import FactLoad
 from tests.support import SETTINGS, assert_matches_sql, rows
 
@@ -57,17 +57,17 @@ def test_restarts_and_a_replayed_batch(spark, awkward_dir, tmp_path, monkeypatch
     feed, out_dir = Feed(awkward_dir, tmp_path / "feed", job), str(tmp_path / "out")
     job(spark, feed.send(0), out_dir=out_dir)
 
-    commit = VersionedFolder.commit
+    # Every table commits by renaming a file or folder.
+    rename = FileSystem.rename
 
-    def commit_and_die(*arguments, **notes):
-        commit(*arguments, **notes)
+    def commit_and_die(*arguments):
+        rename(*arguments)
         raise OSError("made-up stop between the table's commit and the checkpoint's")
 
     data_dir = feed.send(1)
-    if job is not streams.stream_fact_load:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-            patch.setattr(VersionedFolder, "commit", commit_and_die)
-            job(spark, data_dir, out_dir=out_dir)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(FileSystem, "rename", commit_and_die)
+        job(spark, data_dir, out_dir=out_dir)
 
     job(spark, feed.send(2), out_dir=out_dir)
     without_news = job(spark, data_dir, out_dir=out_dir)
@@ -77,7 +77,7 @@ def test_restarts_and_a_replayed_batch(spark, awkward_dir, tmp_path, monkeypatch
 def test_orders_without_a_fact_are_quarantined_with_a_reason(spark, station_dir, tmp_path):
     orders = stream_staged(spark, station_dir, ORDERS, files_per_batch=1)
     load = FactLoad(orders, Staged(spark, station_dir).parents, SETTINGS, str(tmp_path))
-    load.start().awaitTermination()
+    load.catch_up()
     assert load.facts().count() == 16
     assert rows(load.quarantine(), "order_id", "reason") == [
         (13, "missing_customer"),
