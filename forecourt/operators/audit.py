@@ -2,43 +2,56 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.entities import FUEL, ORDERS, PARENTS, TRAILERS, Entity, Tables
 from forecourt.functions.dates import month_label
 from forecourt.functions.money import TOTAL, total, value_of
-from forecourt.functions.rules import REASON
+from forecourt.functions.rules import REASON, first_broken
 from forecourt.operators import cleaning, promotion
-from forecourt.operators.facts import completed, cost_production_orders, in_calendar, judge_facts
-from forecourt.operators.joins import union_all
+from forecourt.operators.facts import (
+    completed,
+    cost_production_orders,
+    in_calendar,
+    outside_calendar,
+)
+from forecourt.operators.joins import attach_parents, union_all
 from forecourt.settings import Settings
 
 
+def _lacks_production_row(parent: Entity) -> Column:
+    needs_one = F.isnotnull(parent.id) | parent.required
+    return needs_one & ~F.coalesce(f"{parent.role}_promoted", F.lit(False))
+
+
 def trace_orders(staged: Tables, settings: Settings) -> DataFrame:
-    """Each staged order with the ``stage`` and ``reason`` that drop it; both null for a fact."""
+    """Each staged order with the ``stage`` and ``reason`` that drop it; both null for a fact.
+
+    One join per parent serves both stages: it finds an id that survives cleaning, together with
+    whether that id also reaches production.
+    """
     cleaned = cleaning.clean_parents(staged)
-    orders = cleaning.judge_orders(staged[ORDERS].select(ORDERS.columns), cleaned)
-    judged = judge_facts(
-        orders.withColumnRenamed(REASON, "removed_by"),
-        promotion.promote_parents(cleaned, settings),
-        settings,
-    )
-    stage = (
-        F.when(F.isnotnull("removed_by"), "cleaning")
-        .when(F.col(REASON) == "outside_calendar", "calendar")
-        .when(F.isnotnull(REASON), "promotion")
-    )
-    # Rule names end in the parent they check: unknown_fuel, missing_trailer.
-    parent = F.substring_index(F.coalesce("removed_by", REASON), "_", -1)
-    return judged.withColumn("stage", stage).select(
-        *ORDERS.columns,
-        "stage",
-        F.when(F.col("stage") == "calendar", "date").otherwise(parent).alias(REASON),
+    ids = {
+        parent: promotion.settle_ids(parent, rows, settings).select(
+            parent.id, F.isnull(REASON).alias(f"{parent.role}_promoted")
+        )
+        for parent, rows in cleaned.items()
+    }
+    orders, checks = attach_parents(staged[ORDERS], ids), cleaning.orphan_checks(cleaned)
+    reasons = {
+        "cleaning": first_broken({parent.role: checks[parent].fails(orders) for parent in PARENTS}),
+        "promotion": first_broken({p.role: _lacks_production_row(p) for p in PARENTS}),
+        "calendar": first_broken({"date": outside_calendar(settings)}),
+    }
+    stage = first_broken({name: reason.isNotNull() for name, reason in reasons.items()})
+    return orders.select(
+        *ORDERS.columns, stage.alias("stage"), F.coalesce(*reasons.values()).alias(REASON)
     )
 
 
 def rejected_orders(staged: Tables, settings: Settings) -> DataFrame:
+    """The staged orders that give no fact, with the ``stage`` and ``reason`` that drop them."""
     return trace_orders(staged, settings).where(F.isnotnull("stage"))
 
 
@@ -47,7 +60,7 @@ def _parent_counts(entity: Entity, staged: DataFrame, settings: Settings) -> lis
     in_dimension = "registry_number" if entity is TRAILERS else entity.id
     name = F.lit(entity.name).alias("entity")
     return [
-        cleaning.judge_parent(entity, staged).agg(
+        cleaning.validate_parent(entity, staged).agg(
             name, F.count("*").alias("staged"), F.count_if(F.isnull(REASON)).alias("cleaned")
         ),
         production.agg(name, F.count("*").alias("production"), F.count(in_dimension).alias("star")),

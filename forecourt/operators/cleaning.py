@@ -34,12 +34,13 @@ PARENT_RULES: dict[Entity, Rules] = {
 }
 
 
-def judge_parent(entity: Entity, staged: DataFrame) -> DataFrame:
+def validate_parent(entity: Entity, staged: DataFrame) -> DataFrame:
     """The staged rows, with a ``reason`` on those that cleaning removes."""
     return staged.withColumn(REASON, first_broken(PARENT_RULES[entity]))
 
 
 def clean_parent(entity: Entity, staged: DataFrame) -> DataFrame:
+    """The staged rows that no rule removes."""
     return staged.where(passes_all(PARENT_RULES[entity]))
 
 
@@ -47,67 +48,73 @@ def clean_parents(staged: Tables) -> Tables:
     return {e: clean_parent(e, rows) for e, rows in staged.items() if e is not ORDERS}
 
 
+def _delivery(rows: DataFrame) -> Column:
+    """The delivery that a row belongs to."""
+    return F.col(PERIOD) if scope_of(rows) else F.lit("only")
+
+
 @dataclass
-class _Coverage:
-    """The deliveries in which a parent has rows, and those in which all its rows have an id."""
+class OrphanCheck:
+    """Whether an order is known to point to no row of a cleaned parent.
 
+    "Known" follows SQL's three-valued ``NOT IN``. A parent row without an id could be the one
+    meant, so it switches the check off for its delivery. A missing customer or fuel id is known
+    to be wrong only if the parent is empty. Promotion later removes what this lets through.
+
+    Attributes:
+        has_rows: The deliveries in which the parent has rows.
+        fully_identified: Those of them in which all its rows have an id.
+    """
+
+    parent: Entity
     has_rows: list[str] = field(default_factory=list)
     fully_identified: list[str] = field(default_factory=list)
 
-
-def _delivery(rows: DataFrame) -> Column:
-    """The delivery that a row belongs to."""
-    return F.col(PERIOD) if scope_of(rows) else F.lit("only")
+    def fails(self, orders: DataFrame) -> Column:
+        """The condition. It needs the parent looked up only if a delivery is fully identified."""
+        delivery, has_id = _delivery(orders), F.isnotnull(self.parent.id)
+        nothing_to_point_to = ~delivery.isin(self.has_rows) & (has_id | self.parent.required)
+        if not self.fully_identified:
+            return nothing_to_point_to
+        not_found = has_id & F.isnull(matched(self.parent.id))
+        return nothing_to_point_to | (delivery.isin(self.fully_identified) & not_found)
 
 
-def _coverage(parents: Tables) -> dict[Entity, _Coverage]:
-    """One scan of the four parents' ids, giving one row per parent and delivery."""
+def orphan_checks(cleaned_parents: Tables) -> dict[Entity, OrphanCheck]:
+    """The check for each parent, from one scan of their ids that gives a row per delivery."""
     ids = union_all(
-        parents[entity].select(
+        cleaned_parents[entity].select(
             F.lit(entity.name).alias("entity"),
-            _delivery(parents[entity]).alias("delivery"),
+            _delivery(cleaned_parents[entity]).alias("delivery"),
             F.isnotnull(entity.id).alias("identified"),
         )
         for entity in PARENTS
     )
-    found = {entity.name: _Coverage() for entity in PARENTS}
+    checks = {entity.name: OrphanCheck(entity) for entity in PARENTS}
     summary = ids.groupBy("entity", "delivery").agg(F.every("identified"))
     for name, delivery, fully_identified in summary.collect():
-        found[name].has_rows.append(delivery)
+        checks[name].has_rows.append(delivery)
         if fully_identified:
-            found[name].fully_identified.append(delivery)
-    return {entity: found[entity.name] for entity in PARENTS}
-
-
-def judge_orders(orders: DataFrame, cleaned_parents: Tables) -> DataFrame:
-    """The orders, with a ``reason`` on those known to point to no row of a cleaned parent.
-
-    "Known" follows SQL's three-valued ``NOT IN``. A parent row without an id could be the one
-    meant, so it switches that parent's check off, and the join is then left out altogether. A
-    missing customer or fuel id is known to be wrong only if the parent is empty. Promotion later
-    removes what this lets through.
-    """
-    delivery = _delivery(orders)
-    known_ids, rules = {}, {}
-    for entity, coverage in _coverage(cleaned_parents).items():
-        has_id = F.isnotnull(entity.id)
-        unknown = ~delivery.isin(coverage.has_rows) & (has_id | entity.required)
-        if coverage.fully_identified:
-            parent = cleaned_parents[entity]
-            known_ids[entity] = parent.select(*scope_of(parent), entity.id).distinct()
-            is_checked = delivery.isin(coverage.fully_identified)
-            unknown |= is_checked & has_id & F.isnull(matched(entity.id))
-        rules[f"unknown_{entity.role}"] = unknown
+            checks[name].fully_identified.append(delivery)
+    return {check.parent: check for check in checks.values()}
+
+
+def validate_orders(orders: DataFrame, cleaned_parents: Tables) -> DataFrame:
+    """The orders, with a ``reason`` on those that fail an ``OrphanCheck``."""
+    checks = orphan_checks(cleaned_parents)
+    known_ids = {
+        entity: cleaned_parents[entity].select(*scope_of(orders), entity.id).distinct()
+        for entity, check in checks.items()
+        if check.fully_identified
+    }
+    rules = {f"unknown_{entity.role}": check.fails(orders) for entity, check in checks.items()}
     return attach_parents(orders, known_ids).select(
         *orders.columns, first_broken(rules).alias(REASON)
     )
 
 
-def clean_orders(orders: DataFrame, cleaned_parents: Tables) -> DataFrame:
-    return judge_orders(orders, cleaned_parents).where(F.isnull(REASON)).drop(REASON)
-
-
 def clean(staged: Tables) -> Tables:
     """All five cleaned tables. Parents go first, so a removed parent takes its orders along."""
     parents = clean_parents(staged)
-    return {**parents, ORDERS: clean_orders(staged[ORDERS], parents)}
+    orders = validate_orders(staged[ORDERS], parents).where(F.isnull(REASON)).drop(REASON)
+    return {**parents, ORDERS: orders}

@@ -21,6 +21,7 @@ def _without_weeks(view: DataFrame, left_out: Sequence[str]) -> DataFrame:
 
 
 def fuel_revenue_chart(top_fuel_revenue: DataFrame) -> DataFrame:
+    """Revenue per fuel type over all months, highest first."""
     return _bars(top_fuel_revenue, "fuel_type", "total_cost", total("total_cost"))
 
 

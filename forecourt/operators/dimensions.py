@@ -11,6 +11,7 @@ from forecourt.settings import Settings
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
+    """Namesakes stay separate. ``is_active`` is null for a customer without a status."""
     return customers.select(
         surrogate_key("customer_id").alias("customer_key"),
         "customer_id",
@@ -23,11 +24,13 @@ def dim_customer(customers: DataFrame) -> DataFrame:
 
 
 def product_category(settings: Settings) -> Column:
+    """Every kind that is not listed as maintenance, and no kind at all, is a convenience item."""
     is_maintenance = F.col("product_type").isin(*settings.maintenance_products)
     return F.when(is_maintenance, "Car Maintenance").otherwise("Convenience Items")
 
 
 def dim_product(products: DataFrame, settings: Settings) -> DataFrame:
+    """Shop items with their price in major units and their category."""
     return products.select(
         surrogate_key("product_id").alias("product_key"),
         "product_id",
@@ -84,6 +87,7 @@ def describe_days(days: DataFrame) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Every day of the calendar around ``settings.as_of``."""
     run = spark.range(1, numPartitions=1)
     return describe_days(run.select(calendar_days(F.lit(settings.as_of), settings)))
 

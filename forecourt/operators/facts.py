@@ -40,6 +40,11 @@ def in_calendar(settings: Settings) -> str:
     return f"order_date >= DATE '{first}' AND order_date <= DATE '{last}'"
 
 
+def outside_calendar(settings: Settings) -> str:
+    """The opposite of ``in_calendar``; it also holds for an order without a date."""
+    return f"({in_calendar(settings)}) IS NOT TRUE"
+
+
 def with_costs(orders: DataFrame, settings: Settings) -> DataFrame:
     """Add the ``COSTS`` to orders whose fuel sale and product are attached.
 
@@ -92,9 +97,9 @@ def build_facts(orders: DataFrame, production_parents: Tables, settings: Setting
     return costed.select(*orders.columns, *_fact_columns())
 
 
-def judge_facts(orders: DataFrame, production_parents: Tables, settings: Settings) -> DataFrame:
+def screen_orders(orders: DataFrame, production_parents: Tables, settings: Settings) -> DataFrame:
     """Like ``build_facts``, but an order that gives no fact stays, with a ``reason``."""
-    rules = {**orphan_rules(), "outside_calendar": f"({in_calendar(settings)}) IS NOT TRUE"}
+    rules = {**orphan_rules(), "outside_calendar": outside_calendar(settings)}
     return with_costs(attach_parents(orders, production_parents), settings).select(
         *orders.columns, *_fact_columns(), first_broken(rules).alias(REASON)
     )
@@ -105,6 +110,7 @@ def is_completed() -> Column:
 
 
 def completed(facts: DataFrame) -> DataFrame:
+    """The rows that count as revenue. Other spellings of the status do not."""
     return facts.where(is_completed())
 
 

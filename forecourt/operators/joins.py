@@ -60,19 +60,24 @@ def attach_parents(orders: DataFrame, parents: Tables) -> DataFrame:
     return orders
 
 
-def parents_of(
-    orders: DataFrame, parents: Tables, max_orders: int = MAX_BROADCAST_ORDERS
-) -> Tables:
-    """The rows of stored parents that one batch of orders needs.
-
-    A batch is usually far smaller than the parents that grow with the business. Its ids are
-    then broadcast and filter those at the scan, so that they are never shuffled whole. A batch
-    of more than ``max_orders`` rows gets the parents as they are.
-    """
-    if orders.count() > max_orders:
+class StaticParents:
+    """Stored production parents, to which one batch of orders after another is joined."""
+
+    def __init__(self, tables: Tables, max_broadcast: int = MAX_BROADCAST_ORDERS):
+        self._tables = tables
+        # Filtering gains nothing for a batch that can name half of all sales.
+        self._small_batch = min(max_broadcast, tables[FUEL].count() // 2)
+
+    def needed_by(self, orders: DataFrame) -> Tables:
+        """The parents, less rows that the batch cannot match.
+
+        A batch is usually far smaller than the parents that grow with the business. Its ids are
+        then broadcast and filter those at the scan, so that they are never shuffled whole. A
+        large batch gets the parents as they are.
+        """
+        parents = dict(self._tables)
+        if orders.count() <= self._small_batch:
+            for entity in (CUSTOMERS, FUEL, TRAILERS):
+                ids = F.broadcast(orders.select(entity.id))
+                parents[entity] = parents[entity].join(ids, entity.id, "left_semi")
         return parents
-    named = {
-        entity: parents[entity].join(F.broadcast(orders.select(entity.id)), entity.id, "left_semi")
-        for entity in (CUSTOMERS, FUEL, TRAILERS)
-    }
-    return {**parents, **named}

@@ -9,7 +9,7 @@ from forecourt.functions.text import parsed_sql
 EVIDENCE = ("column_name", "bad_value", "bad_fields", "fields")
 
 
-def judge_records(entity: Entity, records: DataFrame) -> DataFrame:
+def parse_records(entity: Entity, records: DataFrame) -> DataFrame:
     """Typed rows with a ``reason`` where a non-empty field does not fit its type.
 
     Such a row also has the ``EVIDENCE`` columns: the first failing column, its text, how many

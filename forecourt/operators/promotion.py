@@ -25,30 +25,30 @@ def _row_rules(entity: Entity, settings: Settings) -> Rules:
     return {**unusable, "missing_id": f"{entity.id} IS NULL"}
 
 
-def judge_ids(entity: Entity, cleaned: DataFrame, settings: Settings) -> DataFrame:
-    """One production row per id of a parent, with a ``reason`` if the id's rows disagree.
+def settle_ids(entity: Entity, cleaned: DataFrame, settings: Settings) -> DataFrame:
+    """One row per id of a cleaned parent: its production row, or the ``reason`` why it has none.
 
     Plain repeats count once. Rows agree exactly if the least equals the greatest, and those two
     are found before the shuffle, so even an id on a third of all rows sends one row per task.
     """
-    scope, converted = scope_of(cleaned), _conversions(entity, settings)
+    keys, converted = [*scope_of(cleaned), entity.id], _conversions(entity, settings)
     stored = [f"{converted.get(name, name)} AS {name}" for name in entity.production_columns[1:]]
+    content = F.expr(f"struct({', '.join(stored)})")
+    if converted:
+        content = F.when(passes_all(_row_rules(entity, settings)), content)
+    id_rules = {"no_usable_row": "least IS NULL", "conflicting_id": "least != greatest"}
     return (
-        cleaned.where(passes_all(_row_rules(entity, settings)))
-        .selectExpr(*scope, entity.id, f"struct({', '.join(stored)}) AS content")
-        .groupBy(*scope, entity.id)
+        cleaned.where(F.isnotnull(entity.id))
+        .select(*keys, content.alias("content"))
+        .groupBy(keys)
         .agg(F.expr("min(content) AS least"), F.expr("max(content) AS greatest"))
-        .selectExpr(
-            *scope,
-            entity.id,
-            "least.*",
-            f"CASE WHEN least != greatest THEN 'conflicting_id' END AS {REASON}",
-        )
+        .select(*keys, "least.*", first_broken(id_rules).alias(REASON))
     )
 
 
 def promote_parent(entity: Entity, cleaned: DataFrame, settings: Settings) -> DataFrame:
-    return judge_ids(entity, cleaned, settings).where(F.isnull(REASON)).drop(REASON)
+    """A parent's production table, which holds each id once."""
+    return settle_ids(entity, cleaned, settings).where(F.isnull(REASON)).drop(REASON)
 
 
 def promote_parents(cleaned: Tables, settings: Settings) -> Tables:
@@ -60,7 +60,7 @@ def left_out(
 ) -> DataFrame:
     """The cleaned parent rows that production lacks, unchanged and with a ``reason``.
 
-    ``conflicts`` holds the ids that ``judge_ids`` rejected.
+    ``conflicts`` holds the ids that ``settle_ids`` rejected.
     """
     conflicts = conflicts.select(*scope_of(conflicts), entity.id)
     rules = {**_row_rules(entity, settings), "conflicting_id": f"{matched(entity.id)} IS NOT NULL"}
@@ -82,7 +82,7 @@ def orphan_rules() -> Rules:
     return rules
 
 
-def judge_orders(orders: DataFrame, production_parents: Tables) -> DataFrame:
+def validate_orders(orders: DataFrame, production_parents: Tables) -> DataFrame:
     """Production columns of the orders, with a ``reason`` on those that lack a parent."""
     return attach_parents(orders, production_parents).select(
         *scope_of(orders), *ORDERS.production_columns, first_broken(orphan_rules()).alias(REASON)

@@ -70,19 +70,18 @@ def status_transitions(received: DataFrame) -> DataFrame:
     five timestamps before the shuffle.
     """
     status, known = F.col("order_status"), DOMAINS["order_status"]
+    reached_at = [F.min(F.when(status == name, F.col("received_at"))).alias(name) for name in known]
     milestones = [
-        F.struct(
-            F.min(F.when(status == name, F.col("received_at"))).alias("reached_at"),
-            F.lit(position).alias("position"),
-            F.lit(name).alias("status"),
-        )
+        F.struct(F.col(name).alias("reached_at"), F.lit(position), F.lit(name).alias("status"))
         for position, name in enumerate(known)
     ]
-    reached = F.filter(F.array(*milestones), lambda step: step["reached_at"].isNotNull())
+    reached = F.filter(F.array(*milestones), lambda milestone: milestone.reached_at.isNotNull())
     steps = (
         received.where(F.isnotnull(ORDERS.id) & status.isin(*known))
         .groupBy(ORDERS.id)
-        .agg(F.sort_array(reached).alias("path"))
+        .agg(*reached_at)
+        .dropna(thresh=2, subset=known)
+        .select(F.sort_array(reached).alias("path"))
         .select("path", F.posexplode("path").alias("index", "after"))
         .where(F.col("index") > 0)
         .withColumn("before", F.get("path", F.col("index") - 1))

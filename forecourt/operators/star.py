@@ -33,6 +33,7 @@ class Star:
 
 
 def build_star(production: Tables, settings: Settings) -> Star:
+    """The plans of all six tables. None depends on another, so they can be written at once."""
     orders = production[ORDERS]
     return Star(
         dim_customer=dimensions.dim_customer(production[CUSTOMERS]),

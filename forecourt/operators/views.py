@@ -81,7 +81,8 @@ def customer_days(facts: DataFrame) -> DataFrame:
 def rolling_orders_sum(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each customer's cumulative spend by order day, over all statuses."""
     # The id keeps namesakes apart; naming both lets a filter on the name pass below the window.
-    so_far = Window.partitionBy("customer_id", "full_name").orderBy("dist_date")
+    days = Window.partitionBy("customer_id", "full_name").orderBy("dist_date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return _with_names(customer_days(facts), dim_customer).select(
         "full_name",
         "dist_date",
@@ -136,6 +137,7 @@ def weekly_revenue(daily: DataFrame) -> DataFrame:
 
 
 def top_weeks_revenue(facts: DataFrame) -> DataFrame:
+    """Completed revenue per week of the month."""
     return weekly_revenue(daily_sales(facts))
 
 

@@ -71,7 +71,8 @@ class ViewCatalog:
             view.createOrReplaceTempView(f"`{name}`")
 
     def publish_standard_views(self) -> None:
-        self._define(dict.fromkeys(STANDARD_VIEWS))
+        """Publish the six standard views, except where a SQL file has taken over the name."""
+        self._define(dict.fromkeys(sorted(STANDARD_VIEWS.keys() - self.names())))
 
     def publish_folder(self, folder: str) -> list[Publication]:
         """Create or replace one view per ``.sql`` file; a file that fails keeps its old view."""

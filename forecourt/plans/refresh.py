@@ -34,7 +34,7 @@ class RunReport:
     """``status`` is ``succeeded``, ``failed`` or, if the archive or a view failed, ``partial``."""
 
     as_of: str
-    period: str
+    period: str | None
     started_at: str
     status: str = "failed"
     steps: list[StepReport] = field(default_factory=list)
@@ -83,7 +83,8 @@ def refresh(
     Raises:
         RefreshFailedError: A step other than the archive failed. Later steps did not run.
     """
-    report = RunReport(f"{settings.as_of}", settings.period, datetime.now(UTC).isoformat())
+    period = warehouse.current_period() if export_only else settings.period
+    report = RunReport(settings.as_of.isoformat(), period, datetime.now(UTC).isoformat())
     try:
         if not export_only:
             _rebuild(report, warehouse, deliveries, settings)

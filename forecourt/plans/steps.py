@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from forecourt.entities import ENTITIES, ORDERS, PERIOD, Entity, Tables
 from forecourt.errors import is_read_failure
 from forecourt.operators import cleaning, promotion, star
-from forecourt.operators.parsing import EVIDENCE, judge_records
+from forecourt.operators.parsing import EVIDENCE, parse_records
 from forecourt.operators.quality import require_unique_ids
 from forecourt.plans.warehouse import Warehouse
 from forecourt.session import run_concurrently
@@ -50,7 +50,7 @@ def _stage(
 
     def write(usable: list[DeliveredFile]) -> Split:
         records = deliveries.read(entity, usable, settings.multiline_csv)
-        typed = judge_records(entity, records if keep_period else records.drop(PERIOD))
+        typed = parse_records(entity, records if keep_period else records.drop(PERIOD))
         return warehouse.staging.write_split(entity.name, typed, EVIDENCE)
 
     try:
@@ -105,12 +105,12 @@ def clean(warehouse: Warehouse, staged: Tables) -> RowCounts:
     spark, layer = warehouse.spark, warehouse.cleaned
 
     def clean_parent(entity: Entity) -> Split:
-        return layer.write_split(entity.name, cleaning.judge_parent(entity, staged[entity]))
+        return layer.write_split(entity.name, cleaning.validate_parent(entity, staged[entity]))
 
     splits = run_concurrently(spark, clean_parent, [e for e in staged if e is not ORDERS])
     if ORDERS in staged:
         parents = {entity: split.kept.read(spark) for entity, split in splits.items()}
-        orders = cleaning.judge_orders(staged[ORDERS], parents)
+        orders = cleaning.validate_orders(staged[ORDERS], parents)
         splits[ORDERS] = layer.write_split(ORDERS.name, orders)
     return layer.publish_splits(splits)
 
@@ -121,16 +121,18 @@ def promote(warehouse: Warehouse, cleaned: Tables, settings: Settings) -> RowCou
     if settings.strict_keys:
         require_unique_ids(cleaned)
 
-    def settle_ids(entity: Entity) -> Split:
-        ids = promotion.judge_ids(entity, cleaned[entity], settings)
+    def promote_parent(entity: Entity) -> Split:
+        ids = promotion.settle_ids(entity, cleaned[entity], settings)
         return layer.write_split(entity.name, ids)
 
-    settled = run_concurrently(spark, settle_ids, [e for e in cleaned if e is not ORDERS])
+    settled = run_concurrently(spark, promote_parent, [e for e in cleaned if e is not ORDERS])
 
     def finish(entity: Entity) -> Split:
+        """With the ids settled: check the orders, or find the parent rows left out."""
         if entity is ORDERS:
             parents = {parent: split.kept.read(spark) for parent, split in settled.items()}
-            return layer.write_split(ORDERS.name, promotion.judge_orders(cleaned[ORDERS], parents))
+            orders = promotion.validate_orders(cleaned[ORDERS], parents)
+            return layer.write_split(ORDERS.name, orders)
         production, conflicts = settled[entity]
         rows = promotion.left_out(entity, cleaned[entity], conflicts.read(spark), settings)
         return Split(production, layer.write(quarantine_name(entity), rows))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.entities import CUSTOMERS, ORDERS, PARENTS, Entity, Tables
 from forecourt.operators import dimensions
 from forecourt.operators.cleaning import clean_parent
-from forecourt.operators.facts import build_facts
+from forecourt.operators.facts import build_facts, completed
 from forecourt.operators.promotion import promote_parent
 from forecourt.plans.warehouse import Warehouse
 from forecourt.session import run_concurrently
@@ -61,6 +61,11 @@ class Staged:
             self._spark, lambda parent: materialize(self.production(parent), parent.name), PARENTS
         )
 
+    def store_completed_spend(self) -> DataFrame:
+        """What each completed order cost and who bought it, for a ranking that reads it twice."""
+        spend = completed(self.facts).select("customer_id", "order_status", "total_cost")
+        return materialize(spend, "spend")
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark, "output")

@@ -13,7 +13,7 @@ from forecourt.sources.tables import small_table
 from forecourt.streaming.deliveries import DeliveryWatcher
 
 
-def _contents(warehouse: Warehouse, period: str) -> list[tuple[str, str, int]]:
+def _contents(warehouse: Warehouse, period: str) -> list[tuple[str, str, int | None]]:
     """Layer, name and row count of every table, as recorded when it was written."""
     contents = []
     layers = {
@@ -25,7 +25,10 @@ def _contents(warehouse: Warehouse, period: str) -> list[tuple[str, str, int]]:
         stored = layer.stored()
         contents += [(name, entity.name, stored[entity.name].rows) for entity in ENTITIES]
     contents += [("star", name, table.rows) for name, table in warehouse.star.stored().items()]
-    contents += [("archive", e.name, warehouse.archive.contents(e)[period].rows) for e in ENTITIES]
+    for entity in ENTITIES:
+        # The refresh goes on if the archive fails, so the period may be absent.
+        archived = warehouse.archive.contents(entity).get(period)
+        contents.append(("archive", entity.name, archived.rows if archived else None))
     extracts = warehouse.extracts.current().entries
     return contents + [("extract", name, entry["row_count"]) for name, entry in extracts.items()]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.entities import ORDERS
 from forecourt.operators.facts import build_facts
-from forecourt.operators.joins import parents_of
+from forecourt.operators.joins import StaticParents
 from forecourt.operators.views import daily_sales
 from forecourt.periods import month_before
 from forecourt.plans.upserts import LatestOrders, daily_sales_table
@@ -47,10 +47,10 @@ def restate_daily_sales(
     staged = Staged(spark, data_dir, settings)
     table = daily_sales_table(spark, output_folder(spark, out_dir))
     earlier, later = _earlier_and_later(staged.raw(ORDERS), settings)
-    parents = staged.store_parents()
+    parents = StaticParents(staged.store_parents())
 
     def fold_in(orders: DataFrame, batch: int) -> None:
-        facts = build_facts(orders, parents_of(orders, parents), settings)
+        facts = build_facts(orders, parents.needed_by(orders), settings)
         table.merge(daily_sales(facts), batch)
 
     fold_in(earlier, batch=0)

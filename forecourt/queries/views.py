@@ -19,7 +19,7 @@ def top_spenders(
 ) -> DataFrame:
     """The five largest completed orders, ties included, with the buyer's name."""
     staged = Staged(spark, data_dir, settings)
-    return views.top_spenders(staged.facts, staged.dim_customer, settings)
+    return views.top_spenders(staged.store_completed_spend(), staged.dim_customer, settings)
 
 
 def top_spenders_by_customer(
@@ -27,7 +27,8 @@ def top_spenders_by_customer(
 ) -> DataFrame:
     """The five customers who spent most on completed orders, ties included."""
     staged = Staged(spark, data_dir, settings)
-    return views.top_spenders_by_customer(staged.facts, staged.dim_customer, settings)
+    spend = staged.store_completed_spend()
+    return views.top_spenders_by_customer(spend, staged.dim_customer, settings)
 
 
 def top_customers(

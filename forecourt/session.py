@@ -19,6 +19,11 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is measured in bytes, and the rows of a hot id compress well, so split early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # One refresh generates more classes than the default of 100, and a watcher repeats it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Kept and rejected rows leave in one partitioned write, which would otherwise sort them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression triples the time to build a plan.

@@ -127,7 +127,8 @@ class Deliveries:
         if not paths:
             return DeliveredFile(period, file.name, "empty")
         try:
-            header = next(csv.reader([self._files.first_line(paths[0])]))
+            line = self._files.first_line(paths[0])
+            header = next(csv.reader([line])) if line.strip() else []
         except (Py4JJavaError, UnicodeDecodeError, csv.Error):
             return DeliveredFile(period, file.name, "unreadable")
         return DeliveredFile(period, file.name, None, paths, tuple(header))

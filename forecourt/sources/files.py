@@ -54,6 +54,12 @@ class FileSystem:
             entries.append(FileInfo(name, path, status.getLen(), status.isDirectory()))
         return sorted(entries, key=lambda entry: entry.name)
 
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The path that sorts last among a folder's matches, without fetching the others."""
+        system, location = self._locate(f"{literal_path(folder)}/{pattern}")
+        matches = system.globStatus(location)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

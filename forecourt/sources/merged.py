@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from forecourt.sources.files import literal_path
 from forecourt.sources.scratch import temporary_copy
 from forecourt.sources.tables import small_table
-from forecourt.sources.versions import VersionedFolder
+from forecourt.sources.versions import Entries, VersionedFolder
 
 
 def id_range(id_column: str, ids_per_range: int = 1 << 20, partitions: int = 4096) -> Column:
@@ -77,14 +77,14 @@ class MergedTable:
         rows = self._scan(self.folder.current().entries.values())
         return rows.select(*self._columns, action.alias("merge_action"))
 
-    def _rewrite_touched(self, stored: dict[str, dict], changes: DataFrame) -> dict[str, dict]:
+    def _rewrite_touched(self, stored: Entries, changes: DataFrame) -> Entries:
         with temporary_copy(changes, "changes") as incoming:
             partitions = incoming.select(self._partition).distinct().collect()
             touched = {f"partition={number}" for (number,) in partitions}
             existing = self._scan(stored[name] for name in touched & stored.keys())
             return self._write(existing.unionByName(incoming))
 
-    def _write(self, rows: DataFrame) -> dict[str, dict]:
+    def _write(self, rows: DataFrame) -> Entries:
         """Write one row per key to a new folder, and return its partitions by name."""
         path = self.folder.new_path("merge")
         (
@@ -98,8 +98,8 @@ class MergedTable:
             .hint("rebalance", "partition")
             .write.parquet(path, partitionBy="partition")
         )
-        folders = self.folder.files.children(path)
-        return {folder.name: {"path": folder.path} for folder in folders if not folder.is_hidden}
+        names = [folder.name for folder in self.folder.files.children(path) if not folder.is_hidden]
+        return {name: {"path": f"{path}/{name}"} for name in names}
 
     def _scan(self, partitions: Iterable[dict]) -> DataFrame:
         schema = f"{self._schema}, first_batch bigint, last_batch bigint"

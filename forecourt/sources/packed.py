@@ -20,14 +20,13 @@ def unpack_deliveries(
     Args:
         files: One row per file: ``file_path`` and ``header_line``, null for zero bytes.
         lines: One row per line below a header: ``line_id``, ``file_path`` and ``line_text``.
-        lines_per_part: A longer file becomes a folder of parts, written by as many tasks.
+        lines_per_part: A longer file becomes a folder of parts, written by as many tasks. Each
+            line is a whole record, so it does not matter which part gets it.
     """
     spark = files.sparkSession
     system, scratch = FileSystem(spark), scratch_folder(spark, "deliveries")
-    extents = lines.groupBy("file_path").agg(
-        F.count("*").alias("lines"), F.min("line_id").alias("low"), F.max("line_id").alias("high")
-    )
-    listing = files.select("file_path", "header_line").join(extents, "file_path", "left").collect()
+    lengths = lines.groupBy("file_path").agg(F.count("*").alias("lines"))
+    listing = files.select("file_path", "header_line").join(lengths, "file_path", "left").collect()
     filled = {
         number: file
         for number, file in enumerate(listing)
@@ -47,22 +46,16 @@ def unpack_deliveries(
 
 
 def _write_parts(files: dict[int, Row], lines: DataFrame, lines_per_part: int, path: str) -> None:
-    """Cut each file into runs of consecutive line ids, and write each run below the header."""
+    """Deal each file's lines evenly to its parts, and write them in order below the header."""
     layout = small_table(
         lines.sparkSession,
         [
-            (
-                number,
-                file.file_path,
-                file.header_line,
-                float(file.low),
-                math.ceil(file.lines / lines_per_part) / (file.high - file.low + 1),
-            )
+            (number, file.file_path, file.header_line, math.ceil(file.lines / lines_per_part))
             for number, file in files.items()
         ],
-        "file int, file_path string, header_line string, low double, parts_per_id double",
+        "file int, file_path string, header_line string, parts bigint",
     )
-    part = F.floor((F.col("line_id") - F.col("low")) * F.col("parts_per_id"))
+    part = F.pmod(F.xxhash64("line_id"), "parts")
     opens_part = F.row_number().over(Window.partitionBy("file", "part").orderBy("line_id")) == 1
     text = F.concat_ws("\n", F.when(opens_part, F.col("header_line")), "line_text")
     (
@@ -79,7 +72,7 @@ def _write_parts(files: dict[int, Row], lines: DataFrame, lines_per_part: int, p
 
 def _gather_parts(system: FileSystem, written: str, target: str) -> None:
     """Give a file's parts their delivered name: as the file itself if there is only one."""
-    folders = sorted(system.children(written), key=lambda f: int(f.name.removeprefix("part=")))
+    folders = system.children(written)
     parts = [f.path for folder in folders for f in system.children(folder.path) if not f.is_hidden]
     if len(parts) == 1:
         system.rename(parts[0], target)

@@ -5,7 +5,8 @@ switch several tables together. So every write goes to a new folder, and a small
 file, written last, says which folders are current. A job that dies earlier changes nothing.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,18 +14,31 @@ from pyspark.sql import SparkSession
 from forecourt.errors import ConcurrentWriteError
 from forecourt.sources.files import FileSystem, unique_name
 
+# What is known of each table, by name. A table with rows has their folder as ``path``.
+Entries = dict[str, dict[str, Any]]
+
 
 @dataclass(frozen=True)
 class Version:
     """What one commit made current. Number 0 stands for a folder without commits."""
 
     number: int = 0
-    entries: dict[str, Any] = field(default_factory=dict)
+    entries: Entries = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _with_paths(entries: Entries, convert: Callable[[str], str]) -> Entries:
+    return {
+        name: entry | {"path": convert(entry["path"])} if "path" in entry else entry
+        for name, entry in entries.items()
+    }
+
+
 class VersionedFolder:
-    """Data folders under ``<root>/data``, and their commits under ``<root>/commits``."""
+    """Data folders under ``<root>/data``, and their commits under ``<root>/commits``.
+
+    Commits hold paths relative to the root, so the whole folder can be copied or moved.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
@@ -35,16 +49,21 @@ class VersionedFolder:
         return f"{self.root}/data/{label}-{unique_name()}"
 
     def current(self) -> Version:
-        commits = [f for f in self.files.children(f"{self.root}/commits") if not f.is_hidden]
-        return Version(**self.files.read_json(commits[-1].path)) if commits else Version()
+        newest = self.files.last_match(f"{self.root}/commits", "*.json")
+        if newest is None:
+            return Version()
+        stored = Version(**self.files.read_json(newest))
+        entries = _with_paths(stored.entries, lambda path: f"{self.root}/{path}")
+        return Version(stored.number, entries, stored.notes)
 
-    def commit(self, after: Version, entries: dict[str, Any], **notes: Any) -> None:
+    def commit(self, after: Version, entries: Entries, **notes: Any) -> None:
         """Make ``entries`` current, unless somebody else has committed since ``after``."""
-        number = after.number + 1
+        relative = _with_paths(entries, lambda path: path.removeprefix(f"{self.root}/"))
+        version = Version(after.number + 1, relative, notes)
         draft = f"{self.root}/commits/_{unique_name()}"
-        self.files.write_json(draft, {"number": number, "entries": entries, "notes": notes})
+        self.files.write_json(draft, asdict(version))
         try:
-            self.files.rename(draft, f"{self.root}/commits/{number:010d}.json")
+            self.files.rename(draft, f"{self.root}/commits/{version.number:010d}.json")
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during this run") from error
 

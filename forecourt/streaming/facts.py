@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.entities import Tables
 from forecourt.functions.rules import REASON
-from forecourt.operators.facts import judge_facts
-from forecourt.operators.joins import parents_of
+from forecourt.operators.facts import screen_orders
+from forecourt.operators.joins import StaticParents
 from forecourt.settings import Settings
 from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.layers import schema_text
@@ -22,22 +22,21 @@ class FactLoad(StreamJob):
 
     def __init__(self, orders: DataFrame, parents: Tables, settings: Settings, root: str):
         super().__init__(orders, root)
-        self._parents = parents
+        self._parents = StaticParents(parents)
         self._settings = settings
         self._order_columns = orders.columns
-        schema = schema_text(self._with_outcome(orders, parents).schema)
-        self._log = BatchLog(orders.sparkSession, f"{root}/orders", schema, ["outcome"])
+        schema = schema_text(self._screen(orders, parents).schema)
+        self._log = BatchLog(orders.sparkSession, f"{root}/orders", schema, ["rejected"])
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
-        self._log.append(self._with_outcome(rows, parents_of(rows, self._parents)), batch)
+        self._log.append(self._screen(rows, self._parents.needed_by(rows)), batch)
 
     def facts(self) -> DataFrame:
-        return self._log.read().where(F.col("outcome") == "fact").drop(REASON, "outcome")
+        return self._log.read().where(~F.col("rejected")).drop(REASON, "rejected")
 
     def quarantine(self) -> DataFrame:
-        rejected = self._log.read().where(F.col("outcome") == "quarantined")
-        return rejected.select(*self._order_columns, REASON)
+        return self._log.read().where("rejected").select(*self._order_columns, REASON)
 
-    def _with_outcome(self, orders: DataFrame, parents: Tables) -> DataFrame:
-        outcome = F.when(F.isnull(REASON), "fact").otherwise("quarantined")
-        return judge_facts(orders, parents, self._settings).withColumn("outcome", outcome)
+    def _screen(self, orders: DataFrame, parents: Tables) -> DataFrame:
+        screened = screen_orders(orders, parents, self._settings)
+        return screened.withColumn("rejected", F.isnotnull(REASON))

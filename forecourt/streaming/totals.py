@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.entities import ORDERS, Tables
 from forecourt.functions.money import TOTAL, total
 from forecourt.operators.facts import build_facts, completed, is_completed
-from forecourt.operators.joins import parents_of
+from forecourt.operators.joins import StaticParents
 from forecourt.operators.views import daily_sales, weekly_revenue
 from forecourt.plans.export import read_extract, replace_extract
 from forecourt.plans.upserts import daily_sales_table
@@ -28,7 +28,7 @@ class RunningTotals(StreamJob):
 
     def __init__(self, orders: DataFrame, parents: Tables, settings: Settings, root: str):
         super().__init__(orders.select(ORDERS.columns), root)
-        self._parents = parents
+        self._parents = StaticParents(parents)
         self._settings = settings
         self.table = self._open_table(orders.sparkSession, f"{root}/totals")
 
@@ -41,7 +41,7 @@ class RunningTotals(StreamJob):
         """What one batch of facts adds to the table."""
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
-        facts = build_facts(rows, parents_of(rows, self._parents), self._settings)
+        facts = build_facts(rows, self._parents.needed_by(rows), self._settings)
         self.table.merge(self._summarise(facts), batch)
 
     def read(self) -> DataFrame:

@@ -82,6 +82,12 @@ def test_unusable_files_leave_their_tables_empty(load, warehouse, tmp_path):
     assert [table.count() for table in warehouse.staging.tables().values()] == [0, 0, 0, 0, 24]
 
 
+@pytest.mark.parametrize("header", ["", "   "])
+def test_a_blank_header_binds_nothing_and_costs_no_line(load, tmp_path, header):
+    deliver(tmp_path, "2025_06", fuel=f"{header}\n1,LPG\n2,LPG\n")
+    assert load()["fuel"] == ("loaded", 2, 2, 0)
+
+
 def deliver_damaged_fuel(spark, root: Path, period: str) -> None:
     deliver(root, period, fuel=None)
     path = root / period / "fuel.csv"

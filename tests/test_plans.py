@@ -6,12 +6,13 @@ from datetime import date
 import pytest
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
-from forecourt.operators.facts import build_facts, judge_facts
-from forecourt.operators.joins import parents_of
+from forecourt.operators.facts import build_facts, screen_orders
+from forecourt.operators.joins import StaticParents
 from forecourt.operators.views import moving_customer_spend, top_customers
 from forecourt.queries import audit, customers, estimates, sales, star, views
 from forecourt.queries.inputs import Staged
 from forecourt.session import session_settings
+from forecourt.sources.scratch import materialize
 from tests.samples import write_tables
 from tests.support import SETTINGS, bag, final_plan
 
@@ -50,8 +51,16 @@ def large_cluster(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_reports_build_the_facts_once_inside_the_jvm(spark, station_dir, query):
-    plan = final_plan(query(spark, station_dir))
+def test_reports_build_the_facts_once_inside_the_jvm(spark, station_dir, monkeypatch, query):
+    stored = []
+
+    def record(rows, purpose):
+        stored.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("forecourt.queries.inputs.materialize", record)
+    result = query(spark, station_dir)
+    plan = "\n".join(map(final_plan, [*stored, result]))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     scans = re.findall(r"FileScan parquet .*?/(stg_\w+)\.parquet", plan)
     # Orders with and without a trailer are scanned apart.
@@ -74,22 +83,21 @@ def test_the_loyalty_window_prunes_stored_months(spark, station_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*order_month#\d+ >= 2025-01-01", plan)
 
 
-def test_a_small_batch_filters_its_parents_before_they_are_shuffled(spark, awkward_dir):
-    staged = Staged(spark, awkward_dir)
-    batch = staged.raw(ORDERS).where("order_status = 'paid'")
-    facts = judge_facts(batch, parents_of(batch, staged.store_parents()), SETTINGS)
-    assert bag(facts.collect()) == bag(judge_facts(batch, staged.parents, SETTINGS).collect())
+def test_only_a_small_batch_filters_its_parents_before_they_are_shuffled(spark, data_root):
+    staged = Staged(spark, str(data_root / "sf0.001"))
+    stored, everything = staged.store_parents(), staged.raw(ORDERS)
+    batch = everything.where("received_at >= '2025-05-01'")
+    assert StaticParents(stored).needed_by(everything)[FUEL] is stored[FUEL]
+    assert StaticParents(stored, max_broadcast=100).needed_by(batch)[FUEL] is stored[FUEL]
+
+    facts = screen_orders(batch, StaticParents(stored).needed_by(batch), SETTINGS)
+    assert bag(facts.collect()) == bag(screen_orders(batch, stored, SETTINGS).collect())
     plan = final_plan(facts)
     for parent in (CUSTOMERS, FUEL, TRAILERS):
         above_scan = plan[: plan.index(f"/forecourt-{parent.name}-")]
         assert above_scan.rindex("Exchange hashpartitioning") < above_scan.rindex("LeftSemi")
 
 
-def test_a_large_batch_is_not_broadcast(spark, awkward_dir):
-    staged = Staged(spark, awkward_dir)
-    assert parents_of(staged.raw(ORDERS), staged.parents, max_orders=100) is staged.parents
-
-
 @pytest.mark.parametrize("hot", [CUSTOMERS, FUEL, TRAILERS, PRODUCTS], ids=lambda e: e.name)
 def test_a_hot_id_is_split_across_tasks(spark, tmp_path, hot):
     ids = range(20_000)

@@ -75,6 +75,19 @@ def test_a_failing_definition_keeps_the_old_view_for_later_applications(publish,
     assert (rows(reopened.view("kept")), rows(reopened.view("replaced"))) == ([(1,)], [(2,)])
 
 
+def test_a_refresh_keeps_an_analysts_version_of_a_standard_view(publish, catalog):
+    catalog.publish_standard_views()
+    publish({"top_spenders.sql": "SELECT 'mine' AS edition"})
+    catalog.publish_standard_views()
+    assert catalog.names() == sorted(STANDARD_VIEWS)
+    assert rows(catalog.view("top_spenders")) == [("mine",)]
+
+
+def test_a_view_cannot_read_files_outside_the_star(publish, station_dir):
+    script = f"SELECT * FROM parquet.`{station_dir}/stg_orders.parquet`"
+    assert publish({"raw.sql": script}) == {"raw": ("failed", None)}
+
+
 def test_registered_views_can_be_queried_by_name(spark, publish, catalog):
     catalog.publish_standard_views()
     publish({"free_trailers.sql": "SELECT trailer_id FROM dim_trailer WHERE is_available"})

@@ -95,8 +95,9 @@ def test_commands_signal_their_outcome(warehouse, inbox, tmp_path):
     (tmp_path / "broken.sql").write_text("SELECT (")
     assert run("publish", str(tmp_path)) == cli.PARTIAL
     star = warehouse.star.stored()
-    assert run("export") == cli.SUCCEEDED
-    assert list(outcomes(reports(warehouse, "refresh")[-1])) == ["export"]
+    assert cli.main(["export", warehouse.root, "--as-of", "2025-09-15"]) == cli.SUCCEEDED
+    report = reports(warehouse, "refresh")[-1]
+    assert (list(outcomes(report)), report["period"]) == (["export"], "2025_06")
     assert warehouse.star.stored() == star
     assert read_extract(warehouse, "days").count() == 1462
 

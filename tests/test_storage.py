@@ -1,5 +1,6 @@
 """Versioned folders, the archive and tables that batches are merged into."""
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -21,7 +22,7 @@ from forecourt.sources.files import FileSystem
 from forecourt.sources.layers import Layer
 from forecourt.sources.scratch import scratch_folder, temporary_copy
 from forecourt.sources.tables import small_table
-from forecourt.sources.versions import VersionedFolder
+from forecourt.sources.versions import Version, VersionedFolder
 from tests.support import SETTINGS, rows
 
 
@@ -37,6 +38,22 @@ def test_a_table_is_invisible_until_published_and_readers_keep_their_version(spa
     assert [Path(path).name for path in layer.folder.superseded()] == [Path(first.path).name]
 
 
+def test_a_copied_folder_reads_its_own_tables(spark, tmp_path):
+    original = Layer(spark, str(tmp_path / "original"))
+    original.publish({"numbers": original.write("numbers", spark.range(3))})
+    shutil.copytree(tmp_path / "original", tmp_path / "copy")
+    numbers = Layer(spark, (tmp_path / "copy").as_uri()).stored()["numbers"].read(spark)
+    assert numbers.count() == 3
+    assert all("/copy/" in path for path in numbers.inputFiles())
+
+
+def test_the_highest_numbered_commit_is_current(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for edition in range(1, 13):
+        folder.commit(folder.current(), {}, edition=edition)
+        assert folder.current() == Version(edition, {}, {"edition": edition})
+
+
 def test_the_second_of_two_racing_commits_fails(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     seen_by_both = folder.current()

@@ -15,6 +15,7 @@ from forecourt.queries.inputs import Staged
 from forecourt.sources.files import FileSystem
 from forecourt.sources.tables import stream_staged
 from forecourt.streaming.facts import FactLoad
+from forecourt.streaming.totals import CustomerSpend
 from tests.support import SETTINGS, assert_matches_sql, rows
 
 INSTALMENTS = 3
@@ -74,6 +75,22 @@ def test_restarts_and_a_replayed_batch(spark, awkward_dir, tmp_path, monkeypatch
     assert_matches_sql(without_news, awkward_dir, equivalent_sql(sql))
 
 
+def test_many_small_batches_give_the_same_totals(spark, data_root, tmp_path):
+    source = data_root / "sf0.001"
+    orders = pq.read_table(source / "stg_orders.parquet").sort_by("received_at")
+    (tmp_path / "stg_orders.parquet").mkdir()
+    for first in range(0, len(orders), 1000):
+        pq.write_table(orders.slice(first, 1000), tmp_path / f"stg_orders.parquet/{first}.parquet")
+    job = CustomerSpend(
+        stream_staged(spark, str(tmp_path), ORDERS, files_per_batch=1),
+        Staged(spark, str(source)).store_parents(),
+        SETTINGS,
+        str(tmp_path / "out"),
+    )
+    assert_matches_sql(job.catch_up().read(), source, equivalent_sql("stream_customer_spend"))
+    assert job.table.folder.current().notes["batch"] >= 3
+
+
 def test_orders_without_a_fact_are_quarantined_with_a_reason(spark, station_dir, tmp_path):
     orders = stream_staged(spark, station_dir, ORDERS, files_per_batch=1)
     load = FactLoad(orders, Staged(spark, station_dir).parents, SETTINGS, str(tmp_path))
