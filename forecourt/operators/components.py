@@ -1,6 +1,6 @@
 """Connected components, and the customer groups that shared fuel sales tie together."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -56,10 +56,10 @@ def _moves(edges: DataFrame, seed: int, block_size: int) -> DataFrame:
     return leaders.groupBy("node").agg(F.min_by("leader", "rank").alias("label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    found = lookup(rows, labels.toDF(column, "found"), column)
-    return found.withColumn(column, F.coalesce("found", column)).select(rows.columns)
+def _relabel(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their labels, where they have one."""
+    found = lookup(rows, {column: labels.toDF(column, f"new_{column}") for column in columns})
+    return found.withColumns({c: F.coalesce(f"new_{c}", c) for c in columns}).select(rows.columns)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -80,12 +80,12 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     while not edges.isEmpty():
         move = materialize(_moves(edges, len(moves), block_size), "moves")
         moves.append(move)
-        edges = _simple_edges(_relabel(_relabel(edges, "a", move), "b", move))
+        edges = _simple_edges(_relabel(edges, ["a", "b"], move))
 
     # From the last pass backwards, so that each join is only as large as its own pass.
     labels = moves.pop() if moves else edges.toDF("node", "label")
     for move in reversed(moves):
-        labels = _relabel(move, "label", labels)
+        labels = _relabel(move, ["label"], labels)
     return labels
 
 
@@ -102,19 +102,20 @@ def linked_customer_groups(facts: DataFrame) -> DataFrame:
         .where(F.col("a") < F.col("highest"))
     )
     edges = (
-        lookup(purchases, shared_sales, "fuel_id")
+        lookup(purchases, {"fuel_id": shared_sales})
         .where(F.isnotnull("a"))
         .select("a", F.col("customer_id").alias("b"))
     )
-    buyers = (
+    members = materialize(
         purchases.groupBy("customer_id")
         .agg(total("total_cost").alias("spend"))
-        .withColumn("label", F.col("customer_id"))
+        .join(connected_components(edges).toDF("customer_id", "label"), "customer_id", "left")
+        .withColumn("label", F.coalesce("label", "customer_id")),
+        "members",
     )
-    members = materialize(_relabel(buyers, "label", connected_components(edges)), "members")
     groups = members.groupBy("label").agg(
         F.min("customer_id").alias("group_id"),
         F.count("*").alias("group_size"),
         total("spend").alias("group_spend"),
     )
-    return lookup(members, groups, "label").select("customer_id", *groups.columns[1:])
+    return lookup(members, {"label": groups}).select("customer_id", *groups.columns[1:])

@@ -90,7 +90,7 @@ def build_facts(orders: DataFrame, production_parents: Tables, settings: Setting
 
     A fact has the order's own columns, the keys, the costs, ``CARRIED_ATTRIBUTES`` and
     ``order_month``. The same joins check and price an order, so ``orders`` may be staged,
-    cleaned or production rows, and a batch or a stream.
+    cleaned or production rows.
     """
     in_time = orders.where(in_calendar(settings))
     costed = cost_production_orders(in_time, production_parents, settings)

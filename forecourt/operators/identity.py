@@ -37,7 +37,7 @@ def match_customers(customers: DataFrame) -> DataFrame:
         )
     )
     ambiguous = (F.col("bearers") > 1) | F.col("name").rlike(r"\A\||\|\z")
-    return lookup(records, names, "name").select(
+    return lookup(records, {"name": names}).select(
         PERIOD,
         "customer_id",
         "full_name",

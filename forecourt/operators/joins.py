@@ -1,13 +1,14 @@
-"""Joins from a large table to a parent that holds each id once."""
+"""Joins that hold up when neither side is small and one id is on a third of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from forecourt.entities import CUSTOMERS, FUEL, PRODUCTS, TRAILERS, Tables, scope_of
+from forecourt.operators.skew import Salting
+from forecourt.session import fits_broadcast
 
 # The ids of this many orders make a broadcast of at most 64 MB.
 MAX_BROADCAST_ORDERS = 1_000_000
@@ -23,41 +24,76 @@ def matched(id_column: str) -> str:
     return f"matched_{id_column}"
 
 
-def lookup(
-    rows: DataFrame, parent: DataFrame, id_column: str, mostly_null: bool = False
-) -> DataFrame:
-    """Attach the parent's columns to each row; a row without a parent gets nulls.
+def _attach(rows: DataFrame, parent: DataFrame, id_column: str, hot: set) -> DataFrame:
+    """One left join. If there are ``hot`` ids, ``rows`` has a ``dealt_by`` column to salt them."""
+    scope = scope_of(parent)
+    same_row = [F.expr(f"{column} = {matched(column)}") for column in (*scope, id_column)]
+    if hot:
+        salting = Salting(rows.sparkSession)
+        parent = parent.withColumn("salt", salting.every_salt(id_column, hot))
+        same_row.append(F.col("salt") == salting.one_salt(id_column, hot, F.col("dealt_by")))
+    parent = parent.withColumnsRenamed({column: matched(column) for column in (*scope, id_column)})
+    return rows.join(parent, same_row, "left").drop("salt", *map(matched, scope))
+
 
-    Nothing is hinted. Spark broadcasts a parent whose size is under its threshold, and else
-    shuffles both sides and lets adaptive execution split the partition of a hot id. It refuses
-    to split when a neighbouring aggregation shares the join's partitioning, and parents do come
-    out of one. Comparing mirrored ids (complemented numbers, reversed text) matches the same
-    rows but shares nothing.
+def lookup(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Attach the columns of each parent, which holds each id once; no parent row gives nulls.
 
-    With ``mostly_null``, rows without an id go around the join instead of through its shuffle.
-    That reads ``rows`` twice, so it suits a plain scan.
+    ``parents`` goes by id column, in the order of joining. A parent within the session's
+    broadcast threshold is broadcast. If there are others, ``rows`` is scanned right away for hot
+    ids, which are then salted. A join without hot ids can reuse the parent's own partitioning.
     """
-    if mostly_null:
-        has_id = F.isnotnull(id_column)
-        return union_all([lookup(rows.where(has_id), parent, id_column), rows.where(~has_id)])
-    scope = scope_of(parent)
-    mirror = "reverse" if parent.schema[id_column].dataType == StringType() else "~"
-    same_row = [f"{mirror}({id_column}) = {mirror}({matched(id_column)})"]
-    same_row += [f"{column} = {matched(column)}" for column in scope]
-    parent = parent.withColumnsRenamed({column: matched(column) for column in (id_column, *scope)})
-    return rows.join(parent, F.expr(" AND ".join(same_row)), "left").drop(*map(matched, scope))
+    large = [column for column, parent in parents.items() if not fits_broadcast(parent)]
+    hot = {column: set() for column in parents}
+    if large:
+        hot |= Salting(rows.sparkSession).hot_values(rows, large)
+    if any(hot.values()):
+        # A retried task must deal its rows the same way, which rules out random numbers. Copies
+        # of a row agree in all their ids, and differ only in the task that reads them.
+        even = [column for column in large if not hot[column]]
+        rows = rows.withColumn("dealt_by", F.hash(*even) if even else F.spark_partition_id())
+
+    for position, (column, parent) in enumerate(parents.items()):
+        if column not in large:
+            parent = F.broadcast(parent)
+        if position == 0 and None in hot[column]:
+            # Before any other join, reading the rows twice is cheaper than shuffling the nulls.
+            has_id = F.isnotnull(column)
+            joined = _attach(rows.where(has_id), parent, column, hot[column] - {None})
+            rows = union_all([joined, rows.where(~has_id)])
+        else:
+            rows = _attach(rows, parent, column, hot[column])
+    return rows.drop("dealt_by")
 
 
 def attach_parents(orders: DataFrame, parents: Tables) -> DataFrame:
-    """Look up each of the given parents.
+    """Look up each of the given parents of the orders.
 
-    Trailers come first, while the three orders in four without one can be split off at the scan.
-    The product catalogue is small, so it comes last and widens no shuffle.
+    Trailers come first, because three orders in four have none and can skip that join. The
+    product catalogue is small, so it comes last and widens no shuffle.
     """
-    for entity in (TRAILERS, CUSTOMERS, FUEL, PRODUCTS):
-        if entity in parents:
-            orders = lookup(orders, parents[entity], entity.id, mostly_null=entity is TRAILERS)
-    return orders
+    in_order = [entity for entity in (TRAILERS, CUSTOMERS, FUEL, PRODUCTS) if entity in parents]
+    return lookup(orders, {entity.id: parents[entity] for entity in in_order})
+
+
+def join_repeating(left: DataFrame, right: DataFrame, id_column: str) -> DataFrame:
+    """An inner join on an id that either side can repeat any number of times."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, id_column)
+    salting = Salting(left.sparkSession)
+    hot_left = salting.hot_values(left, [id_column])[id_column]
+    hot_right = salting.hot_values(right, [id_column])[id_column] - hot_left
+    if not hot_left and not hot_right:
+        return left.join(right, id_column)
+
+    def salted(side: DataFrame, hot_here: set, hot_there: set) -> DataFrame:
+        own = salting.one_salt(id_column, hot_here, F.spark_partition_id())
+        return side.withColumn("own_salt", own).select(
+            *side.columns, salting.every_salt(id_column, hot_there, F.col("own_salt")).alias("salt")
+        )
+
+    left, right = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return left.join(right, [id_column, "salt"]).drop("salt")
 
 
 class StaticParents:

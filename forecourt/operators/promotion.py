@@ -65,7 +65,7 @@ def left_out(
     conflicts = conflicts.select(*scope_of(conflicts), entity.id)
     rules = {**_row_rules(entity, settings), "conflicting_id": f"{matched(entity.id)} IS NOT NULL"}
     return (
-        lookup(cleaned, conflicts, entity.id)
+        lookup(cleaned, {entity.id: conflicts})
         .select(*cleaned.columns, first_broken(rules).alias(REASON))
         .where(F.isnotnull(REASON))
     )

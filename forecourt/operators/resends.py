@@ -9,6 +9,7 @@ from forecourt.functions.money import TOTAL, ratio, total
 from forecourt.operators.facts import build_facts, completed
 from forecourt.operators.joins import union_all
 from forecourt.settings import Settings
+from forecourt.sources.scratch import materialize
 
 SECONDS_PER_HOUR = 3600
 
@@ -36,11 +37,9 @@ def resent_order_revenue(received: DataFrame, parents: Tables, settings: Setting
     The fact keeps every received row, so an order that is sent twice is billed twice, and one
     that is canceled after completion still counts.
     """
-    bases = {"reported": received, "settled": settled_orders(received)}
-    orders = union_all(
-        completed(rows).select(*ORDERS.columns, F.lit(basis).alias("basis"))
-        for basis, rows in bases.items()
-    )
+    settled = materialize(completed(settled_orders(received)).select(ORDERS.columns), "settled")
+    bases = {"reported": completed(received).select(ORDERS.columns), "settled": settled}
+    orders = union_all(rows.withColumn("basis", F.lit(basis)) for basis, rows in bases.items())
     measures = []
     for basis in bases:
         counts = F.col("basis") == basis

@@ -7,18 +7,11 @@ from forecourt.entities import Entity, Tables
 from forecourt.functions.dates import month_label
 from forecourt.operators.facts import completed
 from forecourt.operators.joins import union_all
+from forecourt.operators.skew import merge_group, most_frequent
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% lies six of them out.
 HLL_LOG_REGISTERS = 14
 
-# The sketches of a whole table are merged in this many groups first. One task would otherwise
-# have to read a sketch from each of up to a million others.
-MERGE_GROUPS = 256
-
-
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
-
 
 def _distinct_sketch(column: str) -> Column:
     """A HyperLogLog sketch of a column of any type. Nulls do not count; empty text does."""
@@ -68,32 +61,21 @@ def order_value_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame
 def frequent_customers(orders: DataFrame, one_in: int = 200) -> DataFrame:
     """The accounts on at least one in ``one_in`` of the order rows that name a customer.
 
-    A Misra-Gries sketch finds them in one scan, without shuffling the other customers. It never
-    counts too few, so no such account is missed. With 50 counters per account that can qualify,
-    it counts less than a tenth of the threshold too many.
+    A sketch finds them in one scan, without shuffling the other customers. It never counts too
+    few, so no such account is missed. With 50 counters per account that can qualify, it counts
+    less than a tenth of the threshold too many.
     """
-    counters = 50 * one_in
+    named = orders.where(F.isnotnull("customer_id"))
     return (
-        orders.where(F.isnotnull("customer_id"))
-        .groupBy(_merge_group())
-        .agg(
-            F.count("*").alias("orders"),
-            F.expr(f"approx_top_k_accumulate(customer_id, {counters}) AS sketch"),
-        )
-        # Spark cannot combine zero sketches; with a constant key, no orders give no group.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.sum("orders").alias("total_orders"),
-            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-        )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_orders")
+        most_frequent(named, ["customer_id"], places=2 * one_in, counters=50 * one_in)
+        .select(F.inline("customer_id"), "total")
         .toDF("customer_id", "estimated_orders", "total_orders")
         .where(F.col("estimated_orders") * one_in >= F.col("total_orders"))
     )
 
 
 def _profile(entity: Entity, rows: DataFrame) -> DataFrame:
-    groups = rows.groupBy(_merge_group()).agg(
+    groups = rows.groupBy(merge_group()).agg(
         F.count("*").alias("rows"),
         *[F.count_if(F.isnull(column)).alias(f"{column}_nulls") for column in entity.columns],
         *[_distinct_sketch(column).alias(f"{column}_sketch") for column in entity.columns],

@@ -68,9 +68,10 @@ def resolve_keys(star: Star) -> DataFrame:
         "trailer_key": star.dim_trailer.select("trailer_key", "trailer_id", "registry_number"),
         "fuel_key": star.dim_fuel.select("fuel_key", "fuel_id", "fuel_type"),
     }
-    facts = star.fct_orders.select(*FCT_ORDERS_COLUMNS)
     # Large dimensions first, and names last among them, to keep the shuffled rows narrow.
-    for key in ("trailer_key", "fuel_key", "customer_key", "product_key", "date_key"):
-        facts = lookup(facts, attributes[key], key, mostly_null=key == "trailer_key")
+    in_order = ("trailer_key", "fuel_key", "customer_key", "product_key", "date_key")
+    facts = lookup(
+        star.fct_orders.select(*FCT_ORDERS_COLUMNS), {key: attributes[key] for key in in_order}
+    )
     found = [column for dimension in attributes.values() for column in dimension.columns[1:]]
     return facts.select("order_id", "order_status", "total_cost", *found)

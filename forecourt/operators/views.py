@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_label, month_start, week_period
 from forecourt.functions.money import TOTAL, percentage, tier_discount, total
 from forecourt.operators.facts import completed, dated
+from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_with_ties
 from forecourt.operators.star import Star
 from forecourt.settings import Settings
@@ -36,7 +37,9 @@ def top_spenders(facts: DataFrame, dim_customer: DataFrame, settings: Settings)
     """The largest single completed orders, ties included, with the buyer's name."""
     orders = completed(facts).select("customer_id", F.col("total_cost").alias("total_spend"))
     largest = top_with_ties(orders, "total_spend", settings.top_spender_places)
-    return _with_names(largest, dim_customer).select("full_name", "total_spend")
+    # Copies of the largest order all tie, so one customer can have any number of these rows.
+    names = dim_customer.select("customer_id", "full_name")
+    return lookup(largest, {"customer_id": names}).select("full_name", "total_spend")
 
 
 def top_spenders_by_customer(

@@ -10,6 +10,7 @@ from forecourt.operators.joins import StaticParents
 from forecourt.settings import Settings
 from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.layers import schema_text
+from forecourt.sources.tables import small_table
 from forecourt.streaming.job import StreamJob
 
 
@@ -25,7 +26,8 @@ class FactLoad(StreamJob):
         self._parents = StaticParents(parents)
         self._settings = settings
         self._order_columns = orders.columns
-        schema = schema_text(self._screen(orders, parents).schema)
+        no_orders = small_table(orders.sparkSession, [], schema_text(orders.schema))
+        schema = schema_text(self._screen(no_orders, parents).schema)
         self._log = BatchLog(orders.sparkSession, f"{root}/orders", schema, ["rejected"])
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:

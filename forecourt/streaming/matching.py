@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.entities import FUEL
 from forecourt.functions.money import AMOUNT, value_of
 from forecourt.operators.cleaning import clean_parent
-from forecourt.operators.joins import union_all
+from forecourt.operators.joins import join_repeating, union_all
 from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.layers import schema_text
 from forecourt.streaming.job import StreamJob
@@ -83,4 +83,4 @@ class OrderSaleMatch(StreamJob):
             "fuel_id", "fuel_type", F.col("day").alias("transaction_date"), "fuel_cost"
         )
         in_time = F.datediff("order_date", "transaction_date").between(0, self._max_days)
-        return orders.join(sales, "fuel_id").where(in_time)
+        return join_repeating(orders, sales, "fuel_id").where(in_time)

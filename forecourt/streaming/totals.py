@@ -1,8 +1,8 @@
 """Totals that stay current as orders arrive.
 
 Each micro-batch is costed, summed and merged into a stored table, which is the only state. A
-streaming aggregation would hold every total a second time in the state store, and would turn
-off the adaptive execution that splits hot ids in the joins.
+streaming aggregation would hold every total a second time in the state store, and its joins
+could neither filter the parents by the batch nor split the batch's hot ids.
 """
 
 from abc import abstractmethod

@@ -125,7 +125,10 @@ def staged_rows(entity: Entity, rows: list[tuple]) -> list[tuple]:
 
 
 def write_tables(
-    folder: Path, staged: dict[Entity, list[tuple]], files: dict[str, str] | None = None
+    folder: Path,
+    staged: dict[Entity, list[tuple]],
+    files: dict[str, str] | None = None,
+    order_files: int = 1,
 ) -> str:
     """Write all input tables from business rows and from the text of delivered files."""
     tables = {f"stg_{e.name}": staged_rows(e, staged.get(e, [])) for e in ENTITIES}
@@ -136,6 +139,11 @@ def write_tables(
         tables["delivery_files"].append((path, header, arrived))
         first_id = 3 * len(tables["delivery_lines"])
         tables["delivery_lines"] += [(first_id + 3 * n, path, line) for n, line in enumerate(lines)]
+    if order_files > 1:
+        orders = tables.pop("stg_orders")
+        for number in range(order_files):
+            path = folder / "stg_orders.parquet" / f"{number}.parquet"
+            write_rows(path, "stg_orders", orders[number::order_files])
     for name, rows in tables.items():
         write_rows(folder / f"{name}.parquet", name, rows)
     return str(folder)

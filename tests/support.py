@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.equivalent_sql import equivalent_sql
@@ -37,6 +38,12 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def busiest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last join produced."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
+
+
 def reports(warehouse: Warehouse, kind: str) -> list[dict]:
     """The warehouse's JSON reports of one kind, oldest first."""
     files = sorted((Path(warehouse.root) / "reports").glob(f"{kind}-*.json"))

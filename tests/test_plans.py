@@ -6,23 +6,24 @@ from datetime import date
 import pytest
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
-from forecourt.operators.facts import build_facts, screen_orders
+from forecourt.operators.facts import screen_orders
 from forecourt.operators.joins import StaticParents
-from forecourt.operators.views import moving_customer_spend, top_customers
-from forecourt.queries import audit, customers, estimates, sales, star, views
+from forecourt.operators.views import top_customers
+from forecourt.queries import audit, cleaning, customers, estimates, sales, star, views
+from forecourt.queries.equivalent_sql import equivalent_sql
 from forecourt.queries.inputs import Staged
 from forecourt.session import session_settings
 from forecourt.sources.scratch import materialize
 from tests.samples import write_tables
-from tests.support import SETTINGS, bag, final_plan
+from tests.support import SETTINGS, assert_matches_sql, bag, busiest_share, final_plan
 
 # Thresholds scaled down so that a few thousand rows behave like billions.
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.files.minPartitionNum": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.maxMetadataStringLength": "2000",
 }
 
@@ -63,8 +64,13 @@ def test_reports_build_the_facts_once_inside_the_jvm(spark, station_dir, monkeyp
     plan = "\n".join(map(final_plan, [*stored, result]))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     scans = re.findall(r"FileScan parquet .*?/(stg_\w+)\.parquet", plan)
-    # Orders with and without a trailer are scanned apart.
-    assert (scans.count("stg_orders"), scans.count("stg_fuel")) == (2, 1)
+    assert (scans.count("stg_orders"), scans.count("stg_fuel")) == (1, 1)
+
+
+def test_fuel_sales_are_shuffled_once_for_both_their_key_check_and_the_join(spark, station_dir):
+    plan = final_plan(views.top_fuel_revenue(spark, station_dir))
+    # One shuffle of the orders, and one of the sales.
+    assert len(re.findall(r"Exchange hashpartitioning\((matched_)?fuel_id", plan)) == 2
 
 
 def test_filters_and_columns_reach_the_order_scan(spark, station_dir):
@@ -98,23 +104,27 @@ def test_only_a_small_batch_filters_its_parents_before_they_are_shuffled(spark,
         assert above_scan.rindex("Exchange hashpartitioning") < above_scan.rindex("LeftSemi")
 
 
-@pytest.mark.parametrize("hot", [CUSTOMERS, FUEL, TRAILERS, PRODUCTS], ids=lambda e: e.name)
-def test_a_hot_id_is_split_across_tasks(spark, tmp_path, hot):
-    ids = range(20_000)
+@pytest.fixture(scope="module")
+def copies_dir(tmp_path_factory) -> str:
+    """A made-up station where a third of the orders, in 16 files, are copies of the largest."""
+    ids, folder = range(24_000), tmp_path_factory.mktemp("copies")
     parents = {
-        CUSTOMERS: [(n, "Made", "Up", None) for n in ids],
-        FUEL: [(n, "LPG", n % 97, 300, None) for n in ids],
+        CUSTOMERS: [(n, "Made", f"Up {n}", None) for n in ids],
+        FUEL: [(n, "LPG", 30_000 - n, 300, None) for n in ids],
         TRAILERS: [(n, None, "available", None, None) for n in ids],
         PRODUCTS: [(n, "chips", 1, 100) for n in ids],
     }
-    day = date(2025, 6, 1)
-    orders = [
-        (n, "completed", day, *[0 if c == hot.id and n % 2 else n for c in ORDERS.columns[3:]])
-        for n in ids
-    ]
-    data_dir = write_tables(tmp_path, {**parents, ORDERS: orders})
-    # A partition is split by the tasks that wrote it, so there must be several.
-    staged = Staged(spark, data_dir)
-    facts = build_facts(staged.raw(ORDERS).repartition(8), staged.parents, SETTINGS)
-    plan = final_plan(moving_customer_spend(facts))
-    assert re.search(rf"Join\(skew=true\) \[~{hot.id}", plan)
+    keys = [n if n % 3 else 0 for n in ids]
+    orders = [(key, "completed", date(2025, 6, 1), *[key] * 4) for key in keys]
+    return write_tables(folder, {**parents, ORDERS: orders}, order_files=16)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [cleaning.clean_orders, cleaning.promote_orders, star.fct_orders, views.top_spenders],
+    ids=lambda query: query.__name__,
+)
+def test_copies_of_one_order_never_meet_in_one_task(spark, copies_dir, query):
+    frame = query(spark, copies_dir)
+    assert_matches_sql(frame, copies_dir, equivalent_sql(query.__name__))
+    assert busiest_share(frame) < 0.3
