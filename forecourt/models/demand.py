@@ -106,7 +106,9 @@ def _price_effect(series: pd.DataFrame) -> tuple[float, float] | tuple[None, Non
     days = series["day"].to_numpy()
     if len(days) < MIN_ELASTICITY_DAYS:
         return None, None
-    terms = _calendar_terms(days, np.ptp(days) > 1.5 * DAYS_PER_YEAR)
+    # Growth that slows down must not be put down to a price that drifts the same way.
+    bend = ((days - days.mean()) / DAYS_PER_YEAR) ** 2
+    terms = np.column_stack([_calendar_terms(days, np.ptp(days) > 1.5 * DAYS_PER_YEAR), bend])
     logs = np.log(series[["price", "litres"]].to_numpy(dtype=float))
     price, litres = (logs - terms @ np.linalg.lstsq(terms, logs, rcond=None)[0]).T
     variation = price @ price

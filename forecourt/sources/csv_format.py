@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import literal_path
 
+# A quote is escaped by doubling it. Left unset, the second option makes the parser drop every NUL
+# character inside quotes.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
+    **QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -17,6 +17,7 @@ from forecourt.entities import ENTITIES, PERIOD, Entity
 from forecourt.errors import MissingDeliveryError, is_read_failure
 from forecourt.operators.joins import union_all
 from forecourt.periods import is_period
+from forecourt.sources.csv_format import QUOTING
 from forecourt.sources.files import FileInfo, FileSystem, literal_path
 from forecourt.sources.tables import ANY_FILE_AGE, small_table
 
@@ -142,8 +143,8 @@ class Deliveries:
             [literal_path(part) for file in files for part in file.parts],
             schema=", ".join(f"field_{index} string" for index in range(width)),
             header=bool(files[0].header),
-            escape='"',
             multiLine=multiline,
+            **QUOTING,
         )
 
     def _bind(self, entity: Entity, files: Sequence[DeliveredFile], multiline: bool) -> DataFrame:
