@@ -1,22 +1,29 @@
 """Named row rules. A rule is a condition that rejects a row; null rejects nothing."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REASON = "reason"
 
-# SQL conditions by rule name, in the order in which they are checked.
-Rules = Mapping[str, str]
+# Conditions, as columns or SQL text, by rule name and in the order in which they are checked.
+Rules = Mapping[str, Column | str]
 
 
-def first_broken(rules: Rules | Mapping[str, Column]) -> Column:
+def _condition(rule: Column | str) -> Column:
+    return F.expr(rule) if isinstance(rule, str) else rule
+
+
+def first_broken(rules: Rules) -> Column:
     """The name of the first rule that rejects the row, or null if the row passes."""
-    conditions = [F.expr(rule) if isinstance(rule, str) else rule for rule in rules.values()]
-    return F.coalesce(*[F.when(broken, name) for name, broken in zip(rules, conditions)])
+    return F.coalesce(*[F.when(_condition(rule), name) for name, rule in rules.items()])
 
 
 def passes_all(rules: Rules) -> Column:
-    """The same verdict as a plain conjunction, which Spark can push into scans and joins."""
-    return F.expr(" AND ".join(f"NOT coalesce({rule}, false)" for rule in rules.values()))
+    """Whether no rule rejects the row, as a conjunction that Spark pushes into scans and joins."""
+    unbroken = F.lit(False)
+    passes = [~F.coalesce(_condition(rule), unbroken) for rule in rules.values()]
+    return reduce(operator.and_, passes)

@@ -13,17 +13,18 @@ _DIGITS = r"\A[0-9]+\z"
 _SHAPES = {"bigint": _INTEGER, "int": _INTEGER, "date": _DATE}
 
 
-def _cast_if_shaped(column: str, shape: str, sql_type: str) -> str:
-    return f"CASE WHEN {column} RLIKE r'{shape}' THEN try_cast({column} AS {sql_type}) END"
+def _cast_if_shaped(column: str, shape: str, sql_type: str) -> Column:
+    text = F.col(column)
+    return F.when(text.rlike(shape), text.try_cast(sql_type))
 
 
-def parsed_sql(column: str, sql_type: str) -> str:
-    """SQL for a CSV field as a number or date, else null. Spaces may surround the value."""
+def parse_field(column: str, sql_type: str) -> Column:
+    """A CSV field as a number or date, else null. Spaces may surround the value."""
     return _cast_if_shaped(column, _SHAPES[sql_type], sql_type)
 
 
-def digits_as_int_sql(column: str) -> str:
-    """SQL for ASCII digits, and nothing else, as a 32-bit integer; null for any other text."""
+def digits_as_int(column: str) -> Column:
+    """ASCII digits, and nothing else, as a 32-bit integer; null for any other text."""
     return _cast_if_shaped(column, _DIGITS, "int")
 
 

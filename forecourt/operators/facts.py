@@ -34,15 +34,14 @@ FCT_ORDERS_COLUMNS = (
 CARRIED_ATTRIBUTES = ("fuel_type", "product_type", "customer_status")
 
 
-def in_calendar(settings: Settings) -> str:
-    """The SQL condition that an order's date must meet to give a fact."""
-    first, last = settings.calendar_start, settings.calendar_end
-    return f"order_date >= DATE '{first}' AND order_date <= DATE '{last}'"
+def in_calendar(settings: Settings) -> Column:
+    """The condition that an order's date must meet to give a fact."""
+    return F.col("order_date").between(settings.calendar_start, settings.calendar_end)
 
 
-def outside_calendar(settings: Settings) -> str:
+def outside_calendar(settings: Settings) -> Column:
     """The opposite of ``in_calendar``; it also holds for an order without a date."""
-    return f"({in_calendar(settings)}) IS NOT TRUE"
+    return F.isnull("order_date") | ~in_calendar(settings)
 
 
 def with_costs(orders: DataFrame, settings: Settings) -> DataFrame:
@@ -58,9 +57,8 @@ def with_costs(orders: DataFrame, settings: Settings) -> DataFrame:
             F.when(F.isnotnull("trailer_id"), settings.trailer_fee).otherwise(0).cast(AMOUNT)
         ),
     }
-    return orders.withColumns(parts).withColumn(
-        "total_cost", F.expr(" + ".join(parts)).cast(AMOUNT)
-    )
+    total_cost = F.expr("fuel_cost + product_cost + trailer_cost").cast(AMOUNT)
+    return orders.withColumns(parts).withColumn("total_cost", total_cost)
 
 
 def _fact_columns() -> list[Column | str]:

@@ -1,10 +1,11 @@
 """Give delivered text its column types, and say which lines do not fit them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.entities import Entity, scope_of
 from forecourt.functions.rules import REASON, first_broken
-from forecourt.functions.text import parsed_sql
+from forecourt.functions.text import parse_field
 
 EVIDENCE = ("column_name", "bad_value", "bad_fields", "fields")
 
@@ -15,21 +16,24 @@ def parse_records(entity: Entity, records: DataFrame) -> DataFrame:
     Such a row also has the ``EVIDENCE`` columns: the first failing column, its text, how many
     columns fail, and all fields of the line. One bad line never affects another.
     """
-    typed = {name: f"typed_{name}" for name, kind in entity.types.items() if kind != "string"}
-    parsed = records.selectExpr(
-        "*", *[f"{parsed_sql(name, entity.types[name])} AS {typed[name]}" for name in typed]
-    )
-    fails = {name: f"{name} IS NOT NULL AND {typed[name]} IS NULL" for name in typed}
+    kinds = {name: kind for name, kind in entity.types.items() if kind != "string"}
+    typed = {name: f"typed_{name}" for name in kinds}
+    fails = {name: F.isnotnull(name) & F.isnull(typed[name]) for name in kinds}
     evidence = {
-        REASON: "'bad_type'",
-        "column_name": "column_name",
-        "bad_value": f"CASE {' '.join(f'WHEN {fails[name]} THEN {name}' for name in fails)} END",
-        "bad_fields": " + ".join(f"int({failure})" for failure in fails.values()),
-        "fields": "fields",
+        REASON: F.lit("bad_type"),
+        "column_name": F.col("column_name"),
+        "bad_value": F.coalesce(*[F.when(fails[name], F.col(name)) for name in kinds]),
+        "bad_fields": sum(failure.cast("int") for failure in fails.values()),
+        "fields": F.col("fields"),
     }
-    return parsed.withColumn("column_name", first_broken(fails)).selectExpr(
-        *scope_of(records),
-        *[f"{typed.get(name, name)} AS {name}" for name in entity.columns],
-        "source_file",
-        *[f"nvl2(column_name, {value}, NULL) AS {name}" for name, value in evidence.items()],
+    is_rejected = F.isnotnull("column_name")
+    return (
+        records.withColumns({typed[name]: parse_field(name, kind) for name, kind in kinds.items()})
+        .withColumn("column_name", first_broken(fails))
+        .select(
+            *scope_of(records),
+            *[F.col(typed[name]).alias(name) if name in typed else name for name in entity.columns],
+            "source_file",
+            *[F.when(is_rejected, value).alias(name) for name, value in evidence.items()],
+        )
     )

@@ -1,28 +1,27 @@
 """Promotion: turn cleaned tables into production tables with unique ids and no orphans."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.entities import ORDERS, PARENTS, TRAILERS, Entity, Tables, scope_of
 from forecourt.functions.rules import REASON, Rules, first_broken, passes_all
-from forecourt.functions.text import digits_as_int_sql
+from forecourt.functions.text import digits_as_int
 from forecourt.operators.joins import attach_parents, lookup, matched
 from forecourt.settings import Settings
 
 
-def _conversions(entity: Entity, settings: Settings) -> dict[str, str]:
-    """SQL for columns that production stores in another type; null if a value does not fit."""
+def _conversions(entity: Entity, settings: Settings) -> dict[str, Column]:
+    """The columns that production stores in another type; null where a value does not fit."""
     if entity is TRAILERS and settings.numeric_registry:
-        return {"registry_number": digits_as_int_sql("registry_number")}
+        return {"registry_number": digits_as_int("registry_number")}
     return {}
 
 
-def _row_rules(entity: Entity, settings: Settings) -> Rules:
-    unusable = {
-        f"unusable_{name}": f"{name} IS NOT NULL AND {converted} IS NULL"
-        for name, converted in _conversions(entity, settings).items()
+def _conversion_rules(conversions: dict[str, Column]) -> Rules:
+    return {
+        f"unusable_{name}": F.isnotnull(name) & F.isnull(converted)
+        for name, converted in conversions.items()
     }
-    return {**unusable, "missing_id": f"{entity.id} IS NULL"}
 
 
 def settle_ids(entity: Entity, cleaned: DataFrame, settings: Settings) -> DataFrame:
@@ -32,16 +31,16 @@ def settle_ids(entity: Entity, cleaned: DataFrame, settings: Settings) -> DataFr
     are found before the shuffle, so even an id on a third of all rows sends one row per task.
     """
     keys, converted = [*scope_of(cleaned), entity.id], _conversions(entity, settings)
-    stored = [f"{converted.get(name, name)} AS {name}" for name in entity.production_columns[1:]]
-    content = F.expr(f"struct({', '.join(stored)})")
+    stored = entity.production_columns[1:]
+    content = F.struct([converted[c].alias(c) if c in converted else c for c in stored])
     if converted:
-        content = F.when(passes_all(_row_rules(entity, settings)), content)
+        content = F.when(passes_all(_conversion_rules(converted)), content)
     id_rules = {"no_usable_row": "least IS NULL", "conflicting_id": "least != greatest"}
     return (
         cleaned.where(F.isnotnull(entity.id))
         .select(*keys, content.alias("content"))
         .groupBy(keys)
-        .agg(F.expr("min(content) AS least"), F.expr("max(content) AS greatest"))
+        .agg(F.min("content").alias("least"), F.max("content").alias("greatest"))
         .select(*keys, "least.*", first_broken(id_rules).alias(REASON))
     )
 
@@ -63,7 +62,11 @@ def left_out(
     ``conflicts`` holds the ids that ``settle_ids`` rejected.
     """
     conflicts = conflicts.select(*scope_of(conflicts), entity.id)
-    rules = {**_row_rules(entity, settings), "conflicting_id": f"{matched(entity.id)} IS NOT NULL"}
+    rules = {
+        **_conversion_rules(_conversions(entity, settings)),
+        "missing_id": F.isnull(entity.id),
+        "conflicting_id": F.isnotnull(matched(entity.id)),
+    }
     return (
         lookup(cleaned, {entity.id: conflicts})
         .select(*cleaned.columns, first_broken(rules).alias(REASON))
@@ -75,10 +78,10 @@ def orphan_rules() -> Rules:
     """What keeps an order out of production, once its production parents are attached."""
     rules = {}
     for entity in PARENTS:
-        absent = f"{matched(entity.id)} IS NULL"
-        rules[f"missing_{entity.role}"] = (
-            absent if entity.required else f"{absent} AND {entity.id} IS NOT NULL"
-        )
+        absent = F.isnull(matched(entity.id))
+        if not entity.required:
+            absent &= F.isnotnull(entity.id)
+        rules[f"missing_{entity.role}"] = absent
     return rules
 
 

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.entities import ENTITIES, PERIOD, Entity
 from forecourt.errors import MissingDeliveryError, is_read_failure
@@ -38,10 +39,11 @@ class DeliveredFile:
     header: tuple[str, ...] = ()
 
 
-def _folder_sql(path_column: str, entity: Entity) -> str:
-    """SQL for the name of the folder around an entity's file, given its path or a part's."""
-    tail = f"substring_index({path_column}, '/', -3)"
-    return f"substring_index(substring_index({tail} || '/', '/{entity.file_name}/', 1), '/', -1)"
+def _folder_name(path_column: str, entity: Entity) -> Column:
+    """The name of the folder around an entity's file, given the file's path or a part's."""
+    last_steps = F.concat(F.substring_index(path_column, "/", -3), F.lit("/"))
+    up_to_file = F.substring_index(last_steps, f"/{entity.file_name}/", 1)
+    return F.substring_index(up_to_file, "/", -1)
 
 
 class Deliveries:
@@ -95,7 +97,7 @@ class Deliveries:
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(**ANY_FILE_AGE)
             .load(f"{literal_path(self.root)}/*/{entity.file_name}")
-            .selectExpr(f"{_folder_sql('path', entity)} AS folder")
+            .select(_folder_name("path", entity).alias("folder"))
         )
 
     def read_through(self, file: DeliveredFile) -> DeliveredFile:
@@ -151,18 +153,18 @@ class Deliveries:
         """Name the fields of files that share a header."""
         header = files[0].header
         records = self._scan(files, len(header) or 1, multiline)
-        fields = f"array({', '.join(records.columns)})"
+        fields = F.array(records.columns)
         if multiline:
             # In this mode Spark passes on a line of spaces as a record with one field.
-            records = records.where(
-                f"NOT (trim(field_0) <=> '' AND size(array_compact({fields})) = 1)"
-            )
-        field_of = dict(zip(header, records.columns))
-        return records.selectExpr(
-            f"{_folder_sql('_metadata.file_path', entity)} AS {PERIOD}",
-            *[f"string({field_of.get(name, 'NULL')}) AS {name}" for name in entity.columns],
-            f"'{entity.file_name}' AS source_file",
-            f"{fields} AS fields",
+            is_blank = F.trim("field_0").eqNullSafe("") & (F.size(F.array_compact(fields)) == 1)
+            records = records.where(~is_blank)
+        field_of = {name: F.col(field) for name, field in zip(header, records.columns)}
+        absent = F.lit(None).cast("string")
+        return records.select(
+            _folder_name("_metadata.file_path", entity).alias(PERIOD),
+            *[field_of.get(name, absent).alias(name) for name in entity.columns],
+            F.lit(entity.file_name).alias("source_file"),
+            fields.alias("fields"),
         )
 
     def _count_lines(self, files: Sequence[DeliveredFile]) -> Counter[DeliveredFile]:

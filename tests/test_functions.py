@@ -13,7 +13,7 @@ from forecourt import periods
 from forecourt.functions.keys import surrogate_key
 from forecourt.functions.money import percentage, ratio, value_of
 from forecourt.functions.rules import first_broken, passes_all
-from forecourt.functions.text import digits_as_int_sql, fold_name, parsed_sql
+from forecourt.functions.text import digits_as_int, fold_name, parse_field
 from forecourt.sources.tables import small_table
 
 
@@ -52,26 +52,26 @@ def test_value_exceeds_32_bits(spark):
 
 
 @pytest.mark.parametrize(
-    ("sql", "accepted", "refused"),
+    ("convert", "accepted", "refused"),
     [
         (
-            parsed_sql("text", "int"),
+            lambda text: parse_field(text, "int"),
             {" +7 ": 7, "-0": 0, "0" * 40 + "12": 12, "-2147483648": -(2**31)},
             [" ", "2147483648", "1.0", "1e3", "7 7", "\t7", "7\n", "+", "٣", "7L"],
         ),
-        (parsed_sql("text", "bigint"), {str(2**63 - 1): 2**63 - 1}, [str(2**63)]),
+        (lambda text: parse_field(text, "bigint"), {str(2**63 - 1): 2**63 - 1}, [str(2**63)]),
         (
-            parsed_sql("text", "date"),
+            lambda text: parse_field(text, "date"),
             {" 2024-02-29 ": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)},
             ["2025-02-29", "2025-06", "2025-6-1", "2025-06-01 junk", "2025-06-01T00", "0000-01-01"],
         ),
-        (digits_as_int_sql("text"), {"007": 7, "000": 0}, ["", "-1", "+1", " 1", "12\n", "9" * 11]),
+        (digits_as_int, {"007": 7, "000": 0}, ["", "-1", "+1", " 1", "12\n", "9" * 11]),
     ],
 )
-def test_text_conversions_are_strict(spark, sql, accepted, refused):
+def test_text_conversions_are_strict(spark, convert, accepted, refused):
     texts = [(text,) for text in [*accepted, *refused]]
     expected = [*accepted.values(), *[None] * len(refused)]
-    assert evaluate(spark, F.expr(sql), "text string", texts) == expected
+    assert evaluate(spark, convert("text"), "text string", texts) == expected
 
 
 def test_names_fold_to_one_spelling(spark):
