@@ -140,6 +140,22 @@ def test_the_watcher_survives_restarts_and_late_periods(warehouse, inbox, delive
     assert warehouse.archive.contents(ORDERS)["2025_02"].load_date == "2025-03-01"
 
 
+def test_a_running_watcher_takes_a_period_when_its_orders_appear(warehouse, inbox, deliveries):
+    query = DeliveryWatcher(warehouse, deliveries, SETTINGS).start(every="1 second")
+    try:
+        deliver(inbox, "2025_06", orders=None)
+        upload = inbox / "2025_06" / "orders.csv.upload"
+        upload.write_text(station_csv(ORDERS))
+        query.processAllAvailable()
+        assert warehouse.current_period() is None
+        upload.rename(upload.with_suffix(""))
+        query.processAllAvailable()
+        # As of 1 July, the calendar still reaches back to the order of 29 July 2022.
+        assert warehouse.read_star().fct_orders.count() == 17
+    finally:
+        query.stop()
+
+
 def test_the_watcher_records_failed_periods_and_goes_on(warehouse, inbox, deliveries):
     repeated_id = station_csv(CUSTOMERS) + "1,Twice,Over,active\n"
     deliver(inbox, "2025_03")
