@@ -46,16 +46,12 @@ def restate_daily_sales(
     """Daily sales after new and late orders are folded in, beside each day's earlier revenue."""
     staged = Staged(spark, data_dir, settings)
     table = daily_sales_table(spark, output_folder(spark, out_dir))
-    earlier, later = _earlier_and_later(staged.raw(ORDERS), settings)
     parents = StaticParents(staged.store_parents())
-
-    def fold_in(orders: DataFrame, batch: int) -> None:
-        facts = build_facts(orders, parents.needed_by(orders), settings)
-        table.merge(daily_sales(facts), batch)
-
-    fold_in(earlier, batch=0)
-    before = table.read().select("order_date", F.col("daily_revenue").alias("previous_revenue"))
-    fold_in(later, batch=1)
+    for batch, orders in enumerate(_earlier_and_later(staged.raw(ORDERS), settings)):
+        table.merge(daily_sales(build_facts(orders, parents.needed_by(orders), settings)), batch)
+    before = table.read_previous().select(
+        "order_date", F.col("daily_revenue").alias("previous_revenue")
+    )
     return (
         table.read_with_actions(since_batch=1)
         .join(before, "order_date", "left")

@@ -67,6 +67,10 @@ class MergedTable:
         """The table as it is now; later merges do not change the result."""
         return self._scan(self.folder.current().entries.values()).select(self._columns)
 
+    def read_previous(self) -> DataFrame:
+        """The table as it was before its latest merge."""
+        return self._scan(self.folder.previous().entries.values()).select(self._columns)
+
     def read_with_actions(self, since_batch: int) -> DataFrame:
         """The table, with what the batches from ``since_batch`` on did to each row."""
         action = (

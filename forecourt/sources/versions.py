@@ -50,11 +50,12 @@ class VersionedFolder:
 
     def current(self) -> Version:
         newest = self.files.last_match(f"{self.root}/commits", "*.json")
-        if newest is None:
-            return Version()
-        stored = Version(**self.files.read_json(newest))
-        entries = _with_paths(stored.entries, lambda path: f"{self.root}/{path}")
-        return Version(stored.number, entries, stored.notes)
+        return self._load(newest) if newest else Version()
+
+    def previous(self) -> Version:
+        """The version that the latest commit replaced."""
+        number = self.current().number - 1
+        return self._load(self._commit_path(number)) if number > 0 else Version()
 
     def commit(self, after: Version, entries: Entries, **notes: Any) -> None:
         """Make ``entries`` current, unless somebody else has committed since ``after``."""
@@ -63,7 +64,7 @@ class VersionedFolder:
         draft = f"{self.root}/commits/_{unique_name()}"
         self.files.write_json(draft, asdict(version))
         try:
-            self.files.rename(draft, f"{self.root}/commits/{version.number:010d}.json")
+            self.files.rename(draft, self._commit_path(version.number))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during this run") from error
 
@@ -75,3 +76,11 @@ class VersionedFolder:
             for step in entry.get("path", "").split("/")
         }
         return [f.path for f in self.files.children(f"{self.root}/data") if f.name not in in_use]
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:010d}.json"
+
+    def _load(self, commit_path: str) -> Version:
+        stored = Version(**self.files.read_json(commit_path))
+        entries = _with_paths(stored.entries, lambda path: f"{self.root}/{path}")
+        return Version(stored.number, entries, stored.notes)
