@@ -78,7 +78,7 @@ class Archive:
 
     def header_line(self, table: ArchivedTable) -> str:
         files = self.folder.files
-        return files.first_line(next(f.path for f in files.children(table.path) if not f.is_hidden))
+        return files.first_line(files.any_data_file(table.path))
 
     def read(self, entity: Entity) -> DataFrame:
         """All periods in one scan. A filter on ``period`` skips the other periods' files.

@@ -8,6 +8,7 @@ import csv
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -35,7 +36,7 @@ class DeliveredFile:
     period: str
     name: str
     problem: str | None = None
-    parts: tuple[str, ...] = ()
+    path: str | None = None
     header: tuple[str, ...] = ()
 
 
@@ -123,18 +124,15 @@ class Deliveries:
         return small_table(self.spark, [_finding(f, lines[f]) for f in files], CHECK_SCHEMA)
 
     def _inspect(self, period: str, file: FileInfo) -> DeliveredFile:
-        parts = [file]
-        if file.is_folder:
-            parts = [part for part in self._files.children(file.path) if not part.is_hidden]
-        paths = tuple(part.path for part in parts if part.size and not part.is_folder)
-        if not paths:
+        part = self._files.any_data_file(file.path) if file.is_folder else file.path
+        if part is None or not (file.is_folder or file.size):
             return DeliveredFile(period, file.name, "empty")
         try:
-            line = self._files.first_line(paths[0])
+            line = self._files.first_line(part)
             header = next(csv.reader([line])) if line.strip() else []
         except (Py4JJavaError, UnicodeDecodeError, csv.Error):
             return DeliveredFile(period, file.name, "unreadable")
-        return DeliveredFile(period, file.name, None, paths, tuple(header))
+        return DeliveredFile(period, file.name, None, file.path, tuple(header))
 
     def _scan(self, files: Sequence[DeliveredFile], width: int, multiline: bool) -> DataFrame:
         """Records as the text columns ``field_0``, ``field_1`` and so on.
@@ -142,10 +140,11 @@ class Deliveries:
         Spark drops blank lines itself, so a blank first line must not be announced as a header.
         """
         return self.spark.read.csv(
-            [literal_path(part) for file in files for part in file.parts],
+            [literal_path(file.path) for file in files],
             schema=", ".join(f"field_{index} string" for index in range(width)),
             header=bool(files[0].header),
             multiLine=multiline,
+            recursiveFileLookup=True,
             **QUOTING,
         )
 
@@ -169,13 +168,14 @@ class Deliveries:
 
     def _count_lines(self, files: Sequence[DeliveredFile]) -> Counter[DeliveredFile]:
         """The non-blank lines below each header. One count per part leaves the executors."""
-        owners = {part: file for file in files for part in file.parts}
+        owners = {PurePosixPath(file.path): file for file in files if not file.problem}
         counts: Counter[DeliveredFile] = Counter()
         for has_header in (True, False):
-            if alike := [file for file in files if file.parts and bool(file.header) == has_header]:
+            if alike := [file for file in owners.values() if bool(file.header) == has_header]:
                 lines = self._scan(alike, width=1, multiline=False)
-                for path, count in lines.groupBy("_metadata.file_path").count().collect():
-                    counts[owners[unquote(path)]] += count
+                for uri, count in lines.groupBy("_metadata.file_path").count().collect():
+                    part = PurePosixPath(unquote(uri))
+                    counts[next(owners[p] for p in (part, *part.parents) if p in owners)] += count
         return counts
 
 

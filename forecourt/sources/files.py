@@ -6,6 +6,7 @@ Table data never passes through here; Spark's readers and writers move it.
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -42,17 +43,22 @@ class FileSystem:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def _entries(self, folder: str) -> Iterator[FileInfo]:
+        system, location = self._locate(folder)
+        if system.exists(location):
+            for status in system.listStatus(location):
+                path = status.getPath().toString()
+                name = path.rpartition("/")[2]
+                yield FileInfo(name, path, status.getLen(), status.isDirectory())
+
     def children(self, folder: str) -> list[FileInfo]:
         """The entries of a folder by name; none if it does not exist."""
-        system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        entries = []
-        for status in system.listStatus(location):
-            path = status.getPath().toString()
-            name = path.rpartition("/")[2]
-            entries.append(FileInfo(name, path, status.getLen(), status.isDirectory()))
-        return sorted(entries, key=lambda entry: entry.name)
+        return sorted(self._entries(folder), key=lambda entry: entry.name)
+
+    def any_data_file(self, folder: str) -> str | None:
+        """The path of one file with content among a folder's parts, however many there are."""
+        files = (f for f in self._entries(folder) if f.size and not (f.is_hidden or f.is_folder))
+        return next((file.path for file in files), None)
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The path that sorts last among a folder's matches, without fetching the others."""

@@ -2,15 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import union_all
 from forecourt.sources.files import FileSystem, path_within
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import small_table
 
 LINES_PER_PART = 2_000_000
 
+_LAYOUT_SCHEMA = "file_path string, header_line string, first_part int, parts int"
+
 
 def unpack_deliveries(
     files: DataFrame, lines: DataFrame, lines_per_part: int = LINES_PER_PART
@@ -26,61 +29,51 @@ def unpack_deliveries(
     spark = files.sparkSession
     system, scratch = FileSystem(spark), scratch_folder(spark, "deliveries")
     lengths = lines.groupBy("file_path").agg(F.count("*").alias("lines"))
-    listing = files.select("file_path", "header_line").join(lengths, "file_path", "left").collect()
-    filled = {
-        number: file
-        for number, file in enumerate(listing)
-        if file.lines and file.header_line is not None
-    }
-    _write_parts(filled, lines, lines_per_part, f"{scratch}/parts")
-
+    listing = files.select("file_path", "header_line").join(lengths, "file_path", "left")
     root = f"{scratch}/folders"
     system.make_folder(root)
-    for number, file in enumerate(listing):
-        target = path_within(root, file.file_path)
-        if number in filled:
-            _gather_parts(system, f"{scratch}/parts/file={number}", target)
+
+    layout, part_count = [], 0
+    for path, header, length in listing.collect():
+        if header is None:
+            system.write_text(path_within(root, path), "")
         else:
-            system.write_text(target, "" if file.header_line is None else file.header_line + "\n")
+            parts = math.ceil((length or 1) / lines_per_part)
+            layout.append((path, header, part_count, parts))
+            part_count += parts
+    if layout:
+        table = small_table(spark, layout, _LAYOUT_SCHEMA)
+        _write_parts(table, lines, part_count, f"{scratch}/parts")
+    for path, _, first_part, parts in layout:
+        folder = f"{scratch}/parts/first_part={first_part}"
+        written = folder if parts > 1 else system.any_data_file(folder)
+        system.rename(written, path_within(root, path))
     return root
 
 
-def _write_parts(files: dict[int, Row], lines: DataFrame, lines_per_part: int, path: str) -> None:
-    """Deal each file's lines evenly to its parts, and write them in order below the header."""
-    layout = small_table(
-        lines.sparkSession,
-        [
-            (number, file.file_path, file.header_line, math.ceil(file.lines / lines_per_part))
-            for number, file in files.items()
-        ],
-        "file int, file_path string, header_line string, parts bigint",
+def _write_parts(layout: DataFrame, lines: DataFrame, part_count: int, path: str) -> None:
+    """Write one folder per file, with one task per part: the header, then lines in order."""
+    first_part, parts = F.col("first_part"), F.col("parts")
+    headers = layout.select(
+        first_part,
+        F.explode(F.sequence(first_part, first_part + parts - 1)).alias("part"),
+        F.col("header_line").alias("line_text"),
+    )
+    own_part = first_part + F.pmod(F.hash("line_id"), parts)
+    bodies = lines.join(layout, "file_path").select(
+        first_part, own_part.alias("part"), "line_text", "line_id"
     )
-    part = F.pmod(F.xxhash64("line_id"), "parts")
-    opens_part = F.row_number().over(Window.partitionBy("file", "part").orderBy("line_id")) == 1
-    text = F.concat_ws("\n", F.when(opens_part, F.col("header_line")), "line_text")
     (
-        lines.join(layout, "file_path")
-        .withColumn("part", part)
-        .withColumn("text", text)
-        .sortWithinPartitions("file", "part", "line_id")
-        .select("file", "part", "text")
-        .write.partitionBy("file", "part")
+        union_all([headers, bodies])
+        .repartitionById(part_count, "part")
+        .sortWithinPartitions(first_part, F.asc_nulls_first("line_id"))
+        .select(first_part, "line_text")
+        .write.partitionBy("first_part")
         .option("maxRecordsPerFile", 0)
         .text(path)
     )
 
 
-def _gather_parts(system: FileSystem, written: str, target: str) -> None:
-    """Give a file's parts their delivered name: as the file itself if there is only one."""
-    folders = system.children(written)
-    parts = [f.path for folder in folders for f in system.children(folder.path) if not f.is_hidden]
-    if len(parts) == 1:
-        system.rename(parts[0], target)
-        return
-    for index, part in enumerate(parts):
-        system.rename(part, f"{target}/part-{index:06d}.csv")
-
-
 def unpack_scripts(scripts: DataFrame) -> str:
     """Write ``file_name`` and ``sql_text`` rows into a new scratch folder, and return it."""
     spark = scripts.sparkSession

@@ -155,6 +155,19 @@ def test_a_file_in_parts_loads_like_a_whole_one(spark, warehouse, awkward_dir):
     assert findings(in_parts) == findings(whole)
 
 
+def test_folders_without_usable_parts_are_reported(spark, tmp_path):
+    deliver(tmp_path, "2025_06", fuel=None)
+    contents = {"fuel.csv/_SUCCESS": "done", "old/a.csv": "id\n1\n", "old/day=1/b.csv": "id\n2\n"}
+    for name, text in contents.items():
+        (tmp_path / "2025_06" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "2025_06" / name).write_text(text)
+    faults = Deliveries(spark, str(tmp_path)).check().where("status != 'ready'")
+    assert rows(faults, "file_name", "status", "data_lines") == [
+        ("fuel.csv", "empty", 0),
+        ("old", "unknown", 2),
+    ]
+
+
 def test_unpacking_refuses_a_path_that_leaves_its_folder(spark, empty_dir):
     files = small_table(spark, [("../escape.csv", "a")], "file_path string, header_line string")
     with pytest.raises(ValueError):

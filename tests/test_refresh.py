@@ -140,12 +140,15 @@ def test_the_watcher_survives_restarts_and_late_periods(warehouse, inbox, delive
     assert warehouse.archive.contents(ORDERS)["2025_02"].load_date == "2025-03-01"
 
 
-def test_a_running_watcher_takes_a_period_when_its_orders_appear(warehouse, inbox, deliveries):
+def test_a_running_watcher_takes_orders_delivered_in_parts(warehouse, inbox, deliveries):
     query = DeliveryWatcher(warehouse, deliveries, SETTINGS).start(every="1 second")
     try:
         deliver(inbox, "2025_06", orders=None)
         upload = inbox / "2025_06" / "orders.csv.upload"
-        upload.write_text(station_csv(ORDERS))
+        upload.mkdir()
+        header, *lines = station_csv(ORDERS).splitlines(keepends=True)
+        for part in (0, 1):
+            (upload / f"part-{part}.csv").write_text("".join([header, *lines[part::2]]))
         query.processAllAvailable()
         assert warehouse.current_period() is None
         upload.rename(upload.with_suffix(""))
