@@ -235,12 +235,30 @@ def _awkward_csv(chance: random.Random, entity: Entity, rows: list[tuple]) -> st
     return text.getvalue()
 
 
-def write_awkward(folder: Path, seed: int = 1) -> str:
-    """Random tables and deliveries made almost entirely of odd rows."""
+# One valid order and its parents.
+_COPIED = {
+    CUSTOMERS: (500, "Fleet", "Account", "active"),
+    FUEL: (500, "diesel", 9_999_999, 7000, date(2025, 6, 2)),
+    TRAILERS: (500, "500", "available", None, None),
+    PRODUCTS: (500, "chips", 9, 300),
+    ORDERS: (5000, "completed", date(2025, 6, 2), 500, 500, 500, 500),
+}
+
+
+def write_awkward(folder: Path, seed: int = 1, copies: bool = False) -> str:
+    """Random tables and deliveries of odd rows. With ``copies``, one row is a third of each."""
     chance = random.Random(seed)
+
+    def draw(null_ids: set[Entity]) -> dict[Entity, list[tuple]]:
+        tables = _awkward_rows(chance, null_ids)
+        if copies:
+            for entity, rows in tables.items():
+                rows += [_COPIED[entity]] * (len(rows) // 2)
+        return tables
+
     files = {}
     for period in ("2025_03", "2025_04", "2025_05", "2025_06"):
-        tables = _awkward_rows(chance, set(chance.sample(ENTITIES, k=2)))
+        tables = draw(set(chance.sample(ENTITIES, k=2)))
         files |= {f"{period}/{e.file_name}": _awkward_csv(chance, e, tables[e]) for e in ENTITIES}
     files["2025_03/customers.csv"] = "customer_id,First_Name\n"
     files["2025_04/trailers.csv"] = ""
@@ -248,4 +266,4 @@ def write_awkward(folder: Path, seed: int = 1) -> str:
     files["2025_05/notes [draft] 100%.txt"] = "first\nsecond\n\nthird\n"
     files["2025_07/fuel.csv"] = "\n1,PB95,10,650,2025-07-01\n"
     files["2025_13/orders.csv"] = station_csv(ORDERS)
-    return write_tables(folder, _awkward_rows(chance, {ORDERS, chance.choice(ENTITIES)}), files)
+    return write_tables(folder, draw({ORDERS, chance.choice(ENTITIES)}), files)

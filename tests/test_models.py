@@ -22,10 +22,19 @@ from tests.support import SETTINGS, bag, rows, sql_result
 
 NEW_YEAR, CUTOFF, JUNE = date(2025, 1, 1), date(2025, 3, 31), date(2025, 6, 1)
 
+# How a model must compare with its simple baseline. More history has to give a clearer lead.
+MAX_FORECAST_ERROR = {"sf0.01": 1.05, "sf0.1": 0.9}
+MIN_RECOMMENDATION_HITS = {"sf0.01": 1.0, "sf0.1": 1.2}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def scale(request) -> str:
+    return request.param
+
 
 @pytest.fixture(scope="module")
-def facts(spark, data_root):
-    return materialize(Staged(spark, str(data_root / "sf0.1")).facts, "facts")
+def facts(spark, data_root, scale):
+    return materialize(Staged(spark, str(data_root / scale)).facts, "facts")
 
 
 def with_other_future(facts, first_day: date):
@@ -55,12 +64,13 @@ def test_segments_are_compact(facts):
     assert distances[found.index, found.segment].sum() <= 0.32 * (points**2).to_numpy().sum()
 
 
-def test_forecast_beats_the_mean_of_the_last_four_weeks(facts):
+def test_forecast_beats_the_mean_of_the_last_four_weeks(facts, scale):
     found = demand.forecast_month(facts, JUNE).toPandas()
     recent = completed(facts).where("order_date BETWEEN DATE '2025-05-04' AND DATE '2025-05-31'")
     baseline = dict(rows(recent.groupBy("fuel_type").agg((F.sum("fuel_amount") / 28).alias("n"))))
     baseline_error = (found.actual_litres - found.fuel_type.map(baseline).fillna(0)).abs().sum()
-    assert (found.actual_litres - found.predicted_litres).abs().sum() <= 0.9 * baseline_error
+    error = (found.actual_litres - found.predicted_litres).abs().sum()
+    assert error <= MAX_FORECAST_ERROR[scale] * baseline_error
 
     blind = demand.forecast_month(with_other_future(facts, JUNE), JUNE)
     assert values(blind, "predicted_litres") == pytest.approx(sorted(found.predicted_litres))
@@ -96,7 +106,7 @@ def test_churn_risk_ranks(facts):
     assert values(blind, "churn_probability") == pytest.approx(sorted(found.churn_probability))
 
 
-def test_recommendations_beat_the_best_sellers(facts):
+def test_recommendations_beat_the_best_sellers(facts, scale):
     sales = completed(facts).where("product_id IS NOT NULL")
     is_new = F.col("order_date") >= NEW_YEAR
     pair = ("customer_id", "product_id")
@@ -110,7 +120,7 @@ def test_recommendations_beat_the_best_sellers(facts):
     }
     found = set(rows(recommendations.recommend_products(facts, NEW_YEAR), *pair))
     assert len(found) == len(baseline) and not found & earlier
-    assert len(found & later) >= 1.2 * len(baseline & later)
+    assert len(found & later) >= MIN_RECOMMENDATION_HITS[scale] * len(baseline & later)
 
 
 def recommend(spark, baskets: dict[int, list[int]]) -> list[tuple]:
