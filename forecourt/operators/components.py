@@ -31,17 +31,23 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``size``: the lowest one that the edges ``a[i], b[i]`` lead it to."""
+    leader = np.arange(size)
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _leaders_within(block: pa.Table) -> pa.RecordBatch:
     """For each node of a block of edges: the node of lowest rank that those edges lead it to."""
     ends = np.concatenate([block["a"].to_numpy(), block["b"].to_numpy()])
     end_ranks = np.concatenate([block["rank_a"].to_numpy(), block["rank_b"].to_numpy()])
     ranks, first_seen, numbers = np.unique(end_ranks, return_index=True, return_inverse=True)
-    nodes, (a, b) = ends[first_seen], np.split(numbers, 2)
-    leader = np.arange(len(nodes))
-    while (leader[a] != leader[b]).any():
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
+    nodes = ends[first_seen]
+    leader = lowest_connected(len(nodes), *np.split(numbers, 2))
     return pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
 
 

@@ -43,6 +43,11 @@ class FileSystem:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The absolute address of a path, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def _entries(self, folder: str) -> Iterator[FileInfo]:
         system, location = self._locate(folder)
         if system.exists(location):
