@@ -1,4 +1,4 @@
-"""What the station owns: shop stock and the trailer fleet."""
+"""What the retailer owns: shop stock and the trailer fleet."""
 
 from datetime import timedelta
 

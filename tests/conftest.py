@@ -28,9 +28,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def station_dir(tmp_path_factory) -> str:
-    """The small station of ``samples.STATION`` as input tables."""
-    return samples.write_station(tmp_path_factory.mktemp("station"))
+def sample_dir(tmp_path_factory) -> str:
+    """The small business of ``samples.SAMPLE`` as input tables."""
+    return samples.write_sample(tmp_path_factory.mktemp("sample"))
 
 
 @pytest.fixture(scope="session")

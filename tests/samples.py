@@ -21,8 +21,8 @@ _ARROW_TYPES = {
 }
 _PARSERS = {"bigint": int, "int": int, "string": str, "date": date.fromisoformat}
 
-# A station small enough to work out by hand, in which every rule removes at least one row.
-STATION = {
+# A business small enough to work out by hand, in which every rule removes at least one row.
+SAMPLE = {
     CUSTOMERS: """\
 1,Ada,Nowak,active
 2,Ben,Kowal,inactive
@@ -87,23 +87,23 @@ STATION = {
 }
 
 
-def station_csv(entity: Entity) -> str:
-    return ",".join(entity.columns) + "\n" + STATION[entity]
+def sample_csv(entity: Entity) -> str:
+    return ",".join(entity.columns) + "\n" + SAMPLE[entity]
 
 
-def station_rows(entity: Entity) -> list[tuple]:
+def sample_rows(entity: Entity) -> list[tuple]:
     parsers = [_PARSERS[kind] for kind in entity.types.values()]
     return [
         tuple(parse(text) if text else None for parse, text in zip(parsers, fields))
-        for fields in csv.reader(io.StringIO(STATION[entity]))
+        for fields in csv.reader(io.StringIO(SAMPLE[entity]))
     ]
 
 
 def deliver(root: Path, period: str, **contents: str | bytes | None) -> None:
-    """Drop the station's five files into a period folder, with some replaced or (None) left out."""
+    """Drop the sample's five files into a period folder, with some replaced or (None) left out."""
     (root / period).mkdir(parents=True, exist_ok=True)
     for entity in ENTITIES:
-        content = contents.get(entity.name, station_csv(entity))
+        content = contents.get(entity.name, sample_csv(entity))
         if content is not None:
             data = content if isinstance(content, bytes) else content.encode()
             (root / period / entity.file_name).write_bytes(data)
@@ -149,11 +149,11 @@ def write_tables(
     return str(folder)
 
 
-def write_station(folder: Path) -> str:
+def write_sample(folder: Path) -> str:
     return write_tables(
         folder,
-        {entity: station_rows(entity) for entity in ENTITIES},
-        {f"2025_06/{entity.file_name}": station_csv(entity) for entity in ENTITIES},
+        {entity: sample_rows(entity) for entity in ENTITIES},
+        {f"2025_06/{entity.file_name}": sample_csv(entity) for entity in ENTITIES},
     )
 
 
@@ -265,5 +265,5 @@ def write_awkward(folder: Path, seed: int = 1, copies: bool = False) -> str:
     files["2025_05/Products.csv"] = files.pop("2025_05/products.csv")
     files["2025_05/notes [draft] 100%.txt"] = "first\nsecond\n\nthird\n"
     files["2025_07/fuel.csv"] = "\n1,PB95,10,650,2025-07-01\n"
-    files["2025_13/orders.csv"] = station_csv(ORDERS)
+    files["2025_13/orders.csv"] = sample_csv(ORDERS)
     return write_tables(folder, draw({ORDERS, chance.choice(ENTITIES)}), files)

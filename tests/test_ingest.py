@@ -13,7 +13,7 @@ from forecourt.sources.deliveries import Deliveries
 from forecourt.sources.files import FileSystem
 from forecourt.sources.packed import unpack_deliveries
 from forecourt.sources.tables import read_table, small_table
-from tests.samples import deliver, station_csv
+from tests.samples import deliver, sample_csv
 from tests.support import SETTINGS, final_plan, rows
 
 
@@ -138,9 +138,9 @@ def unpack(spark, data_dir: str, **options) -> Path:
     return Path(unpack_deliveries(*tables, **options).removeprefix("file:"))
 
 
-def test_unpacking_restores_files_byte_for_byte(spark, station_dir):
-    root = unpack(spark, station_dir)
-    assert (root / "2025_06" / "orders.csv").read_text() == station_csv(ORDERS)
+def test_unpacking_restores_files_byte_for_byte(spark, sample_dir):
+    root = unpack(spark, sample_dir)
+    assert (root / "2025_06" / "orders.csv").read_text() == sample_csv(ORDERS)
 
 
 def test_a_file_in_parts_loads_like_a_whole_one(spark, warehouse, awkward_dir):

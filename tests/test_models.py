@@ -267,7 +267,7 @@ RANGES = {
 }
 
 
-@pytest.mark.parametrize("inputs", ["awkward", "station", "empty"])
+@pytest.mark.parametrize("inputs", ["awkward", "sample", "empty"])
 @pytest.mark.parametrize("query", KNOWN_COLUMNS, ids=lambda query: query.__name__)
 def test_models_cover_their_rows_on_any_input(spark, request, query, inputs):
     data_dir = request.getfixturevalue(f"{inputs}_dir")

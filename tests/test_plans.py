@@ -52,7 +52,7 @@ def large_cluster(spark):
     ],
     ids=lambda query: query.__name__,
 )
-def test_reports_build_the_facts_once_inside_the_jvm(spark, station_dir, monkeypatch, query):
+def test_reports_build_the_facts_once_inside_the_jvm(spark, sample_dir, monkeypatch, query):
     stored = []
 
     def record(rows, purpose):
@@ -60,21 +60,21 @@ def test_reports_build_the_facts_once_inside_the_jvm(spark, station_dir, monkeyp
         return materialize(rows, purpose)
 
     monkeypatch.setattr("forecourt.queries.inputs.materialize", record)
-    result = query(spark, station_dir)
+    result = query(spark, sample_dir)
     plan = "\n".join(map(final_plan, [*stored, result]))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     scans = re.findall(r"FileScan parquet .*?/(stg_\w+)\.parquet", plan)
     assert (scans.count("stg_orders"), scans.count("stg_fuel")) == (1, 1)
 
 
-def test_fuel_sales_are_shuffled_once_for_both_their_key_check_and_the_join(spark, station_dir):
-    plan = final_plan(views.top_fuel_revenue(spark, station_dir))
+def test_fuel_sales_are_shuffled_once_for_both_their_key_check_and_the_join(spark, sample_dir):
+    plan = final_plan(views.top_fuel_revenue(spark, sample_dir))
     # One shuffle of the orders, and one of the sales.
     assert len(re.findall(r"Exchange hashpartitioning\((matched_)?fuel_id", plan)) == 2
 
 
-def test_filters_and_columns_reach_the_order_scan(spark, station_dir):
-    plan = final_plan(views.top_fuel_revenue(spark, station_dir))
+def test_filters_and_columns_reach_the_order_scan(spark, sample_dir):
+    plan = final_plan(views.top_fuel_revenue(spark, sample_dir))
     scans = [line for line in plan.splitlines() if "stg_orders.parquet" in line]
     assert scans
     for scan in scans:
@@ -83,8 +83,8 @@ def test_filters_and_columns_reach_the_order_scan(spark, station_dir):
         assert not re.search("order_id|received_at|source_file", scan)
 
 
-def test_the_loyalty_window_prunes_stored_months(spark, station_dir):
-    stored = star.store_star(spark, station_dir, SETTINGS, None).read_star()
+def test_the_loyalty_window_prunes_stored_months(spark, sample_dir):
+    stored = star.store_star(spark, sample_dir, SETTINGS, None).read_star()
     plan = final_plan(top_customers(stored.fct_orders, stored.dim_customer, SETTINGS))
     assert re.search(r"PartitionFilters: \[[^\]]*order_month#\d+ >= 2025-01-01", plan)
 
@@ -106,7 +106,7 @@ def test_only_a_small_batch_filters_its_parents_before_they_are_shuffled(spark,
 
 @pytest.fixture(scope="module")
 def copies_dir(tmp_path_factory) -> str:
-    """A made-up station where a third of the orders, in 16 files, are copies of the largest."""
+    """A made-up business where a third of the orders, in 16 files, are copies of the largest."""
     ids, folder = range(24_000), tmp_path_factory.mktemp("copies")
     parents = {
         CUSTOMERS: [(n, "Made", f"Up {n}", None) for n in ids],

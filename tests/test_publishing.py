@@ -15,8 +15,8 @@ from tests.support import SETTINGS, reports, rows, sql_result
 
 
 @pytest.fixture(scope="module")
-def stored_star(spark, station_dir):
-    return store_star(spark, station_dir, SETTINGS, None).star
+def stored_star(spark, sample_dir):
+    return store_star(spark, sample_dir, SETTINGS, None).star
 
 
 @pytest.fixture
@@ -83,8 +83,8 @@ def test_a_refresh_keeps_an_analysts_version_of_a_standard_view(publish, catalog
     assert rows(catalog.view("top_spenders")) == [("mine",)]
 
 
-def test_a_view_cannot_read_files_outside_the_star(publish, station_dir):
-    script = f"SELECT * FROM parquet.`{station_dir}/stg_orders.parquet`"
+def test_a_view_cannot_read_files_outside_the_star(publish, sample_dir):
+    script = f"SELECT * FROM parquet.`{sample_dir}/stg_orders.parquet`"
     assert publish({"raw.sql": script}) == {"raw": ("failed", None)}
 
 

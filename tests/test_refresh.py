@@ -14,7 +14,7 @@ from forecourt.plans.export import read_extract
 from forecourt.plans.refresh import refresh
 from forecourt.sources.deliveries import Deliveries
 from forecourt.streaming.deliveries import DeliveryWatcher
-from tests.samples import deliver, station_csv
+from tests.samples import deliver, sample_csv
 from tests.support import SETTINGS, reports, rows
 
 ONLY_CUSTOMER = "customer_id,first_name,last_name\n1,May,Only\n"
@@ -110,8 +110,8 @@ def test_the_check_command_signals_a_faulty_delivery(spark, inbox):
     assert cli.main(["check", str(inbox)]) == cli.PARTIAL
 
 
-def test_the_query_command_stores_a_result_under_the_given_rules(spark, station_dir, tmp_path):
-    arguments = [station_dir, str(tmp_path / "result"), "--as-of", "2025-07-30", "--text-plates"]
+def test_the_query_command_stores_a_result_under_the_given_rules(spark, sample_dir, tmp_path):
+    arguments = [sample_dir, str(tmp_path / "result"), "--as-of", "2025-07-30", "--text-plates"]
     assert cli.main(["query", "views.no_such_view", *arguments]) == cli.FAILED
     assert cli.main(["query", "views.top_fuel_revenue", *arguments]) == cli.SUCCEEDED
     assert dict(rows(spark.read.parquet(str(tmp_path / "result"))))["PB95"] == 390
@@ -146,7 +146,7 @@ def test_a_running_watcher_takes_orders_delivered_in_parts(warehouse, inbox, del
         deliver(inbox, "2025_06", orders=None)
         upload = inbox / "2025_06" / "orders.csv.upload"
         upload.mkdir()
-        header, *lines = station_csv(ORDERS).splitlines(keepends=True)
+        header, *lines = sample_csv(ORDERS).splitlines(keepends=True)
         for part in (0, 1):
             (upload / f"part-{part}.csv").write_text("".join([header, *lines[part::2]]))
         query.processAllAvailable()
@@ -160,7 +160,7 @@ def test_a_running_watcher_takes_orders_delivered_in_parts(warehouse, inbox, del
 
 
 def test_the_watcher_records_failed_periods_and_goes_on(warehouse, inbox, deliveries):
-    repeated_id = station_csv(CUSTOMERS) + "1,Twice,Over,active\n"
+    repeated_id = sample_csv(CUSTOMERS) + "1,Twice,Over,active\n"
     deliver(inbox, "2025_03")
     deliver(inbox, "2025_04", customers=repeated_id)
     deliver(inbox, "2025_05")

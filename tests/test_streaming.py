@@ -91,9 +91,9 @@ def test_many_small_batches_give_the_same_totals(spark, data_root, tmp_path):
     assert job.table.folder.current().notes["batch"] >= 3
 
 
-def test_orders_without_a_fact_are_quarantined_with_a_reason(spark, station_dir, tmp_path):
-    orders = stream_staged(spark, station_dir, ORDERS, files_per_batch=1)
-    load = FactLoad(orders, Staged(spark, station_dir).parents, SETTINGS, str(tmp_path))
+def test_orders_without_a_fact_are_quarantined_with_a_reason(spark, sample_dir, tmp_path):
+    orders = stream_staged(spark, sample_dir, ORDERS, files_per_batch=1)
+    load = FactLoad(orders, Staged(spark, sample_dir).parents, SETTINGS, str(tmp_path))
     load.catch_up()
     assert load.facts().count() == 16
     assert rows(load.quarantine(), "order_id", "reason") == [

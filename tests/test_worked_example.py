@@ -1,4 +1,4 @@
-"""Results for the small station, worked out by hand."""
+"""Results for the small business, worked out by hand."""
 
 from dataclasses import replace
 from datetime import date
@@ -11,8 +11,8 @@ from forecourt.queries import audit, cleaning, dashboard, star, views
 from tests.support import SETTINGS, rows
 
 
-def test_rows_at_each_stage(spark, station_dir):
-    found = audit.load_audit(spark, station_dir).collect()
+def test_rows_at_each_stage(spark, sample_dir):
+    found = audit.load_audit(spark, sample_dir).collect()
     counts = {(row.entity, row.stage): row.row_count for row in found}
     expected = {
         "customers": [7, 5, 5, 5],
@@ -25,8 +25,8 @@ def test_rows_at_each_stage(spark, station_dir):
     assert {entity: [counts[entity, stage] for stage in stages] for entity in expected} == expected
 
 
-def test_each_lost_order_is_explained(spark, station_dir):
-    assert rows(audit.rejected_orders(spark, station_dir), "order_id", "stage", "reason") == [
+def test_each_lost_order_is_explained(spark, sample_dir):
+    assert rows(audit.rejected_orders(spark, sample_dir), "order_id", "stage", "reason") == [
         (13, "cleaning", "customer"),
         (14, "cleaning", "fuel"),
         (15, "cleaning", "trailer"),
@@ -38,27 +38,27 @@ def test_each_lost_order_is_explained(spark, station_dir):
     ]
 
 
-def test_fact_totals(spark, station_dir):
-    totals = dict(rows(star.fct_orders(spark, station_dir), "order_id", "total_cost"))
+def test_fact_totals(spark, sample_dir):
+    totals = dict(rows(star.fct_orders(spark, sample_dir), "order_id", "total_cost"))
     assert totals == {
         **{1: 65, 2: 230, 3: 95, 4: 140, 5: 140, 6: 95, 7: 115, 8: 36},
         **{9: 65, 10: 140, 11: 65, 12: 65, 21: 90, 22: 36, 23: 36, 24: 36},
     }
 
 
-def test_trailer_without_registry_number_is_charged_but_has_no_key(spark, station_dir):
-    fact = star.fct_orders(spark, station_dir).where("order_id = 4")
+def test_trailer_without_registry_number_is_charged_but_has_no_key(spark, sample_dir):
+    fact = star.fct_orders(spark, sample_dir).where("order_id = 4")
     assert rows(fact, "trailer_key", "trailer_cost") == [(None, 50)]
 
 
-def test_fuel_revenue_comes_highest_first(spark, station_dir):
+def test_fuel_revenue_comes_highest_first(spark, sample_dir):
     expected = [("PB95", 325), ("diesel", 280), ("LPG", 270), ("PB98", 144)]
-    assert views.top_fuel_revenue(spark, station_dir).collect() == expected
-    assert dashboard.dash_fuel_revenue(spark, station_dir).collect() == expected
+    assert views.top_fuel_revenue(spark, sample_dir).collect() == expected
+    assert dashboard.dash_fuel_revenue(spark, sample_dir).collect() == expected
 
 
-def test_top_spenders_keeps_a_tie_for_fifth(spark, station_dir):
-    assert rows(views.top_spenders(spark, station_dir)) == [
+def test_top_spenders_keeps_a_tie_for_fifth(spark, sample_dir):
+    assert rows(views.top_spenders(spark, sample_dir)) == [
         ("Ada Nowak", 95),
         ("Ada Nowak", 230),
         ("Ben Kowal", 95),
@@ -68,8 +68,8 @@ def test_top_spenders_keeps_a_tie_for_fifth(spark, station_dir):
     ]
 
 
-def test_loyalty_tiers_keep_namesakes_apart(spark, station_dir):
-    assert rows(views.top_customers(spark, station_dir)) == [
+def test_loyalty_tiers_keep_namesakes_apart(spark, sample_dir):
+    assert rows(views.top_customers(spark, sample_dir)) == [
         ("Ada Nowak", 1, 4, 1, Decimal("0.15")),
         ("Ada Nowak", 4, 2, 3, Decimal("0.05")),
         ("Ben Kowal", 2, 3, 2, Decimal("0.10")),
@@ -77,8 +77,8 @@ def test_loyalty_tiers_keep_namesakes_apart(spark, station_dir):
     ]
 
 
-def test_running_total_counts_canceled_orders(spark, station_dir):
-    ada = views.rolling_orders_sum(spark, station_dir).where("full_name = 'Ada Nowak'")
+def test_running_total_counts_canceled_orders(spark, sample_dir):
+    ada = views.rolling_orders_sum(spark, sample_dir).where("full_name = 'Ada Nowak'")
     assert [total for *_, total in rows(ada)] == [65, 360, 455, 595, 101]
 
 
@@ -90,50 +90,50 @@ def test_running_total_counts_canceled_orders(spark, station_dir):
         (views.top_weeks_revenue, [(390, "37.04"), (280, "26.59"), (210, "19.94"), (173, "16.43")]),
     ],
 )
-def test_weeks_of_june_in_order(spark, station_dir, query, june):
-    found = query(spark, station_dir).collect()
+def test_weeks_of_june_in_order(spark, sample_dir, query, june):
+    found = query(spark, sample_dir).collect()
     assert [row.week_period for row in found] == sorted(row.week_period for row in found)
     assert [(row[2], str(row[3])) for row in found if row.month == "2025-06"] == june
 
 
-def test_charts_leave_out_weeks_and_come_highest_first(spark, station_dir):
-    revenue = dashboard.dash_weekly_revenue(spark, station_dir, left_out=["Week 2"])
+def test_charts_leave_out_weeks_and_come_highest_first(spark, sample_dir):
+    revenue = dashboard.dash_weekly_revenue(spark, sample_dir, left_out=["Week 2"])
     assert revenue.collect() == [("Week 1", 390), ("Week 4+", 339), ("Week 3", 210)]
-    days = dashboard.dash_weekly_orders(spark, station_dir, left_out=["Week 1", "Week 2"])
+    days = dashboard.dash_weekly_orders(spark, sample_dir, left_out=["Week 1", "Week 2"])
     assert days.collect() == [("Week 4+", 5), ("Week 3", 2)]
 
 
-def test_spend_curves_come_by_name_and_date(spark, station_dir):
-    curves = dashboard.dash_customer_curve(spark, station_dir).collect()
+def test_spend_curves_come_by_name_and_date(spark, sample_dir):
+    curves = dashboard.dash_customer_curve(spark, sample_dir).collect()
     assert len(curves) == 13
     assert curves == sorted(curves)
 
 
-def test_date_slice_keeps_earlier_spend(spark, station_dir):
+def test_date_slice_keeps_earlier_spend(spark, sample_dir):
     day = date(2025, 6, 7)
-    assert rows(dashboard.dash_date_slice(spark, station_dir, first=day, last=day)) == [
+    assert rows(dashboard.dash_date_slice(spark, sample_dir, first=day, last=day)) == [
         ("Ada Nowak", day, 455, date(2022, 7, 30), date(2025, 6, 30))
     ]
 
 
-def test_business_rules_come_from_the_settings(spark, station_dir):
+def test_business_rules_come_from_the_settings(spark, sample_dir):
     settings = replace(SETTINGS, numeric_registry=False, trailer_fee=Decimal("12.50"))
-    plates = rows(cleaning.promote_trailers(spark, station_dir, settings), "registry_number")
+    plates = rows(cleaning.promote_trailers(spark, sample_dir, settings), "registry_number")
     assert plates == [(None,), ("007",), ("12 ABC",), ("77",), ("88",)]
-    fact = star.fct_orders(spark, station_dir, settings).where("order_id = 18")
+    fact = star.fct_orders(spark, sample_dir, settings).where("order_id = 18")
     assert rows(fact, "total_cost") == [(Decimal("77.50"),)]
 
 
-def test_calendar_of_a_leap_day_starts_on_the_28th(spark, station_dir):
+def test_calendar_of_a_leap_day_starts_on_the_28th(spark, sample_dir):
     settings = replace(SETTINGS, as_of=date(2024, 2, 29))
-    days = rows(star.dim_date(spark, station_dir, settings))
+    days = rows(star.dim_date(spark, sample_dir, settings))
     assert days[0] == (20210228, date(2021, 2, 28), 28, 2, 2021, 1, 6, "Sunday", "February", True)
     assert (days[0][1], days[-1][1]) == (settings.calendar_start, settings.calendar_end)
     assert len(days) == 1462
 
 
-def test_strict_key_check_fails_only_on_repeated_parents(spark, station_dir, awkward_dir):
+def test_strict_key_check_fails_only_on_repeated_parents(spark, sample_dir, awkward_dir):
     strict = replace(SETTINGS, strict_keys=True)
-    assert rows(audit.duplicate_key_check(spark, station_dir, strict)) == []
+    assert rows(audit.duplicate_key_check(spark, sample_dir, strict)) == []
     with pytest.raises(DuplicateKeyError):
         audit.duplicate_key_check(spark, awkward_dir, strict)
