@@ -1,13 +1,14 @@
 """Joins that hold up when neither side is small and one id is on a third of the rows."""
 
+import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.entities import CUSTOMERS, FUEL, PRODUCTS, TRAILERS, Tables, scope_of
-from forecourt.operators.skew import Salting
+from forecourt.operators.skew import Salting, is_among
 from forecourt.session import fits_broadcast
 
 # The ids of this many orders make a broadcast of at most 64 MB.
@@ -24,16 +25,39 @@ def matched(id_column: str) -> str:
     return f"matched_{id_column}"
 
 
-def _attach(rows: DataFrame, parent: DataFrame, id_column: str, hot: set) -> DataFrame:
-    """One left join. If there are ``hot`` ids, ``rows`` has a ``dealt_by`` column to salt them."""
+def _left_join(
+    rows: DataFrame, parent: DataFrame, id_column: str, key: Column, *conditions: Column
+) -> DataFrame:
     scope = scope_of(parent)
-    same_row = [F.expr(f"{column} = {matched(column)}") for column in (*scope, id_column)]
-    if hot:
-        salting = Salting(rows.sparkSession)
-        parent = parent.withColumn("salt", salting.every_salt(id_column, hot))
-        same_row.append(F.col("salt") == salting.one_salt(id_column, hot, F.col("dealt_by")))
+    same_row = [F.col(column) == F.col(matched(column)) for column in scope]
+    same_row += [key == F.col(matched(id_column)), *conditions]
     parent = parent.withColumnsRenamed({column: matched(column) for column in (*scope, id_column)})
-    return rows.join(parent, same_row, "left").drop("salt", *map(matched, scope))
+    return rows.join(parent, same_row, "left").drop(*map(matched, scope))
+
+
+def _attach(rows: DataFrame, parent: DataFrame, id_column: str) -> DataFrame:
+    return _left_join(rows, parent, id_column, F.col(id_column))
+
+
+def _hot_part(parent: DataFrame, id_column: str, hot: set) -> DataFrame:
+    """The parent rows of the hot ids, of which there are at most two per shuffle partition."""
+    return F.broadcast(parent.where(is_among(id_column, hot - {None})))
+
+
+def _attach_around(
+    rows: DataFrame, parent: DataFrame, id_column: str, hot: set, stand_in: Column
+) -> DataFrame:
+    """Rows with a hot id cross the shuffle under a ``stand_in`` key, and then meet a broadcast."""
+    is_hot = is_among(id_column, hot)
+    stand_in = stand_in.cast(rows.schema[id_column].dataType)
+    key = F.when(is_hot, stand_in).otherwise(F.col(id_column))
+    joined = _left_join(rows, parent, id_column, key, ~is_hot)
+    if hot == {None}:
+        return joined
+    found = {column: f"shuffled_{column}" for column in joined.columns[len(rows.columns) :]}
+    both = _attach(joined.withColumnsRenamed(found), _hot_part(parent, id_column, hot), id_column)
+    either = {column: F.coalesce(column, shuffled) for column, shuffled in found.items()}
+    return both.withColumns(either).drop(*found.values())
 
 
 def lookup(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,29 +65,34 @@ def lookup(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
 
     ``parents`` goes by id column, in the order of joining. A parent within the session's
     broadcast threshold is broadcast. If there are others, ``rows`` is scanned right away for hot
-    ids, which are then salted. A join without hot ids can reuse the parent's own partitioning.
+    ids, and just their parent rows are broadcast. No parent row is copied, each parent keeps its
+    own partitioning, and later filters on ``rows`` still reach its scan.
     """
     large = [column for column, parent in parents.items() if not fits_broadcast(parent)]
-    hot = {column: set() for column in parents}
-    if large:
-        hot |= Salting(rows.sparkSession).hot_values(rows, large)
-    if any(hot.values()):
-        # A retried task must deal its rows the same way, which rules out random numbers. Copies
-        # of a row agree in all their ids, and differ only in the task that reads them.
-        even = [column for column in large if not hot[column]]
-        rows = rows.withColumn("dealt_by", F.hash(*even) if even else F.spark_partition_id())
+    hot = Salting(rows.sparkSession).hot_values(rows, large) if large else {}
+    parents = {c: parent if c in large else F.broadcast(parent) for c, parent in parents.items()}
+
+    unshuffled = []
+    if hot and all(hot.values()):
+        # Rows that have only hot ids, such as the copies of one order, stay where they are.
+        only_hot = reduce(operator.and_, [is_among(column, hot[column]) for column in large])
+        staying, rows = rows.where(only_hot), rows.where(~only_hot)
+        for column, parent in parents.items():
+            needed = _hot_part(parent, column, hot[column]) if column in large else parent
+            staying = _attach(staying, needed, column)
+        unshuffled.append(staying)
 
     for position, (column, parent) in enumerate(parents.items()):
-        if column not in large:
-            parent = F.broadcast(parent)
-        if position == 0 and None in hot[column]:
+        if not hot.get(column) or len(large) == 1:
+            rows = _attach(rows, parent, column)
+        elif position == 0 and hot[column] == {None}:
             # Before any other join, reading the rows twice is cheaper than shuffling the nulls.
             has_id = F.isnotnull(column)
-            joined = _attach(rows.where(has_id), parent, column, hot[column] - {None})
-            rows = union_all([joined, rows.where(~has_id)])
+            rows = union_all([_attach(rows.where(has_id), parent, column), rows.where(~has_id)])
         else:
-            rows = _attach(rows, parent, column, hot[column])
-    return rows.drop("dealt_by")
+            # Each of these rows has an id that is not hot, so the hash of all its ids is rare.
+            rows = _attach_around(rows, parent, column, hot[column], F.hash(*large))
+    return union_all([rows, *unshuffled])
 
 
 def attach_parents(orders: DataFrame, parents: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.entities import DOMAINS, ENTITIES, ORDERS, PARENTS, Entity, Tables, scope_of
 from forecourt.errors import DuplicateKeyError
 from forecourt.functions.dates import month_label, month_start
-from forecourt.operators.joins import union_all
+from forecourt.operators.joins import lookup, union_all
 from forecourt.operators.ranking import with_count_before
 from forecourt.sources.scratch import materialize
 
@@ -96,10 +96,11 @@ def fuel_price_outliers(cleaned_fuel: DataFrame, tolerance: Decimal = Decimal("0
     middle = prices.where(2 * F.greatest(cheaper, dearer) <= F.col("count_all"))
     median = F.avg(F.col("fuel_price").cast("decimal(10,0)")).cast("decimal(18,1)")
     # Stored, the medians have a known size, so the sales are not shuffled to meet them.
-    medians = materialize(middle.groupBy(group).agg(median.alias("median_price")), "medians")
+    key = F.concat_ws("/", "month", "fuel_type").alias("group")
+    medians = materialize(middle.groupBy(key).agg(median.alias("median_price")), "medians")
     distance = F.abs(F.col("fuel_price") - F.col("median_price"))
     return (
-        sales.join(medians, group)
+        lookup(sales.select("*", key), {"group": medians})
         .where(distance > F.abs("median_price") * tolerance)
         .select("fuel_id", "fuel_type", "transaction_date", "fuel_price", "median_price")
     )

@@ -70,14 +70,15 @@ class Salting:
 
     def one_salt(self, column: str, hot: Collection, dealt_by: Column) -> Column:
         """A row's salt: for a hot value, one that the integer ``dealt_by`` picks."""
-        return F.when(_is_among(column, hot), F.pmod(dealt_by, F.lit(self._salts))).otherwise(0)
+        return F.when(is_among(column, hot), F.pmod(dealt_by, F.lit(self._salts))).otherwise(0)
 
     def every_salt(self, column: str, hot: Collection, otherwise: Column | int = 0) -> Column:
         """One row per salt for a hot value, and one with the salt ``otherwise`` for the rest."""
         salts = F.sequence(F.lit(0), F.lit(self._salts - 1))
-        return F.explode(F.when(_is_among(column, hot), salts).otherwise(F.array(F.lit(otherwise))))
+        return F.explode(F.when(is_among(column, hot), salts).otherwise(F.array(F.lit(otherwise))))
 
 
-def _is_among(column: str, values: Collection) -> Column:
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
+def is_among(column: str, values: Collection) -> Column:
+    """Whether a column has one of the values, of which null may be one. It is never null itself."""
+    listed = F.col(column).isin(sorted(value for value in values if value is not None))
+    return F.isnull(column) | listed if None in values else F.isnotnull(column) & listed

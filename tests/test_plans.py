@@ -128,3 +128,14 @@ def test_copies_of_one_order_never_meet_in_one_task(spark, copies_dir, query):
     frame = query(spark, copies_dir)
     assert_matches_sql(frame, copies_dir, equivalent_sql(query.__name__))
     assert busiest_share(frame) < 0.3
+
+
+def test_hot_ids_neither_block_filters_nor_shuffle_a_parent_twice(spark, copies_dir):
+    plan = final_plan(views.top_fuel_revenue(spark, copies_dir))
+    assert "SPARK_PARTITION_ID" not in plan and "Generate" not in plan
+    for scan in re.findall(r".*stg_orders\.parquet.*", plan):
+        assert "EqualTo(order_status,completed)" in scan
+        assert "GreaterThanOrEqual(order_date,2022-07-30)" in scan
+    fuel_scans = re.findall(r".*stg_fuel\.parquet.*", plan)
+    assert sum("EqualTo(fuel_id,0)" not in scan for scan in fuel_scans) == 1
+    assert "hashpartitioning(matched_fuel_id" not in plan
