@@ -19,45 +19,47 @@ ship_with_tasks(__name__)
 
 DAYS_PER_YEAR = 365.25
 RECENT_DAYS = 91
-LARGEST_TANK_LITRES = 1500
-MIN_ELASTICITY_DAYS = 60
 
-# No real price is this many times above or below that of the surrounding fortnight.
-IMPLAUSIBLE_PRICE_FACTOR = 1.5
+# With this constant, the Cauchy loss is 95% as efficient as least squares on normal errors.
+CAUCHY_SCALE = 2.385
+_DEVIATIONS_PER_MEDIAN = 1.4826
+_ROUNDS = 30
 
 
-def _calendar_terms(days: np.ndarray, with_season: bool) -> np.ndarray:
-    """Regressors for day numbers: level, trend, weekday and, if asked, the time of year."""
-    years = (days - days.min()) / DAYS_PER_YEAR
-    terms = [np.ones(len(days)), years, *[days % 7 == weekday for weekday in range(1, 7)]]
-    if with_season:
-        terms += [wave(2 * np.pi * k * years) for k in (1, 2) for wave in (np.sin, np.cos)]
-    return np.column_stack(terms)
+def _calendar_terms(days: np.ndarray) -> np.ndarray:
+    """Regressors for day numbers: level, trend, time of year and weekday."""
+    years = (days - days.mean()) / DAYS_PER_YEAR
+    season = [wave(2 * np.pi * k * years) for k in (1, 2) for wave in (np.sin, np.cos)]
+    weekdays = [days % 7 == weekday for weekday in range(7)]
+    return np.column_stack([np.ones(len(days)), years, *season, *weekdays])
 
 
-def _fit_poisson(terms: np.ndarray, litres: np.ndarray) -> np.ndarray:
-    """Coefficients of a multiplicative model, by reweighted least squares with a slight ridge."""
-    ridge = np.diag([0.0] + [litres.mean()] * (terms.shape[1] - 1))
-    expected = (litres + litres.mean()) / 2
-    for _ in range(12):
-        weighted = terms.T * expected
-        response = np.log(expected) + litres / expected - 1
-        coefficients = np.linalg.solve(weighted @ terms + ridge, weighted @ response)
-        expected = np.exp(terms @ coefficients)
-    return coefficients
+def _cauchy_weights(residuals: np.ndarray, least_spread: float) -> np.ndarray:
+    """Weights under which a day has ever less say the further it lies from the others."""
+    spread = max(_DEVIATIONS_PER_MEDIAN * np.median(np.abs(residuals)), least_spread)
+    return 1 / (1 + (residuals / (CAUCHY_SCALE * spread)) ** 2)
 
 
 def _extend_series(history: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue a series of daily litres. Aims at the median, which minimises absolute error."""
-    history = np.clip(history, 0, None)
-    typical = np.median(history[-RECENT_DAYS:])
-    if typical == 0 or len(history) < RECENT_DAYS:
-        return np.full(horizon, typical)
-    # One meter fault would outweigh years of real sales.
-    history = np.minimum(history, 2 * np.quantile(history[history > 0], 0.95))
-    terms = _calendar_terms(np.arange(len(history) + horizon), len(history) > 1.5 * DAYS_PER_YEAR)
-    expected = np.exp(terms @ _fit_poisson(terms[:-horizon], history))
-    return expected[-horizon:] * np.median((history / expected[:-horizon])[-RECENT_DAYS:])
+    """Continue a series of daily litres. Aims at the median, which minimises absolute error.
+
+    One multiplicative model serves every length. A ridge worth one day's evidence holds back the
+    terms that a short history cannot tell apart, and a robust loss disarms meter faults.
+    """
+    if not (history > 0).any():
+        return np.zeros(horizon)
+    typical = np.quantile(history[history > 0], 0.5, method="lower")
+    known, ahead = np.split(_calendar_terms(np.arange(len(history) + horizon)), [len(history)])
+    ridge = np.diag([0.0] + [typical] * (known.shape[1] - 1))
+    expected = np.full(len(history), typical)
+    for _ in range(_ROUNDS):
+        trust = _cauchy_weights((history - expected) / np.sqrt(expected), 0.1 * np.sqrt(typical))
+        weighted = known.T * (expected * trust)
+        response = np.log(expected) + np.maximum(history, 0) / expected - 1
+        coefficients = np.linalg.solve(weighted @ known + ridge, weighted @ response)
+        expected = np.exp(known @ coefficients)
+    level = np.median((history / expected)[-RECENT_DAYS:])
+    return np.exp(ahead @ coefficients) * max(level, 0.0)
 
 
 def forecast_month(facts: DataFrame, month: date) -> DataFrame:
@@ -94,63 +96,78 @@ def forecast_month(facts: DataFrame, month: date) -> DataFrame:
     )
 
 
-def _without_mispriced_days(series: pd.DataFrame) -> pd.DataFrame:
-    """On a quiet day one sale in the wrong unit sets the price, and would decide the whole fit."""
-    usual = series["price"].rolling(15, center=True, min_periods=1).median()
-    factor = series["price"] / usual
-    return series[factor.between(1 / IMPLAUSIBLE_PRICE_FACTOR, IMPLAUSIBLE_PRICE_FACTOR)]
+def _residuals(terms: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What weighted least squares on ``terms`` leaves of ``values``."""
+    root = np.sqrt(weights)
+    return values - terms @ np.linalg.lstsq(terms * root[:, None], values * root, rcond=None)[0]
+
 
+def _robust_weights(terms: np.ndarray, logs: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """The Cauchy weights of a fit in which the days count by ``trust`` to begin with."""
+    weights = _cauchy_weights(logs - np.median(logs), 1e-3)
+    for _ in range(_ROUNDS):
+        weights = _cauchy_weights(_residuals(terms, logs, trust * weights), 1e-3)
+    return weights
 
-def _price_effect(series: pd.DataFrame) -> tuple[float, float] | tuple[None, None]:
-    """The slope of log litres on log price, apart from the calendar, and its standard error."""
-    days = series["day"].to_numpy()
-    if len(days) < MIN_ELASTICITY_DAYS:
-        return None, None
+
+def _price_effect(series: pd.DataFrame) -> tuple:
+    """The slope of log litres on log price apart from the calendar, its error and 95% interval."""
+    days, price, litres = (series[name].to_numpy(float) for name in ("day", "price", "litres"))
+    if not len(days):
+        return None, None, None, None
     # Growth that slows down must not be put down to a price that drifts the same way.
-    bend = ((days - days.mean()) / DAYS_PER_YEAR) ** 2
-    terms = np.column_stack([_calendar_terms(days, np.ptp(days) > 1.5 * DAYS_PER_YEAR), bend])
-    logs = np.log(series[["price", "litres"]].to_numpy(dtype=float))
-    price, litres = (logs - terms @ np.linalg.lstsq(terms, logs, rcond=None)[0]).T
-    variation = price @ price
-    if variation < 1e-12:
-        return None, None
-    slope = price @ litres / variation
-    # Prices are set weekly, so the days of a week are one piece of evidence, not seven.
-    _, week = np.unique((days + 3) // 7, return_inverse=True)
-    influence = np.bincount(week, price * (litres - slope * price))
-    return slope, np.sqrt(influence @ influence) / variation
+    calendar = np.column_stack([_calendar_terms(days), ((days - days.mean()) / DAYS_PER_YEAR) ** 2])
+    # On a quiet day one sale in the wrong unit sets the price, and would decide the whole fit.
+    trust = _robust_weights(calendar, price, np.ones(len(days)))
+    fit = _robust_weights(np.column_stack([calendar, price]), litres, trust)
+    price, litres = (_residuals(calendar, logs, trust * fit) for logs in (price, litres))
+    pull = trust * fit * price
+    variation, curvature = pull @ price, (pull * (2 * fit - 1)) @ price
+
+    # Prices are set weekly, so the days of a week are one piece of evidence, not seven. Each term
+    # but the weekdays uses up one such piece, and so does the price.
+    weeks, week = np.unique((days + 3) // 7, return_inverse=True)
+    freedom = len(weeks) - (calendar.shape[1] - 7) - 1
+    if freedom < 1 or curvature < 1e-12:
+        return None, None, None, None
+    slope = pull @ litres / variation
+    # A week with an unusual price draws the fit towards itself, which hides a part of its error.
+    leverage = np.bincount(week, pull * price) / variation
+    influence = np.bincount(week, pull * (litres - slope * price)) / (1 - leverage)
+    error = np.sqrt(influence @ influence * len(weeks) / freedom) / curvature
+    # The 97.5% point of Student's distribution, to within 7%.
+    margin = error * np.polyval([5.3, 3.0, 2.4, 1.96], 1 / freedom)
+    return slope, error, slope - margin, slope + margin
 
 
 def price_elasticity(cleaned_fuel: DataFrame) -> DataFrame:
     """Per fuel type: the percentage by which daily litres change when the price rises by 1%.
 
-    Trend, weekday and season are held fixed. A day's price is the median of its sales. Undated
-    sales, refunds, meter faults and days priced in the wrong unit are no evidence of demand.
-    The estimate, with its 95% interval, is null for a type with too few days or a price that
-    never moved. It is an association: prices that follow demand bias it upwards.
+    Trend, weekday and season are held fixed at every length of history; where they leave little of
+    the price's movement, the 95% interval is wide. It is null only if they leave none, or if there
+    are no more weeks than terms. It is an association: prices that follow demand bias it upwards.
+
+    A day's price is its median, and its litres are its sales times their geometric mean, so a meter
+    fault or a wrong unit hardly moves a busy day. A robust loss does the same for a quiet one. Only
+    sales without a date, or without a positive amount and price to take the logarithm of, are
+    left out; ``unusable_sales`` counts them.
     """
-    daily = (
-        cleaned_fuel.where(F.isnotnull("transaction_date") & (F.col("fuel_price") > 0))
-        .where(F.col("amount").between(1, LARGEST_TANK_LITRES))
-        .groupBy("fuel_type", F.unix_date("transaction_date").alias("day"))
-        .agg(
-            F.count("*").alias("sales"),
-            F.sum("amount").alias("litres"),
-            F.percentile_approx("fuel_price", 0.5).alias("price"),
-        )
+    usable = (F.col("amount") > 0) & (F.col("fuel_price") > 0)
+    day = F.when(usable, F.unix_date("transaction_date")).alias("day")
+    daily = cleaned_fuel.groupBy("fuel_type", day).agg(
+        F.count("*").alias("sales"),
+        (F.log(F.count("*")) + F.avg(F.log("amount"))).alias("litres"),
+        F.log(F.percentile_approx("fuel_price", 0.5)).alias("price"),
     )
 
-    def estimate_type(series: pd.DataFrame) -> pd.DataFrame:
-        counts = (series["fuel_type"].iloc[0], series["sales"].sum(), len(series))
-        effect = _price_effect(_without_mispriced_days(series.sort_values("day")))
-        return pd.DataFrame([(*counts, *effect)])
+    def estimate_type(rows: pd.DataFrame) -> pd.DataFrame:
+        series = rows.dropna(subset="day").sort_values("day")
+        used = series["sales"].sum()
+        counts = (rows["fuel_type"].iloc[0], used, rows["sales"].sum() - used, len(series))
+        return pd.DataFrame([(*counts, *_price_effect(series))])
 
-    estimates = daily.groupBy("fuel_type").applyInPandas(
+    return daily.groupBy("fuel_type").applyInPandas(
         estimate_type,
-        "fuel_type string, sale_count bigint, observed_days bigint,"
-        " elasticity double, standard_error double",
-    )
-    margin = 1.96 * F.col("standard_error")
-    return estimates.withColumns(
-        {"lower_95": F.col("elasticity") - margin, "upper_95": F.col("elasticity") + margin}
+        "fuel_type string, sale_count bigint, unusable_sales bigint, observed_days bigint,"
+        " elasticity double, standard_error double, lower_95 double, upper_95 double",
     )

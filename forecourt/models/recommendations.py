@@ -1,4 +1,4 @@
-"""Shop recommendations: what else do the people buy who share a customer's favourite items?
+"""Shop recommendations: what else do the people buy who bought a customer's items?
 
 Every list in here holds distinct items, so none is longer than the shop's catalogue.
 """
@@ -9,16 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.facts import completed, dated
+from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
-# A customer's taste is described by this many of the items they bought most often.
-FAVOURITES = 5
-
-# Added to the purchases behind a favourite, so that one with few fans has little say.
+# Added to the purchases behind a chart, so that an item with few buyers has little say.
 PRIOR_PURCHASES = 100
 
 # Weights are whole numbers, so that their sums do not depend on the order of rows.
-WEIGHT_UNIT = 1e9
+WEIGHT_UNIT = 1e6
 
 
 def _by_falling_count() -> Column:
@@ -27,65 +25,62 @@ def _by_falling_count() -> Column:
 
 
 def _baskets(facts: DataFrame, learn_before: date) -> DataFrame:
-    """Per shop customer, the ``items`` they bought, favourites first."""
+    """Per shop customer, the ``items`` they bought and how many ``times`` each."""
     return (
         dated(completed(facts), last=learn_before - timedelta(days=1))
         .where(F.isnotnull("product_id"))
         .groupBy("customer_id", "product_id")
         .count()
         .groupBy("customer_id")
-        .agg(_by_falling_count()["product_id"].alias("items"))
-    )
-
-
-def _audiences(baskets: DataFrame) -> DataFrame:
-    """Each basket once per ``audience`` it is in: a favourite's fans, or (null) all customers."""
-    return baskets.withColumn(
-        "audience", F.explode(F.array_append(F.slice("items", 1, FAVOURITES), None))
+        .agg(_by_falling_count().alias("bought"))
+        .selectExpr("customer_id", "bought.product_id AS items", "bought.count AS times")
     )
 
 
-def _charts(baskets: DataFrame) -> DataFrame:
-    """Per audience, all the other items that it bought, most popular first, with their weights."""
+def _charts(purchases: DataFrame, *audience: str) -> DataFrame:
+    """Per audience, a ``chart`` of its ``items``, most buyers first, with their ``weights``."""
     evidence = F.col("purchases") + PRIOR_PURCHASES
+    weights = F.transform("entries.count", lambda buyers: F.ceil(WEIGHT_UNIT * buyers / evidence))
+    chart = F.struct(F.col("entries.product_id").alias("items"), weights.alias("weights"))
     return (
-        _audiences(baskets)
-        .select("audience", F.explode("items").alias("product_id"))
-        .where(~F.col("audience").eqNullSafe(F.col("product_id")))
-        .groupBy("audience", "product_id")
+        purchases.groupBy(*audience, "product_id")
         .count()
-        .groupBy("audience")
+        .groupBy(*audience)
         .agg(_by_falling_count().alias("entries"), F.sum("count").alias("purchases"))
-        .select(
-            F.col("audience").alias("chart_of"),
-            F.col("entries.product_id").alias("chart"),
-            F.transform(
-                "entries.count", lambda buyers: F.ceil(WEIGHT_UNIT * buyers / evidence)
-            ).alias("weights"),
-        )
+        .select(*audience, chart.alias("chart"))
     )
 
 
+def _votes(voters: DataFrame, count: int) -> DataFrame:
+    """The ``count`` leaders of each row's chart that the customer lacks, weighted by ``times``."""
+    # At worst, all of a customer's own items come before the ones to vote for.
+    leading = F.slice("chart.items", 1, F.size("items") + count)
+    chosen = F.explode(F.slice(F.array_except(leading, "items"), 1, count))
+    weight = F.expr("times * chart.weights[array_position(chart.items, product_id) - 1] AS weight")
+    return voters.withColumn("product_id", chosen).select("customer_id", "product_id", weight)
+
+
 def recommend_products(facts: DataFrame, learn_before: date, count: int = 5) -> DataFrame:
     """Up to ``count`` items for each shop customer that they have not bought, best first.
 
-    Each audience that a customer is in votes for the ``count`` most popular items of its chart
-    that the customer lacks. The audience of all customers has bought every item, so nobody gets
-    fewer than there are left to buy. The work grows with the purchases, not with customers
-    times items.
+    Every item that a customer bought votes, once per purchase, for the ``count`` items most popular
+    with its buyers that the customer lacks. The chart of all customers votes too. It has every
+    item, so nobody gets fewer than there are left to buy. The work grows with the purchases, not
+    with customers times items.
     """
     baskets = materialize(_baskets(facts, learn_before), "baskets")
-    charts = materialize(_charts(baskets), "charts")
-    # At worst, all of a customer's own items come before the ones to vote for.
-    leading = F.slice("chart", 1, F.size("items") + count)
-    votes = (
-        _audiences(baskets)
-        .join(charts, F.col("audience").eqNullSafe(F.col("chart_of")))
-        .withColumn("product_id", F.explode(F.slice(F.array_except(leading, "items"), 1, count)))
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("sum(weights[array_position(chart, product_id) - 1]) AS score"))
-    )
+    bought = F.inline(F.arrays_zip("items", "times")).alias("bought", "times")
+    buyers = baskets.select("customer_id", "items", bought)
+    others = buyers.select("bought", F.explode("items").alias("product_id"))
+    charts = materialize(_charts(others.where("bought != product_id"), "bought"), "charts")
+    overall = _charts(baskets.select(F.explode("items").alias("product_id"))).scalar()
+
+    everyone = baskets.withColumns({"chart": overall, "times": F.lit(1)})
+    votes = _votes(lookup(buyers, {"bought": charts}), count).union(_votes(everyone, count))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return votes.select(
-        "customer_id", F.row_number().over(best_first).alias("rnk"), "product_id"
-    ).where(F.col("rnk") <= count)
+    return (
+        votes.groupBy("customer_id", "product_id")
+        .agg(F.sum("weight").alias("score"))
+        .select("customer_id", F.row_number().over(best_first).alias("rnk"), "product_id")
+        .where(F.col("rnk") <= count)
+    )

@@ -45,12 +45,12 @@ def _order_features(settings: Settings) -> list[Column]:
         for column in ("customer_status", "fuel_type")
         for value in DOMAINS[column]
     ]
-    # Steps of a quarter in the logarithm; a meter fault counts as a full lorry.
-    litres = F.least(F.greatest("fuel_amount", F.lit(0)), F.lit(1000))
+    # Steps of a quarter in the logarithm, which is mirrored for refunds.
+    litres = F.signum("fuel_amount") * F.log1p(F.abs(F.col("fuel_amount").cast("double")))
     return [
         *codes,
         is_weekend("order_date"),
-        F.round(F.log1p(litres) * 4) / 4,
+        F.round(litres * 4) / 4,
         F.isnotnull("trailer_id"),
         F.isnotnull("product_id"),
         F.col("product_type").isin(*settings.maintenance_products).eqNullSafe(True),

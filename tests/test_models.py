@@ -140,10 +140,6 @@ def test_recommendations_equal_a_vote_counted_by_brute_force(spark):
     chance = random.Random(6)
     baskets = {n: chance.choices(range(-5, 25), k=chance.choice([1, 4, 60])) for n in range(80)}
     baskets[99] = [1000]
-    audiences = {
-        buyer: [None, *sorted(set(items), key=lambda item: (-items.count(item), item))[:5]]
-        for buyer, items in baskets.items()
-    }
 
     def best_five(scores: Counter, owned: list[int]) -> list[int]:
         return sorted(scores.keys() - owned, key=lambda item: (-scores[item], item))[:5]
@@ -151,19 +147,19 @@ def test_recommendations_equal_a_vote_counted_by_brute_force(spark):
     expected = []
     for buyer, owned in baskets.items():
         votes = Counter()
-        for audience in audiences[buyer]:
-            fans = [fan for fan in baskets if audience in audiences[fan]]
+        for audience, times in Counter([None, *owned]).items():
+            fans = [fan for fan, items in baskets.items() if audience in [None, *items]]
             chart = Counter(item for fan in fans for item in set(baskets[fan]) - {audience})
             for item in best_five(chart, owned):
-                votes[item] += math.ceil(1e9 * chart[item] / (chart.total() + 100))
+                votes[item] += times * math.ceil(1e6 * chart[item] / (chart.total() + 100))
         expected += [(buyer, n, item) for n, item in enumerate(best_five(votes, owned), start=1)]
     assert recommend(spark, baskets) == expected
 
 
-def sales_with_elasticity(fuel_type: str, elasticity: float, seed: int) -> list[tuple]:
-    """1,000 days on which price and demand share a trend and a season, and some faulty rows."""
+def sales_with_elasticity(fuel_type: str, elasticity: float, seed: int, days: int) -> list[tuple]:
+    """Days on which price and demand share a trend and a season, and some faulty rows."""
     chance, sales = random.Random(seed), []
-    for number in range(1000):
+    for number in range(days):
         day = date(2022, 6, 6) + timedelta(days=number)
         season = math.sin(2 * math.pi * number / 365.25)
         if day.weekday() == 0:
@@ -177,16 +173,43 @@ def sales_with_elasticity(fuel_type: str, elasticity: float, seed: int) -> list[
     return [*sales, (0, fuel_type, 3 * litres, 10 * price, day + timedelta(days=1))]
 
 
-def test_elasticity_is_unbiased_and_its_interval_holds_95_percent_of_the_time(spark):
-    sales = [sale for seed in range(100) for sale in sales_with_elasticity(f"{seed}", -0.8, seed)]
-    found = demand.price_elasticity(small_table(spark, sales, FUEL.schema())).toPandas()
+def elasticities(spark, days: int) -> pd.DataFrame:
+    sales = [sale for n in range(100) for sale in sales_with_elasticity(f"{n}", -0.8, n, days)]
+    return demand.price_elasticity(small_table(spark, sales, FUEL.schema())).toPandas()
+
+
+@pytest.mark.parametrize(
+    ("days", "bias", "error"),
+    [(120, 0.03, 0.3), (365, 0.01, 0.08), (540, 0.01, 0.06), (1000, 0.01, 0.05)],
+)
+def test_elasticity_is_unbiased_and_its_interval_holds_at_every_length(spark, days, bias, error):
+    found = elasticities(spark, days)
     assert len(found) == 100
-    assert found.elasticity.mean() == pytest.approx(-0.8, abs=0.01)
-    assert (found.standard_error < 0.05).all()
+    assert found.elasticity.mean() == pytest.approx(-0.8, abs=bias)
+    assert (found.standard_error < error).all()
+    assert (found.unusable_sales == 1).all()
     # Two standard deviations below the expected 95 of 100.
     assert ((found.lower_95 < -0.8) & (found.upper_95 > -0.8)).sum() >= 91
 
 
+def test_one_forecast_model_serves_every_length_despite_a_meter_fault(spark):
+    def litres(day: date) -> int:
+        return 150 if day.weekday() == 4 else 100
+
+    lengths = [28, 90, 91, 540, 560, 1000]
+    history = [(n, JUNE - timedelta(days=back + 1)) for n in lengths for back in range(n)]
+    sales = [(str(n), day, litres(day)) for n, day in history]
+    # A made-up runaway meter in each series.
+    sales += [(str(n), JUNE - timedelta(days=5), 9_999_999) for n in lengths]
+    facts = small_table(spark, sales, "fuel_type string, order_date date, fuel_amount int")
+    facts = facts.selectExpr("*", "'completed' order_status", "order_date order_month")
+    found = demand.forecast_month(facts, JUNE).collect()
+    assert len(found) == 30 * len(lengths)
+    for row in found:
+        tolerance = 0.2 if row.fuel_type == "28" else 0.05
+        assert row.predicted_litres == pytest.approx(litres(row.forecast_date), rel=tolerance)
+
+
 def test_elasticity_is_null_without_enough_days_or_a_moving_price(spark):
     sales = [(n, "LPG", 30, 300, JUNE - timedelta(days=n)) for n in range(1000)]
     sales += [(0, "Diesel", 10, 600, JUNE)]
@@ -249,13 +272,15 @@ KNOWN_COLUMNS = {
         """,
     ),
     models.fuel_price_elasticity: (
-        ["fuel_type", "sale_count"],
+        ["fuel_type", "sale_count", "unusable_sales"],
         "clean_fuel",
         """
-        SELECT fuel_type, count(*)
+        SELECT
+            fuel_type,
+            count(transaction_date) FILTER (fuel_price > 0 AND amount > 0) AS used,
+            count(*) - used
         FROM result
-        WHERE transaction_date IS NOT NULL AND fuel_price > 0 AND amount BETWEEN 1 AND 1500
-        GROUP BY ALL
+        GROUP BY fuel_type
         """,
     ),
 }
