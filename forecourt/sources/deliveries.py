@@ -1,15 +1,16 @@
 """Delivered CSV folders: ``<root>/<YYYY_MM>/<entity>.csv``.
 
 A delivered file is a plain file, or a folder of that name whose parts all start with the same
-header. Only listings and header lines are read here; executors read the rest.
+header. Executors read the entities' lines; only listings, headers and stray files that Spark would
+misread are read here.
 """
 
 import csv
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,11 @@ CHECK_SCHEMA = (
     " missing_columns string, extra_columns string"
 )
 
+_VISIBLE = r"[^\x00-\x20]"
+
+# Spark's readers pass over a file with such a name, or take it for compressed. No entity has one.
+_MISREAD_NAME = re.compile(r"^[_.]|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zstd?)$", re.I)
+
 
 @dataclass(frozen=True)
 class DeliveredFile:
@@ -40,6 +46,10 @@ class DeliveredFile:
     header: tuple[str, ...] = ()
 
 
+def _part() -> Column:
+    return F.col("_metadata.file_path").alias("part")
+
+
 def _folder_name(path_column: str, entity: Entity) -> Column:
     """The name of the folder around an entity's file, given the file's path or a part's."""
     last_steps = F.concat(F.substring_index(path_column, "/", -3), F.lit("/"))
@@ -129,53 +139,71 @@ class Deliveries:
             return DeliveredFile(period, file.name, "empty")
         try:
             line = self._files.first_line(part)
-            header = next(csv.reader([line])) if line.strip() else []
+            header = next(csv.reader([line])) if line.strip(" ") else []
         except (Py4JJavaError, UnicodeDecodeError, csv.Error):
             return DeliveredFile(period, file.name, "unreadable")
+        if header and not re.search(_VISIBLE, line):
+            return DeliveredFile(period, file.name, "unreadable")
         return DeliveredFile(period, file.name, None, file.path, tuple(header))
 
-    def _scan(self, files: Sequence[DeliveredFile], width: int, multiline: bool) -> DataFrame:
-        """Records as the text columns ``field_0``, ``field_1`` and so on.
+    def _lines(self, files: Iterable[DeliveredFile]) -> DataFrame:
+        """The lines that hold more than spaces, as ``value``, with the ``part`` they are in."""
+        paths = [literal_path(file.path) for file in files]
+        lines = self.spark.read.text(paths, recursiveFileLookup=True)
+        return lines.select("value", _part()).where(F.trim("value") != "")
+
+    def _records(self, files: Sequence[DeliveredFile], fields: list, multiline: bool) -> DataFrame:
+        """The records below a shared header as the text columns ``fields``, with their ``part``.
 
         Spark drops blank lines itself, so a blank first line must not be announced as a header.
         """
-        return self.spark.read.csv(
+        records = self.spark.read.csv(
             [literal_path(file.path) for file in files],
-            schema=", ".join(f"field_{index} string" for index in range(width)),
+            schema=", ".join(f"{field} string" for field in fields),
             header=bool(files[0].header),
             multiLine=multiline,
             recursiveFileLookup=True,
             **QUOTING,
-        )
+        ).select("*", _part())
+        if multiline:
+            # In this mode Spark passes on a line of spaces as a record with one field.
+            is_alone = F.size(F.array_compact(F.array(fields))) == 1
+            return records.where(~(F.trim(fields[0]).eqNullSafe("") & is_alone))
+        # In the other it also drops lines of tabs or other control characters, which are not blank.
+        invisible = self._lines(files).where(~F.col("value").rlike(_VISIBLE))
+        return union_all([records, invisible.withColumnRenamed("value", fields[0])])
 
     def _bind(self, entity: Entity, files: Sequence[DeliveredFile], multiline: bool) -> DataFrame:
         """Name the fields of files that share a header."""
         header = files[0].header
-        records = self._scan(files, len(header) or 1, multiline)
-        fields = F.array(records.columns)
-        if multiline:
-            # In this mode Spark passes on a line of spaces as a record with one field.
-            is_blank = F.trim("field_0").eqNullSafe("") & (F.size(F.array_compact(fields)) == 1)
-            records = records.where(~is_blank)
-        field_of = {name: F.col(field) for name, field in zip(header, records.columns)}
+        fields = [f"field_{index}" for index in range(len(header) or 1)]
+        field_of = {name: F.col(field) for name, field in zip(header, fields)}
         absent = F.lit(None).cast("string")
-        return records.select(
-            _folder_name("_metadata.file_path", entity).alias(PERIOD),
+        return self._records(files, fields, multiline).select(
+            _folder_name("part", entity).alias(PERIOD),
             *[field_of.get(name, absent).alias(name) for name in entity.columns],
             F.lit(entity.file_name).alias("source_file"),
-            fields.alias("fields"),
+            F.array(fields).alias("fields"),
         )
 
     def _count_lines(self, files: Sequence[DeliveredFile]) -> Counter[DeliveredFile]:
-        """The non-blank lines below each header. One count per part leaves the executors."""
-        owners = {PurePosixPath(file.path): file for file in files if not file.problem}
+        """The non-blank lines below each header. One count per file leaves the executors."""
         counts: Counter[DeliveredFile] = Counter()
-        for has_header in (True, False):
-            if alike := [file for file in owners.values() if bool(file.header) == has_header]:
-                lines = self._scan(alike, width=1, multiline=False)
-                for uri, count in lines.groupBy("_metadata.file_path").count().collect():
-                    part = PurePosixPath(unquote(uri))
-                    counts[next(owners[p] for p in (part, *part.parents) if p in owners)] += count
+        scanned = {}
+        for file in (file for file in files if not file.problem):
+            if _MISREAD_NAME.search(file.name) and not self._files.is_folder(file.path):
+                counts[file] = self._files.count_filled_lines(file.path) - bool(file.header)
+            else:
+                scanned[f"{file.period}/{file.name}"] = file
+        if scanned:
+            depth = urlsplit(self._files.uri(f"{self.root}/period/file")).path.count("/")
+            path = F.regexp_replace("part", "^[^:/]+:(//[^/]*)?", "")
+            name = F.substring_index(F.substring_index(path, "/", depth + 1), "/", -2)
+            per_part = self._lines(scanned.values()).groupBy("part").count()
+            per_file = per_part.groupBy(name).agg(F.sum("count"), F.count("*"))
+            for quoted, lines, parts in per_file.collect():
+                file = scanned[unquote(quoted)]
+                counts[file] = lines - parts * bool(file.header)
         return counts
 
 

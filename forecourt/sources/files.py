@@ -43,6 +43,10 @@ class FileSystem:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
     def uri(self, path: str) -> str:
         """The absolute address of a path, which means the same on every machine."""
         system, location = self._locate(path)
@@ -110,6 +114,18 @@ class FileSystem:
         finally:
             reader.close()
 
+    def count_filled_lines(self, path: str) -> int:
+        """How many lines of a file hold more than spaces. It is read a megabyte at a time."""
+        system, location = self._locate(path)
+        stream, count, last = system.open(location), 0, b"\n"
+        try:
+            while chunk := stream.readNBytes(1 << 20):
+                text = last + bytes(chunk).replace(b" ", b"")
+                count, last = count + len(re.findall(rb"[\r\n][^\r\n]", text)), text[-1:]
+            return count
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

@@ -1,18 +1,40 @@
 """Folders that were shipped as tables, restored to the files that the jobs read."""
 
 import math
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import union_all
+from forecourt.operators.joins import lookup, union_all
 from forecourt.sources.files import FileSystem, path_within
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import small_table
 
 LINES_PER_PART = 2_000_000
 
-_LAYOUT_SCHEMA = "file_path string, header_line string, first_part int, parts int"
+_LAYOUT_SCHEMA = (
+    "file_path string, header_line string, first_part int, first_id bigint, block_width double,"
+    " open_parts array<int>, open_until array<bigint>"
+)
+_LAST_ID = 2**63 - 1
+
+
+@dataclass
+class _Layout:
+    """A file's line ids are cut into blocks of equal width, and each block makes one part.
+
+    A record with a quoted line break can reach into the next block. The lines of a block up to its
+    ``open_until`` therefore go to its entry in ``open_parts``, where their record began.
+    """
+
+    file_path: str
+    header_line: str
+    first_part: int
+    first_id: int
+    block_width: float
+    open_parts: list[int]
+    open_until: list[int | None]
 
 
 def unpack_deliveries(
@@ -23,44 +45,76 @@ def unpack_deliveries(
     Args:
         files: One row per file: ``file_path`` and ``header_line``, null for zero bytes.
         lines: One row per line below a header: ``line_id``, ``file_path`` and ``line_text``.
-        lines_per_part: A longer file becomes a folder of parts, written by as many tasks. Each
-            line is a whole record, so it does not matter which part gets it.
+        lines_per_part: A longer file becomes a folder of parts, written by as many tasks. A part
+            holds successive lines, and never ends inside a quoted field.
     """
     spark = files.sparkSession
     system, scratch = FileSystem(spark), scratch_folder(spark, "deliveries")
-    lengths = lines.groupBy("file_path").agg(F.count("*").alias("lines"))
-    listing = files.select("file_path", "header_line").join(lengths, "file_path", "left")
+    extents = lines.groupBy("file_path").agg(F.count("*"), F.min("line_id"), F.max("line_id"))
+    listing = files.select("file_path", "header_line").join(extents, "file_path", "left")
     root = f"{scratch}/folders"
     system.make_folder(root)
 
-    layout, part_count = [], 0
-    for path, header, length in listing.collect():
+    layouts, part_count = {}, 0
+    for path, header, length, first, last in listing.fillna(0).collect():
         if header is None:
             system.write_text(path_within(root, path), "")
         else:
             parts = math.ceil((length or 1) / lines_per_part)
-            layout.append((path, header, part_count, parts))
+            blocks = (first, (last - first + 1) / parts, [0] * parts, [None] * parts)
+            layouts[path] = _Layout(path, header, part_count, *blocks)
             part_count += parts
-    if layout:
-        table = small_table(spark, layout, _LAYOUT_SCHEMA)
-        _write_parts(table, lines, part_count, f"{scratch}/parts")
-    for path, _, first_part, parts in layout:
-        folder = f"{scratch}/parts/first_part={first_part}"
-        written = folder if parts > 1 else system.any_data_file(folder)
+    if part_count > len(layouts):
+        _keep_records_whole(lines, layouts)
+    if layouts:
+        _write_parts(lines, layouts, part_count, f"{scratch}/parts")
+    for path, layout in layouts.items():
+        folder = f"{scratch}/parts/first_part={layout.first_part}"
+        written = folder if len(layout.open_parts) > 1 else system.any_data_file(folder)
         system.rename(written, path_within(root, path))
     return root
 
 
-def _write_parts(layout: DataFrame, lines: DataFrame, part_count: int, path: str) -> None:
+def _layout_table(lines: DataFrame, layouts: dict[str, _Layout]) -> DataFrame:
+    return small_table(lines.sparkSession, map(astuple, layouts.values()), _LAYOUT_SCHEMA)
+
+
+def _in_blocks(lines: DataFrame, layouts: dict[str, _Layout]) -> DataFrame:
+    """The lines that belong to a file, with its layout and their ``block``."""
+    distance = F.col("line_id").cast("decimal(20,0)") - F.col("first_id")
+    block = F.least((distance / F.col("block_width")).cast("int"), F.size("open_parts") - 1)
+    placed = lookup(lines, {"file_path": _layout_table(lines, layouts)})
+    return placed.where(F.isnotnull("first_part")).withColumn("block", block)
+
+
+def _keep_records_whole(lines: DataFrame, layouts: dict[str, _Layout]) -> None:
+    """Note the records that reach across blocks: a line with an odd quote opens or closes one."""
+    odd = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    blocks = _in_blocks(lines, layouts).groupBy("file_path", "block")
+    summary = blocks.agg(F.count_if(odd), F.min(F.when(odd, F.col("line_id"))))
+    began_in: dict[str, int] = {}
+    for path, block, odd_lines, first_odd in sorted(summary.collect()):
+        was_open = path in began_in
+        if was_open:
+            layouts[path].open_parts[block] = began_in[path]
+            layouts[path].open_until[block] = first_odd if odd_lines else _LAST_ID
+        if (was_open + odd_lines) % 2 == 0:
+            began_in.pop(path, None)
+        elif odd_lines:
+            began_in[path] = block
+
+
+def _write_parts(lines: DataFrame, layouts: dict[str, _Layout], part_count: int, path: str) -> None:
     """Write one folder per file, with one task per part: the header, then lines in order."""
-    first_part, parts = F.col("first_part"), F.col("parts")
-    headers = layout.select(
+    first_part, block = F.col("first_part"), F.col("block")
+    headers = _layout_table(lines, layouts).select(
         first_part,
-        F.explode(F.sequence(first_part, first_part + parts - 1)).alias("part"),
+        F.explode(F.sequence(first_part, first_part + F.size("open_parts") - 1)).alias("part"),
         F.col("header_line").alias("line_text"),
     )
-    own_part = first_part + F.pmod(F.hash("line_id"), parts)
-    bodies = lines.join(layout, "file_path").select(
+    continues = F.col("line_id") <= F.col("open_until")[block]
+    own_part = first_part + F.when(continues, F.col("open_parts")[block]).otherwise(block)
+    bodies = _in_blocks(lines, layouts).select(
         first_part, own_part.alias("part"), "line_text", "line_id"
     )
     (

@@ -172,3 +172,43 @@ def test_unpacking_refuses_a_path_that_leaves_its_folder(spark, empty_dir):
     files = small_table(spark, [("../escape.csv", "a")], "file_path string, header_line string")
     with pytest.raises(ValueError):
         unpack_deliveries(files, read_table(spark, empty_dir, "delivery_lines"))
+
+
+@pytest.mark.parametrize("lines_per_part", [1, 2, 3, 5])
+def test_parts_never_tear_a_record_with_quoted_line_breaks(spark, warehouse, lines_per_part):
+    names = ["One", "Two\nLines", 'Five\n"long"\n\nlines,\nhere', "Six", "Up\nnext", "Then\nend"]
+    quoted = ['{},"{}"'.format(n, name.replace('"', '""')) for n, name in enumerate(names)]
+    path, texts = "2025_06/customers.csv", "\n".join(quoted).split("\n")
+    header = "customer_id,last_name"
+    root = unpack_deliveries(
+        small_table(spark, [(path, header)], "file_path string, header_line string"),
+        small_table(
+            spark,
+            [(n * n - 9, path, text) for n, text in enumerate(texts)],
+            "line_id bigint, file_path string, line_text string",
+        ),
+        lines_per_part,
+    )
+    assert len(list(Path(root.removeprefix("file:"), path).glob("part-*"))) > 2
+    steps.load(warehouse, Deliveries(spark, root), replace(SETTINGS, multiline_csv=True))
+    loaded = rows(warehouse.staging.tables()[CUSTOMERS], "customer_id", "last_name")
+    assert loaded == list(enumerate(names))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_line_of_tabs_is_not_blank(spark, load, warehouse, tmp_path, multiline):
+    deliver(tmp_path, "2025_06", customers="customer_id,last_name\n1,Lis\n\t\n  \n\n2,Sowa\n")
+    assert load(replace(SETTINGS, multiline_csv=multiline))["customers"] == ("loaded", 3, 2, 1)
+    assert rows(warehouse.staging.quarantine(CUSTOMERS), "bad_value") == [("\t",)]
+    checked = Deliveries(spark, str(tmp_path)).check().where("file_name = 'customers.csv'")
+    assert rows(checked, "data_lines") == [(3,)]
+
+
+def test_stray_files_report_their_lines_whatever_their_name(spark, tmp_path):
+    root = tmp_path / "in box 100%"
+    deliver(root, "2025_06")
+    names = [".hidden", "_notes.txt", "a b+c%.txt", "old.gz"]
+    for name in names:
+        (root / "2025_06" / name).write_text("title\r\none\n  \n\n\t")
+    strays = Deliveries(spark, str(root)).check().where("status = 'unknown'")
+    assert rows(strays, "file_name", "data_lines") == [(name, 2) for name in names]
