@@ -1,5 +1,6 @@
 """Cleaning: remove staged rows that are incomplete, and orders that point to removed rows."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -62,11 +63,13 @@ class OrphanCheck:
     to be wrong only if the parent is empty. Promotion later removes what this lets through.
 
     Attributes:
+        rows: How many rows the parent has.
         has_rows: The deliveries in which the parent has rows.
         fully_identified: Those of them in which all its rows have an id.
     """
 
     parent: Entity
+    rows: int = 0
     has_rows: list[str] = field(default_factory=list)
     fully_identified: list[str] = field(default_factory=list)
 
@@ -88,17 +91,23 @@ def orphan_checks(cleaned_parents: Tables) -> dict[Entity, OrphanCheck]:
             _delivery(cleaned_parents[entity]).alias("delivery"),
             F.isnotnull(entity.id).alias("identified"),
         )
-        for entity in PARENTS
+        for entity in cleaned_parents
     )
-    checks = {entity.name: OrphanCheck(entity) for entity in PARENTS}
-    summary = ids.groupBy("entity", "delivery").agg(F.every("identified"))
-    for name, delivery, fully_identified in summary.collect():
+    checks = {entity.name: OrphanCheck(entity) for entity in PARENTS if entity in cleaned_parents}
+    summary = ids.groupBy("entity", "delivery").agg(F.every("identified"), F.count("*"))
+    for name, delivery, fully_identified, rows in summary.collect():
+        checks[name].rows += rows
         checks[name].has_rows.append(delivery)
         if fully_identified:
             checks[name].fully_identified.append(delivery)
     return {check.parent: check for check in checks.values()}
 
 
+def removal_reason(orders: DataFrame, checks: Mapping[Entity, OrphanCheck]) -> Column:
+    """Why cleaning removes an order, once its cleaned parents are attached; else null."""
+    return first_broken({f"unknown_{e.role}": check.fails(orders) for e, check in checks.items()})
+
+
 def validate_orders(orders: DataFrame, cleaned_parents: Tables) -> DataFrame:
     """The orders, with a ``reason`` on those that fail an ``OrphanCheck``."""
     checks = orphan_checks(cleaned_parents)
@@ -107,9 +116,8 @@ def validate_orders(orders: DataFrame, cleaned_parents: Tables) -> DataFrame:
         for entity, check in checks.items()
         if check.fully_identified
     }
-    rules = {f"unknown_{entity.role}": check.fails(orders) for entity, check in checks.items()}
     return attach_parents(orders, known_ids).select(
-        *orders.columns, first_broken(rules).alias(REASON)
+        *orders.columns, removal_reason(orders, checks).alias(REASON)
     )
 
 

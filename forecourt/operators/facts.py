@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.entities import Tables
+from forecourt.entities import ORDERS, Tables
 from forecourt.functions.dates import month_start
 from forecourt.functions.keys import date_key, surrogate_key
 from forecourt.functions.money import AMOUNT, major_units, value_of
@@ -33,6 +33,9 @@ FCT_ORDERS_COLUMNS = (
 # the reports a join to dimensions that grow with the fact.
 CARRIED_ATTRIBUTES = ("fuel_type", "product_type", "customer_status")
 
+# All that a fact needs of an order's parents.
+PARENT_COLUMNS = ("amount", "fuel_price", "price", "registry_number", *CARRIED_ATTRIBUTES)
+
 
 def in_calendar(settings: Settings) -> Column:
     """The condition that an order's date must meet to give a fact."""
@@ -95,6 +98,12 @@ def build_facts(orders: DataFrame, production_parents: Tables, settings: Setting
     return costed.select(*orders.columns, *_fact_columns())
 
 
+def facts_of_attached(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Like ``build_facts``, for production orders that have their ``PARENT_COLUMNS`` already."""
+    costed = with_costs(orders.where(in_calendar(settings)), settings)
+    return costed.select(*ORDERS.production_columns, *_fact_columns())
+
+
 def screen_orders(orders: DataFrame, production_parents: Tables, settings: Settings) -> DataFrame:
     """Like ``build_facts``, but an order that gives no fact stays, with a ``reason``."""
     rules = {**orphan_rules(), "outside_calendar": outside_calendar(settings)}

@@ -1,14 +1,19 @@
 """Promotion: turn cleaned tables into production tables with unique ids and no orphans."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.entities import ORDERS, PARENTS, TRAILERS, Entity, Tables, scope_of
 from forecourt.functions.rules import REASON, Rules, first_broken, passes_all
 from forecourt.functions.text import digits_as_int
+from forecourt.operators.cleaning import OrphanCheck, removal_reason
 from forecourt.operators.joins import attach_parents, lookup, matched
 from forecourt.settings import Settings
 
+CLEANING_REASON = "cleaning_reason"
+
 
 def _conversions(entity: Entity, settings: Settings) -> dict[str, Column]:
     """The columns that production stores in another type; null where a value does not fit."""
@@ -85,10 +90,24 @@ def orphan_rules() -> Rules:
     return rules
 
 
-def validate_orders(orders: DataFrame, production_parents: Tables) -> DataFrame:
-    """Production columns of the orders, with a ``reason`` on those that lack a parent."""
-    return attach_parents(orders, production_parents).select(
-        *scope_of(orders), *ORDERS.production_columns, first_broken(orphan_rules()).alias(REASON)
+def judge_orders(
+    staged: DataFrame, settled_parents: Tables, checks: Mapping[Entity, OrphanCheck]
+) -> DataFrame:
+    """Staged orders with their parents' columns, and the verdicts of cleaning and promotion.
+
+    What ``settle_ids`` gives has every id that cleaning kept, and says which of them production
+    refuses. So one join per parent decides both ``cleaning_reason`` and ``reason``.
+    """
+    refused = {entity: f"{entity.role}_refused" for entity in settled_parents}
+    parents = {e: ids.withColumnRenamed(REASON, refused[e]) for e, ids in settled_parents.items()}
+    in_production = {
+        matched(e.id): F.when(F.isnull(refused[e]), F.col(matched(e.id))) for e in parents
+    }
+    return (
+        attach_parents(staged, parents)
+        .withColumn(CLEANING_REASON, removal_reason(staged, checks))
+        .withColumns(in_production)
+        .withColumn(REASON, first_broken(orphan_rules()))
     )
 
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PARENTS, PRODUCTS, TRAILERS, Tables
+from forecourt.entities import CUSTOMERS, FUEL, PARENTS, PRODUCTS, TRAILERS, Tables
 from forecourt.operators import dimensions
-from forecourt.operators.facts import FCT_ORDERS_COLUMNS, build_facts
+from forecourt.operators.facts import FCT_ORDERS_COLUMNS
 from forecourt.operators.joins import lookup, union_all
 from forecourt.operators.ranking import with_position
 from forecourt.settings import Settings
@@ -32,16 +32,15 @@ class Star:
         return self.tables() | {"fct_orders": self.fct_orders.select(*FCT_ORDERS_COLUMNS)}
 
 
-def build_star(production: Tables, settings: Settings) -> Star:
+def build_star(parents: Tables, facts: DataFrame, settings: Settings) -> Star:
     """The plans of all six tables. None depends on another, so they can be written at once."""
-    orders = production[ORDERS]
     return Star(
-        dim_customer=dimensions.dim_customer(production[CUSTOMERS]),
-        dim_date=dimensions.dim_date(orders.sparkSession, settings),
-        dim_product=dimensions.dim_product(production[PRODUCTS], settings),
-        dim_trailer=dimensions.dim_trailer(production[TRAILERS]),
-        dim_fuel=dimensions.dim_fuel(production[FUEL]),
-        fct_orders=build_facts(orders, production, settings),
+        dim_customer=dimensions.dim_customer(parents[CUSTOMERS]),
+        dim_date=dimensions.dim_date(facts.sparkSession, settings),
+        dim_product=dimensions.dim_product(parents[PRODUCTS], settings),
+        dim_trailer=dimensions.dim_trailer(parents[TRAILERS]),
+        dim_fuel=dimensions.dim_fuel(parents[FUEL]),
+        fct_orders=facts,
     )
 
 

@@ -35,7 +35,8 @@ def backfill(
         load_dates = dict.fromkeys(deliveries.periods(), settings.as_of)
     run = Warehouse(warehouse.spark, f"{warehouse.root}/backfills/{unique_name()}")
     steps.load_periods(run, deliveries, list(load_dates), settings, entities)
-    steps.clean(run, run.staging.tables())
-    steps.promote(run, run.cleaned.tables(), settings)
+    with steps.Rebuild(run, settings) as rebuild:
+        rebuild.clean()
+        rebuild.promote()
     warehouse.archive.save(run.production.tables(), load_dates)
     return run

@@ -62,9 +62,10 @@ def _rebuild(
 ) -> None:
     production, load_dates = warehouse.production.tables, {settings.period: settings.as_of}
     report.run("load", lambda: steps.load(warehouse, deliveries, settings))
-    report.run("clean", lambda: steps.clean(warehouse, warehouse.staging.tables()))
-    report.run("promote", lambda: steps.promote(warehouse, warehouse.cleaned.tables(), settings))
-    report.run("star", lambda: steps.build_star(warehouse, production(), settings))
+    with steps.Rebuild(warehouse, settings) as rebuild:
+        report.run("clean", rebuild.clean)
+        report.run("promote", rebuild.promote)
+        report.run("star", rebuild.build_star)
     report.run("views", lambda: ViewCatalog(warehouse, settings).publish_standard_views())
     report.run("archive", lambda: warehouse.archive.save(production(), load_dates), required=False)
 

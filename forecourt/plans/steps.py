@@ -5,18 +5,29 @@ leaves the layer as the last successful run left it. Each returns the row counts
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from forecourt.entities import ENTITIES, ORDERS, PERIOD, Entity, Tables
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.entities import ENTITIES, ORDERS, PERIOD, Entity, Tables, scope_of
 from forecourt.errors import is_read_failure
+from forecourt.functions.rules import REASON
 from forecourt.operators import cleaning, promotion, star
+from forecourt.operators.facts import PARENT_COLUMNS, build_facts, facts_of_attached
+from forecourt.operators.joins import union_all
 from forecourt.operators.parsing import EVIDENCE, parse_records
+from forecourt.operators.promotion import CLEANING_REASON
 from forecourt.operators.quality import require_unique_ids
 from forecourt.plans.warehouse import Warehouse
 from forecourt.session import run_concurrently
 from forecourt.settings import Settings
 from forecourt.sources.deliveries import DeliveredFile, Deliveries
 from forecourt.sources.layers import RowCounts, Split, StoredTable, quarantine_name
+from forecourt.sources.scratch import temporary_copy
+
+Splits = dict[Entity, Split]
 
 
 @dataclass(frozen=True)
@@ -34,6 +45,27 @@ class LoadResult:
     rows_rejected: int
 
 
+@dataclass(frozen=True)
+class PromotionResult:
+    entity: str
+    cleaned_rows: int
+    production_rows: int
+    dropped_rows: int
+
+
+def _kept(warehouse: Warehouse, splits: Splits) -> Tables:
+    return {entity: split.kept.read(warehouse.spark) for entity, split in splits.items()}
+
+
+def _publish_staging(
+    warehouse: Warehouse, splits: Splits, settings: Settings, **notes: str
+) -> RowCounts:
+    """In strict mode, a repeated parent id stops the run before it has changed any layer."""
+    if settings.strict_keys:
+        require_unique_ids(_kept(warehouse, splits))
+    return warehouse.staging.publish_splits(splits, **notes)
+
+
 def _stage(
     warehouse: Warehouse,
     deliveries: Deliveries,
@@ -78,7 +110,7 @@ def load(warehouse: Warehouse, deliveries: Deliveries, settings: Settings) -> li
 
     staged = run_concurrently(warehouse.spark, stage, ENTITIES)
     splits = {entity: split for entity, (split, _) in staged.items()}
-    warehouse.staging.publish_splits(splits, period=settings.period)
+    _publish_staging(warehouse, splits, settings, period=settings.period)
     return [result for _, result in staged.values()]
 
 
@@ -97,53 +129,59 @@ def load_periods(
         split, _ = _stage(warehouse, deliveries, entity, files, settings, keep_period=True)
         return split
 
-    return warehouse.staging.publish_splits(run_concurrently(warehouse.spark, stage, entities))
+    return _publish_staging(warehouse, run_concurrently(warehouse.spark, stage, entities), settings)
 
 
-def clean(warehouse: Warehouse, staged: Tables) -> RowCounts:
-    """Replace the cleaned tables, and quarantine each removed row with its rule."""
-    spark, layer = warehouse.spark, warehouse.cleaned
+def _clean_parents(warehouse: Warehouse, staged: Tables) -> Splits:
+    def write(entity: Entity) -> Split:
+        rows = cleaning.validate_parent(entity, staged[entity])
+        return warehouse.cleaned.write_split(entity.name, rows)
 
-    def clean_parent(entity: Entity) -> Split:
-        return layer.write_split(entity.name, cleaning.validate_parent(entity, staged[entity]))
+    return run_concurrently(warehouse.spark, write, [e for e in staged if e is not ORDERS])
 
-    splits = run_concurrently(spark, clean_parent, [e for e in staged if e is not ORDERS])
-    if ORDERS in staged:
-        parents = {entity: split.kept.read(spark) for entity, split in splits.items()}
-        orders = cleaning.validate_orders(staged[ORDERS], parents)
-        splits[ORDERS] = layer.write_split(ORDERS.name, orders)
-    return layer.publish_splits(splits)
 
+class _Promotion:
+    """The production parents, written but not yet published, and the way of the orders to them."""
 
-def promote(warehouse: Warehouse, cleaned: Tables, settings: Settings) -> RowCounts:
-    """Replace the production tables, and quarantine the rows left out with a reason."""
-    spark, layer = warehouse.spark, warehouse.production
-    if settings.strict_keys:
-        require_unique_ids(cleaned)
+    def __init__(self, warehouse: Warehouse, cleaned_parents: Tables, settings: Settings):
+        self._spark, self._layer = warehouse.spark, warehouse.production
+        self._cleaned = cleaned_parents
+        self._settings = settings
+        self.checks = cleaning.orphan_checks(cleaned_parents)
+        self._settled = run_concurrently(self._spark, self._settle, cleaned_parents)
 
-    def promote_parent(entity: Entity) -> Split:
-        ids = promotion.settle_ids(entity, cleaned[entity], settings)
-        return layer.write_split(entity.name, ids)
+    def _settle(self, entity: Entity) -> Split:
+        ids = promotion.settle_ids(entity, self._cleaned[entity], self._settings)
+        return self._layer.write_split(entity.name, ids)
 
-    settled = run_concurrently(spark, promote_parent, [e for e in cleaned if e is not ORDERS])
+    def judge(self, staged_orders: DataFrame) -> DataFrame:
+        ids = {
+            entity: union_all(table.read(self._spark) for table in split)
+            for entity, split in self._settled.items()
+        }
+        return promotion.judge_orders(staged_orders, ids, self.checks)
 
-    def finish(entity: Entity) -> Split:
-        """With the ids settled: check the orders, or find the parent rows left out."""
-        if entity is ORDERS:
-            parents = {parent: split.kept.read(spark) for parent, split in settled.items()}
-            orders = promotion.validate_orders(cleaned[ORDERS], parents)
-            return layer.write_split(ORDERS.name, orders)
-        production, conflicts = settled[entity]
-        rows = promotion.left_out(entity, cleaned[entity], conflicts.read(spark), settings)
-        return Split(production, layer.write(quarantine_name(entity), rows))
+    def publish(self, judged: DataFrame | None) -> RowCounts:
+        """Write the orders, if there are any, and the parent rows left out; then switch."""
 
-    return layer.publish_splits(run_concurrently(spark, finish, cleaned))
+        def finish(entity: Entity) -> Split:
+            if entity is ORDERS:
+                columns = [*scope_of(judged), *ORDERS.production_columns, REASON]
+                cleaned = judged.where(F.isnull(CLEANING_REASON))
+                return self._layer.write_split(ORDERS.name, cleaned.select(columns))
+            production, refused = self._settled[entity]
+            conflicts = refused.read(self._spark)
+            rows = promotion.left_out(entity, self._cleaned[entity], conflicts, self._settings)
+            return Split(production, self._layer.write(quarantine_name(entity), rows))
 
+        entities = self._settled if judged is None else [*self._settled, ORDERS]
+        return self._layer.publish_splits(run_concurrently(self._spark, finish, entities))
 
-def build_star(warehouse: Warehouse, production: Tables, settings: Settings) -> RowCounts:
-    """Replace the dimensions and the fact. A repeated id would multiply revenue, so it fails."""
-    require_unique_ids(production)
-    tables = star.build_star(production, settings).tables()
+
+def _publish_star(
+    warehouse: Warehouse, parents: Tables, facts: DataFrame, settings: Settings
+) -> RowCounts:
+    tables = star.build_star(parents, facts, settings).tables()
 
     def write(name: str) -> StoredTable:
         partition_by = ["order_month"] if name == "fct_orders" else []
@@ -151,3 +189,75 @@ def build_star(warehouse: Warehouse, production: Tables, settings: Settings) ->
 
     written = run_concurrently(warehouse.spark, write, tables)
     return warehouse.star.publish(written, period=settings.period, as_of=settings.as_of)
+
+
+def clean(warehouse: Warehouse, staged: Tables) -> RowCounts:
+    """Replace the cleaned tables, and quarantine each removed row with its rule."""
+    splits = _clean_parents(warehouse, staged)
+    if ORDERS in staged:
+        orders = cleaning.validate_orders(staged[ORDERS], _kept(warehouse, splits))
+        splits[ORDERS] = warehouse.cleaned.write_split(ORDERS.name, orders)
+    return warehouse.cleaned.publish_splits(splits)
+
+
+def promote(warehouse: Warehouse, staged: Tables, settings: Settings) -> list[PromotionResult]:
+    """Replace the production tables, and quarantine the cleaned rows left out with a reason.
+
+    The tables are cleaned on the way, without storing that layer.
+    """
+    if settings.strict_keys:
+        require_unique_ids(staged)
+    run = _Promotion(warehouse, cleaning.clean_parents(staged), settings)
+    written = run.publish(run.judge(staged[ORDERS]) if ORDERS in staged else None)
+
+    def result(entity: Entity) -> PromotionResult:
+        # Plain repeats of a parent are merged without trace; every order is kept or quarantined.
+        kept, set_aside = written[entity.name], written[quarantine_name(entity)]
+        came_in = kept + set_aside if entity is ORDERS else run.checks[entity].rows
+        return PromotionResult(entity.name, came_in, kept, came_in - kept)
+
+    return [result(entity) for entity in staged]
+
+
+def build_star(warehouse: Warehouse, production: Tables, settings: Settings) -> RowCounts:
+    """Replace the dimensions and the fact. A repeated id would multiply revenue, so it fails."""
+    require_unique_ids(production)
+    facts = build_facts(production[ORDERS], production, settings)
+    return _publish_star(warehouse, production, facts, settings)
+
+
+class Rebuild(ExitStack):
+    """``clean``, ``promote`` and ``build_star`` in this order, from the warehouse's staging.
+
+    Taken singly, each step has to join the orders to their parents. Here the first does so for all
+    three, and keeps the result in scratch space until the ``with`` block ends.
+    """
+
+    def __init__(self, warehouse: Warehouse, settings: Settings):
+        super().__init__()
+        self._warehouse = warehouse
+        self._settings = settings
+        self._promotion: _Promotion | None = None
+        self._judged: DataFrame | None = None
+
+    def clean(self) -> RowCounts:
+        warehouse, staged = self._warehouse, self._warehouse.staging.tables()
+        splits = _clean_parents(warehouse, staged)
+        self._promotion = _Promotion(warehouse, _kept(warehouse, splits), self._settings)
+        if ORDERS in staged:
+            own = staged[ORDERS].columns
+            judged = self._promotion.judge(staged[ORDERS])
+            needed = judged.select(*own, *PARENT_COLUMNS, CLEANING_REASON, REASON)
+            self._judged = self.enter_context(temporary_copy(needed, "orders"))
+            orders = self._judged.select(*own, F.col(CLEANING_REASON).alias(REASON))
+            splits[ORDERS] = warehouse.cleaned.write_split(ORDERS.name, orders)
+        return warehouse.cleaned.publish_splits(splits)
+
+    def promote(self) -> RowCounts:
+        return self._promotion.publish(self._judged)
+
+    def build_star(self) -> RowCounts:
+        """The parents were just grouped by their ids, which is the check that none repeats."""
+        facts = facts_of_attached(self._judged.where(F.isnull(REASON)), self._settings)
+        parents = self._warehouse.production.tables()
+        return _publish_star(self._warehouse, parents, facts, self._settings)

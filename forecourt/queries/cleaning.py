@@ -1,27 +1,18 @@
 """From staging to production."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.entities import (
-    CUSTOMERS,
-    ENTITIES,
-    FUEL,
-    ORDERS,
-    PARENTS,
-    PRODUCTS,
-    TRAILERS,
-    Tables,
-)
+from forecourt.entities import CUSTOMERS, ENTITIES, FUEL, ORDERS, PRODUCTS, TRAILERS
 from forecourt.functions.rules import REASON
 from forecourt.operators import cleaning, promotion
 from forecourt.operators.joins import union_all
 from forecourt.plans import steps
 from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, open_warehouse
-from forecourt.session import run_concurrently
 from forecourt.settings import Settings
-from forecourt.sources.layers import Layer, quarantine_name
-from forecourt.sources.scratch import materialize
+from forecourt.sources.layers import Layer
 from forecourt.sources.tables import read_staging, small_table
 
 
@@ -94,7 +85,7 @@ def promote_trailers(
 ) -> DataFrame:
     """Production trailers: one per id, with the registry number as an integer or missing."""
     warehouse = open_warehouse(spark, out_dir)
-    steps.promote(warehouse, {TRAILERS: Staged(spark, data_dir).cleaned(TRAILERS)}, settings)
+    steps.promote(warehouse, {TRAILERS: Staged(spark, data_dir).raw(TRAILERS)}, settings)
     return warehouse.production.tables()[TRAILERS]
 
 
@@ -106,12 +97,6 @@ def promote_orders(
     return promotion.promote_orders(staged.raw(ORDERS), staged.parents)
 
 
-def _cleaned_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The input of promotion, which reads the orders more than once."""
-    cleaned = cleaning.clean(read_staging(spark, data_dir))
-    return {**cleaned, ORDERS: materialize(cleaned[ORDERS].select(ORDERS.columns), "orders")}
-
-
 def promote_production(
     spark: SparkSession,
     data_dir: str,
@@ -120,14 +105,9 @@ def promote_production(
 ) -> DataFrame:
     """Replace the five production tables; per entity, the rows that came in, stayed and went."""
     warehouse = open_warehouse(spark, out_dir)
-    cleaned = _cleaned_tables(spark, data_dir)
-    written = steps.promote(warehouse, cleaned, settings)
-    # Plain repeats of a parent are merged without trace; every order is kept or quarantined.
-    came_in = run_concurrently(spark, lambda parent: cleaned[parent].count(), PARENTS)
-    came_in[ORDERS] = written[ORDERS.name] + written[quarantine_name(ORDERS)]
     return small_table(
         spark,
-        [(e.name, rows, written[e.name], rows - written[e.name]) for e, rows in came_in.items()],
+        map(astuple, steps.promote(warehouse, read_staging(spark, data_dir), settings)),
         "entity string, cleaned_rows bigint, production_rows bigint, dropped_rows bigint",
     )
 
@@ -140,5 +120,5 @@ def promotion_quarantine(
 ) -> DataFrame:
     """Replace the five production tables; per entity and reason, the rows set aside to be fixed."""
     warehouse = open_warehouse(spark, out_dir)
-    steps.promote(warehouse, _cleaned_tables(spark, data_dir), settings)
+    steps.promote(warehouse, read_staging(spark, data_dir), settings)
     return _quarantine_counts(warehouse.production)

@@ -70,7 +70,7 @@ def surrogate_keys(
 ) -> DataFrame:
     """Every id's surrogate key, and its number from 1 for tools that need keys without gaps."""
     staged = Staged(spark, data_dir, settings)
-    return numbered_keys(build_star({**staged.parents, ORDERS: staged.raw(ORDERS)}, settings))
+    return numbered_keys(build_star(staged.parents, staged.facts, settings))
 
 
 def order_costs(

@@ -98,7 +98,8 @@ def test_kept_and_quarantined_rows_make_up_the_input(spark, warehouse, awkward_d
 def test_promotion_quarantines_each_row_with_its_reason(spark, warehouse):
     plates = [(1, "007"), (1, "7"), (2, "2"), (2, "3"), (3, "12 ABC"), (3, "4"), (None, "5")]
     trailers = [(*plate, "available", None, None) for plate in plates]
-    steps.promote(warehouse, staging(spark, trailers=trailers), SETTINGS)
+    # A customer without an id lets the order of the unknown customer through cleaning.
+    steps.promote(warehouse, staging(spark, customers=[ADA, NOBODY], trailers=trailers), SETTINGS)
     production = warehouse.production
     assert rows(production.tables()[TRAILERS], "trailer_id", "registry_number") == [(1, 7), (3, 4)]
     assert rows(production.quarantine(TRAILERS), "registry_number", "reason") == [
