@@ -46,12 +46,22 @@ class BatchLog:
         rows.select(self._columns).write.parquet(draft, partitionBy=self._partition_by)
         self._files.rename(draft, self._folder_of(batch))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All batches, or those numbered below ``before``. Later appends do not change it."""
-        rows = self._scan(f"{self._root}/rows")
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.select(self._columns)
+    def read(self) -> DataFrame:
+        """All batches so far. Later appends do not change the result."""
+        return self._scan(f"{self._root}/rows").select(self._columns)
+
+    def read_partitions(self, values: Sequence[int], before: int) -> DataFrame:
+        """Some values of the first partition column, in the batches numbered below ``before``.
+
+        The folders of the other values are not even listed.
+        """
+        root, names = f"{self._root}/rows", ",".join(map(str, values))
+        pattern = f"batch=*/{self._partition_by[0]}={{{names}}}"
+        if not values or not self._files.last_match(root, pattern):
+            return small_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, batch bigint").option("basePath", root)
+        rows = reader.parquet(f"{literal_path(root)}/{pattern}")
+        return rows.where(F.col("batch") < before).select(self._columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """One batch, from its own folder, so that Spark plans joins for its size alone."""

@@ -11,7 +11,7 @@ from forecourt.settings import Settings
 from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.layers import schema_text
 from forecourt.sources.tables import small_table
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import StreamJob, held
 
 
 class FactLoad(StreamJob):
@@ -31,7 +31,8 @@ class FactLoad(StreamJob):
         self._log = BatchLog(orders.sparkSession, f"{root}/orders", schema, ["rejected"])
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
-        self._log.append(self._screen(rows, self._parents.needed_by(rows)), batch)
+        with held(rows):
+            self._log.append(self._screen(rows, self._parents.needed_by(rows)), batch)
 
     def facts(self) -> DataFrame:
         return self._log.read().where(~F.col("rejected")).drop(REASON, "rejected")

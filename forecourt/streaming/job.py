@@ -1,12 +1,24 @@
 """What all streaming jobs share: a checkpoint, a trigger and a handler for each micro-batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+@contextmanager
+def held(batch: DataFrame) -> Iterator[None]:
+    """Cache a micro-batch that is read several times. A lost part is read from its source again."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 class StreamJob(ABC):
     """Runs ``stream`` and keeps its progress under ``root``, next to what the job writes."""
 

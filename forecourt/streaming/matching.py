@@ -11,16 +11,14 @@ from forecourt.sources.batch_log import BatchLog
 from forecourt.sources.layers import schema_text
 from forecourt.streaming.job import StreamJob
 
-DAYS_PER_SPAN = 128
-
 _PAIR_SCHEMA = (
     "order_id bigint, order_date date, fuel_id bigint, fuel_type string, transaction_date date,"
     f" fuel_cost {AMOUNT}"
 )
 
 
-def _span(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / DAYS_PER_SPAN)
+def _week(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / 7)
 
 
 def _arrivals(orders: DataFrame, sales: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def _arrivals(orders: DataFrame, sales: DataFrame) -> DataFrame:
         value_of("amount", "fuel_price").alias("fuel_cost"),
     )
     both = union_all([order_side, sale_side]).dropna(subset=["fuel_id", "day"])
-    return both.withColumn("span", _span(F.col("day")))
+    return both.withColumn("week", _week(F.col("day")))
 
 
 class OrderSaleMatch(StreamJob):
@@ -44,36 +42,34 @@ class OrderSaleMatch(StreamJob):
 
     Either side can come years late, so a stream-stream join would have to keep both streams in
     its state store for ever, with all orders of a hot sale in one task. Here both sides are
-    logged in Parquet by business date, and each batch is joined to the nearby dates only.
+    logged in Parquet by week of business, and each batch is joined to the nearby weeks only.
     """
 
     def __init__(self, orders: DataFrame, sales: DataFrame, root: str, max_days: int = 7):
         spark, arrivals = orders.sparkSession, _arrivals(orders, sales)
         super().__init__(arrivals, root)
         self._max_days = max_days
-        self._log = BatchLog(
-            spark, f"{root}/arrivals", schema_text(arrivals.schema), ["span", "side"]
-        )
+        self._log = BatchLog(spark, f"{root}/arrivals", schema_text(arrivals.schema), ["week"])
         self._pairs = BatchLog(spark, f"{root}/pairs", _PAIR_SCHEMA)
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
         """A pair is written by the batch that brings its later side, and so exactly once."""
-        self._log.append(rows, batch)
+        self._log.append(rows.hint("rebalance", "week"), batch)
         new = self._log.read_batch(batch)
         pairs = [self._match(new, new)]
         if batch > 0:
-            earlier = self._log.read(before=batch).where(F.col("span").isin(self._spans_near(new)))
+            earlier = self._log.read_partitions(self._weeks_near(new), before=batch)
             pairs += [self._match(new, earlier), self._match(earlier, new)]
         self._pairs.append(union_all(pairs), batch)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _spans_near(self, arrivals: DataFrame) -> list[int]:
-        """The spans, three to a year, that can hold a partner for one of the arrivals."""
+    def _weeks_near(self, arrivals: DataFrame) -> list[int]:
+        """The weeks that can hold a partner for one of the arrivals."""
         first, last = F.date_sub("day", self._max_days), F.date_add("day", self._max_days)
-        spans = arrivals.select(F.explode(F.sequence(_span(first), _span(last)))).distinct()
-        return [span for (span,) in spans.collect()]
+        weeks = arrivals.select(F.explode(F.sequence(_week(first), _week(last)))).distinct()
+        return [week for (week,) in weeks.collect()]
 
     def _match(self, order_arrivals: DataFrame, sale_arrivals: DataFrame) -> DataFrame:
         orders = order_arrivals.where(F.col("side") == "order").select(

@@ -19,8 +19,9 @@ from forecourt.plans.export import read_extract, replace_extract
 from forecourt.plans.upserts import daily_sales_table
 from forecourt.plans.warehouse import Warehouse
 from forecourt.settings import Settings
-from forecourt.sources.merged import MergedTable, id_range
-from forecourt.streaming.job import StreamJob
+from forecourt.sources.accumulating import AccumulatingTable
+from forecourt.sources.merged import MergedTable
+from forecourt.streaming.job import StreamJob, held
 
 
 class RunningTotals(StreamJob):
@@ -33,7 +34,7 @@ class RunningTotals(StreamJob):
         self.table = self._open_table(orders.sparkSession, f"{root}/totals")
 
     @abstractmethod
-    def _open_table(self, spark: SparkSession, root: str) -> MergedTable:
+    def _open_table(self, spark: SparkSession, root: str) -> MergedTable | AccumulatingTable:
         """The stored totals."""
 
     @abstractmethod
@@ -41,8 +42,9 @@ class RunningTotals(StreamJob):
         """What one batch of facts adds to the table."""
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
-        facts = build_facts(rows, self._parents.needed_by(rows), self._settings)
-        self.table.merge(self._summarise(facts), batch)
+        with held(rows):
+            facts = build_facts(rows, self._parents.needed_by(rows), self._settings)
+            self.table.merge(self._summarise(facts), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -81,8 +83,8 @@ class DailyFuelRevenue(RunningTotals):
 class CustomerSpend(RunningTotals):
     """Each customer's first and last order day, total spend and orders that count for loyalty."""
 
-    def _open_table(self, spark: SparkSession, root: str) -> MergedTable:
-        return MergedTable(
+    def _open_table(self, spark: SparkSession, root: str) -> AccumulatingTable:
+        return AccumulatingTable(
             spark,
             root,
             "customer_id bigint, first_order_date date, last_order_date date,"
@@ -94,7 +96,6 @@ class CustomerSpend(RunningTotals):
                 total("total_spend").alias("total_spend"),
                 F.sum("loyalty_orders").alias("loyalty_orders"),
             ],
-            partition=id_range("customer_id"),
         )
 
     def _summarise(self, facts: DataFrame) -> DataFrame:

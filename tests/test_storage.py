@@ -95,7 +95,10 @@ def test_a_log_takes_each_batch_whole_and_once(spark, tmp_path):
     log.append(numbers(2), 2)
     log.append(numbers(2, "'replayed'"), 2)
     assert rows(log.read()) == [(0, 0, "fine"), (0, 0, "fine"), (1, 1, "fine")]
-    assert (log.read(before=2).count(), log.read_batch(2).count(), log.next_batch()) == (1, 2, 3)
+    assert (log.read_batch(2).count(), log.next_batch()) == (2, 3)
+    assert rows(log.read_partitions([0, 1], before=2)) == [(0, 0, "fine")]
+    assert rows(log.read_partitions([1], before=3)) == [(1, 1, "fine")]
+    assert rows(log.read_partitions([7], before=3)) == []
 
 
 def customers(spark, *names):

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,9 +14,10 @@ from forecourt.queries import streams
 from forecourt.queries.equivalent_sql import equivalent_sql
 from forecourt.queries.inputs import Staged
 from forecourt.sources.files import FileSystem
-from forecourt.sources.tables import stream_staged
+from forecourt.sources.tables import small_table, stream_staged
 from forecourt.streaming.facts import FactLoad
 from forecourt.streaming.totals import CustomerSpend
+from tests.samples import staged_rows, write_rows, write_tables
 from tests.support import SETTINGS, assert_matches_sql, rows
 
 INSTALMENTS = 3
@@ -106,3 +108,42 @@ def test_orders_without_a_fact_are_quarantined_with_a_reason(spark, sample_dir,
         (19, "outside_calendar"),
         (20, "outside_calendar"),
     ]
+
+
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_small_batch_of_spend_writes_little_however_many_customers_there_are(spark, tmp_path):
+    ids, day = range(5000), date(2025, 6, 1)
+    parents = {CUSTOMERS: [(n, "Made", "Up", None) for n in ids], FUEL: [(1, "LPG", 1, 100, None)]}
+    data_dir, out_dir = write_tables(tmp_path / "in", parents), tmp_path / "out"
+    stream, stored = stream_staged(spark, data_dir, ORDERS), Staged(spark, data_dir).store_parents()
+    job = CustomerSpend(stream, stored, SETTINGS, str(out_dir))
+    for batch, buyers in enumerate([ids, *[ids[::1000]] * 4]):
+        orders = [(n, "completed", day, n, None, None, 1) for n in buyers]
+        job.add_batch(small_table(spark, orders, ORDERS.schema()), batch)
+    assert rows_on_disk(out_dir) <= len(ids) + 4 * 2 * 5
+    assert rows(job.read().groupBy("total_spend").count()) == [(1, 4995), (5, 5)]
+
+
+def test_a_day_of_orders_reads_only_the_nearby_weeks_of_sales(spark, tmp_path):
+    first = date(2025, 1, 1)
+
+    def send(entity, name: str, records: list[tuple]) -> None:
+        table = f"stg_{entity.name}"
+        write_rows(tmp_path / f"{table}.parquet" / name, table, staged_rows(entity, records))
+
+    def pairs() -> list[tuple]:
+        job = streams.stream_order_fuel_match(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+        return rows(job, "order_id", "fuel_id")
+
+    send(FUEL, "0.parquet", [(n, "LPG", 1, 100, first + timedelta(days=n)) for n in range(140)])
+    send(ORDERS, "0.parquet", [])
+    assert pairs() == []
+    # Made-up damage to all logged weeks but three fails any scan that opens them.
+    for file in (tmp_path / "out").rglob("week=*/*.parquet"):
+        if all(abs(n - 70) > 7 for n in pq.ParquetFile(file).read()["fuel_id"].to_pylist()):
+            file.write_bytes(b"damaged")
+    send(ORDERS, "1.parquet", [(9, "paid", first + timedelta(days=70), 1, None, None, 65)])
+    assert pairs() == [(9, 65)]
