@@ -9,43 +9,94 @@ from forecourt.functions.text import fold_name, full_name
 from forecourt.operators.history import archived_sales
 from forecourt.operators.joins import lookup
 from forecourt.settings import Settings
+from forecourt.sources.scratch import materialize
 
+# Merging strangers' spend is worse than splitting one person's.
+MIN_CONFIDENCE = 0.9
 
-def match_customers(customers: DataFrame) -> DataFrame:
-    """Give the archived customers a ``person_id`` that holds across periods.
 
-    A name is all that deliveries share, so records match if their names agree apart from case,
-    accents, spacing and punctuation. A name that two customers of one period bear belongs to
-    several people who cannot be told apart; none of its records are matched, because merging
-    strangers' spend is worse than splitting one person's.
+def _recurrence(bearers: DataFrame) -> tuple[int, int, float]:
+    """The records, the periods, and the chance that a customer of one period is in another.
 
-    ``match_status`` is ``matched``, ``single_period`` or ``ambiguous``. ``person_id`` is the
-    period and id of the person's earliest record.
+    Namesakes within a period are strangers, and so show how often names agree by chance. What
+    agreement across periods exceeds that comes from people who return.
     """
-    folded = F.concat_ws("|", fold_name("first_name"), fold_name("last_name"))
-    records = customers.select(
-        PERIOD, "customer_id", full_name().alias("full_name"), folded.alias("name")
+    count = F.col("bearers").cast("double")
+    per_period = bearers.groupBy(PERIOD).agg(F.sum("bearers"), F.sum(count * count)).collect()
+    sizes, squares = [row[1] for row in per_period], sum(row[2] for row in per_period)
+    records, periods = sum(sizes), len(sizes)
+    if periods < 2:
+        return records, periods, 0.0
+    per_name = bearers.groupBy("name").agg(F.pow(F.sum(count), 2).alias("pairs"))
+    agreeing = per_name.agg(F.sum("pairs")).first()[0] - squares
+    within = sum(size**2 for size in sizes)
+    by_chance = (squares - records) / max(within - records, 1) * (records**2 - within)
+    # Two more records that do not return keep a tiny archive from being certain.
+    returning = (agreeing - by_chance) / (periods - 1)
+    return records, periods, min(max(returning, 0.0), records) / (records + 2)
+
+
+def _names(records: DataFrame) -> DataFrame:
+    """Per ``name``: the periods in which one customer bears it, and if those are one person."""
+    bearers = materialize(
+        records.where(F.isnotnull("name"))
+        .groupBy("name", "first", "last", PERIOD)
+        .agg(F.count("*").alias("bearers"), F.min("customer_id").alias("customer_id")),
+        "bearers",
     )
-    names = (
-        records.groupBy("name", PERIOD)
-        .agg(F.count("*").alias("bearers"), F.min("customer_id").alias("customer_id"))
-        .groupBy("name")
-        .agg(
-            F.max("bearers").alias("bearers"),
-            F.count("*").alias("periods"),
-            F.min_by(_record_id(), PERIOD).alias("earliest"),
-        )
+    total_records, periods, recurrence = _recurrence(bearers)
+    alone_in = F.when(F.col("bearers") == 1, F.col(PERIOD))
+    names = bearers.groupBy("name", "first", "last").agg(
+        F.sum("bearers").alias("records"),
+        F.sum(F.col("bearers") - 1).alias("namesakes"),
+        F.collect_list(alone_in).alias("alone_in"),
+        F.min_by(_record_id(), alone_in).alias("earliest"),
     )
-    ambiguous = (F.col("bearers") > 1) | F.col("name").rlike(r"\A\||\|\z")
-    return lookup(records, {"name": names}).select(
+    parts = ("first", "last")
+    uses = {p: bearers.groupBy(p).agg(F.sum("bearers").alias(f"{p}_uses")) for p in parts}
+    # How many strangers of this name to expect in a period: by how common each of its parts is in
+    # other names, or by the namesakes that were seen if that is more.
+    first, last = (F.col(f"{part}_uses") - F.col("records") + 0.5 for part in parts)
+    strangers = F.greatest(first * last / max(total_records, 1), "namesakes") / max(periods, 1)
+    confidence = recurrence / (recurrence + (1 - recurrence) * strangers)
+    rated = lookup(names, uses).withColumn("confidence", confidence)
+    return rated.select("name", "alone_in", "earliest", "confidence")
+
+
+def match_customers(customers: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Give the archived customers a ``person_id`` that holds across periods.
+
+    A name is all that deliveries share, so records are compared by their names without case,
+    accents, spacing and punctuation. ``confidence`` is the chance that two records of a name are
+    one person and not strangers, given how common the name is and how often customers return.
+
+    ``match_status`` is ``matched`` from ``min_confidence`` on and ``uncertain`` below it. It is
+    ``single_period`` if there is no other record to compare with, and ``ambiguous`` if a part of
+    the name is empty or another customer of that period bears it; other periods are not affected.
+    ``person_id`` is the period and id of the earliest matched record, or else of the record itself.
+    """
+    first, last = F.col("first"), F.col("last")
+    records = customers.select(
+        PERIOD,
+        "customer_id",
+        full_name().alias("full_name"),
+        fold_name("first_name").alias("first"),
+        fold_name("last_name").alias("last"),
+    ).withColumn("name", F.when((first != "") & (last != ""), F.concat_ws(" ", first, last)))
+    ambiguous = ~F.array_contains("alone_in", F.col(PERIOD)).eqNullSafe(True)
+    confidence = F.when(~ambiguous & (F.size("alone_in") > 1), F.col("confidence"))
+    is_matched = confidence >= min_confidence
+    return lookup(records, {"name": materialize(_names(records), "names")}).select(
         PERIOD,
         "customer_id",
         "full_name",
-        F.when(ambiguous, _record_id()).otherwise(F.col("earliest")).alias("person_id"),
+        F.when(is_matched, F.col("earliest")).otherwise(_record_id()).alias("person_id"),
         F.when(ambiguous, "ambiguous")
-        .when(F.col("periods") > 1, "matched")
+        .when(is_matched, "matched")
+        .when(F.isnotnull(confidence), "uncertain")
         .otherwise("single_period")
         .alias("match_status"),
+        confidence.alias("confidence"),
     )
 
 

@@ -24,7 +24,7 @@ def _read_back(archive: Archive, entity: Entity, period: str) -> DataFrame:
         .agg(
             F.lit(entity.name).alias("entity"),
             F.lit(period).alias(PERIOD),
-            F.lit(table.load_date).cast("date").alias("load_date"),
+            F.coalesce(F.max("load_date"), F.lit(table.load_date).cast("date")).alias("load_date"),
             F.lit(archive.header_line(table)).alias("header_line"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(empty_fields), F.lit(0)).alias("empty_fields"),
@@ -120,6 +120,6 @@ def match_customers_across_periods(
     settings: Settings = DEFAULT_SETTINGS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Archive every period, recognise customers by name across them, and follow their spend."""
+    """Archive every period, link customers by name with a confidence, and follow their spend."""
     archived = _archive_all_periods(spark, data_dir, settings, out_dir)
     return identity.spend_across_periods(archived, settings)

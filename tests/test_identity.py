@@ -1,6 +1,13 @@
 """Recognising customers across deliveries. All names are made up for the test."""
 
+import random
+from collections import Counter
+
+import pytest
+
+from forecourt.operators.identity import MIN_CONFIDENCE, match_customers
 from forecourt.queries.archive import match_customers_across_periods
+from forecourt.sources.tables import small_table
 from tests.samples import write_tables
 from tests.support import rows, sql_result
 
@@ -9,22 +16,24 @@ def test_spend_follows_a_person_but_never_merges_namesakes(spark, tmp_path):
     customers = {
         "2025_04": ["1,Zoë,O'Hara", "2,Ada,Lis", "3,Ben,Kowal", "4,?,?"],
         "2025_05": ["1,Ada,Lis", "2,Ada,Lis", "7, ZOE,OHara ", "4,?,?"],
-        "2025_06": ["2,zoe,o-hara", "3,Be,Nkowal"],
+        "2025_06": ["2,zoe,o-hara", "3,Be,Nkowal", "5,Ada,Lis"],
     }
-    files = {}
+    regulars = [f"{n},Regular{n},Guest{n}" for n in range(100, 160)]
+    files, header = {}, "customer_id,first_name,last_name"
     for period, lines in customers.items():
         orders = [f"completed,{line.partition(',')[0]},1" for line in lines[:3]] + ["canceled,2,1"]
-        files[f"{period}/customers.csv"] = "\n".join(["customer_id,first_name,last_name", *lines])
+        files[f"{period}/customers.csv"] = "\n".join([header, *lines, *regulars])
         files[f"{period}/orders.csv"] = "\n".join(["order_status,customer_id,fuel_id", *orders])
         files[f"{period}/fuel.csv"] = f"fuel_id,fuel_type,amount,fuel_price\n1,LPG,{period[-1]},100"
 
     found = match_customers_across_periods(spark, write_tables(tmp_path, {}, files))
     columns = ["person_id", "period", "customer_id", "match_status", "cumulative_spend"]
-    assert rows(found, *columns) == [
+    assert rows(found.where("customer_id < 100"), *columns) == [
         ("2025_04/1", "2025_04", 1, "matched", 4),
         ("2025_04/1", "2025_05", 7, "matched", 9),
         ("2025_04/1", "2025_06", 2, "matched", 15),
-        ("2025_04/2", "2025_04", 2, "ambiguous", 4),
+        ("2025_04/2", "2025_04", 2, "matched", 4),
+        ("2025_04/2", "2025_06", 5, "matched", 10),
         ("2025_04/3", "2025_04", 3, "single_period", 4),
         ("2025_04/4", "2025_04", 4, "ambiguous", 0),
         ("2025_05/1", "2025_05", 1, "ambiguous", 5),
@@ -41,3 +50,37 @@ def test_every_archived_customer_and_all_spend_is_accounted_for(spark, awkward_d
     assert sorted(row[:2] for row in found) == sql_result(awkward_dir, "archived_parents", archived)
     followed = sum(row.period_spend for row in found)
     assert sql_result(awkward_dir, "delivered_costs", spend) == [(followed,)]
+
+
+def link_generated_people(spark, population: int, confidence: float) -> tuple[int, int, int]:
+    """Pairs of records that were linked, that are one person, and both. Common names abound."""
+    chance, ranks = random.Random(population), range(1, 3000)
+    firsts = chance.choices(ranks[:300], [1 / n for n in ranks[:300]], k=population)
+    lasts = chance.choices(ranks, [1 / n for n in ranks], k=population)
+    spellings = [str, str.upper, " {} ".format, lambda name: name.replace("o", "ó-")]
+    records, people = [], {}
+    for period in ("2025_03", "2025_04", "2025_05", "2025_06"):
+        for number, person in enumerate(chance.sample(range(population), 1000)):
+            names = map(chance.choice(spellings), (f"Jo{firsts[person]}", f"Nowak{lasts[person]}"))
+            records.append((period, number, *names))
+            people[period, number] = person
+    schema = "period string, customer_id bigint, first_name string, last_name string"
+    found = match_customers(small_table(spark, records, schema), confidence).collect()
+    assert all(confidence <= row.confidence <= 1 for row in found if row.match_status == "matched")
+    linked, true = [row.person_id for row in found], [people[row[:2]] for row in found]
+    groupings = (linked, true, zip(linked, true, strict=True))
+    return tuple(sum(n * (n - 1) // 2 for n in Counter(keys).values()) for keys in groupings)
+
+
+@pytest.mark.parametrize(
+    ("confidence", "precision", "recall"), [(MIN_CONFIDENCE, 0.97, 0.65), (0.5, 0.95, 0.75)]
+)
+def test_precision_and_recall_where_most_customers_return(spark, confidence, precision, recall):
+    linked, true, right = link_generated_people(spark, 1500, confidence)
+    assert right / linked > precision
+    assert right / true > recall
+
+
+def test_namesakes_are_not_linked_where_hardly_anybody_returns(spark):
+    linked, _, right = link_generated_people(spark, 1_000_000, MIN_CONFIDENCE)
+    assert linked - right < 10
