@@ -8,11 +8,13 @@ them all.
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 _ROWS_AT_ONCE = 2048
 _LLOYD_ROUNDS = 15
+_DEVIATIONS_AHEAD = 2.0
 
 
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
@@ -25,20 +27,38 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([(block @ centroids.T - handicap).argmax(axis=1) for block in blocks])
 
 
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
+class Codebook(NamedTuple):
+    """Centroids, and how far the points of each lie from it along any one direction."""
+
+    centroids: np.ndarray
+    deviations: np.ndarray
+
+    def distances(self, half: np.ndarray) -> np.ndarray:
+        """Per centroid, the negated inner product that its best points can be expected to have.
+
+        Long vectors are quantised coarsely, and often have a large product although their centroid
+        has not. Allowing for the deviation brings them forward.
+        """
+        return -(self.centroids @ half + _DEVIATIONS_AHEAD * np.linalg.norm(half) * self.deviations)
+
+
+def _k_means(points: np.ndarray, count: int) -> Codebook:
     centroids = points[np.random.default_rng(0).permutation(len(points))[:count]]
     for _ in range(_LLOYD_ROUNDS):
         nearest = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
         np.add.at(sums, nearest, points)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centroids
+    # The origin counts as one more point, so that a centroid with a single point has a deviation.
+    errors = np.bincount(nearest, ((points - centroids[nearest]) ** 2).sum(axis=1), len(centroids))
+    errors += (centroids**2).sum(axis=1)
+    return Codebook(centroids, np.sqrt(errors / (sizes + 1) / max(points.shape[1], 1)))
 
 
 @dataclass(frozen=True)
 class Codebooks:
-    first: np.ndarray
-    second: np.ndarray
+    first: Codebook
+    second: Codebook
 
     @classmethod
     def train(cls, sample: np.ndarray, centroids: int) -> "Codebooks":
@@ -46,24 +66,25 @@ class Codebooks:
 
     @property
     def dimension(self) -> int:
-        return self.first.shape[1] + self.second.shape[1]
+        return self.first.centroids.shape[1] + self.second.centroids.shape[1]
 
     @property
     def cell_count(self) -> int:
-        return len(self.first) * len(self.second)
+        return len(self.first.centroids) * len(self.second.centroids)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         first, second = _halves(vectors)
-        return _nearest(first, self.first) * len(self.second) + _nearest(second, self.second)
+        row, column = _nearest(first, self.first.centroids), _nearest(second, self.second.centroids)
+        return row * len(self.second.centroids) + column
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by the summed distance of their centroids from the query's halves.
 
-        The distance is the negated inner product. With both codebooks sorted by it, a pair can
-        come next only after its predecessor, so the heap holds just the front of the search.
+        With both codebooks sorted by distance, a pair can come next only after its predecessor,
+        so the heap holds just the front of the search.
         """
         first, second = _halves(query)
-        distances = [-(self.first @ first), -(self.second @ second)]
+        distances = [self.first.distances(first), self.second.distances(second)]
         rows, columns = (np.argsort(side, kind="stable").tolist() for side in distances)
         down, across = (np.sort(side).tolist() for side in distances)
         front = [(down[0] + across[0], 0, 0)]

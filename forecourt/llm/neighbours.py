@@ -147,7 +147,7 @@ def build_index(
     rows = stored(rows.where(F.col("copy") <= neighbours + 1).drop("copy"), "vectors")
     with_cell = rows.withColumn("cell", F.lit(None).cast("bigint"))
     if not dimension:
-        nothing = Codebooks(np.zeros((1, 0)), np.zeros((1, 0)))
+        nothing = Codebooks.train(np.zeros((1, 0)), 1)
         return VectorIndex(with_cell, nothing, np.zeros(1, np.int64), neighbours, 1, 1.0)
 
     # Each task hands over only its share of the sample, not a whole sample of its own.
