@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from forecourt.entities import FUEL
 from forecourt.errors import DuplicateKeyError
-from forecourt.queries import audit, cleaning, dashboard, star, views
+from forecourt.queries import audit, cleaning, customers, dashboard, sales, star, views
+from tests.samples import write_tables
 from tests.support import SETTINGS, rows
 
 
@@ -137,3 +139,76 @@ def test_strict_key_check_fails_only_on_repeated_parents(spark, sample_dir, awkw
     assert rows(audit.duplicate_key_check(spark, sample_dir, strict)) == []
     with pytest.raises(DuplicateKeyError):
         audit.duplicate_key_check(spark, awkward_dir, strict)
+
+
+def test_cohorts_count_a_customer_once_per_month(spark, sample_dir):
+    assert rows(customers.cohort_retention(spark, sample_dir)) == [
+        ("2025-01", 0, 2, 2, 130, 100),
+        ("2025-01", 4, 2, 1, 36, 50),
+        ("2025-01", 5, 2, 1, 390, 50),
+        ("2025-06", 0, 3, 3, 663, 100),
+    ]
+
+
+def test_equal_habits_get_equal_scores(spark, sample_dir):
+    assert rows(customers.customer_rfm(spark, sample_dir)) == [
+        (1, 53, 4, 455, 2, 5, 5),
+        (2, 45, 3, 375, 3, 3, 4),
+        (3, 38, 3, 187, 4, 3, 3),
+        (4, 30, 2, 101, 5, 1, 1),
+        (6, 60, 2, 101, 1, 1, 1),
+    ]
+
+
+def test_tiers_come_from_the_months_before_and_cost_a_share_of_the_next(spark, sample_dir):
+    history = customers.loyalty_tier_history(spark, sample_dir)
+    columns = ["tier_date", "customer_id", "order_count", "rnk", "discount_cost"]
+    assert [(day.month, *rest) for day, *rest in rows(history, *columns)] == [
+        *[(month, customer, 1, 1, 0) for month in (2, 3, 4) for customer in (1, 6)],
+        *[(5, 1, 1, 1, 0), (5, 6, 1, 1, Decimal("5.40")), (6, 1, 1, 2, 39), (6, 6, 2, 1, 0)],
+        *[(7, 1, 4, 1, 0), (7, 2, 3, 2, 0), (7, 3, 3, 2, 0), (7, 4, 2, 3, 0), (7, 6, 2, 3, 0)],
+    ]
+
+
+def test_the_cube_has_subtotals_by_quarter_and_category(spark, sample_dir):
+    cube = sales.sales_cube(spark, sample_dir).where("fuel_type IS NULL").drop("fuel_type")
+    assert rows(cube.where("quarter IS NULL OR category IS NULL")) == [
+        (None, None, 14, 1019, 50, 150, 1219),
+        (None, "Car Maintenance", 1, 140, 40, 50, 230),
+        (None, "Convenience Items", 3, 320, 10, 0, 330),
+        (None, "No Product", 10, 559, 0, 100, 659),
+        ("2025-Q1", None, 2, 130, 0, 0, 130),
+        ("2025-Q2", None, 12, 889, 50, 150, 1089),
+    ]
+
+
+def test_a_month_is_compared_only_with_the_one_right_before(spark, sample_dir):
+    assert rows(sales.monthly_fuel_revenue(spark, sample_dir)) == [
+        ("2025-01", "PB95", 20, 130, Decimal("6.50"), None, None),
+        ("2025-05", "PB98", 5, 36, Decimal("7.20"), None, None),
+        ("2025-06", "LPG", 90, 270, 3, None, None),
+        ("2025-06", "PB95", 30, 195, Decimal("6.50"), None, None),
+        ("2025-06", "PB98", 15, 108, Decimal("7.20"), 72, None),
+        ("2025-06", "diesel", 40, 280, 7, None, None),
+    ]
+
+
+def test_late_orders_by_month_of_arrival(spark, sample_dir):
+    # The orders arrive in turn on the five days from 29 May; order 19 is 1,038 days late.
+    assert rows(audit.late_order_report(spark, sample_dir)) == [
+        ("2025-05", 15, 0, 12, 0, 3, 3, 1034),
+        ("2025-06", 9, 1, 6, 0, 2, 2, 1038),
+    ]
+
+
+def test_an_outlier_is_more_than_a_fifth_from_its_months_median(spark, tmp_path):
+    june = [(n, "LPG", 1, p, date(2025, 6, 1)) for n, p in enumerate([79, 80, 99, 101, 120, 121])]
+    others = [(6, "LPG", 1, 500, date(2025, 5, 1)), (7, "LPG", 1, 500, None)]
+    found = audit.fuel_price_outliers(spark, write_tables(tmp_path, {FUEL: june + others}))
+    assert rows(found, "fuel_price", "median_price") == [(79, 100), (121, 100)]
+
+
+def test_a_rental_of_one_day_occupies_a_quarter_of_the_fleet(spark, sample_dir):
+    days = sales.trailer_occupancy(spark, sample_dir)
+    assert days.count() == 1462
+    assert rows(days.where("occupancy_percentage > 0")) == [(date(2025, 6, 5), 1, 0, 4, 25)]
