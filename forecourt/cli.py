@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import ForecourtError
+from forecourt.periods import is_period
 from forecourt.plans.backfill import backfill
 from forecourt.plans.catalog import ViewCatalog
 from forecourt.plans.refresh import RunReport, refresh
+from forecourt.plans.restore import restore
 from forecourt.plans.warehouse import Warehouse
 from forecourt.session import session_builder
 from forecourt.settings import Settings
@@ -27,6 +29,7 @@ SUCCEEDED, FAILED, PARTIAL = 0, 1, 3
 _ARGUMENT_HELP = {
     "warehouse": "root folder of the warehouse",
     "deliveries": "folder that holds the YYYY_MM folders",
+    "period": "month as YYYY_MM",
     "scripts": "folder of .sql files",
     "query": "module and function in forecourt.queries, such as sales.sales_cube",
     "data_dir": "folder of input tables",
@@ -34,6 +37,10 @@ _ARGUMENT_HELP = {
 }
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.schema)
+
+
 def _conclude(report: RunReport) -> int:
     logger.info("run %s; see %s", report.status, report.path)
     return SUCCEEDED if report.status == "succeeded" else PARTIAL
@@ -41,27 +48,34 @@ def _conclude(report: RunReport) -> int:
 
 def _refresh(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Replace the warehouse with last month's delivery."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     return _conclude(refresh(warehouse, Deliveries(spark, options.deliveries), settings))
 
 
 def _export(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Write the published views' CSV extracts anew, without rebuilding anything."""
-    return _conclude(refresh(Warehouse(spark, options.warehouse), None, settings, export_only=True))
+    return _conclude(refresh(_warehouse(spark, options), None, settings, export_only=True))
 
 
 def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Rebuild the archive from every delivered period."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     run = backfill(warehouse, Deliveries(spark, options.deliveries), settings)
     logger.info("archive rebuilt; the quarantines are under %s", run.root)
     return SUCCEEDED
 
 
+def _restore(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
+    """Replace the warehouse with a period from its archive."""
+    if not is_period(options.period):
+        raise ForecourtError(f"not a period: {options.period}")
+    return _conclude(restore(_warehouse(spark, options), options.period, settings))
+
+
 def _watch(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Refresh for each delivery that has arrived since the last time."""
-    warehouse = Warehouse(spark, options.warehouse)
-    watcher = DeliveryWatcher(warehouse, Deliveries(spark, options.deliveries), settings)
+    warehouse, deliveries = _warehouse(spark, options), Deliveries(spark, options.deliveries)
+    watcher = DeliveryWatcher(warehouse, deliveries, settings, options.free_storage)
     if options.retry_failed:
         watcher.process(watcher.failed_periods())
     watcher.start(options.every).awaitTermination()
@@ -70,13 +84,20 @@ def _watch(spark: SparkSession, settings: Settings, options: argparse.Namespace)
 
 def _publish(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> int:
     """Publish a folder of SQL files as views."""
-    catalog = ViewCatalog(Warehouse(spark, options.warehouse), settings)
+    catalog = ViewCatalog(_warehouse(spark, options), settings)
     outcomes = catalog.publish_folder(options.scripts)
     for outcome in outcomes:
         logger.info("%s: %s %s", outcome.view_name, outcome.status, outcome.error or "")
     return PARTIAL if any(outcome.error for outcome in outcomes) else SUCCEEDED
 
 
+def _superseded(spark: SparkSession, _: Settings, options: argparse.Namespace) -> int:
+    """Print the folders of earlier runs, one per line, for a retention rule."""
+    for path in _warehouse(spark, options).superseded():
+        print(path)
+    return SUCCEEDED
+
+
 def _check(spark: SparkSession, _: Settings, options: argparse.Namespace) -> int:
     """List the delivered files that are missing, empty, stray or have a changed header."""
     files = Deliveries(spark, options.deliveries).check()
@@ -110,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--text-plates", action="store_true", help="keep plates with letters")
     shared.add_argument("--strict-keys", action="store_true", help="fail if a parent id repeats")
     shared.add_argument("--multiline", action="store_true", help="accept quoted line breaks")
+    shared.add_argument("--schema", help="keep tables and views under this name in the SQL catalog")
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -124,11 +146,14 @@ def _parser() -> argparse.ArgumentParser:
     add_command("refresh", _refresh, "warehouse", "deliveries")
     add_command("export", _export, "warehouse")
     add_command("backfill", _backfill, "warehouse", "deliveries")
+    add_command("restore", _restore, "warehouse", "period")
     add_command("publish", _publish, "warehouse", "scripts")
+    add_command("superseded", _superseded, "warehouse")
     add_command("query", _query, "query", "data_dir", "output")
     watch = add_command("watch", _watch, "warehouse", "deliveries")
     watch.add_argument("--every", help='keep watching, e.g. "60 minutes"')
     watch.add_argument("--retry-failed", action="store_true", help="take failed periods again")
+    watch.add_argument("--free-storage", action="store_true", help="remove its replaced tables")
     return parser
 
 

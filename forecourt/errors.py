@@ -13,6 +13,10 @@ class DuplicateKeyError(ForecourtError):
     """A table repeats an id that must be unique."""
 
 
+class DamagedArchiveError(ForecourtError):
+    """An archived period holds rows that production would not have admitted."""
+
+
 class ConcurrentWriteError(ForecourtError):
     """Another writer committed to the same folder first."""
 

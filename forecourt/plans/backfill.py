@@ -8,7 +8,6 @@ from forecourt.plans import steps
 from forecourt.plans.warehouse import Warehouse
 from forecourt.settings import Settings
 from forecourt.sources.deliveries import Deliveries
-from forecourt.sources.files import unique_name
 
 
 def backfill(
@@ -33,10 +32,13 @@ def backfill(
     """
     if load_dates is None:
         load_dates = dict.fromkeys(deliveries.periods(), settings.as_of)
-    run = Warehouse(warehouse.spark, f"{warehouse.root}/backfills/{unique_name()}")
+    run = Warehouse(warehouse.spark, warehouse.backfills.new_path("run"))
     steps.load_periods(run, deliveries, list(load_dates), settings, entities)
     with steps.Rebuild(run, settings) as rebuild:
         rebuild.clean()
         rebuild.promote()
     warehouse.archive.save(run.production.tables(), load_dates)
+    earlier = warehouse.backfills.current()
+    sources = {period: {"path": run.root} for period in load_dates}
+    warehouse.backfills.commit(earlier, earlier.entries | sources)
     return run

@@ -4,18 +4,25 @@ Definitions are stored with the warehouse, so any later application finds them,
 runs against the star schema that is current then.
 """
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.errors import NotBuiltError, describe
 from forecourt.operators.views import STANDARD_VIEWS
 from forecourt.plans.warehouse import Warehouse
 from forecourt.session import isolated_session, run_concurrently
 from forecourt.settings import Settings
-from forecourt.sources.files import FileInfo
+from forecourt.sources.files import FileInfo, FileSystem, literal_path
+from forecourt.sources.layers import StoredTable
+
+logger = logging.getLogger(__name__)
 
 _VIEW_NAME = re.compile(r"[A-Za-z0-9_]+")
 
@@ -30,19 +37,44 @@ class Publication:
     error: str | None = None
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _point_at(session: SparkSession, name: str, table: StoredTable, columns: StructType) -> None:
+    """Make a stored table a lasting view. Unlike a table's, its replacement touches no files."""
+    if table.rows:
+        path = literal_path(unquote(FileSystem(session).uri(table.path)))
+        query = f"SELECT {', '.join(columns.names)} FROM parquet.{_quoted(path)}"
+    else:
+        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+        query = f"SELECT {', '.join(nulls)} WHERE false"
+    session.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def _read_through(view: DataFrame) -> int:
+    """Count a view's rows while computing all its columns, which a plain count would skip."""
+    seen = Observation()
+    view.observe(seen, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    return seen.get["rows"]
+
+
 class ViewCatalog:
     """Views are resolved in a session of their own that holds just the six star tables.
 
-    A definition therefore cannot depend on another view or hide a table from one, and the order
-    of publishing never matters.
+    A definition therefore cannot hide a table from another, and the order of publishing never
+    matters. If the warehouse has a schema, a definition may also name a table with that prefix.
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings):
         self._warehouse = warehouse
         self._settings = settings
         self._session = isolated_session(warehouse.spark)
-        self._session.conf.set("spark.sql.runSQLOnFiles", "false")
+        # The tables of a schema are views on files, which must then be allowed.
+        self._session.conf.set("spark.sql.runSQLOnFiles", bool(warehouse.schema))
         self._star = warehouse.read_star(self._session)
+        folder = warehouse.star.folder
+        self._star_folder = unquote(urlsplit(folder.files.uri(folder.root)).path) + "/"
         for name, table in self._star.sql_tables().items():
             table.createTempView(name)
 
@@ -58,17 +90,61 @@ class ViewCatalog:
             raise NotBuiltError(f"no view named {name} has been published")
         return STANDARD_VIEWS[name](self._star, self._settings)
 
-    def register(self) -> None:
-        """Make the star tables and all views readable by name in the warehouse's own session."""
+    def register(self) -> dict[str, str]:
+        """Make the star tables and all views readable by name in the warehouse's own session.
+
+        Returns the error of each view that no longer resolves; the others are not held up.
+        """
         spark, star = self._warehouse.spark, self._warehouse.read_star()
         for name, table in star.sql_tables().items():
             table.createOrReplaceTempView(name)
-        views = {
-            name: spark.sql(d["sql"]) if d["sql"] else STANDARD_VIEWS[name](star, self._settings)
-            for name, d in self._warehouse.views.current().entries.items()
-        }
-        for name, view in views.items():
-            view.createOrReplaceTempView(f"`{name}`")
+
+        def register_view(name: str, sql: str | None) -> None:
+            view = spark.sql(sql) if sql else STANDARD_VIEWS[name](star, self._settings)
+            view.createOrReplaceTempView(self._public_name(name))
+
+        return self._for_each_view(register_view)
+
+    def _public_name(self, name: str) -> str:
+        """A view that is named like a star table goes by ``<name>_view``, so as not to hide it."""
+        return _quoted(f"{name}_view" if name.lower() in self._star.tables() else name)
+
+    def _for_each_view(self, action: Callable[[str, str | None], None]) -> dict[str, str]:
+        errors = {}
+        for name, definition in self._warehouse.views.current().entries.items():
+            try:
+                action(name, definition["sql"])
+            except Exception as error:
+                errors[name] = describe(error)
+                logger.warning("view %s: %s", name, errors[name])
+        return errors
+
+    def _open_schema(self) -> SparkSession:
+        """A session in the warehouse's schema, whose star tables now point at the current ones."""
+        session, schema = isolated_session(self._warehouse.spark), _quoted(self._warehouse.schema)
+        session.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        session.sql(f"USE {schema}")
+        # Spark otherwise refuses to store a view with a column such as count(*) that has no name.
+        session.conf.set("spark.sql.legacy.allowAutoGeneratedAliasForView", "true")
+        for name, table in self._warehouse.star.stored().items():
+            _point_at(session, name, table, self._star.sql_tables()[name].schema)
+        return session
+
+    def _update_schema(self) -> None:
+        """Keep every view in the SQL catalog. The standard ones are served from stored results."""
+        results, definitions = self._warehouse.results, self._warehouse.views.current().entries
+        standard = [name for name, definition in definitions.items() if not definition["sql"]]
+        stored = run_concurrently(self._session, lambda n: results.write(n, self.view(n)), standard)
+        results.publish(stored)
+        session = self._open_schema()
+
+        def create(name: str, sql: str | None) -> None:
+            if sql:
+                session.sql(f"CREATE OR REPLACE VIEW {self._public_name(name)} AS {sql}")
+            else:
+                _point_at(session, name, stored[name], StructType.fromDDL(stored[name].schema))
+
+        self._for_each_view(create)
 
     def publish_standard_views(self) -> None:
         """Publish the six standard views, except where a SQL file has taken over the name."""
@@ -79,6 +155,8 @@ class ViewCatalog:
         files = self._warehouse.views.files
         if not files.exists(folder):
             raise FileNotFoundError(f"no folder of view definitions at {folder}")
+        if self._warehouse.schema:
+            self._open_schema()
         scripts = [f for f in files.children(folder) if f.name.endswith(".sql") and not f.is_folder]
         tried = run_concurrently(self._session, self._try_script, scripts).values()
         self._define({outcome.view_name: sql for outcome, sql in tried if sql})
@@ -93,10 +171,16 @@ class ViewCatalog:
             if not _VIEW_NAME.fullmatch(name):
                 raise ValueError("a view's name takes only ASCII letters, digits and underscores")
             sql = text.removesuffix(";")
-            return Publication(name, "published", self._query(sql).count()), sql
+            view = self._query(sql)
+            if self._warehouse.schema and not all(map(self._is_in_star, view.inputFiles())):
+                raise ValueError("a view may read only the tables of the star schema")
+            return Publication(name, "published", _read_through(view)), sql
         except Exception as error:
             return Publication(name, "failed", error=describe(error)), None
 
+    def _is_in_star(self, file: str) -> bool:
+        return unquote(urlsplit(file).path).startswith(self._star_folder)
+
     def _query(self, sql: str) -> DataFrame:
         # Spark runs a command such as DROP TABLE on sight. DESCRIBE QUERY accepts only a query.
         self._session.sql(f"DESCRIBE QUERY {sql}")
@@ -107,3 +191,5 @@ class ViewCatalog:
         current = self._warehouse.views.current()
         added = {name: {"sql": sql} for name, sql in sql_by_name.items()}
         self._warehouse.views.commit(current, current.entries | added)
+        if self._warehouse.schema:
+            self._update_schema()

@@ -1,4 +1,7 @@
-"""CSV extracts of the published views, for dashboards that cannot query the warehouse."""
+"""CSV extracts of the published views, for dashboards that cannot query the warehouse.
+
+A view's latest extract is always the folder ``extracts/current/<view>.csv``.
+"""
 
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
@@ -68,6 +71,7 @@ class Export:
 def _write_extract(warehouse: Warehouse, name: str, view: DataFrame) -> Extract:
     path, written = warehouse.extracts.new_path(name), Observation()
     write_csv(view.observe(written, F.count("*").alias("rows")), path)
+    path = warehouse.extracts.install(path, f"{name}.csv")
     schema, finished = schema_text(view.schema), datetime.now(UTC).isoformat()
     return Extract(name, path, written.get["rows"], view.columns, schema, finished)
 

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from forecourt.errors import RefreshFailedError, describe
@@ -70,6 +71,26 @@ def _rebuild(
     report.run("archive", lambda: warehouse.archive.save(production(), load_dates), required=False)
 
 
+def run_and_export(
+    kind: str, warehouse: Warehouse, settings: Settings, rebuild: Callable[[RunReport], None] | None
+) -> RunReport:
+    """Rebuild the tables, if there is a way given, write the extracts, and leave a report."""
+    period = settings.period if rebuild else warehouse.current_period()
+    report = RunReport(settings.as_of.isoformat(), period, datetime.now(UTC).isoformat())
+    try:
+        if rebuild:
+            rebuild(report)
+        export = report.run("export", lambda: export_views(warehouse, settings))
+        if export.details.errors:
+            export.outcome = "partial"
+            export.error = f"could not export {', '.join(sorted(export.details.errors))}"
+        flawless = all(step.outcome == "succeeded" for step in report.steps)
+        report.status = "succeeded" if flawless else "partial"
+    finally:
+        report.path = warehouse.write_report(kind, asdict(report))
+    return report
+
+
 def refresh(
     warehouse: Warehouse,
     deliveries: Deliveries | None,
@@ -84,17 +105,7 @@ def refresh(
     Raises:
         RefreshFailedError: A step other than the archive failed. Later steps did not run.
     """
-    period = warehouse.current_period() if export_only else settings.period
-    report = RunReport(settings.as_of.isoformat(), period, datetime.now(UTC).isoformat())
-    try:
-        if not export_only:
-            _rebuild(report, warehouse, deliveries, settings)
-        export = report.run("export", lambda: export_views(warehouse, settings))
-        if export.details.errors:
-            export.outcome = "partial"
-            export.error = f"could not export {', '.join(sorted(export.details.errors))}"
-        flawless = all(step.outcome == "succeeded" for step in report.steps)
-        report.status = "succeeded" if flawless else "partial"
-    finally:
-        report.path = warehouse.write_report("refresh", asdict(report))
-    return report
+    if export_only:
+        return run_and_export("refresh", warehouse, settings, None)
+    steps_to_run = partial(_rebuild, warehouse=warehouse, deliveries=deliveries, settings=settings)
+    return run_and_export("refresh", warehouse, settings, steps_to_run)

@@ -178,9 +178,10 @@ class _Promotion:
         return self._layer.publish_splits(run_concurrently(self._spark, finish, entities))
 
 
-def _publish_star(
+def publish_star(
     warehouse: Warehouse, parents: Tables, facts: DataFrame, settings: Settings
 ) -> RowCounts:
+    """Replace the star schema with these facts and the dimensions of their parents."""
     tables = star.build_star(parents, facts, settings).tables()
 
     def write(name: str) -> StoredTable:
@@ -223,7 +224,7 @@ def build_star(warehouse: Warehouse, production: Tables, settings: Settings) ->
     """Replace the dimensions and the fact. A repeated id would multiply revenue, so it fails."""
     require_unique_ids(production)
     facts = build_facts(production[ORDERS], production, settings)
-    return _publish_star(warehouse, production, facts, settings)
+    return publish_star(warehouse, production, facts, settings)
 
 
 class Rebuild(ExitStack):
@@ -260,4 +261,4 @@ class Rebuild(ExitStack):
         """The parents were just grouped by their ids, which is the check that none repeats."""
         facts = facts_of_attached(self._judged.where(F.isnull(REASON)), self._settings)
         parents = self._warehouse.production.tables()
-        return _publish_star(self._warehouse, parents, facts, self._settings)
+        return publish_star(self._warehouse, parents, facts, self._settings)

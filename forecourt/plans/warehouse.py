@@ -10,18 +10,24 @@ from forecourt.sources.versions import VersionedFolder
 
 
 class Warehouse:
-    """Everything that is stored under one root folder. ``forecourt.plans.steps`` fills it."""
+    """Everything that is stored under one root folder. ``forecourt.plans.steps`` fills it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``schema``, the star tables and views are also kept under that name in the SQL catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root
+        self.schema = schema
         self.staging = Layer(spark, f"{root}/staging")
         self.cleaned = Layer(spark, f"{root}/cleaned")
         self.production = Layer(spark, f"{root}/production")
         self.star = Layer(spark, f"{root}/star")
+        self.results = Layer(spark, f"{root}/results")
         self.archive = Archive(spark, f"{root}/archive")
         self.views = VersionedFolder(spark, f"{root}/views")
         self.extracts = VersionedFolder(spark, f"{root}/extracts")
+        self.backfills = VersionedFolder(spark, f"{root}/backfills")
 
     def read_star(self, spark: SparkSession | None = None) -> Star:
         """The stored star schema, in the warehouse's session or another one."""
@@ -39,7 +45,7 @@ class Warehouse:
         return path
 
     def superseded(self) -> list[str]:
-        """Folders of earlier or failed runs. No job removes them; a retention rule may."""
-        layers = (self.staging, self.cleaned, self.production, self.star, self.archive)
-        folders = [layer.folder for layer in layers] + [self.extracts]
-        return [path for folder in folders for path in folder.superseded()]
+        """Folders that later runs have replaced, or that failed runs have left."""
+        layers = (self.staging, self.cleaned, self.production, self.star, self.results)
+        folders = [layer.folder for layer in (*layers, self.archive)]
+        return [path for f in (*folders, self.extracts, self.backfills) for path in f.superseded()]

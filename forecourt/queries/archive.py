@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.entities import ENTITIES, FUEL, ORDERS, PERIOD, Entity, Tables
 from forecourt.operators import history, identity, promotion
 from forecourt.operators.joins import union_all
+from forecourt.operators.star import resolve_keys
 from forecourt.plans.backfill import backfill
+from forecourt.plans.restore import restore
 from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, open_deliveries, open_warehouse
 from forecourt.settings import Settings
 from forecourt.sources.archive import Archive
@@ -79,6 +81,20 @@ def backfill_archive(
     )
 
 
+def restore_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
+    period: str = "2025_04",
+) -> DataFrame:
+    """Archive every period, restore one from the archive alone, and follow its facts' keys."""
+    warehouse = open_warehouse(spark, out_dir)
+    backfill(warehouse, open_deliveries(spark, data_dir), settings)
+    restore(warehouse, period, settings)
+    return resolve_keys(warehouse.read_star())
+
+
 def _archive_all_periods(
     spark: SparkSession,
     data_dir: str,

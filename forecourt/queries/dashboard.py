@@ -7,19 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import dashboard, views
 from forecourt.periods import shift_months
+from forecourt.plans.catalog import ViewCatalog
 from forecourt.queries import views as published
-from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged
+from forecourt.queries.inputs import DEFAULT_SETTINGS, Staged, open_warehouse
+from forecourt.queries.star import store_star
 from forecourt.settings import Settings
 from forecourt.sources.scratch import materialize
 
 
 def dash_fuel_revenue(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Publish ``top_fuel_revenue`` in the session, and serve the fuel chart from that view."""
-    view = "top_fuel_revenue"
-    published.top_fuel_revenue(spark, data_dir, settings).createOrReplaceTempView(view)
-    return dashboard.fuel_revenue_chart(spark.table(view))
+    """The fuel chart, from ``top_fuel_revenue`` as it is published in the warehouse at ``out_dir``.
+
+    A warehouse that has no star schema yet gets one from the staging tables first.
+    """
+    warehouse = open_warehouse(spark, out_dir)
+    if warehouse.current_period() is None:
+        store_star(spark, data_dir, settings, warehouse.root)
+        ViewCatalog(warehouse, settings).publish_standard_views()
+    return dashboard.fuel_revenue_chart(ViewCatalog(warehouse, settings).view("top_fuel_revenue"))
 
 
 def dash_weekly_orders(

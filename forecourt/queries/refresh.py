@@ -1,15 +1,21 @@
 """The whole monthly refresh, once or for each delivery that arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.entities import ENTITIES, ORDERS
 from forecourt.functions.money import TOTAL, total
+from forecourt.periods import is_period
 from forecourt.plans.refresh import refresh
 from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.inputs import DEFAULT_SETTINGS, open_deliveries, open_warehouse
 from forecourt.settings import Settings
-from forecourt.sources.tables import small_table
+from forecourt.sources.deliveries import Deliveries
+from forecourt.sources.files import FileSystem, path_within
+from forecourt.sources.scratch import scratch_folder
+from forecourt.sources.tables import read_table, small_table
 from forecourt.streaming.deliveries import DeliveryWatcher
 
 
@@ -55,29 +61,57 @@ def warehouse_refresh(
     return contents.withColumn("total_cost", F.when(F.col("table_name") == "fct_orders", revenue))
 
 
+def _arrival_batches(files: DataFrame) -> Iterator[list[str]]:
+    """The delivered paths in order of arrival, with a new batch wherever a period comes late.
+
+    A period's orders count as arriving after its other files.
+    """
+    folder = F.substring_index("file_path", "/", 1)
+    is_orders = F.col("file_path") == F.concat(folder, F.lit(f"/{ORDERS.file_name}"))
+    complete = F.max("arrived_at").over(Window.partitionBy(folder))
+    arrival = F.when(is_orders, complete).otherwise(F.col("arrived_at"))
+    listing = files.select(arrival, is_orders, folder, "file_path").collect()
+    batch, newest = [], ""
+    for _, completes, period, path in sorted(listing):
+        if completes and is_period(period):
+            if period < newest:
+                yield batch
+                batch = []
+            newest = period
+        batch.append(path)
+    yield batch
+
+
 def incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Process every complete delivery; per period, its archived orders and if it is current."""
-    warehouse = open_warehouse(spark, out_dir)
-    DeliveryWatcher(warehouse, open_deliveries(spark, data_dir), settings).catch_up()
+    """Hand a watcher the files as they arrived; per ready period, what the warehouse made of it.
+
+    A period that failed keeps its row, with no archived orders.
+    """
+    warehouse, system = open_warehouse(spark, out_dir), FileSystem(spark)
+    unpacked, inbox = open_deliveries(spark, data_dir).root, scratch_folder(spark, "inbox")
+    watcher = DeliveryWatcher(warehouse, Deliveries(spark, inbox), settings)
+    for batch in _arrival_batches(read_table(spark, data_dir, "delivery_files")):
+        for path in batch:
+            system.rename(path_within(unpacked, path), path_within(inbox, path))
+        watcher.catch_up()
+
+    current, archived = warehouse.current_period(), warehouse.archive.contents(ORDERS)
+
+    def describe(period: str) -> tuple:
+        totals = (None, None)
+        if period == current:
+            totals = _stored_facts(warehouse).agg(F.count("*"), total("total_cost")).first()
+        orders = archived[period].rows if period in archived else 0
+        return period, orders, period == current, *totals
 
-    current = warehouse.current_period()
-    fact_rows, total_cost = (None, None)
-    if current:
-        totals = _stored_facts(warehouse).agg(F.count("*"), total("total_cost"))
-        fact_rows, total_cost = totals.first()
     return small_table(
         spark,
-        [
-            (period, table.rows, True, fact_rows, total_cost)
-            if period == current
-            else (period, table.rows, False, None, None)
-            for period, table in warehouse.archive.contents(ORDERS).items()
-        ],
+        map(describe, sorted(watcher.outcomes())),
         "period string, archived_orders bigint, is_current boolean,"
         f" fact_rows bigint, total_cost {TOTAL}",
     )

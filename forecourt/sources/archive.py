@@ -1,13 +1,14 @@
 """The monthly CSV archive: the only place where earlier deliveries live on."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.entities import ENTITIES, PERIOD, Entity, Tables, scope_of
+from forecourt.errors import NotBuiltError
 from forecourt.session import run_concurrently
 from forecourt.sources.csv_format import read_csv, write_csv
 from forecourt.sources.tables import small_table
@@ -23,8 +24,15 @@ class ArchivedTable:
     load_date: str
 
 
+def _schema(entity: Entity) -> str:
+    return f"{entity.schema(entity.production_columns)}, load_date date"
+
+
 class Archive:
-    """One folder of CSV files per production table and period, with ``load_date`` last."""
+    """One folder of CSV files per production table and period, with ``load_date`` last.
+
+    It is always ``current/<YYYY_MM>/<table>.csv``, and moves there once all are written.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -41,12 +49,16 @@ class Archive:
         written = run_concurrently(
             self.spark, lambda e: self._write(e, production[e], load_dates), production
         )
-        tables = [table for periods in written.values() for table in periods]
+        tables = [self._install(table) for periods in written.values() for table in periods]
         entries = {f"{table.period}/{table.entity}": asdict(table) for table in tables}
         current = self.folder.current()
         self.folder.commit(current, current.entries | entries)
         return tables
 
+    def _install(self, table: ArchivedTable) -> ArchivedTable:
+        name = f"{table.period}/{table.entity}.csv"
+        return replace(table, path=self.folder.install(table.path, name))
+
     def _write(
         self, entity: Entity, rows: DataFrame, load_dates: Mapping[str, date]
     ) -> list[ArchivedTable]:
@@ -85,13 +97,19 @@ class Archive:
 
         Registry numbers come back as text, which fits periods archived under either rule.
         """
-        schema = f"{entity.schema(entity.production_columns)}, load_date date"
+        schema = _schema(entity)
         folders = [table.path for table in self.contents(entity).values()]
         if not folders:
             return small_table(self.spark, [], f"{PERIOD} string, {schema}")
-        from_period_on = F.substring_index("_metadata.file_path", f"/{PERIOD}=", -1)
-        period = F.substring_index(from_period_on, "/", 1)
+        period = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
         return read_csv(self.spark, folders, schema).select(period.alias(PERIOD), "*")
 
+    def read_period(self, entity: Entity, period: str) -> DataFrame:
+        """One table from its files alone, which still works after the commits are lost."""
+        path = self.folder.fixed_path(f"{period}/{entity.file_name}")
+        if self.folder.files.any_data_file(path) is None:
+            raise NotBuiltError(f"the archive has no {entity.name} for {period}")
+        return read_csv(self.spark, [path], _schema(entity))
+
     def tables(self, entities: Iterable[Entity] = ENTITIES) -> Tables:
         return {entity: self.read(entity) for entity in entities}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.sources.files import FileSystem, literal_path, unique_name
+from forecourt.sources.files import FileSystem, literal_path
 from forecourt.sources.tables import small_table
 
 
@@ -42,9 +42,13 @@ class BatchLog:
         """Add the rows of a batch, unless the log holds that batch already."""
         if self.holds(batch):
             return
-        draft = f"{self._root}/drafts/{unique_name()}"
-        rows.select(self._columns).write.parquet(draft, partitionBy=self._partition_by)
-        self._files.rename(draft, self._folder_of(batch))
+        draft = self._files.make_temporary_folder(f"{self._root}/drafts", f"batch-{batch}")
+        try:
+            writer = rows.select(self._columns).write.partitionBy(self._partition_by)
+            writer.parquet(f"{draft}/rows")
+            self._files.rename(f"{draft}/rows", self._folder_of(batch))
+        finally:
+            self._files.release_temporary_folder(draft)
 
     def read(self) -> DataFrame:
         """All batches so far. Later appends do not change the result."""

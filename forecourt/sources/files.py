@@ -13,6 +13,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this application has made through ``new_path``, wherever it has moved them since.
+_OWN_FOLDERS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -39,6 +42,10 @@ class FileSystem:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def _absolute(self, path: str) -> str:
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -94,6 +101,27 @@ class FileSystem:
             raise ValueError(f"not a temporary folder of this application: {path}")
         system.delete(location, True)
 
+    def new_path(self, parent: str, label: str) -> str:
+        """A path for a new folder, which this application will remember as its own."""
+        path = f"{parent}/{label}-{unique_name()}"
+        _OWN_FOLDERS.add(self._absolute(path))
+        return path
+
+    def own_folders(self, root: str) -> list[str]:
+        """The folders below ``root`` that this application has made through ``new_path``."""
+        prefix = f"{self._absolute(root)}/"
+        return sorted(path for path in _OWN_FOLDERS.copy() if path.startswith(prefix))
+
+    def remove_own_folder(self, path: str) -> int:
+        """Remove one of the ``own_folders`` and return its size. Any other path is refused."""
+        if path not in _OWN_FOLDERS:
+            raise ValueError(f"not a folder that this application has made: {path}")
+        system, location = self._locate(path)
+        size = system.getContentSummary(location).getLength()
+        system.delete(location, True)
+        _OWN_FOLDERS.difference_update([path, *self.own_folders(path)])
+        return size
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder its final name, and create that name's folder if need be."""
         system, location = self._locate(target)
@@ -102,6 +130,10 @@ class FileSystem:
         system.mkdirs(location.getParent())
         if not system.rename(self._path_class(source), location):
             raise OSError(f"could not rename {source} to {target}")
+        moved = self._absolute(source)
+        if _OWN_FOLDERS & {moved, moved.rpartition("/")[0]}:
+            _OWN_FOLDERS.discard(moved)
+            _OWN_FOLDERS.add(self._absolute(target))
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file of any size, without byte order mark or line end."""

@@ -61,7 +61,7 @@ class MergedTable:
             written = self._rewrite_touched(version.entries, changes)
         else:
             written = self._write(changes)
-        self.folder.commit(version, version.entries | written, batch=batch)
+        self.folder.commit(version, version.entries | written, batch=batch, keep_previous=True)
 
     def read(self) -> DataFrame:
         """The table as it is now; later merges do not change the result."""

@@ -5,8 +5,10 @@ switch several tables together. So every write goes to a new folder, and a small
 file, written last, says which folders are current. A job that dies earlier changes nothing.
 """
 
+import re
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,8 @@ from forecourt.sources.files import FileSystem, unique_name
 # What is known of each table, by name. A table with rows has their folder as ``path``.
 Entries = dict[str, dict[str, Any]]
 
+_DATA_FOLDER = re.compile(r"(?P<label>.+)-(?P<stamp>\d{8}T\d{12}-[0-9a-f]{8})")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -25,6 +29,13 @@ class Version:
     number: int = 0
     entries: Entries = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    stamp: str = field(default="", compare=False)
+
+
+def label_of(path: str) -> str | None:
+    """The table that a data folder was written for."""
+    named = _DATA_FOLDER.fullmatch(PurePosixPath(path).name)
+    return named and named["label"]
 
 
 def _with_paths(entries: Entries, convert: Callable[[str], str]) -> Entries:
@@ -46,7 +57,22 @@ class VersionedFolder:
 
     def new_path(self, label: str) -> str:
         """Where to write. Readers do not see the folder until a commit names it."""
-        return f"{self.root}/data/{label}-{unique_name()}"
+        return self.files.new_path(f"{self.root}/data", label)
+
+    def fixed_path(self, name: str) -> str:
+        return f"{self.root}/current/{name}"
+
+    def install(self, written: str, name: str) -> str:
+        """Move a finished folder to its ``fixed_path``, for readers that know nothing else.
+
+        What was there is kept among the superseded folders. Between the two renames the path is
+        missing for a moment, but it never holds a part or a mix of two tables.
+        """
+        path = self.fixed_path(name)
+        if self.files.exists(path):
+            self.files.rename(path, f"{self.root}/data/{PurePosixPath(name).stem}-{unique_name()}")
+        self.files.rename(written, path)
+        return path
 
     def current(self) -> Version:
         newest = self.files.last_match(f"{self.root}/commits", "*.json")
@@ -60,22 +86,35 @@ class VersionedFolder:
     def commit(self, after: Version, entries: Entries, **notes: Any) -> None:
         """Make ``entries`` current, unless somebody else has committed since ``after``."""
         relative = _with_paths(entries, lambda path: path.removeprefix(f"{self.root}/"))
-        version = Version(after.number + 1, relative, notes)
-        draft = f"{self.root}/commits/_{unique_name()}"
+        version = Version(after.number + 1, relative, notes, unique_name())
+        draft = f"{self.root}/commits/_{version.stamp}"
         self.files.write_json(draft, asdict(version))
         try:
             self.files.rename(draft, self._commit_path(version.number))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during this run") from error
 
+    def copies(self, label: str) -> list[str]:
+        """All data folders of a table, whether they are in use or not."""
+        folders = self.files.children(f"{self.root}/data")
+        return [folder.path for folder in folders if label_of(folder.path) == label]
+
     def superseded(self) -> list[str]:
-        """Data folders that the current version does not use. Ask while no job is writing."""
-        in_use = {
-            step
-            for entry in self.current().entries.values()
-            for step in entry.get("path", "").split("/")
-        }
-        return [f.path for f in self.files.children(f"{self.root}/data") if f.name not in in_use]
+        """Data folders from before the latest commit that it does not use.
+
+        A newer folder may belong to a job that is still running, and is not among them.
+        """
+        current = self.current()
+        versions = [current, self.previous()] if current.notes.get("keep_previous") else [current]
+        entries = [entry for version in versions for entry in version.entries.values()]
+        in_use = {step for entry in entries for step in entry.get("path", "").split("/")}
+        return [
+            folder.path
+            for folder in self.files.children(f"{self.root}/data")
+            if (named := _DATA_FOLDER.fullmatch(folder.name))
+            and named["stamp"] < current.stamp
+            and folder.name not in in_use
+        ]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
@@ -83,4 +122,4 @@ class VersionedFolder:
     def _load(self, commit_path: str) -> Version:
         stored = Version(**self.files.read_json(commit_path))
         entries = _with_paths(stored.entries, lambda path: f"{self.root}/{path}")
-        return Version(stored.number, entries, stored.notes)
+        return replace(stored, entries=entries)

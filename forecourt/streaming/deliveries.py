@@ -11,6 +11,7 @@ from forecourt.errors import describe
 from forecourt.periods import day_after_period, is_period
 from forecourt.plans.backfill import backfill
 from forecourt.plans.refresh import refresh
+from forecourt.plans.storage import reclaim
 from forecourt.plans.warehouse import Warehouse
 from forecourt.settings import Settings
 from forecourt.sources.deliveries import Deliveries
@@ -26,15 +27,23 @@ class DeliveryWatcher(StreamJob):
     Every period is archived, as of the first day after it. The warehouse moves only forwards:
     a period older than the one it holds goes to the archive alone. A ledger records each
     period's outcome, so neither a restart nor a replayed batch repeats work. To correct a
-    period, or to retry one that failed, pass it to ``process``.
+    period, or to retry one that failed, pass it to ``process``. With ``free_storage``, it removes
+    the tables that it wrote itself once a later period has replaced them.
     """
 
-    def __init__(self, warehouse: Warehouse, deliveries: Deliveries, settings: Settings):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        deliveries: Deliveries,
+        settings: Settings,
+        free_storage: bool = False,
+    ):
         root = f"{warehouse.root}/watcher"
         super().__init__(deliveries.arrivals(ORDERS), root)
         self._warehouse = warehouse
         self._deliveries = deliveries
         self._settings = settings
+        self._free_storage = free_storage
         self._ledger = VersionedFolder(warehouse.spark, root)
 
     def outcomes(self) -> dict[str, dict]:
@@ -62,6 +71,8 @@ class DeliveryWatcher(StreamJob):
             self._refresh(waiting.pop())
         if waiting:
             self._archive(waiting)
+        if self._free_storage:
+            reclaim(self._warehouse.spark, self._warehouse.root)
 
     def _refresh(self, period: str) -> None:
         settings = replace(self._settings, as_of=day_after_period(period))

@@ -158,8 +158,8 @@ def write_sample(folder: Path) -> str:
 
 
 def write_empty(folder: Path) -> str:
-    """No rows at all, and one delivery that consists of a zero-byte order file."""
-    return write_tables(folder, {}, {"2025_06/orders.csv": ""})
+    """No rows at all, and three deliveries that each consist of a zero-byte order file."""
+    return write_tables(folder, {}, {f"2025_0{month}/orders.csv": "" for month in (4, 5, 6)})
 
 
 # Few values per column, so that ties, namesakes and boundaries are common.

@@ -9,7 +9,7 @@ from forecourt.errors import NotBuiltError
 from forecourt.operators.views import STANDARD_VIEWS
 from forecourt.plans.catalog import ViewCatalog
 from forecourt.plans.export import export_views, read_extract
-from forecourt.queries import publishing
+from forecourt.queries import dashboard, publishing
 from forecourt.queries.star import store_star
 from tests.support import SETTINGS, reports, rows, sql_result
 
@@ -145,3 +145,27 @@ def test_any_csv_reader_gets_the_views_rows_from_an_extract(spark, awkward_dir):
     expected = [list(map(str, row)) for row in sql_result(awkward_dir, "rolling_orders_sum")]
     assert sorted(records) == sorted(expected)
     assert any("\n" in name for name, *_ in records)
+
+
+def test_a_view_that_fails_on_reading_is_not_published(publish, catalog):
+    publish({"names.sql": "SELECT 1 AS edition"})
+    failing = {"names.sql": "SELECT cast(full_name AS int) AS edition FROM dim_customer"}
+    assert publish(failing) == {"names": ("failed", None)}
+    assert rows(catalog.view("names")) == [(1,)]
+
+
+def test_registering_goes_past_a_broken_view_and_hides_no_table(spark, publish, catalog, warehouse):
+    warehouse.views.commit(warehouse.views.current(), {"stale": {"sql": "SELECT * FROM gone"}})
+    publish({"Dim_Fuel.sql": "SELECT 1 AS one", "sales.sql": "SELECT fuel_id FROM dim_fuel"})
+    assert list(catalog.register()) == ["stale"]
+    sizes = [spark.table(name).count() for name in ("dim_fuel", "sales", "dim_fuel_view")]
+    assert sizes == [4, 4, 1]
+
+
+def test_the_fuel_chart_serves_the_published_definition(spark, sample_dir, tmp_path):
+    warehouse = store_star(spark, sample_dir, SETTINGS, None)
+    script = "SELECT 'all' AS fuel_type, sum(fuel_cost) AS total_cost FROM fct_orders"
+    (tmp_path / "top_fuel_revenue.sql").write_text(script)
+    ViewCatalog(warehouse, SETTINGS).publish_folder(str(tmp_path))
+    chart = dashboard.dash_fuel_revenue(spark, sample_dir, out_dir=warehouse.root)
+    assert rows(chart) == [("all", 1249)]

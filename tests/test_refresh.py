@@ -1,20 +1,26 @@
 """The whole refresh, its failures, and the watcher that runs it for each delivery."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt import cli
-from forecourt.entities import CUSTOMERS, ORDERS
+from forecourt.entities import CUSTOMERS, ENTITIES, ORDERS
 from forecourt.errors import RefreshFailedError
 from forecourt.operators.star import resolve_keys
+from forecourt.plans.catalog import ViewCatalog
 from forecourt.plans.export import read_extract
 from forecourt.plans.refresh import refresh
+from forecourt.plans.warehouse import Warehouse
+from forecourt.queries.refresh import incremental_refresh
+from forecourt.session import session_settings
 from forecourt.sources.deliveries import Deliveries
 from forecourt.streaming.deliveries import DeliveryWatcher
-from tests.samples import deliver, sample_csv
+from tests.samples import deliver, sample_csv, write_tables
 from tests.support import SETTINGS, reports, rows
 
 ONLY_CUSTOMER = "customer_id,first_name,last_name\n1,May,Only\n"
@@ -179,3 +185,82 @@ def test_the_watcher_records_failed_periods_and_goes_on(warehouse, inbox, delive
     assert cli.main(retry) == cli.PARTIAL
     assert watcher.failed_periods() == ["2025_06"]
     assert list(warehouse.archive.contents(ORDERS)) == ["2025_03", "2025_04", "2025_05"]
+
+
+def test_a_strict_refresh_commits_nothing(warehouse, inbox, deliveries):
+    deliver(inbox, "2025_06", customers=sample_csv(CUSTOMERS) + "1,Twice,Over,active\n")
+    with pytest.raises(RefreshFailedError, match="customers holds id 1 on 2 rows"):
+        refresh(warehouse, deliveries, replace(SETTINGS, strict_keys=True))
+    assert not list(Path(warehouse.root).glob("*/commits"))
+
+
+def test_a_refresh_shuffles_the_orders_once_per_parent(
+    spark, warehouse, inbox, deliveries, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    deliver(inbox, "2025_06")
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refresh(warehouse, deliveries, SETTINGS)
+    with_orders = "".join(plan for plan in plans if "order_id" in plan)
+    keys = re.findall(r"Exchange hashpartitioning\((?!matched_)(\w+_id)#", with_orders)
+    assert sorted(keys) == ["customer_id", "fuel_id", "product_id", "trailer_id"]
+    assert warehouse.read_star().fct_orders.count() == 16
+
+
+def test_fixed_paths_and_catalog_names_follow_each_refresh(spark, inbox, deliveries, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), schema="reporting")
+
+    def winners() -> list[set]:
+        path = f"{warehouse.root}/extracts/current/top_customers.csv"
+        extract = spark.read.csv(path, header=True)
+        view = spark.newSession().sql("SELECT * FROM reporting.top_customers")
+        return [{name for (name,) in rows(found, "customer_name")} for found in (extract, view)]
+
+    deliver(inbox, "2025_05", customers=ONLY_CUSTOMER, trailers="")
+    refresh(warehouse, deliveries, replace(SETTINGS, as_of=date(2025, 6, 30)))
+    assert winners() == [{"May Only"}] * 2
+    assert spark.table("reporting.dim_trailer").where("is_available").isEmpty()
+    (tmp_path / "plain.sql").write_text("SELECT count(*) FROM dim_customer")
+    (tmp_path / "qualified.sql").write_text("SELECT count(*) AS n FROM reporting.dim_customer")
+    (tmp_path / "raw.sql").write_text(f"SELECT * FROM text.`{inbox}/2025_05/fuel.csv`")
+    published = ViewCatalog(warehouse, SETTINGS).publish_folder(str(tmp_path))
+    assert [outcome.status for outcome in published] == ["published", "published", "failed"]
+
+    deliver(inbox, "2025_06")
+    assert refresh(warehouse, deliveries, SETTINGS).status == "succeeded"
+    assert winners() == [{"Ada Nowak", "Ben Kowal", "Cy Lis"}] * 2
+    for name in ("plain", "qualified"):
+        assert spark.newSession().table(f"reporting.{name}").collect() == [(5,)]
+    for period, count in [("2025_05", 1), ("2025_06", 5)]:
+        path = f"{warehouse.root}/archive/current/{period}/customers.csv"
+        assert spark.read.csv(path, header=True).count() == count
+    assert any("/extracts/data/top_customers-" in path for path in warehouse.superseded())
+
+
+def test_files_are_fed_as_they_arrived_and_a_failed_period_keeps_its_row(
+    spark, tmp_path, monkeypatch
+):
+    arrived = ["2025_04", "2025_06", "2025_05"]
+    files = {f"{period}/{e.file_name}": sample_csv(e) for period in arrived for e in ENTITIES}
+    files["2025_04/customers.csv"] += "1,Twice,Over,active\n"
+    batches, process = [], DeliveryWatcher.process
+
+    def record(watcher, periods):
+        batches.append(sorted(periods))
+        process(watcher, periods)
+
+    monkeypatch.setattr(DeliveryWatcher, "process", record)
+    settings = replace(SETTINGS, strict_keys=True)
+    result = incremental_refresh(spark, write_tables(tmp_path, {}, files), settings)
+    assert batches == [["2025_04", "2025_06"], ["2025_05"]]
+    assert rows(result, "period", "archived_orders", "is_current") == [
+        ("2025_04", 0, False),
+        ("2025_05", 18, False),
+        ("2025_06", 18, True),
+    ]
