@@ -28,6 +28,11 @@ def row_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), F.hash("text").alias("version"))
 
 
+def beside_text() -> Column:
+    """A whole row, with its text left blank, as one value whose fields can clash with nothing."""
+    return F.struct("*").withField("text", F.lit(""))
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -6,8 +6,9 @@ is enough to hash the runs of words that start on the cover: two equal windows a
 anchor at the same place. Only anchors that recur are extended, to the full windows around them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from forecourt.llm.batches import map_slices, text_slices
-from forecourt.llm.corpus import free_name, row_key, stored
+from forecourt.llm.corpus import beside_text, row_key, stored
 
 WINDOW_WORDS = 35
 
@@ -34,6 +35,8 @@ COVERS = {
 }
 
 _PLACES = "doc_id bigint, version int, position int"
+# What becomes of a document; the text is null if nothing was cut.
+_CUT = "text binary, n_words bigint, n_removed bigint, removed array<struct<start int, end int>>"
 
 
 def _word_starts(text: bytes) -> np.ndarray:
@@ -105,7 +108,7 @@ def _hashed(keys: pa.StructArray, texts: list, positions: list, words: int) -> l
     return [*keys.take(owners).flatten(), np.concatenate(positions), *halves]
 
 
-def _unique_places(passages: DataFrame, hashes: list[str], key: str, name: str) -> DataFrame:
+def _unique_places(passages: DataFrame, hashes: list[str], name: str) -> DataFrame:
     """Per row ``key``, as ``name``: the positions of its passages that occur nowhere else.
 
     Asking for the unique ones takes only a count, which every task sums up before the shuffle.
@@ -115,34 +118,72 @@ def _unique_places(passages: DataFrame, hashes: list[str], key: str, name: str)
     counted = passages.groupBy(hashes).agg(F.count("*").alias("times"), *place)
     unique = counted.where(F.col("times") == 1).repartition("doc_id", "version")
     lists = unique.groupBy("doc_id", "version").agg(F.collect_list("position").alias(name))
-    return lists.select(F.struct("doc_id", "version").alias(key), name)
+    return lists.select(F.struct("doc_id", "version").alias("key"), name)
 
 
-def _cut(text: bytes, starts: np.ndarray, spans: np.ndarray) -> bytes:
-    """``text`` without the words in ``spans`` and the white space after them."""
-    bounds = [0, *np.append(starts, len(text))[spans.ravel()].tolist(), len(text)]
-    return b"".join(text[begin:end] for begin, end in zip(bounds[::2], bounds[1::2], strict=True))
+def _unique_anchors(rows: DataFrame, anchors: Anchors) -> DataFrame:
+    def hash_anchors(batch: pa.RecordBatch) -> list:
+        texts = _texts(batch)
+        positions = [anchors.positions(len(_word_starts(text))) for text in texts]
+        # Half a hash will do: a collision only adds windows to look at.
+        return _hashed(batch["key"], texts, positions, anchors.words)[:-1]
+
+    hashed = map_slices(rows.select("key", "text"), hash_anchors, f"{_PLACES}, hash bigint")
+    return _unique_places(hashed, ["hash"], "unique_anchors")
+
+
+def _unique_windows(rows: DataFrame, anchors: Anchors) -> DataFrame:
+    """Extend the anchors that recur to whole windows, and find those of them that do not."""
+
+    def hash_windows(batch: pa.RecordBatch) -> list:
+        texts = _texts(batch)
+        positions = [
+            np.flatnonzero(anchors.extended(len(_word_starts(text)), unique))
+            for text, unique in zip(texts, _position_lists(batch["unique_anchors"]), strict=True)
+        ]
+        return _hashed(batch["key"], texts, positions, anchors.window)
+
+    hashed = map_slices(rows, hash_windows, f"{_PLACES}, hash bigint, check bigint")
+    return _unique_places(hashed, ["hash", "check"], "unique_windows")
 
 
-def _with_cuts(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[dict]]) -> DataFrame:
-    """Apply what ``cut`` says of each row; a null text there means that nothing was cut.
+def _cuts(batch: pa.RecordBatch, anchors: Anchors) -> Iterator[dict]:
+    """Each row's ``_CUT``. A span takes the white space after it along."""
+    lists = [_position_lists(batch[name]) for name in ("unique_anchors", "unique_windows")]
+    for text, unique_anchors, unique_windows in zip(_texts(batch), *lists, strict=True):
+        starts = _word_starts(text)
+        repeats = anchors.extended(len(starts), unique_anchors)
+        repeats[unique_windows] = False
+        gone = _covered(len(starts), np.flatnonzero(repeats), anchors.window)
+        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+        kept = batched([0, *np.append(starts, len(text))[edges].tolist(), len(text)], 2)
+        yield {
+            "text": b"".join(text[begin:end] for begin, end in kept) if len(edges) else None,
+            "n_words": len(starts),
+            "n_removed": int(gone.sum()),
+            "removed": list(batched(edges.tolist(), 2)),
+        }
+
+
+def _apply_cuts(judged: DataFrame, anchors: Anchors) -> DataFrame:
+    """The caller's rows with their cuts.
 
     Whole rows go to Python here as they did for the windows, so Spark shuffles them once for both.
     """
-    kind = StructType.fromDDL(
-        "text binary, n_words bigint, n_removed bigint, removed array<struct<start int, end int>>"
-    )
-    arrow_kind, name = to_arrow_type(kind), free_name(rows, "cut")
+    kind = StructType.fromDDL(_CUT)
+    arrow_kind = to_arrow_type(kind)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                yield batch[part].append_column(name, pa.array(list(cut(batch[part])), arrow_kind))
+                cuts = pa.array(list(_cuts(batch[part], anchors)), arrow_kind)
+                yield batch[part].select(["text", "row"]).append_column("cut", cuts)
 
-    results = {field: F.col(name)[field] for field in kind.names}
-    results["text"] = F.coalesce(results["text"].cast("string"), "text")
-    schema = StructType([*rows.schema, StructField(name, kind)])
-    return rows.mapInArrow(apply, schema).withColumns(results).drop(name)
+    row = F.col("row").withField("text", F.coalesce(F.col("cut.text").cast("string"), "text"))
+    for name in kind.names[1:]:
+        row = row.withField(name, F.col("cut")[name])
+    schema = StructType([judged.schema["text"], judged.schema["row"], StructField("cut", kind)])
+    return judged.mapInArrow(cut, schema).select(row.alias("row")).select("row.*")
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -159,41 +200,6 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     anchors = Anchors(window_words)
-    key, lone_anchors, lone_windows = (free_name(docs, n) for n in ("key", "anchors", "windows"))
-
-    def hash_anchors(batch: pa.RecordBatch) -> list:
-        texts = _texts(batch)
-        positions = [anchors.positions(len(_word_starts(text))) for text in texts]
-        # Half a hash will do: a collision only adds windows to look at.
-        return _hashed(batch[key], texts, positions, anchors.words)[:-1]
-
-    def hash_windows(batch: pa.RecordBatch) -> list:
-        texts = _texts(batch)
-        positions = [
-            np.flatnonzero(anchors.extended(len(_word_starts(text)), unique))
-            for text, unique in zip(texts, _position_lists(batch[lone_anchors]), strict=True)
-        ]
-        return _hashed(batch[key], texts, positions, window_words)
-
-    def cut(batch: pa.RecordBatch) -> Iterator[dict]:
-        lists = [_position_lists(batch[name]) for name in (lone_anchors, lone_windows)]
-        for text, unique_anchors, unique_windows in zip(_texts(batch), *lists, strict=True):
-            starts = _word_starts(text)
-            repeats = anchors.extended(len(starts), unique_anchors)
-            repeats[unique_windows] = False
-            gone = _covered(len(starts), np.flatnonzero(repeats), window_words)
-            spans = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-            yield {
-                "text": _cut(text, starts, spans) if len(spans) else None,
-                "n_words": len(starts),
-                "n_removed": int(gone.sum()),
-                "removed": [tuple(span) for span in spans.tolist()],
-            }
-
-    keyed = docs.withColumn(key, row_key())
-    anchored = map_slices(keyed.select(key, "text"), hash_anchors, f"{_PLACES}, hash bigint")
-    unique = stored(_unique_places(anchored, ["hash"], key, lone_anchors), "unique-anchors")
-    marked = keyed.join(unique, key, "left")
-    windows = map_slices(marked, hash_windows, f"{_PLACES}, hash bigint, check bigint")
-    judged = marked.join(_unique_places(windows, ["hash", "check"], key, lone_windows), key, "left")
-    return _with_cuts(judged, cut).drop(key, lone_anchors, lone_windows)
+    rows = docs.select(row_key().alias("key"), "text", beside_text().alias("row"))
+    marked = rows.join(stored(_unique_anchors(rows, anchors), "unique-anchors"), "key", "left")
+    return _apply_cuts(marked.join(_unique_windows(marked, anchors), "key", "left"), anchors)

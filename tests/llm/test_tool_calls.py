@@ -115,10 +115,13 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_equal_values_have_one_spelling():
-    assert canonical(parse('{ "b": [1.0, 1e2, 0.5], "a": "\\u00e9" }')) == '{"a":"é","b":[1,100,0.5]}'
+    value = parse('{ "b": [1.0, 1e2, 0.5], "a": "\\u00e9" }')
+    assert canonical(value) == '{"a":"é","b":[1,100,0.5]}'
 
 
-@pytest.mark.parametrize("text", ["NaN", "1e999", '"\\ud800"', "[" * 101 + "]" * 101, "[" * 10**5], ids=len)
+@pytest.mark.parametrize(
+    "text", ["NaN", "1e999", '"\\ud800"', "[" * 101 + "]" * 101, "[" * 10**5], ids=len
+)
 def test_what_could_not_be_written_again_is_refused(text):
     with pytest.raises(ValueError):
         parse(text)

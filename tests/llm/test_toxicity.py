@@ -87,7 +87,8 @@ def test_a_stem_is_learned_from_labels_but_not_the_words_of_a_copied_text(spark)
     verdicts = [(n, int(n % 8 == 0)) for n, _ in corpus] + [(None, 1), (1, None), (0, 0), (900, 1)]
     model = train_toxicity_model(documents(spark, corpus + odd_rows()), labels(spark, verdicts))
     assert set(model.lexicon.terms) - set(ToxicityModel().lexicon.terms) == {Term("grxblat", True)}
-    unseen = [insulting(5000), insulting(5001).replace("xb", "xxb"), prose(5002, 50), "quiet meadow"]
+    misspelled = insulting(5001).replace("xb", "xxb")
+    unseen = [insulting(5000), misspelled, prose(5002, 50), "quiet meadow"]
     assert list(model.scores(pa.array(unseen)) >= THRESHOLD) == [True, True, False, False]
 
 
