@@ -7,7 +7,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import read_table
+from forecourt.llm.corpus import beside_text, read_table
 from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.queries import checksummed_pieces, toxicity_model
 from forecourt.llm.simhash import drop_near_duplicates
@@ -29,9 +29,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that still occur twice, and count ``n_chars`` anew where text was cut."""
-    # In a struct, the caller's columns cannot clash with those that the operator adds.
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", beside_text().alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
