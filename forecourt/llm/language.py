@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import flat_bytes, spread, with_computed
 from forecourt.llm.corpus import whole_text
+from forecourt.sources.tables import small_table
 
 UNDETERMINED = "und"
 
@@ -34,7 +35,6 @@ _STRIDE = WINDOW_BYTES - _WIDEST + 1
 _WINDOWS_AT_ONCE = 64
 _LEARNING_RATE = 0.02
 _LETTER = r"\p{L}"
-_RANK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -172,21 +172,21 @@ def train_language_network(
     """
     lot = F.xxhash64("doc_id", "text").alias("lot")
     labelled = examples.select("lang", whole_text().alias("text"), lot).where(F.isnotnull("lang"))
-    languages = labelled.select("lang").distinct().count()
-    if languages > max_examples:
-        raise ValueError(f"{languages} languages cannot be learned from {max_examples} examples")
-    quota = max_examples // max(languages, 1)
+    sizes = labelled.groupBy("lang").count().take(max_examples + 1)
+    if len(sizes) > max_examples:
+        raise ValueError(f"there are more languages than the {max_examples} examples allowed")
+    quota = max_examples // max(len(sizes), 1)
+    # Each task hands over only its share of a quota, with some to spare, and not a whole quota.
+    shares = [(language, (1.2 * quota + 20) / size) for language, size in sizes]
+    shares = small_table(examples.sparkSession, shares, "lang string, share double")
     room = F.greatest(F.length("text") - excerpt_characters + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod("lot", room).cast("int") + 1, F.lit(excerpt_characters))
-    # Spark cuts a rank before the shuffle only up to this rank; a larger quota is drawn in lanes.
-    largest_rank = int(examples.sparkSession.conf.get(_RANK_LIMIT_SETTING))
-    lanes = -(-quota // max(largest_rank, 1))
-    lane = Window.partitionBy("lang", F.pmod("lot", F.lit(lanes))).orderBy("lot")
     sample = (
-        labelled.where(F.col("text").rlike(_LETTER))
+        labelled.join(F.broadcast(shares), "lang")
+        .where((F.col("lot") / 2.0**64 + 0.5 <= F.col("share")) & F.col("text").rlike(_LETTER))
         .withColumn("text", excerpt)
-        .withColumn("rank", F.row_number().over(lane))
-        .where(F.col("rank") <= quota // lanes)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+        .where(F.col("rank") <= quota)
         .toArrow()
         .sort_by([("lang", "ascending"), ("lot", "ascending")])
     )
