@@ -176,7 +176,7 @@ def pack_sequences(
     return (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         .withColumn("order", F.xxhash64("doc_id", "text"))
-        .hint("rebalance", "order")
+        .repartition("order")
         .sortWithinPartitions("order")
         .mapInArrow(pack, _SEQUENCES)
     )

@@ -55,16 +55,20 @@ def _splits_at_words(definition: dict) -> bool:
 
 
 def _piece_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut texts where white space begins, and between a letter and a comma or full stop."""
+    """Cut where white space begins, and part a word from a lone line break, comma or full stop."""
     ends_visible = np.frombuffer(data.tobytes().translate(_ENDS_VISIBLE), bool).copy()
     # No white space has two bytes of which the first is above C2.
     ends_visible[1:] |= data[:-1] > 0xC2
-    lower = data | 0x20
-    letter = (lower >= ord("a")) & (lower <= ord("z"))
-    space = (data == ord(" ")) | (data == ord("\n"))
+    # The characters that begin with C3 are letters, but for the signs that end in 97 and B7.
+    lower, accented = data | 0x20, data == 0xC3
+    letter = ((lower >= ord("a")) & (lower <= ord("z"))) | accented
+    letter[1:] |= accented[:-1] & (lower[1:] != 0xB7)
+    line_break = data == ord("\n")
+    space = line_break | (data == ord(" "))
     stop = (data == ord(".")) | (data == ord(","))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (ends_visible[:-1] & space[1:]) | (letter[:-1] & stop[1:])
+    cuts[1:-1] |= cuts[:-2] & line_break[:-1] & letter[1:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 

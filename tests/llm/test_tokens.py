@@ -20,7 +20,7 @@ from tests.support import rows
 # Made-up fragments at whose joints a text could be cut wrongly.
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0 ᠎     　.,'×é字😀\x00",
-    *[" ", " ", "\n", "'s", "'ll", "the", "Word", "à", "ß", "ſ", "12", "é", "<|endoftext|>"],
+    *[" ", " ", "\n", "'s", "'ll", "the", "Word", "à", "ß", "÷", "ſ", "12", "é", "<|endoftext|>"],
 ]
 
 
