@@ -249,9 +249,10 @@ def search(
     effect on the result.
     """
     count, nothing = index.neighbours, arrow_schema(_FOUND).empty_table()
-    # Walking the cells is slow for the bytes it reads, so Spark must not merge these partitions.
+    queries = _one_per_id(queries, index.codebooks.dimension)
+    # Walking the cells is slow for the bytes it reads. By a new key, Spark keeps these partitions.
     partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    queries = _one_per_id(queries, index.codebooks.dimension).repartition(partitions, "vec_id")
+    queries = queries.repartition(partitions, F.xxhash64("vec_id"))
     entries, routes = _routed(index, queries, shard_vectors)
     routes = stored(routes, "routes")
     blocks = routes.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
