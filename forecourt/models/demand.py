@@ -34,9 +34,13 @@ def _calendar_terms(days: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(days)), years, *season, *weekdays])
 
 
-def _cauchy_weights(residuals: np.ndarray, least_spread: float) -> np.ndarray:
-    """Weights under which a day has ever less say the further it lies from the others."""
-    spread = max(_DEVIATIONS_PER_MEDIAN * np.median(np.abs(residuals)), least_spread)
+def _cauchy_weights(residuals: np.ndarray, least_spread: float, fitted: int = 0) -> np.ndarray:
+    """Weights under which a day has ever less say the further it lies from the others.
+
+    A fit with ``fitted`` terms can hit that many days exactly, so they say nothing of the spread.
+    """
+    sizes = np.sort(np.abs(residuals))[min(fitted, len(residuals) - 1) :]
+    spread = max(_DEVIATIONS_PER_MEDIAN * np.median(sizes), least_spread)
     return 1 / (1 + (residuals / (CAUCHY_SCALE * spread)) ** 2)
 
 
@@ -106,7 +110,7 @@ def _robust_weights(terms: np.ndarray, logs: np.ndarray, trust: np.ndarray) -> n
     """The Cauchy weights of a fit in which the days count by ``trust`` to begin with."""
     weights = _cauchy_weights(logs - np.median(logs), 1e-3)
     for _ in range(_ROUNDS):
-        weights = _cauchy_weights(_residuals(terms, logs, trust * weights), 1e-3)
+        weights = _cauchy_weights(_residuals(terms, logs, trust * weights), 1e-3, terms.shape[1])
     return weights
 
 
@@ -124,10 +128,11 @@ def _price_effect(series: pd.DataFrame) -> tuple:
     pull = trust * fit * price
     variation, curvature = pull @ price, (pull * (2 * fit - 1)) @ price
 
-    # Prices are set weekly, so the days of a week are one piece of evidence, not seven. Each term
-    # but the weekdays uses up one such piece, and so does the price.
+    # Prices are set weekly, so the days of a week are one piece of evidence, not seven. Every term
+    # uses up a day, and every term but the weekdays a week.
     weeks, week = np.unique((days + 3) // 7, return_inverse=True)
-    freedom = len(weeks) - (calendar.shape[1] - 7) - 1
+    terms = calendar.shape[1]
+    freedom = len(weeks) * min(1 - terms / len(days), 1 - (terms - 6) / len(weeks))
     if freedom < 1 or curvature < 1e-12:
         return None, None, None, None
     slope = pull @ litres / variation
@@ -145,7 +150,7 @@ def price_elasticity(cleaned_fuel: DataFrame) -> DataFrame:
 
     Trend, weekday and season are held fixed at every length of history; where they leave little of
     the price's movement, the 95% interval is wide. It is null only if they leave none, or if there
-    are no more weeks than terms. It is an association: prices that follow demand bias it upwards.
+    are too few days for the terms. It is an association: prices that follow demand bias it upwards.
 
     A day's price is its median, and its litres are its sales times their geometric mean, so a meter
     fault or a wrong unit hardly moves a busy day. A robust loss does the same for a quiet one. Only

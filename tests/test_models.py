@@ -192,6 +192,18 @@ def test_elasticity_is_unbiased_and_its_interval_holds_at_every_length(spark, da
     assert ((found.lower_95 < -0.8) & (found.upper_95 > -0.8)).sum() >= 91
 
 
+@pytest.mark.parametrize("days", [12, 20, 40])
+def test_a_few_scattered_days_give_no_false_certainty(spark, days):
+    chance = random.Random(days)
+    sales = [
+        (0, f"{n}", chance.randint(5, 80), chance.randint(550, 650), JUNE - timedelta(days=back))
+        for n in range(100)
+        for back in chance.sample(range(1000), days)
+    ]
+    found = demand.price_elasticity(small_table(spark, sales, FUEL.schema()))
+    assert found.where("lower_95 > 0 OR upper_95 < 0").count() <= 9
+
+
 def test_one_forecast_model_serves_every_length_despite_a_meter_fault(spark):
     def litres(day: date) -> int:
         return 150 if day.weekday() == 4 else 100
