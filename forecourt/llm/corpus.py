@@ -24,8 +24,7 @@ def row_key() -> Column:
 
     Rows that share an id, or have none, are thus still judged by their own text.
     """
-    doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(doc_id.alias("doc_id"), F.hash("text").alias("version"))
+    return F.struct("doc_id", F.hash("text")).cast("struct<doc_id bigint, version int>")
 
 
 def beside_text() -> Column:

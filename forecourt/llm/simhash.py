@@ -110,15 +110,19 @@ def near_links(
     return union_all(links)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, and the key of its group's ``first`` row."""
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``."""
     fingerprinted = with_computed(
         docs.select("doc_id", "text"),
         [whole_text().cast("binary")],
         lambda texts: [[fingerprint(text, shingle_words) for text in texts.to_pylist()]],
         "fingerprint bigint",
     )
-    rows = stored(fingerprinted.select(row_key().alias("key"), "fingerprint"), "fingerprints")
+    return stored(fingerprinted.select(row_key().alias("key"), "fingerprint"), "fingerprints")
+
+
+def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Per distinct ``fingerprint``, the key of its group's ``first`` row."""
 
     def first_of(key: str) -> Column:
         return F.min_by(key, F.struct(F.isnull(f"{key}.doc_id"), key)).alias("first")
@@ -130,7 +134,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     firsts = linked.groupBy("label").agg(first_of("first"))
     moved = lookup(linked.drop("first"), {"label": firsts}).select("fingerprint", "first")
     alone = nodes.join(linked, "fingerprint", "left_anti")
-    return lookup(rows, {"fingerprint": stored(moved.unionByName(alone), "groups")})
+    return stored(moved.unionByName(alone), "groups")
 
 
 def near_duplicate_groups(
@@ -144,7 +148,8 @@ def near_duplicate_groups(
     smallest id, or null if none of its rows has one. Rows that repeat or lack an id each get the
     result of their own text. No rows give no rows.
     """
-    return _groups(docs, shingle_words, max_distance).select(
+    rows = _fingerprints(docs, shingle_words)
+    return lookup(rows, {"fingerprint": _groups(rows, max_distance)}).select(
         "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
 
@@ -157,7 +162,6 @@ def drop_near_duplicates(
     A row without an id stays only if its whole group has none. A repeated row stays once.
     """
     key = free_name(docs, "key")
-    groups = _groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("key") == F.col("first")).select(F.col("key").alias(key))
-    kept = docs.withColumn(key, row_key()).join(firsts, key, "left_semi")
+    firsts = _groups(_fingerprints(docs, shingle_words), max_distance).select("first").distinct()
+    kept = docs.withColumn(key, row_key()).join(firsts.toDF(key), key)
     return kept.dropDuplicates([key]).drop(key)

@@ -13,7 +13,7 @@ from forecourt.llm.simhash import drop_near_duplicates, near_duplicate_groups, n
 from forecourt.session import session_settings
 from forecourt.sources.tables import small_table
 from tests.llm.support import LIKE_A_CLUSTER, documents, keeps_other_columns, odd_rows, prose
-from tests.support import bag
+from tests.support import bag, final_plan
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -79,7 +79,9 @@ def test_crowded_buckets_lose_no_link(spark, distance, bucket_size):
 
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, corpus())
-    kept = drop_near_duplicates(docs)
+    with session_settings(spark, LIKE_A_CLUSTER):
+        kept = drop_near_duplicates(docs)
+        assert "Exchange" not in final_plan(kept).partition("SortMergeJoin")[0]
     assert kept.columns == docs.columns and keeps_other_columns(found := kept.collect())
     firsts = {row for row, group in zip(corpus(), plain_groups(corpus())) if row[0] == group[2]}
     assert bag(row[:2] for row in found) == bag(firsts)
