@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from forecourt.llm.batches import arrow_schema, offsets_of, runs, spread
 from forecourt.llm.corpus import stored
 from forecourt.llm.multi_index import Codebooks
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, matched
 
 NEIGHBOURS = 20
 TARGET_RECALL = 0.96
@@ -70,6 +70,30 @@ def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _answering(vectors: DataFrame, copies: int) -> tuple[DataFrame, int, int]:
+    """One vector per id and the first ``copies`` of each; also their dimension and their number.
+
+    Repeats are found from ids and hashes, so only the vectors that repeat are shuffled.
+    """
+    usable = _usable(vectors).withColumn("digest", F.xxhash64("embedding"))
+    usable = usable.withColumn("length", F.size("embedding"))
+    keys = stored(usable.drop("embedding"), "vector-keys")
+    lengths = keys.groupBy("length").count().orderBy(F.desc("count"), "length")
+    dimension, _ = lengths.first() or (0, 0)
+    repeats = {
+        key: stored(keys.groupBy(key).count().where(F.col("count") > most).select(key), "repeats")
+        for key, most in (("vec_id", 1), ("digest", copies))
+    }
+    rows, keys = (lookup(t.where(F.col("length") == dimension), repeats) for t in (usable, keys))
+    rare = F.isnull(F.coalesce(*map(matched, repeats)))
+
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    thinned = _one_per_id(rows.where(~rare), dimension).withColumn("copy", copy)
+    thinned = stored(thinned.where(F.col("copy") <= copies).drop("copy"), "repeated-vectors")
+    answering = rows.where(rare).select(thinned.columns).unionByName(thinned)
+    return answering, dimension, keys.where(rare).count() + thinned.count()
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     values = pc.list_flatten(rows["embedding"]).to_numpy()
     return values.astype(np.float64).reshape(len(rows), -1)
@@ -140,18 +164,14 @@ def build_index(
     Ties go to the smaller id, so the first ``neighbours + 1`` copies of a vector answer every
     query for all of its copies. That keeps a very common vector from crowding a cell.
     """
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    rows = _one_per_id(vectors, dimension).withColumn("copy", copy)
-    rows = stored(rows.where(F.col("copy") <= neighbours + 1).drop("copy"), "vectors")
+    rows, dimension, total = _answering(vectors, neighbours + 1)
     with_cell = rows.withColumn("cell", F.lit(None).cast("bigint"))
     if not dimension:
         nothing = Codebooks.train(np.zeros((1, 0)), 1)
         return VectorIndex(with_cell, nothing, np.zeros(1, np.int64), neighbours, 1, 1.0)
 
     # Each task hands over only its share of the sample, not a whole sample of its own.
-    total, lot = rows.count(), F.xxhash64("vec_id") / 2.0**64 + 0.5
+    lot = F.xxhash64("vec_id") / 2.0**64 + 0.5
     drawn = rows.where(lot <= (1.1 * training_vectors + 50) / total)
     sample = drawn.orderBy(lot).limit(training_vectors).toArrow()
     centroids = min(math.ceil(math.sqrt(total / VECTORS_PER_CELL)), MAX_CENTROIDS)

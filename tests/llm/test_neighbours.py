@@ -7,8 +7,9 @@ import pytest
 from forecourt.llm import queries
 from forecourt.llm.multi_index import Codebooks
 from forecourt.llm.neighbours import build_index, search
+from forecourt.session import session_settings
 from forecourt.sources.tables import small_table
-from tests.llm.support import with_clashes
+from tests.llm.support import LIKE_A_CLUSTER, with_clashes
 from tests.support import rows
 
 
@@ -68,6 +69,16 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert [row[0] for row in found] == sorted([1, 2, 3, 4] * 3)
 
 
+@pytest.mark.parametrize("settings", [{}, LIKE_A_CLUSTER], ids=["broadcast", "shuffled"])
+def test_repeated_ids_are_settled_before_copies_are_counted(spark, settings):
+    copies, one_id = [(n, [1, 1]) for n in range(100)], [(100, [2, n]) for n in range(100)]
+    vectors = table(spark, [*copies, *one_id, (0, [0, 1]), (1, [1, 1]), (101, [3, 0])])
+    with session_settings(spark, settings):
+        index = build_index(vectors, neighbours=2)
+    kept = [(0, [0, 1]), *copies[1:4], (100, [2, 0]), (101, [3, 0])]
+    assert sorted(index.entries.select("vec_id", "embedding").collect()) == kept
+
+
 @pytest.mark.parametrize("vectors", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, vectors):
     assert search(build_index(table(spark, vectors)), table(spark, [(0, [1.0])])).collect() == []
