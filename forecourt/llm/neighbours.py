@@ -36,8 +36,9 @@ VECTORS_PER_CELL = 16
 MAX_CENTROIDS = 1024
 
 # A task holds one shard and one block of the queries for it, and scores a few of those at a time.
+# A visit weighs about as much as an entry, so equal sizes shuffle least for a task's memory.
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = SHARD_VECTORS
 _QUERIES_AT_ONCE = 256
 
 _FOUND = "query_id bigint, vec_id bigint, score double, cell bigint"
@@ -197,30 +198,35 @@ def _routed(index: VectorIndex, queries: DataFrame, shard_vectors: int) -> tuple
     """The entries with their ``shard``, and per query and shard the ``cells`` to search there.
 
     Successive cells share a shard, and a cell that is larger than one is dealt over several.
+    ``cells`` is a bitmap, in which an entry's cell has the entry's ``bit``.
     """
     sizes, codebooks = index.cell_sizes, index.codebooks
     depth, count = index.depth, index.neighbours
     first_shards = offsets_of(sizes)[:-1] // shard_vectors
     shard_counts = np.maximum(sizes // shard_vectors, sizes > 0)
-    layout = queries.sparkSession.sparkContext.broadcast((sizes, first_shards, shard_counts))
+    cell_bits = np.zeros(len(sizes), np.int32)
+    cell_bits[sizes > 0] = spread(np.bincount(first_shards[sizes > 0]))[1]
+    context = queries.sparkSession.sparkContext
+    layout = context.broadcast((sizes, first_shards, shard_counts, cell_bits))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, first, shards = layout.value
+        _, first, shards, bits = layout.value
         for batch in batches:
             cell, lot = batch["cell"].to_numpy(), batch["shard"].to_numpy()
-            shard = pa.array(first[cell] + lot % shards[cell])
-            yield batch.drop_columns("shard").append_column("shard", shard)
+            placed = [*batch.columns[:-2], first[cell] + lot % shards[cell], bits[cell]]
+            yield pa.record_batch(placed, schema=batch.schema)
 
-    def visits(query: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        held, first, shards = layout.value
+    def visits(query: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        held, first, shards, bits = layout.value
         walk = codebooks.traverse(query)
         cells = np.fromiter(islice(walk, depth), np.int32)
         while held[cells].sum() <= count and len(cells) < len(held):
             cells = np.append(cells, np.fromiter(islice(walk, len(cells)), np.int32))
         cells.sort()
         visit, part = spread(shards[cells])
-        shard = first[cells[visit]] + part
-        return ((shard[run.start], cells[visit[run]]) for run in runs(shard))
+        shard, bit = first[cells[visit]] + part, bits[cells[visit]]
+        for run in runs(shard):
+            yield shard[run.start], np.packbits(np.bincount(bit[run])).tobytes()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,26 +237,25 @@ def _routed(index: VectorIndex, queries: DataFrame, shard_vectors: int) -> tuple
                 repeated = block.take(numbers)
                 yield repeated.append_column("shard", shards).append_column("cells", cells)
 
-    entries = index.entries.withColumn("shard", F.xxhash64("vec_id"))
-    routes = StructType([*queries.schema, *StructType.fromDDL("shard bigint, cells array<int>")])
+    entries = index.entries.withColumns({"shard": F.xxhash64("vec_id"), "bit": F.lit(0)})
+    routes = StructType([*queries.schema, *StructType.fromDDL("shard bigint, cells binary")])
     return entries.mapInArrow(place, entries.schema), queries.mapInArrow(route, routes)
 
 
 def _rerank(entries: pa.Table, queries: pa.Table, count: int) -> Iterator[pa.Table]:
     """Score each cell of a shard against the queries that visit it."""
-    entries = entries.sort_by("cell")
-    vectors, cells = _matrix(entries), entries["cell"].to_numpy()
-    members = {cells[run.start]: run for run in runs(cells)}
+    entries = entries.sort_by("bit")
+    vectors, bits = _matrix(entries), entries["bit"].to_numpy()
+    members = {bits[run.start]: run for run in runs(bits)}
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         block = queries.slice(first, _QUERIES_AT_ONCE)
         asked, scores = _matrix(block), np.full((len(block), len(entries)), -np.inf)
-        visited = pc.list_flatten(block["cells"]).to_numpy()
-        order = np.argsort(visited)
-        visitors = spread(pc.list_value_length(block["cells"]).to_numpy())[0][order]
-        visited = visited[order]
-        for run in runs(visited):
-            if inside := members.get(visited[run.start]):
-                scores[visitors[run], inside] = asked[visitors[run]] @ vectors[inside].T
+        bitmaps = np.array(block["cells"].to_pylist(), f"S{bits[-1] // 8 + 1}")
+        visited = np.unpackbits(bitmaps.view(np.uint8)).view(bool).reshape(len(block), -1)
+        for bit in np.flatnonzero(visited.any(axis=0)):
+            if inside := members.get(bit):
+                (visitors,) = visited[:, bit].nonzero()
+                scores[visitors, inside] = asked.take(visitors, axis=0) @ vectors[inside].T
         yield _shortlist(block, entries, vectors, scores, count)
 
 
