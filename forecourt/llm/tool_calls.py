@@ -35,6 +35,9 @@ _EVENTS = """
     problems array<string>, json string
 """
 
+# What changes about a call while it is being ordered.
+_PROGRESS = ["needs", "slot", "depth"]
+
 
 def _references(value: Any) -> set[str]:
     if (found := reference(value)) is not None:
@@ -107,7 +110,7 @@ def _linked(events: DataFrame) -> DataFrame:
 
 def _settle(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Kahn's algorithm within a batch of calls: strike out the needs that it can meet itself."""
-    calls, waiting = batch.to_pylist(), defaultdict(list)
+    calls, waiting = batch.select(["link", "answered", *_PROGRESS]).to_pylist(), defaultdict(list)
     for call in calls:
         for need in call["needs"]:
             waiting[need].append(call)
@@ -120,18 +123,19 @@ def _settle(batch: pa.RecordBatch) -> pa.RecordBatch:
             user["needs"].remove(call["link"])
             if not user["needs"]:
                 ready.append(user)
-    return pa.RecordBatch.from_pylist(calls, batch.schema)
+    progress = [[call[name] for call in calls] for name in _PROGRESS]
+    return pa.record_batch([*batch.drop_columns(_PROGRESS).columns, *progress], schema=batch.schema)
 
 
 def _schedule(links: DataFrame, turns_per_part: int) -> DataFrame:
-    """Per ``link`` that can be ordered: the turn ``slot`` it moves to, and its ``depth`` there.
+    """The links with the turn ``slot`` each moves to and its ``depth`` there, or nulls if stuck.
 
     Calls of nearby turns are settled together in one task. Another pass is needed only where a
     chain of calls leads from one task's batch into another.
     """
     start = {"answered": F.isnotnull("result"), "slot": F.col("call.turn"), "depth": F.lit(1)}
-    fixed = ["link", "conv_id", "answered"]
-    pending, settled = links.withColumns(start).select(*fixed, "needs", "slot", "depth"), []
+    fixed = ["link", "conv_id", "answered", "call", "result"]
+    pending, settled = links.withColumns(start).select(*fixed, *_PROGRESS), []
     while True:
         nearby = pending.repartition("conv_id", F.floor(F.col("slot") / turns_per_part))
         passed = nearby.sortWithinPartitions("conv_id", "slot").mapInArrow(
@@ -143,7 +147,8 @@ def _schedule(links: DataFrame, turns_per_part: int) -> DataFrame:
         available = settled[-1].where("answered").select(F.col("link").alias("need"), after)
         needs = lookup(passed.withColumn("need", F.explode("needs")), {"need": available})
         if needs.where(F.isnotnull("after")).isEmpty():
-            return union_all(settled).select("link", "slot", "depth")
+            stuck = passed.where(F.size("needs") > 0).select(fixed)
+            return union_all([*settled, stuck]).select("link", "call", "result", "slot", "depth")
         merged = needs.groupBy(fixed).agg(
             F.collect_list(F.when(F.isnull("after"), F.col("need"))).alias("needs"),
             F.max(F.greatest(F.struct("slot", "depth"), "after")).alias("earliest"),
@@ -159,8 +164,7 @@ def _tool_messages(turns: DataFrame, tools: Mapping[str, Mapping], per_part: int
         return pa.RecordBatch.from_pylist(events, target).columns
 
     events = stored(map_slices(turns, read, _EVENTS), "tool-events")
-    links = stored(_linked(events), "tool-links")
-    ordered = links.drop("conv_id", "needs").join(_schedule(links, per_part), "link", "left")
+    ordered = _schedule(_linked(events), per_part)
 
     is_call = F.isnotnull("link") & ~F.col("is_result")
     is_result = F.isnotnull("link") & F.col("is_result")
