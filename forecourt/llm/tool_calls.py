@@ -16,7 +16,7 @@ from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import arrow_schema, map_slices, with_computed
@@ -29,6 +29,9 @@ CALL, RESULT = "tool_call", "tool"
 # A longer conversation comes out in several parts, so that no task has to hold it whole.
 TURNS_PER_PART = 2000
 
+# Turn numbers can repeat or be missing, so a part with more messages than this is divided again.
+MESSAGES_PER_SECTION = 10_000
+
 # ``link`` is a call's id together with its conversation's, and ``needs`` lists such links.
 _EVENTS = """
     conv_id bigint, turn bigint, place int, is_result boolean, link string, needs array<string>,
@@ -194,14 +197,53 @@ def _tool_messages(turns: DataFrame, tools: Mapping[str, Mapping], per_part: int
     )
 
 
+def _sections(messages: DataFrame, size: int) -> DataFrame:
+    """Deal each part's distinct messages, in order, into a ``section`` for about every ``size``.
+
+    Messages of one step do not depend on each other. A hash places them within it, so only the
+    sizes of the steps have to be added up in order.
+    """
+    order = ["slot", "depth", "is_result"]
+    step = F.struct("conv_id", *order).cast("string")
+    rows = stored(messages.distinct().withColumn("step", step), "crowded-messages")
+    steps = rows.groupBy("step", "conv_id", "part", *order).count()
+    end = F.sum("count").over(Window.partitionBy("conv_id", "part").orderBy(order))
+    starts = stored(steps.select("step", "count", (end - F.col("count")).alias("start")), "steps")
+    position = F.col("start") + F.pmod(F.xxhash64("turn", "place", "json"), "count")
+    section = F.floor(position / size).alias("section")
+    return lookup(rows, {"step": starts}).select(*messages.columns, section)
+
+
+def _divided(messages: DataFrame, slots: DataFrame, per_part: int, per_section: int) -> DataFrame:
+    """Add ``part`` and ``section``. ``slots`` is each message's ``conv_id`` and ``slot`` alone."""
+    part = F.floor(F.greatest("slot", F.lit(0)) / per_part)
+    owner = F.struct("conv_id", part).cast("string").alias("owner")
+    sizes = slots.groupBy(owner).count()
+    crowded = stored(sizes.where(F.col("count") > per_section), "crowded-parts")
+    messages = messages.withColumns({"part": part, "section": F.lit(0).cast("bigint")})
+    if crowded.isEmpty():
+        return messages
+    sized = lookup(messages.select("*", owner), {"owner": crowded})
+    few = sized.where(F.isnull("count")).select(messages.columns)
+    many = sized.where(F.isnotnull("count")).select(messages.columns)
+    return few.unionByName(_sections(many.drop("section"), per_section))
+
+
 def format_conversations(
-    log: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = TURNS_PER_PART
+    log: DataFrame,
+    tools: Mapping[str, Mapping],
+    turns_per_part: int = TURNS_PER_PART,
+    messages_per_section: int = MESSAGES_PER_SECTION,
 ) -> DataFrame:
-    """Per ``conv_id`` and ``part``: the ``json`` of its messages in order, and its ``problems``.
+    """Per ``conv_id``, ``part`` and ``section``: its messages as ``json``, and its ``problems``.
+
+    Part ``n`` holds the turns from ``n * turns_per_part`` on. It is the one section 0, unless it
+    has more than ``messages_per_section`` messages; then it comes in successive sections of about
+    that many, and messages that tie are dealt among those by a hash.
 
-    ``tools`` has the JSON Schema of each tool's arguments by its name. Part ``n`` holds the turns
-    from ``n * turns_per_part`` on. ``n_messages`` and ``n_calls`` count what is in it, and it is
-    ``valid`` if there are no problems. A message with a problem is kept, and is one of:
+    ``tools`` has the JSON Schema of each tool's arguments by its name. ``n_messages`` and
+    ``n_calls`` count what is in a row, and it is ``valid`` if there are no problems. A message
+    with a problem is kept, and is one of:
 
     - ``malformed``, ``unknown_tool`` or ``invalid_arguments``, with the place and the keyword;
     - ``missing_result`` or ``orphan_result``, if an id is on only one side;
@@ -228,20 +270,24 @@ def format_conversations(
 
     uses_tools = F.col("role").isin(CALL, RESULT)
     inputs = [F.col("text"), F.col("role")]
-    plain = with_computed(turns.where(~uses_tools), inputs, serialise, "json string")
-    plain = plain.select("conv_id", F.col("turn").alias("slot"), F.lit(0).alias("depth"), "json")
-    messages = union_all([_tool_messages(turns.where(uses_tools), tools, turns_per_part), plain])
+    said = turns.where(~uses_tools).withColumnRenamed("turn", "slot")
+    plain = with_computed(said, inputs, serialise, "json string")
+    plain = plain.select("conv_id", "slot", F.lit(0).alias("depth"), "json")
+    linked = stored(_tool_messages(turns.where(uses_tools), tools, turns_per_part), "tool-messages")
+    messages = union_all([linked, plain])
+    slots = union_all(rows.select("conv_id", "slot") for rows in (linked, said))
 
-    part = F.floor(F.greatest("slot", F.lit(0)) / turns_per_part).alias("part")
     in_order = F.sort_array(F.collect_set(F.struct(*messages.columns[1:]))).alias("messages")
     problems = F.sort_array(F.array_distinct(F.flatten(F.array_compact("messages.problems"))))
     text = F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}"))
     return (
-        messages.groupBy("conv_id", part)
+        _divided(messages, slots, turns_per_part, messages_per_section)
+        .groupBy("conv_id", "part", "section")
         .agg(in_order)
         .select(
             "conv_id",
             "part",
+            "section",
             F.size("messages").alias("n_messages"),
             F.size(F.filter("messages", lambda message: message["is_call"])).alias("n_calls"),
             (F.size(problems) == 0).alias("valid"),

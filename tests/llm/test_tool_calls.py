@@ -99,6 +99,26 @@ def test_a_long_conversation_is_ordered_across_tasks_and_comes_in_parts(spark):
         assert max(before, default=-1) < order.index(f"{name}?") < order.index(f"{name}!")
 
 
+def test_a_part_with_very_many_messages_comes_whole_in_bounded_sections(spark):
+    names = [f"c{n}" for n in range(100)]
+    turns = [(None, n % 2, "user", f"{n % 2}: {n}") for n in range(400)]
+    turns += [(None, 2, *turn) for name in names for turn in (result(name), call(name))]
+    repeated = [(1, 0, "user", "a"), (1, 1, "user", "b")] * 200
+    with session_settings(spark, LIKE_A_CLUSTER):
+        found = formatted(spark, [*turns, *repeated, (2, 0, "user", "c")], messages_per_section=50)
+    sections = sorted((row.section, outline(row.json)) for row in found if row.conv_id is None)
+    assert len(sections) == 12 and max(len(messages) for _, messages in sections) < 100
+    order = [message for _, messages in sections for message in messages]
+    assert [set(order[:200]), set(order[200:400])] == [
+        {f"{turn}: {n}" for n in range(turn, 400, 2)} for turn in (0, 1)
+    ]
+    assert [sorted(order[400:500]), sorted(order[500:])] == [
+        sorted(name + mark for name in names) for mark in "?!"
+    ]
+    others = sorted((row.conv_id, row.section, outline(row.json)) for row in found if row.conv_id)
+    assert others == [(1, 0, ["a", "b"]), (2, 0, ["c"])]
+
+
 def test_nulls_ties_and_a_very_long_text(spark):
     long = "é\x1f\"" * 500_000
     turns = [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, None, None, None)]
