@@ -10,34 +10,50 @@ from forecourt.errors import DuplicateKeyError
 from forecourt.functions.dates import month_label, month_start
 from forecourt.operators.joins import lookup, union_all
 from forecourt.operators.ranking import with_count_before
+from forecourt.operators.skew import split_for_grouping
+from forecourt.session import fits_broadcast, run_concurrently
 from forecourt.sources.scratch import materialize
 
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _repeated_ids(entity: Entity, staged: Tables) -> DataFrame:
-    versions = staged[entity].where(F.isnotnull(entity.id)).groupBy(entity.columns).count()
-    repeated = (
-        versions.groupBy(entity.id)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
-        .where(F.col("row_count") > 1)
-    )
-    affected = F.col("row_count")
+def _mentions(entity: Entity, staged: Tables) -> DataFrame:
+    """The entity's ``own`` rows that have an id, and the bare id of each order that names one."""
+    mentions = [staged[entity].select(*entity.columns, F.lit(True).alias("own"))]
     if entity is not ORDERS:
-        repeated = repeated.join(staged[ORDERS].groupBy(entity.id).count(), entity.id, "left")
-        affected = F.coalesce("count", F.lit(0))
-    return repeated.select(
-        F.lit(entity.name).alias("entity"),
-        F.col(entity.id).alias("entity_id"),
-        "row_count",
-        "versions",
-        affected.alias("orders_affected"),
+        mentions.append(staged[ORDERS].select(entity.id, F.lit(False).alias("own")))
+    return union_all(mentions).where(F.isnotnull(entity.id))
+
+
+def _repeated_ids(entity: Entity, mentions: DataFrame) -> DataFrame:
+    own, count = F.col("own"), F.col("count")
+    is_order = own if entity is ORDERS else ~own
+    return (
+        mentions.groupBy(mentions.columns)
+        .count()
+        .groupBy(F.col(entity.id).alias("entity_id"))
+        .agg(
+            F.sum(F.when(own, count)).alias("row_count"),
+            F.count_if(own).alias("versions"),
+            F.sum(F.when(is_order, count).otherwise(0)).alias("orders_affected"),
+        )
+        .where(F.col("row_count") > 1)
+        .select(F.lit(entity.name).alias("entity"), "*")
     )
 
 
 def duplicate_keys(staged: Tables) -> DataFrame:
-    """Ids on more than one row: how many different versions they have, and the orders touched."""
-    return union_all(_repeated_ids(entity, staged) for entity in ENTITIES)
+    """Ids on more than one row: how many different versions they have, and the orders touched.
+
+    The ids of large tables are scanned right away, so that no task has to group too many.
+    """
+
+    def check(entity: Entity) -> DataFrame:
+        mentions = _mentions(entity, staged)
+        parts = [mentions] if fits_broadcast(mentions) else split_for_grouping(mentions, entity.id)
+        return union_all(_repeated_ids(entity, part) for part in parts)
+
+    return union_all(run_concurrently(staged[ORDERS].sparkSession, check, ENTITIES).values())
 
 
 def require_unique_ids(tables: Tables) -> None:

@@ -5,6 +5,7 @@ copies of one row compress to almost nothing, so it would leave them all to one
 """
 
 from collections.abc import Collection, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ MAX_COUNTERS = 1_000_000
 # Salts are hashed to partitions, so it takes several per partition to fill those evenly.
 SALTS_PER_PARTITION = 4
 
+# Grouping this many narrow rows takes about 100 MB, even if each is a group of its own.
+GROUPED_ROWS_PER_TASK = 500_000
+
 
 def merge_group() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
@@ -78,6 +82,23 @@ class Salting:
         return F.explode(F.when(is_among(column, hot), salts).otherwise(F.array(F.lit(otherwise))))
 
 
+def split_for_grouping(rows: DataFrame, column: str) -> list[DataFrame]:
+    """The rows in parts that share no value of a nearly unique column, each to be grouped by it.
+
+    Such values gain nothing from being counted before the shuffle, and compress so well in it that
+    adaptive execution gives one task many millions. They are therefore dealt out by row count.
+    The rows of hot values form a part that stays in place, so they are reduced before any shuffle.
+    The column is scanned right away, to count the rows and to find those values.
+    """
+    spark = rows.sparkSession
+    hot = Salting(spark).hot_values(rows, [column])[column]
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(rows.count() / GROUPED_ROWS_PER_TASK))
+    if not hot:
+        return [rows.repartition(tasks, column)]
+    is_hot = is_among(column, hot)
+    return [rows.where(~is_hot).repartition(tasks, column), rows.where(is_hot)]
+
+
 def is_among(column: str, values: Collection) -> Column:
     """Whether a column has one of the values, of which null may be one. It is never null itself."""
     listed = F.col(column).isin(sorted(value for value in values if value is not None))
