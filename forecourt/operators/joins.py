@@ -82,6 +82,12 @@ def lookup(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
             staying = _attach(staying, needed, column)
         unshuffled.append(staying)
 
+    # Each of these rows has an id that is not hot, so the hash of all its ids is rare. It is taken
+    # before the joins, so that an id need not cross further shuffles once it has been looked up.
+    stand_ins = {column: f"stand_in_{column}" for column in large if hot[column]}
+    for column, name in stand_ins.items():
+        rows = rows.withColumn(name, F.when(is_among(column, hot[column]), F.hash(*large)))
+
     for position, (column, parent) in enumerate(parents.items()):
         if not hot.get(column) or len(large) == 1:
             rows = _attach(rows, parent, column)
@@ -90,9 +96,8 @@ def lookup(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
             has_id = F.isnotnull(column)
             rows = union_all([_attach(rows.where(has_id), parent, column), rows.where(~has_id)])
         else:
-            # Each of these rows has an id that is not hot, so the hash of all its ids is rare.
-            rows = _attach_around(rows, parent, column, hot[column], F.hash(*large))
-    return union_all([rows, *unshuffled])
+            rows = _attach_around(rows, parent, column, hot[column], F.col(stand_ins[column]))
+    return union_all([rows.drop(*stand_ins.values()), *unshuffled])
 
 
 def attach_parents(orders: DataFrame, parents: Tables) -> DataFrame:

@@ -51,13 +51,14 @@ class Layer:
         self.folder = VersionedFolder(spark, root)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Write a table, counting its rows on the way."""
-        if partition_by:
-            # Few files per partition; adaptive execution splits a partition that is too large.
-            rows = rows.hint("rebalance", *partition_by)
+        """Write a table, counting its rows on the way.
+
+        Rows are not shuffled, so each task writes a file into every partition that it has rows of.
+        ``partition_by`` should therefore have few values, like the months of the calendar.
+        """
         path, written = self.folder.new_path(name), Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            path, partitionBy=list(partition_by)
+            path, partitionBy=list(partition_by), compression="zstd"
         )
         return StoredTable(path, schema_text(rows.schema), written.get["rows"])
 

@@ -1,6 +1,7 @@
 """The joins equal brute force, and no task gets the rows of a hot id to itself."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -47,6 +48,13 @@ def test_a_third_of_the_rows_on_one_id_are_spread(spark, a, b):
     assert busiest_share(joined) < 0.1
 
 
+def test_an_id_that_was_looked_up_crosses_no_later_shuffle(spark):
+    joined = lookup(children(spark, "id", "7"), {column: parent(spark, column) for column in "ab"})
+    plan = final_plan(joined.select("of_a", "of_b"))
+    (carried,) = re.findall(r"Exchange hashpartitioning\(CASE.*\n.*Project \[(.*)\]", plan)
+    assert "of_a#" in carried and not re.search(r"\ba#", carried)
+
+
 def test_a_plain_join_would_leave_that_third_to_one_task(spark):
     assert busiest_share(children(spark, "5", "7").join(parent(spark, "b"), "b")) > 1 / 3
 

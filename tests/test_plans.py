@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
 from forecourt.operators.facts import screen_orders
@@ -89,6 +90,22 @@ def test_the_loyalty_window_prunes_stored_months(spark, sample_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*order_month#\d+ >= 2025-01-01", plan)
 
 
+def test_facts_are_shuffled_only_to_meet_their_parents(spark, sample_dir, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        written.append(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    result = star.build_star_schema(spark, sample_dir)
+    assert_matches_sql(result, sample_dir, equivalent_sql("build_star_schema"))
+    (facts,) = [rows for rows in written if "order_month" in rows.columns]
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    shuffled_by = re.findall(r"Exchange \w+\((?:matched_)?(\w+)", plan)
+    assert set(shuffled_by) == {parent.id for parent in (CUSTOMERS, FUEL, TRAILERS, PRODUCTS)}
+
+
 def test_only_a_small_batch_filters_its_parents_before_they_are_shuffled(spark, data_root):
     staged = Staged(spark, str(data_root / "sf0.001"))
     stored, everything = staged.store_parents(), staged.raw(ORDERS)
