@@ -4,6 +4,7 @@ The session of the other tests never retries a task, so these run in a process o
 """
 
 import multiprocessing
+import os
 import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ProcessPoolExecutor
@@ -50,8 +51,9 @@ def dying_once(work: Callable, blocks: Path, mark: Path) -> Callable:
 
 def undisturbed_and_disturbed(query: Callable, data_dir: str, home: Path, marks: Path) -> list:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # This variable overrides spark.local.dir, so an inherited value would hide the shuffle files.
+    os.environ["SPARK_LOCAL_DIRS"] = str(home / "blocks")
     settings = {
-        "spark.local.dir": str(home / "blocks"),
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "catalog"),
         "spark.sql.shuffle.partitions": "2",

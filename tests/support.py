@@ -50,10 +50,10 @@ def reports(warehouse: Warehouse, kind: str) -> list[dict]:
     return [json.loads(file.read_text()) for file in files]
 
 
-def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the input tables as views."""
+def database(data_dir: str | Path, *other_tables: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the warehouse's input tables, and any others named, as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, *other_tables):
         path = Path(data_dir) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(name)
