export_summary: let the exported views share a pass over the fact

Symptom: Every exported view went back to the stored fact, so one export read all of it eight times and its recent months twice more.
Evidence: On 3.8 million orders, 26.7 of the 51.4 million rows read were facts. top_spenders alone made four full scans, because its name lookup ran the ranking a second time.
Fix: Sum the completed facts once per day and fuel type. The fuel and weekly views read those totals; top_spenders takes from them a cost below which Parquet pages are skipped, and stores its winners before the lookup. Both passes of top_customers now use one scan and shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1517 -> 1442 s, shuffle 3.50 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.30 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 6813 -> 6594 s, shuffle 28.19 -> 28.17 GB, spill 1.44 -> 1.44 GB, read 28.18 -> 14.77 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1597 -> 1329 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.27 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,6 +6,7 @@ Three views have long-standing quirks that the business reports on, so they are
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from forecourt.operators.facts import completed, dated
 from forecourt.operators.joins import lookup
 from forecourt.operators.ranking import top_with_ties
 from forecourt.operators.star import Star
+from forecourt.session import fits_broadcast
 from forecourt.settings import Settings
+from forecourt.sources.scratch import materialize
 
 
 def _with_names(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -39,6 +42,9 @@ def top_spenders(facts: DataFrame, dim_customer: DataFrame, settings: Settings)
     largest = top_with_ties(orders, "total_spend", settings.top_spender_places)
     # Copies of the largest order all tie, so one customer can have any number of these rows.
     names = dim_customer.select("customer_id", "full_name")
+    if not fits_broadcast(names):
+        # The lookup then searches the rows for hot ids first, which would rank all orders again.
+        largest = materialize(largest, "largest-orders")
     return lookup(largest, {"customer_id": names}).select("full_name", "total_spend")
 
 
@@ -110,12 +116,30 @@ def moving_customer_spend(facts: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def day_totals(facts: DataFrame) -> DataFrame:
+    """The completed facts summed per day and fuel type, with the cost of the largest of them.
+
+    ``top_fuel_revenue``, ``daily_sales`` and the weekly views take these rows in place of facts.
+    """
+    return (
+        completed(facts)
+        .groupBy("order_status", "order_date", "fuel_type")
+        .agg(
+            F.count("order_id").alias("order_count"),
+            F.max("total_cost").alias("largest_cost"),
+            total("fuel_cost").alias("fuel_cost"),
+            total("total_cost").alias("total_cost"),
+        )
+    )
+
+
 def daily_sales(facts: DataFrame) -> DataFrame:
     """Completed orders and revenue per day. An order without an id adds revenue only."""
+    orders = F.count("order_id") if "order_id" in facts.columns else F.sum("order_count")
     return (
         completed(facts)
         .groupBy("order_date")
-        .agg(F.count("order_id").alias("order_count"), total("total_cost").alias("daily_revenue"))
+        .agg(orders.alias("order_count"), total("total_cost").alias("daily_revenue"))
         .select(month_start("order_date").alias("month"), "*")
     )
 
@@ -154,11 +178,47 @@ def weekly_order_counts(facts: DataFrame) -> DataFrame:
     return _weeks_of_month(daily_sales(facts), "weekly_orders", F.sum("order_count"))
 
 
+def _top_customers_of(star: Star, settings: Settings) -> DataFrame:
+    # Every fact has a customer. Spark infers this filter from the join to the names, but for only
+    # one of the ranking's two passes, which then cannot share their scan and shuffle.
+    facts = star.fct_orders.where(F.isnotnull("customer_id"))
+    return top_customers(facts, star.dim_customer, settings)
+
+
 STANDARD_VIEWS: dict[str, Callable[[Star, Settings], DataFrame]] = {
     "rolling_orders_sum": lambda star, _: rolling_orders_sum(star.fct_orders, star.dim_customer),
-    "top_customers": lambda star, run: top_customers(star.fct_orders, star.dim_customer, run),
+    "top_customers": _top_customers_of,
     "top_fuel_revenue": lambda star, _: top_fuel_revenue(star.fct_orders),
     "top_spenders": lambda star, run: top_spenders(star.fct_orders, star.dim_customer, run),
     "top_weeks_orders": lambda star, _: top_weeks_orders(star.fct_orders),
     "top_weeks_revenue": lambda star, _: top_weeks_revenue(star.fct_orders),
 }
+
+# The standard views that need not read all facts once their ``day_totals`` are known.
+VIEWS_ON_TOTALS = ("top_fuel_revenue", "top_spenders", "top_weeks_orders", "top_weeks_revenue")
+
+
+def _without_small_orders(facts: DataFrame, totals: DataFrame, places: int) -> DataFrame:
+    """The facts, less some that ``places`` completed orders are known to exceed.
+
+    Each ``largest_cost`` belongs to another order. The bound reaches the scan, where Parquet skips
+    the pages that lie below it. An order without a cost stays, because it ranks first.
+    """
+    costs = totals.select("largest_cost").dropna()
+    bound = costs.orderBy(F.desc("largest_cost")).offset(max(places - 1, 0)).first()
+    if bound is None:
+        return facts
+    return facts.where(F.isnull("total_cost") | (F.col("total_cost") >= bound["largest_cost"]))
+
+
+def standard_view(
+    name: str, star: Star, settings: Settings, totals: DataFrame | None = None
+) -> DataFrame:
+    """A standard view. Given the stored ``day_totals`` of the star's facts, it reads fewer rows."""
+    if totals is None or name not in VIEWS_ON_TOTALS:
+        facts = star.fct_orders
+    elif name == "top_spenders":
+        facts = _without_small_orders(star.fct_orders, totals, settings.top_spender_places)
+    else:
+        facts = totals
+    return STANDARD_VIEWS[name](replace(star, fct_orders=facts), settings)

@@ -6,7 +6,8 @@ runs against the star schema that is current then.
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.errors import NotBuiltError, describe
-from forecourt.operators.views import STANDARD_VIEWS
+from forecourt.operators.views import STANDARD_VIEWS, VIEWS_ON_TOTALS, day_totals, standard_view
 from forecourt.plans.warehouse import Warehouse
 from forecourt.session import isolated_session, run_concurrently
 from forecourt.settings import Settings
 from forecourt.sources.files import FileInfo, FileSystem, literal_path
 from forecourt.sources.layers import StoredTable
+from forecourt.sources.scratch import temporary_copy
 
 logger = logging.getLogger(__name__)
 
@@ -81,14 +83,33 @@ class ViewCatalog:
     def names(self) -> list[str]:
         return sorted(self._warehouse.views.current().entries)
 
-    def view(self, name: str) -> DataFrame:
+    def view(self, name: str, totals: DataFrame | None = None) -> DataFrame:
         """A published view. The standard ones can be read even before they are published."""
         definition = self._warehouse.views.current().entries.get(name, {})
         if sql := definition.get("sql"):
             return self._query(sql)
         if name not in STANDARD_VIEWS:
             raise NotBuiltError(f"no view named {name} has been published")
-        return STANDARD_VIEWS[name](self._star, self._settings)
+        return standard_view(name, self._star, self._settings, totals)
+
+    @contextmanager
+    def shared_totals(self, names: Iterable[str]) -> Iterator[DataFrame | None]:
+        """The ``totals`` for ``view``, so that the named views share one pass over the facts.
+
+        They last for the block. There are none if fewer than two views would use them, or if the
+        pass fails; each view then reads the facts itself, and succeeds or fails alone.
+        """
+        definitions = self._warehouse.views.current().entries
+        standard = {name for name in names if not definitions.get(name, {}).get("sql")}
+        with ExitStack() as copies:
+            totals = None
+            if len(standard.intersection(VIEWS_ON_TOTALS)) > 1:
+                try:
+                    summed = day_totals(self._star.fct_orders)
+                    totals = copies.enter_context(temporary_copy(summed, "day-totals"))
+                except Exception as error:
+                    logger.warning("the views share no totals: %s", describe(error))
+            yield totals
 
     def register(self) -> dict[str, str]:
         """Make the star tables and all views readable by name in the warehouse's own session.

@@ -131,7 +131,8 @@ def export_views(warehouse: Warehouse, settings: Settings) -> Export:
         warehouse.write_report("export-error", failure)
         raise
 
-    export = _export_each(warehouse, names, catalog.view)
+    with catalog.shared_totals(names) as totals:
+        export = _export_each(warehouse, names, lambda name: catalog.view(name, totals))
     summary = {
         "time": datetime.now(UTC),
         **export.totals(),

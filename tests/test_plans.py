@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
 from forecourt.operators.facts import screen_orders
 from forecourt.operators.joins import StaticParents
+from forecourt.operators.skew import Salting
 from forecourt.operators.views import top_customers
+from forecourt.plans.export import export_views
 from forecourt.queries import audit, cleaning, customers, estimates, sales, star, views
 from forecourt.queries.equivalent_sql import equivalent_sql
 from forecourt.queries.inputs import Staged
@@ -106,6 +108,35 @@ def test_facts_are_shuffled_only_to_meet_their_parents(spark, sample_dir, monkey
     assert set(shuffled_by) == {parent.id for parent in (CUSTOMERS, FUEL, TRAILERS, PRODUCTS)}
 
 
+@pytest.fixture
+def scans(monkeypatch) -> list[str]:
+    """Collects the file scans of every write and of every search for hot ids."""
+    found = []
+
+    def watch(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def record(*args, **options):
+            found.extend(re.findall(r"FileScan .*", final_plan(rows_of(*args))))
+            return original(*args, **options)
+
+        monkeypatch.setattr(owner, method, record)
+
+    watch(DataFrameWriter, "parquet", lambda writer, path: writer._df)
+    watch(DataFrameWriter, "csv", lambda writer, path: writer._df)
+    watch(Salting, "hot_values", lambda salting, rows, columns: rows)
+    return found
+
+
+def test_an_export_reads_all_facts_only_twice(spark, sample_dir, scans):
+    export = export_views(star.store_star(spark, sample_dir, SETTINGS, None), SETTINGS)
+    assert export.status == "completed"
+    facts = [scan for scan in scans if "/fct_orders-" in scan]
+    recent = sum(">= 2025-01-01" in scan for scan in facts)
+    costly = sum("GreaterThanOrEqual(total_cost" in scan for scan in facts)
+    assert (len(facts) - recent - costly, recent, costly) == (2, 1, 2)
+
+
 def test_only_a_small_batch_filters_its_parents_before_they_are_shuffled(spark, data_root):
     staged = Staged(spark, str(data_root / "sf0.001"))
     stored, everything = staged.store_parents(), staged.raw(ORDERS)

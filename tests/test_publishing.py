@@ -1,17 +1,22 @@
 """Publishing SQL files as views, and exporting views."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.errors import NotBuiltError
+from forecourt.operators import views
 from forecourt.operators.views import STANDARD_VIEWS
 from forecourt.plans.catalog import ViewCatalog
 from forecourt.plans.export import export_views, read_extract
 from forecourt.queries import dashboard, publishing
 from forecourt.queries.star import store_star
-from tests.support import SETTINGS, reports, rows, sql_result
+from forecourt.session import session_settings
+from forecourt.sources.scratch import materialize
+from tests.support import SETTINGS, bag, reports, rows, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +133,47 @@ def test_without_published_views_the_standard_names_are_tried(catalog, warehouse
     assert sorted(export_views(warehouse, SETTINGS).extracts) == sorted(STANDARD_VIEWS)
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_every_extract_holds_the_rows_of_its_view(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse = store_star(spark, data_dir, SETTINGS, None)
+        export_views(warehouse, SETTINGS)
+    for name in STANDARD_VIEWS:
+        assert bag(read_extract(warehouse, name).collect()) == bag(sql_result(data_dir, name))
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"total_cost": "if(order_id = 1, NULL, total_cost)", "fuel_cost": "NULL + fuel_cost"},
+        {c: f"if(order_id % 2 = 0, NULL, {c})" for c in ("order_id", "order_date", "fuel_type")},
+        {"total_cost": "CAST(7 AS decimal(18,2))"},
+        {"order_date": "DATE '2025-06-01'", "fuel_type": "'LPG'"},
+    ],
+    ids=["null costs", "null keys", "all tied", "one day"],
+)
+def test_views_give_the_same_from_day_totals(spark, catalog, warehouse, changes):
+    star = warehouse.read_star()
+    facts = star.fct_orders.withColumns({column: F.expr(sql) for column, sql in changes.items()})
+    star = replace(star, fct_orders=materialize(facts.union(facts), "facts"))
+    totals = materialize(views.day_totals(star.fct_orders), "totals")
+    assert rows(views.daily_sales(totals)) == rows(views.daily_sales(star.fct_orders))
+    for name in views.VIEWS_ON_TOTALS:
+        shared = views.standard_view(name, star, SETTINGS, totals)
+        alone = STANDARD_VIEWS[name](star, SETTINGS)
+        assert (shared.dtypes, rows(shared)) == (alone.dtypes, rows(alone))
+
+
+def test_views_are_exported_even_if_their_shared_totals_fail(catalog, warehouse, monkeypatch):
+    def failing(facts):
+        return facts.selectExpr("CAST(raise_error('made to fail') AS int) AS nothing")
+
+    monkeypatch.setattr("forecourt.plans.catalog.day_totals", failing)
+    export = export_views(warehouse, SETTINGS)
+    assert rows(export.summary(warehouse.spark)) == [(6, 6, 0, 39, "", "completed")]
+
+
 def test_an_export_that_cannot_start_leaves_an_error_report(warehouse):
     with pytest.raises(NotBuiltError):
         export_views(warehouse, SETTINGS)
