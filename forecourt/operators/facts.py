@@ -10,7 +10,7 @@ from forecourt.functions.dates import month_start
 from forecourt.functions.keys import date_key, surrogate_key
 from forecourt.functions.money import AMOUNT, major_units, value_of
 from forecourt.functions.rules import REASON, first_broken, passes_all
-from forecourt.operators.joins import attach_parents
+from forecourt.operators.joins import HotIds, attach_parents
 from forecourt.operators.promotion import orphan_rules
 from forecourt.settings import Settings
 
@@ -79,14 +79,16 @@ def _fact_columns() -> list[Column | str]:
 
 
 def cost_production_orders(
-    orders: DataFrame, production_parents: Tables, settings: Settings
+    orders: DataFrame, production_parents: Tables, settings: Settings, hot_ids: HotIds | None = None
 ) -> DataFrame:
     """The orders that have all their parents, with the parents' columns and the costs."""
-    attached = attach_parents(orders, production_parents)
+    attached = attach_parents(orders, production_parents, hot_ids)
     return with_costs(attached.where(passes_all(orphan_rules())), settings)
 
 
-def build_facts(orders: DataFrame, production_parents: Tables, settings: Settings) -> DataFrame:
+def build_facts(
+    orders: DataFrame, production_parents: Tables, settings: Settings, hot_ids: HotIds | None = None
+) -> DataFrame:
     """One fact per order that has all its parents and a date in the calendar, of any status.
 
     A fact has the order's own columns, the keys, the costs, ``CARRIED_ATTRIBUTES`` and
@@ -94,7 +96,7 @@ def build_facts(orders: DataFrame, production_parents: Tables, settings: Setting
     cleaned or production rows.
     """
     in_time = orders.where(in_calendar(settings))
-    costed = cost_production_orders(in_time, production_parents, settings)
+    costed = cost_production_orders(in_time, production_parents, settings, hot_ids)
     return costed.select(*orders.columns, *_fact_columns())
 
 

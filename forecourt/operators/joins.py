@@ -7,13 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.entities import CUSTOMERS, FUEL, PRODUCTS, TRAILERS, Tables, scope_of
+from forecourt.entities import CUSTOMERS, FUEL, PARENTS, PRODUCTS, TRAILERS, Tables, scope_of
 from forecourt.operators.skew import Salting, is_among
 from forecourt.session import fits_broadcast
 
 # The ids of this many orders make a broadcast of at most 64 MB.
 MAX_BROADCAST_ORDERS = 1_000_000
 
+# Per id column that has been searched, the values that would crowd a shuffle partition.
+HotIds = Mapping[str, set]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows, matched by column name; a column that a frame lacks is null."""
@@ -60,16 +63,22 @@ def _attach_around(
     return both.withColumns(either).drop(*found.values())
 
 
-def lookup(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def lookup(
+    rows: DataFrame, parents: Mapping[str, DataFrame], hot_ids: HotIds | None = None
+) -> DataFrame:
     """Attach the columns of each parent, which holds each id once; no parent row gives nulls.
 
     ``parents`` goes by id column, in the order of joining. A parent within the session's
     broadcast threshold is broadcast. If there are others, ``rows`` is scanned right away for hot
     ids, and just their parent rows are broadcast. No parent row is copied, each parent keeps its
     own partitioning, and later filters on ``rows`` still reach its scan.
+
+    Columns that ``hot_ids`` covers are not scanned. The result is the same whatever it holds.
     """
     large = [column for column, parent in parents.items() if not fits_broadcast(parent)]
-    hot = Salting(rows.sparkSession).hot_values(rows, large) if large else {}
+    hot = {column: ids for column, ids in (hot_ids or {}).items() if column in large}
+    if unknown := [column for column in large if column not in hot]:
+        hot |= Salting(rows.sparkSession).hot_values(rows, unknown)
     parents = {c: parent if c in large else F.broadcast(parent) for c, parent in parents.items()}
 
     unshuffled = []
@@ -100,14 +109,20 @@ def lookup(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([rows.drop(*stand_ins.values()), *unshuffled])
 
 
-def attach_parents(orders: DataFrame, parents: Tables) -> DataFrame:
+def find_hot_ids(orders: DataFrame, parents: Tables) -> HotIds:
+    """The orders' hot ids of each parent that is too large to broadcast, for several lookups."""
+    large = [e.id for e in PARENTS if e in parents and not fits_broadcast(parents[e])]
+    return Salting(orders.sparkSession).hot_values(orders, large) if large else {}
+
+
+def attach_parents(orders: DataFrame, parents: Tables, hot_ids: HotIds | None = None) -> DataFrame:
     """Look up each of the given parents of the orders.
 
     Trailers come first, because three orders in four have none and can skip that join. The
     product catalogue is small, so it comes last and widens no shuffle.
     """
     in_order = [entity for entity in (TRAILERS, CUSTOMERS, FUEL, PRODUCTS) if entity in parents]
-    return lookup(orders, {entity.id: parents[entity] for entity in in_order})
+    return lookup(orders, {entity.id: parents[entity] for entity in in_order}, hot_ids)
 
 
 def join_repeating(left: DataFrame, right: DataFrame, id_column: str) -> DataFrame:

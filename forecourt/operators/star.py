@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.entities import CUSTOMERS, FUEL, PARENTS, PRODUCTS, TRAILERS, Tables
+from forecourt.entities import CUSTOMERS, FUEL, PARENTS, PRODUCTS, TRAILERS, Entity, Tables
+from forecourt.functions.keys import surrogate_key
 from forecourt.operators import dimensions
 from forecourt.operators.facts import FCT_ORDERS_COLUMNS
-from forecourt.operators.joins import lookup, union_all
+from forecourt.operators.joins import HotIds, lookup, union_all
 from forecourt.operators.ranking import with_position
 from forecourt.settings import Settings
+from forecourt.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,21 @@ def numbered_keys(star: Star) -> DataFrame:
     return with_position(keys, "natural_id", "key_number", by=["dimension"])
 
 
-def resolve_keys(star: Star) -> DataFrame:
-    """Each fact with what its five keys lead to. A null key gives nulls."""
+def _hot_keys(spark: SparkSession, parent: Entity, hot_ids: set) -> set:
+    """The keys that the facts have for a parent's hot ids."""
+    ids = small_table(spark, [(value,) for value in hot_ids], "id bigint")
+    keys = {key for (key,) in ids.select(surrogate_key("id")).collect()}
+    if parent is TRAILERS:
+        # All trailers without a registry number share the null key, however rare their ids are.
+        return keys | {None}
+    return keys - {None} if parent.required else keys
+
+
+def resolve_keys(star: Star, hot_ids: HotIds | None = None) -> DataFrame:
+    """Each fact with what its five keys lead to. A null key gives nulls.
+
+    The ``hot_ids`` of the orders that the facts were built from spare a search of the facts.
+    """
     attributes = {
         "date_key": star.dim_date.select("date_key", "full_date", "is_weekend"),
         "customer_key": star.dim_customer.select("customer_key", "customer_id", "full_name"),
@@ -69,8 +84,12 @@ def resolve_keys(star: Star) -> DataFrame:
     }
     # Large dimensions first, and names last among them, to keep the shuffled rows narrow.
     in_order = ("trailer_key", "fuel_key", "customer_key", "product_key", "date_key")
-    facts = lookup(
-        star.fct_orders.select(*FCT_ORDERS_COLUMNS), {key: attributes[key] for key in in_order}
-    )
+    hot_keys = {
+        f"{parent.role}_key": _hot_keys(star.fct_orders.sparkSession, parent, hot_ids[parent.id])
+        for parent in PARENTS
+        if hot_ids and parent.id in hot_ids
+    }
+    keyed = star.fct_orders.select(*FCT_ORDERS_COLUMNS)
+    facts = lookup(keyed, {key: attributes[key] for key in in_order}, hot_keys)
     found = [column for dimension in attributes.values() for column in dimension.columns[1:]]
     return facts.select("order_id", "order_status", "total_cost", *found)

@@ -15,8 +15,8 @@ from forecourt.entities import ENTITIES, ORDERS, PERIOD, Entity, Tables, scope_o
 from forecourt.errors import is_read_failure
 from forecourt.functions.rules import REASON
 from forecourt.operators import cleaning, promotion, star
-from forecourt.operators.facts import PARENT_COLUMNS, build_facts, facts_of_attached
-from forecourt.operators.joins import union_all
+from forecourt.operators.facts import PARENT_COLUMNS, build_facts, facts_of_attached, in_calendar
+from forecourt.operators.joins import HotIds, find_hot_ids, union_all
 from forecourt.operators.parsing import EVIDENCE, parse_records
 from forecourt.operators.promotion import CLEANING_REASON
 from forecourt.operators.quality import require_unique_ids
@@ -179,7 +179,11 @@ class _Promotion:
 
 
 def publish_star(
-    warehouse: Warehouse, parents: Tables, facts: DataFrame, settings: Settings
+    warehouse: Warehouse,
+    parents: Tables,
+    facts: DataFrame,
+    settings: Settings,
+    hot_ids: HotIds | None = None,
 ) -> RowCounts:
     """Replace the star schema with these facts and the dimensions of their parents."""
     tables = star.build_star(parents, facts, settings).tables()
@@ -189,7 +193,9 @@ def publish_star(
         return warehouse.star.write(name, tables[name], partition_by)
 
     written = run_concurrently(warehouse.spark, write, tables)
-    return warehouse.star.publish(written, period=settings.period, as_of=settings.as_of)
+    counts = warehouse.star.publish(written, period=settings.period, as_of=settings.as_of)
+    warehouse.hot_ids = hot_ids
+    return counts
 
 
 def clean(warehouse: Warehouse, staged: Tables) -> RowCounts:
@@ -223,8 +229,9 @@ def promote(warehouse: Warehouse, staged: Tables, settings: Settings) -> list[Pr
 def build_star(warehouse: Warehouse, production: Tables, settings: Settings) -> RowCounts:
     """Replace the dimensions and the fact. A repeated id would multiply revenue, so it fails."""
     require_unique_ids(production)
-    facts = build_facts(production[ORDERS], production, settings)
-    return publish_star(warehouse, production, facts, settings)
+    hot_ids = find_hot_ids(production[ORDERS].where(in_calendar(settings)), production)
+    facts = build_facts(production[ORDERS], production, settings, hot_ids)
+    return publish_star(warehouse, production, facts, settings, hot_ids)
 
 
 class Rebuild(ExitStack):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from forecourt.operators.joins import HotIds
 from forecourt.operators.star import Star
 from forecourt.sources.archive import Archive
 from forecourt.sources.files import FileSystem, unique_name
@@ -13,6 +14,7 @@ class Warehouse:
     """Everything that is stored under one root folder. ``forecourt.plans.steps`` fills it.
 
     With a ``schema``, the star tables and views are also kept under that name in the SQL catalog.
+    ``hot_ids`` holds what the last build of the star through this object found; it is not stored.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
@@ -28,6 +30,7 @@ class Warehouse:
         self.views = VersionedFolder(spark, f"{root}/views")
         self.extracts = VersionedFolder(spark, f"{root}/extracts")
         self.backfills = VersionedFolder(spark, f"{root}/backfills")
+        self.hot_ids: HotIds | None = None
 
     def read_star(self, spark: SparkSession | None = None) -> Star:
         """The stored star schema, in the warehouse's session or another one."""

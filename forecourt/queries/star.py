@@ -108,4 +108,5 @@ def build_star_schema(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store the dimensions and the fact, then follow every stored fact's keys."""
-    return resolve_keys(store_star(spark, data_dir, settings, out_dir).read_star())
+    warehouse = store_star(spark, data_dir, settings, out_dir)
+    return resolve_keys(warehouse.read_star(), warehouse.hot_ids)

@@ -95,6 +95,24 @@ def test_lookup_equals_brute_force_within_periods(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "hot_ids",
+    [{"a": {None}, "b": {7}}, {"a": {None}}, {"a": {1, -1}, "b": {None}, "c": {2}}],
+    ids=["right", "partial", "wrong"],
+)
+def test_known_hot_ids_never_change_a_lookup(spark, hot_ids):
+    rows, parents = children(spark, "NULL", "7"), {column: parent(spark, column) for column in "ab"}
+    joined = lookup(rows, parents, hot_ids).select("a", "b", "of_a", "of_b")
+    assert bag(joined.collect()) == bag(
+        (n, n, -n, -n) if n % 3 else (None, 7, None, -7) for n in range(60_000)
+    )
+
+
+def test_a_column_without_known_hot_ids_is_still_searched(spark):
+    parents = {column: parent(spark, column) for column in "ab"}
+    assert busiest_share(lookup(children(spark, "id", "7"), parents, {"a": set()})) < 0.1
+
+
 def test_a_repeating_join_equals_brute_force(spark):
     # Id 1 is hot on the left, id 2 on the right, and id 3 and null on both sides.
     left = [*[1] * 400, *[2] * 2, *[3] * 150, *[None] * 150, *range(50)]

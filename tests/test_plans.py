@@ -178,6 +178,27 @@ def test_copies_of_one_order_never_meet_in_one_task(spark, copies_dir, query):
     assert busiest_share(frame) < 0.3
 
 
+def test_the_hot_ids_of_the_orders_also_spread_the_stored_facts(spark, copies_dir, monkeypatch):
+    searched, search = [], Salting.hot_values
+
+    def record(salting, rows, columns):
+        searched.append(set(columns))
+        return search(salting, rows, columns)
+
+    monkeypatch.setattr(Salting, "hot_values", record)
+    # Only the calendar is small enough to broadcast.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        result = star.build_star_schema(spark, copies_dir)
+        assert searched == [{parent.id for parent in (CUSTOMERS, FUEL, TRAILERS, PRODUCTS)}]
+        assert_matches_sql(result, copies_dir, equivalent_sql("build_star_schema"))
+        assert busiest_share(result) < 0.3
+
+
+def test_trailers_without_a_registry_number_do_not_crowd_the_null_key(spark, copies_dir):
+    plan = final_plan(star.build_star_schema(spark, copies_dir))
+    assert re.search(r"Exchange hashpartitioning\(CASE WHEN \(?isnull\(trailer_key", plan)
+
+
 def test_hot_ids_neither_block_filters_nor_shuffle_a_parent_twice(spark, copies_dir):
     plan = final_plan(views.top_fuel_revenue(spark, copies_dir))
     assert "SPARK_PARTITION_ID" not in plan and "Generate" not in plan
