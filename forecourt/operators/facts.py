@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.entities import ORDERS, Tables
+from forecourt.entities import ORDERS, PARENTS, Tables, scope_of
 from forecourt.functions.dates import month_start
 from forecourt.functions.keys import date_key, surrogate_key
 from forecourt.functions.money import AMOUNT, major_units, value_of
@@ -37,6 +37,21 @@ CARRIED_ATTRIBUTES = ("fuel_type", "product_type", "customer_status")
 PARENT_COLUMNS = ("amount", "fuel_price", "price", "registry_number", *CARRIED_ATTRIBUTES)
 
 
+def needed_by_facts(tables: Tables) -> Tables:
+    """The parents with only their ids and ``PARENT_COLUMNS``.
+
+    A lookup judges a parent by the size of all its columns. Unused ones can make it prepare for a
+    shuffle, and read the orders twice, where Spark then prunes the parent and broadcasts it.
+    """
+    return {
+        entity: rows.select(
+            *scope_of(rows), entity.id, *[c for c in rows.columns if c in PARENT_COLUMNS]
+        )
+        for entity, rows in tables.items()
+        if entity in PARENTS
+    }
+
+
 def in_calendar(settings: Settings) -> Column:
     """The condition that an order's date must meet to give a fact."""
     return F.col("order_date").between(settings.calendar_start, settings.calendar_end)

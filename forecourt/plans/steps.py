export_views: size parents by the columns that the fact needs

Symptom: Building the fact read the orders twice, split by whether they have a trailer, to spare a shuffle that never took place.
Evidence: The stage read 7,565,222 rows for 3,782,611 orders. The lookup judged the trailers by all five columns, while Spark pruned them to two and broadcast them.
Fix: Narrow each parent to its id and the columns that a fact uses before the lookup. Trailers that are still too large to broadcast keep the two-part read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1457 -> 1277 s, shuffle 3.50 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.30 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 6255 -> 5907 s, shuffle 28.19 -> 28.17 GB, spill 1.44 -> 1.44 GB, read 28.18 -> 14.77 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1408 -> 1185 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.27 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -15,7 +15,13 @@ from forecourt.entities import ENTITIES, ORDERS, PERIOD, Entity, Tables, scope_o
 from forecourt.errors import is_read_failure
 from forecourt.functions.rules import REASON
 from forecourt.operators import cleaning, promotion, star
-from forecourt.operators.facts import PARENT_COLUMNS, build_facts, facts_of_attached, in_calendar
+from forecourt.operators.facts import (
+    PARENT_COLUMNS,
+    build_facts,
+    facts_of_attached,
+    in_calendar,
+    needed_by_facts,
+)
 from forecourt.operators.joins import HotIds, find_hot_ids, union_all
 from forecourt.operators.parsing import EVIDENCE, parse_records
 from forecourt.operators.promotion import CLEANING_REASON
@@ -230,7 +236,7 @@ def build_star(warehouse: Warehouse, production: Tables, settings: Settings) ->
     """Replace the dimensions and the fact. A repeated id would multiply revenue, so it fails."""
     require_unique_ids(production)
     hot_ids = find_hot_ids(production[ORDERS].where(in_calendar(settings)), production)
-    facts = build_facts(production[ORDERS], production, settings, hot_ids)
+    facts = build_facts(production[ORDERS], needed_by_facts(production), settings, hot_ids)
     return publish_star(warehouse, production, facts, settings, hot_ids)
 
 

@@ -2,12 +2,13 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.entities import CUSTOMERS, FUEL, ORDERS, PRODUCTS, TRAILERS
-from forecourt.operators.facts import screen_orders
+from forecourt.operators.facts import FCT_ORDERS_COLUMNS, screen_orders
 from forecourt.operators.joins import StaticParents
 from forecourt.operators.skew import Salting
 from forecourt.operators.views import top_customers
@@ -137,6 +138,26 @@ def test_an_export_reads_all_facts_only_twice(spark, sample_dir, scans):
     assert (len(facts) - recent - costly, recent, costly) == (2, 1, 2)
 
 
+def test_unused_trailer_columns_cause_no_second_scan_of_the_orders(spark, tmp_path, scans):
+    # A made-up business with missing and repeated ids, in which most orders have no trailer.
+    ids, day = [*range(24_000), 0, None], date(2025, 6, 1)
+    tables = {
+        CUSTOMERS: [(n, "Made", f"Up {n}", None) for n in ids],
+        FUEL: [(n, "LPG", 30, 300, None) for n in ids],
+        TRAILERS: [(n, str(n) if n % 8 else None, "available", None, None) for n in range(1000)],
+        PRODUCTS: [(1, "chips", 1, 100)],
+        ORDERS: [(n, "completed", day, n, n if n in range(2000) else None, 1, n) for n in ids],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    files = Staged(spark, data_dir).store_parents()[TRAILERS].inputFiles()
+    size = sum(Path(file.removeprefix("file:")).stat().st_size for file in files)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size * 3 // 4)}):
+        facts = star.store_star(spark, data_dir, SETTINGS, None).read_star().fct_orders
+    # One scan finds the hot ids, and the other feeds the joins.
+    assert sum("stg_orders.parquet" in scan for scan in scans) == 2
+    assert_matches_sql(facts.select(*FCT_ORDERS_COLUMNS), data_dir, equivalent_sql("fct_orders"))
+
+
 def test_only_a_small_batch_filters_its_parents_before_they_are_shuffled(spark, data_root):
     staged = Staged(spark, str(data_root / "sf0.001"))
     stored, everything = staged.store_parents(), staged.raw(ORDERS)
